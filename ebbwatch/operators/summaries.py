@@ -12,7 +12,7 @@ from ebbwatch.operators.watchlist import Watchlist
 
 ACTOR_SKETCHES = "repo_name string, week_start timestamp, actors binary"
 
-# 2^14 registers: at most about 8 KB a sketch, for a standard error under 1%.
+# 2^14 registers: at most about 16 KB a sketch, for a standard error under 1%.
 _SKETCH_BITS = 14
 # A percentile's rank is off by at most the group's size divided by this.
 _PERCENTILE_ACCURACY = 2000

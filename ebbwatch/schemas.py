@@ -35,6 +35,13 @@ SILENT_WEEKS = 4
 WEEK_KEY = ("repo_name", "week_start")
 FEATURES = (*COUNTS, *BASELINE_COLUMN.values(), "activity_score", "momentum_delta")
 
+# A dump's event split into fields, but not cleaned, with the hour of the dump that held it.
+ARCHIVE_EVENTS = (
+    "id string, type string, repo struct<id: bigint, name: string>, "
+    "actor struct<id: bigint, login: string>, created_at string, payload string, "
+    "dump_hour timestamp"
+)
+
 BRONZE = (
     "repo_name string, type string, event_ts timestamp, event_date date, "
     "actor_login string, payload string, id bigint"

@@ -17,11 +17,7 @@ from ebbwatch.sources.tables import Table, raw_table
 from ebbwatch.sources.topics import FolderTopic, land_in_order
 
 SCHEMAS = {
-    "archive_events": (
-        "id string, type string, repo struct<id: bigint, name: string>, "
-        "actor struct<id: bigint, login: string>, created_at string, payload string, "
-        "dump_hour timestamp"
-    ),
+    "archive_events": schemas.ARCHIVE_EVENTS,
     "archive_lines": "file_name string, line string",
     "watchlist_lines": "line string",
     "api_pages": schemas.PAGES,
