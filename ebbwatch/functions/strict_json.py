@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end_of_text_5f3a9c"
+_END_OBJECT = f'{{"{_END}":true}}'
 _OBJECT_START = r"\A[ \t\r\n]*\{"
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
@@ -29,32 +30,46 @@ def parse_object(text: Column, fields: str) -> Column:
     A field of the wrong kind is null and the others still count. ``from_json`` reports that
     case and broken JSON alike, so only texts with such a report are parsed a second time.
     """
-    parsed = F.from_json(
-        _between('{"items":[', text, f',{{"{_END}":true}}]}}'),
-        f"items array<struct<{fields}, {_END}: boolean>>, trouble string",
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"},
-    )
 
-    def checked(result: Column) -> Column:
-        complete = F.when(result["trouble"].isNull(), F.get(result["items"], 1)[_END]).otherwise(
+    def checked(parsed: Column) -> Column:
+        complete = F.when(parsed["trouble"].isNull(), F.get(parsed["items"], 1)[_END]).otherwise(
             text.rlike(_OBJECT_START) & is_json(text)
         )
-        return F.when(complete, F.get(result["items"], 0).dropFields(_END))
+        return F.when(complete, F.get(parsed["items"], 0).dropFields(_END))
 
-    return _using(parsed, checked)
+    return _using(_parse_before(text, _END_OBJECT, f"struct<{fields}, {_END}: boolean>"), checked)
 
 
-def parse_object_array(text: Column) -> Column:
-    """The JSON text of each element of an array, with null in place of any that is no object.
+def parse_objects(text: Column, fields: str) -> Column:
+    """``parse_object`` of each element, or null unless the text is exactly one JSON array.
 
-    The result is null unless the text is exactly one JSON array.
+    An array of well-formed objects takes one pass. Any other is split into its elements first.
     """
-    elements = _elements(text)
-    without_lookalikes = _elements(F.regexp_replace(text, _QUOTED_BRACE, '"'))
-    return F.when(
-        _has_quoted_brace(text),
-        F.zip_with(elements, without_lookalikes, lambda a, b: F.when(b.startswith("{"), a)),
-    ).otherwise(F.transform(elements, lambda a: F.when(a.startswith("{"), a)))
+    # A string that starts with a brace would pass for an object once it has lost its quotes.
+    originals = array_elements(text)
+    disarmed = array_elements(F.regexp_replace(text, _QUOTED_BRACE, '"'))
+    one_by_one = F.zip_with(
+        originals,
+        disarmed,
+        lambda element, kind: F.when(kind.startswith("{"), F.from_json(element, f"struct<{fields}>")),
+    )
+
+    def checked(parsed: Column) -> Column:
+        objects, end = F.get(parsed["items"], 0), F.get(F.get(parsed["items"], 1), 0)
+        return F.when(parsed["trouble"].isNotNull(), one_by_one).when(
+            end[_END], F.transform(objects, lambda element: element.dropFields(_END))
+        )
+
+    item_type = f"array<struct<{fields}, {_END}: boolean>>"
+    return _using(_parse_before(text, f"[{_END_OBJECT}]", item_type), checked)
+
+
+def array_elements(text: Column) -> Column:
+    """The text of each element, or null unless the text is exactly one JSON array."""
+    arrays = F.from_json(
+        _between("[", text, f',["{_END}"]]'), "array<array<string>>", _STANDARD_JSON
+    )
+    return _using(arrays, lambda both: F.when(F.get(F.get(both, 1), 0) == _END, F.get(both, 0)))
 
 
 def field_json(text: Column, field: str, value: Column) -> Column:
@@ -63,21 +78,19 @@ def field_json(text: Column, field: str, value: Column) -> Column:
     That is the value itself, except that a JSON string has lost its quotes and gets them back.
     """
     variant = F.from_json(text, f"{field} variant")[field]
-    may_be_string = value.isNotNull() & (~value.startswith("{") | _has_quoted_brace(text))
+    has_quoted_brace = text.contains('"{') | text.contains("\\u007")
+    may_be_string = value.isNotNull() & (~value.startswith("{") | has_quoted_brace)
     is_string = may_be_string & (F.schema_of_variant(variant) == "STRING")
     return F.when(is_string, F.to_json(variant)).otherwise(value)
 
 
-def _elements(text: Column) -> Column:
-    arrays = F.from_json(
-        _between("[", text, f',["{_END}"]]'), "array<array<string>>", _STANDARD_JSON
+def _parse_before(text: Column, marker: str, item_type: str) -> Column:
+    """The text and the marker as ``items``, with ``trouble`` set if anything did not fit."""
+    return F.from_json(
+        _between('{"items":[', text, f",{marker}]}}"),
+        f"items array<{item_type}>, trouble string",
+        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"},
     )
-    return _using(arrays, lambda both: F.when(F.get(F.get(both, 1), 0) == _END, F.get(both, 0)))
-
-
-def _has_quoted_brace(text: Column) -> Column:
-    """Whether the text may hold a string that, once unquoted, looks like an object."""
-    return text.contains('"{') | text.contains('"\\u007')
 
 
 def _between(before: str, text: Column, after: str) -> Column:

@@ -21,9 +21,10 @@ def parse_instant(text: Column) -> Column:
     """Read an ISO-8601 date and time, taking no zone as UTC; null if it is unreadable.
 
     The shape is checked first because a bare cast also takes a year alone, or a time alone,
-    which it places on the day the job happens to run.
+    which it places on the day the job happens to run. The usual shape needs no pattern match.
     """
-    zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
+    is_usual = (F.octet_length(text) == 20) & (F.instr(text, "T") == 11) & text.endswith("Z")
+    zoned = F.when(is_usual | text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
         text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
     return zoned.try_cast("timestamp")

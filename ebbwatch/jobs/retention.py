@@ -16,7 +16,7 @@ def trim_bronze(
 ) -> DataFrame:
     """Rewrite bronze without the events dated over ``days`` before ``as_of``; report per type.
 
-    Undated events stay. Types with nothing to remove are not rewritten.
+    Undated events stay. Unless a type expires entirely, only those that lose rows are rewritten.
     """
     bronze = bronze_table(spark, bronze_path)
     if bronze.folder.exists("_spark_metadata"):
@@ -28,11 +28,12 @@ def trim_bronze(
         .agg(F.count("*").alias("rows_before"), F.count_if(expired).alias("rows_removed"))
     )
     affected = before.where(F.col("rows_removed") > 0).collect()
-    thinned = [row.type for row in affected if row.rows_removed < row.rows_before]
-    if thinned:
-        bronze.replace_partitions(bronze.read().where(F.col("type").isin(thinned) & ~expired))
-    for emptied in {row.type for row in affected}.difference(thinned):
-        bronze.empty_partition(emptied)
+    kept = bronze.read().where(~expired)
+    if any(row.rows_removed == row.rows_before for row in affected):
+        # Overwriting by partition would leave a type that has no rows left as it is.
+        bronze.replace(materialize(kept))
+    elif affected:
+        bronze.replace_partitions(kept.where(F.col("type").isin([row.type for row in affected])))
     after = (
         bronze.read()
         .groupBy("type")

@@ -36,24 +36,17 @@ def maintainer_concentration(events: DataFrame) -> DataFrame:
 
 def issue_waits(events: DataFrame) -> DataFrame:
     """Each opened issue's ``wait``, in microseconds, for a comment by someone but its opener."""
-    login = F.col("actor_login")
+    login, is_opening = F.col("actor_login"), F.col("type") == ISSUE
+    posts = materialize(_openings_and_comments(events))
     earliest = F.min(F.struct("event_ts", login.isNull().alias("is_anonymous"), login))
-    openings = (
-        _about_issues(events, ISSUE)
-        .where(F.col("action") == "opened")
-        .groupBy(*_ISSUE_KEY)
-        .agg(earliest.alias("opening"))
-    )
-    comments = _about_issues(events, COMMENT)
+    openings = posts.where(is_opening).groupBy(*_ISSUE_KEY).agg(earliest.alias("opening"))
     wait = micros_between("opening.event_ts", "event_ts")
-    is_answer = (wait >= 0) & login.isNotNull() & ~login.eqNullSafe(F.col("opening.actor_login"))
-    answers = (
-        splittable_join(comments, openings, _ISSUE_KEY, "inner")
-        .where(is_answer)
+    by_someone_else = login.isNotNull() & ~login.eqNullSafe(F.col("opening.actor_login"))
+    return (
+        splittable_join(posts, openings, _ISSUE_KEY, "inner")
         .groupBy(*_ISSUE_KEY)
-        .agg(F.min(wait).alias("wait"))
+        .agg(F.min(F.when(~is_opening & by_someone_else & (wait >= 0), wait)).alias("wait"))
     )
-    return openings.select(*_ISSUE_KEY).join(answers, list(_ISSUE_KEY), "left")
 
 
 def issue_responsiveness(events: DataFrame) -> DataFrame:
@@ -72,10 +65,11 @@ def issue_responsiveness(events: DataFrame) -> DataFrame:
     )
 
 
-def _about_issues(events: DataFrame, event_type: str) -> DataFrame:
+def _openings_and_comments(events: DataFrame) -> DataFrame:
     details = parse_object(F.col("payload"), "action: string, issue: struct<number: bigint>")
     return (
-        with_column_once(dated(tracked(events, [event_type])), "details", details)
-        .select("repo_name", "details.issue.number", "details.action", "event_ts", "actor_login")
+        with_column_once(dated(tracked(events, [ISSUE, COMMENT])), "details", details)
+        .where((F.col("type") == COMMENT) | (F.col("details.action") == "opened"))
+        .select("repo_name", "details.issue.number", "type", "event_ts", "actor_login")
         .where(F.col("number").isNotNull())
     )

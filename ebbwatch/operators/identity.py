@@ -1,15 +1,18 @@
 """Where a project lives on when its watched name goes quiet: under a new name, or in a fork."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.strict_json import parse_object
-from ebbwatch.functions.times import parse_instant
-from ebbwatch.operators.events import tracked
+from ebbwatch.functions.times import as_utc, parse_instant
+from ebbwatch.operators.events import flatten, tracked
 from ebbwatch.operators.graphs import connected_components, find_roots
 from ebbwatch.operators.joins import splittable_join
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.schemas import FORK, PUSH
+from ebbwatch.operators.weekly import weekly_counts
+from ebbwatch.schemas import COUNTS, FORK, PUSH, SILENT_WEEKS
 from ebbwatch.sources.scratch import materialize
 
 
@@ -42,6 +45,19 @@ def name_groups(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
     return grouped.select("repo_name", "group_name", "group_size", "current_name", "watched")
 
 
+def project_counts(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Weekly counts under the current name of each project that is watched under any name."""
+    names = materialize(name_groups(archive_events, watchlist))
+    watched = names.where("watched").select("current_name").distinct()
+    aliases = splittable_join(names, watched, ["current_name"], "left_semi")
+    return (
+        weekly_counts(flatten(tracked(archive_events)))
+        .join(aliases, "repo_name")
+        .groupBy(F.col("current_name").alias("repo_name"), "week_start")
+        .agg(*[F.sum(name).alias(name) for name in COUNTS])
+    )
+
+
 def fork_lineage(archive_events: DataFrame) -> DataFrame:
     """Each fork's parent, original repo, distance from it and own number of pushes."""
     is_fork = F.col("type") == FORK
@@ -62,3 +78,38 @@ def fork_lineage(archive_events: DataFrame) -> DataFrame:
         F.col("depth").cast("int"),
         "push_count",
     )
+
+
+def fork_successors(
+    archive_events: DataFrame, watchlist: Watchlist, as_of: datetime, weeks: int = SILENT_WEEKS
+) -> DataFrame:
+    """For each watched repo without a push in the last ``weeks``, the fork that has the most.
+
+    Forks of forks count. Repos go by id and are shown under their latest name. The successor is
+    null if no fork has had a push either.
+    """
+    as_of, event_ts = as_utc(as_of), F.col("event_ts")
+    is_recent_push = (F.col("type") == PUSH) & (event_ts >= as_of - timedelta(weeks=weeks))
+    sighting = F.when(F.col("repo_name").isNotNull(), F.struct(event_ts, "repo_name"))
+    repos = materialize(
+        flatten(archive_events, F.col("repo.id").alias("repo_id"))
+        .where(F.col("repo_id").isNotNull() & (event_ts < as_of))
+        .groupBy("repo_id")
+        .agg(F.max(sighting)["repo_name"].alias("repo_name"), F.count_if(is_recent_push).alias("pushes"))
+    )
+    forks = fork_lineage(archive_events).select(F.col("fork_id").alias("repo_id"), "root_id")
+    busiest = F.min(F.struct(-F.col("pushes"), "repo_id", "repo_name"))
+    families = (
+        repos.where(F.col("pushes") > 0)
+        .join(forks, "repo_id")
+        .groupBy("root_id")
+        .agg(
+            F.count("*").alias("active_forks"),
+            busiest["repo_id"].alias("successor_id"),
+            busiest["repo_name"].alias("successor_name"),
+            F.max("pushes").alias("successor_pushes"),
+        )
+        .withColumnRenamed("root_id", "repo_id")
+    )
+    quiet = watchlist.keep(repos.where(F.col("pushes") == 0)).drop("pushes")
+    return quiet.join(families, "repo_id", "left").fillna({"active_forks": 0})

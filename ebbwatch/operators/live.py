@@ -16,6 +16,7 @@ from ebbwatch.functions.times import (
     as_utc,
     monday_of,
     periods_between,
+    utc_date,
     week_start,
     within_hours_before,
 )
@@ -25,7 +26,7 @@ from ebbwatch.schemas import BASELINE_WEEKS, PUSH, RELEASE
 
 LIVE_HOURS = 72
 INDICATOR_HOURS = (24, LIVE_HOURS)
-_WINDOW_COUNTS = ("event_count", "push_count", "star_count", "activity_score")
+WINDOW_COUNTS = ("event_count", "push_count", "star_count", "activity_score")
 
 
 def recent_activity(
@@ -56,18 +57,11 @@ def window_counts(events: DataFrame, hours: int = LIVE_HOURS) -> DataFrame:
             "repo_name",
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            *_WINDOW_COUNTS,
+            *WINDOW_COUNTS,
         )
     )
 
 
-def add_window_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The new totals of the windows that have ``added`` counts."""
-    key = ["repo_name", "window_start", "window_end"]
-    both = stored.join(added, key, "left_semi").unionByName(added)
-    return both.groupBy(key).agg(*[F.sum(name).alias(name) for name in _WINDOW_COUNTS])
-
-
 def baseline_start(
     as_of: datetime, hours: int = LIVE_HOURS, weeks: int = BASELINE_WEEKS
 ) -> datetime:
@@ -130,3 +124,28 @@ def last_activity(events: DataFrame, watchlist: Watchlist, as_of: datetime) -> D
     )
     repos = watchlist.names().join(watchlist.keep(latest), "repo_name", "left")
     return repos.withColumn("days_since_push", periods_between("last_push_at", now, DAY))
+
+
+def release_cadence(
+    events: DataFrame, watchlist: Watchlist, as_of: datetime, tolerance: float = 3.0
+) -> DataFrame:
+    """Each watched repo's mean time between releases, and whether the next one is ``overdue``.
+
+    It is overdue after ``tolerance`` times the mean gap. Releases on one day count once, and a
+    repo needs three release days for its mean to say anything.
+    """
+    as_of = as_utc(as_of)
+    days = (
+        tracked(events, [RELEASE])
+        .where(F.col("event_ts") < as_of)
+        .select("repo_name", utc_date("event_ts").alias("day"))
+        .distinct()
+    )
+    repos = days.groupBy("repo_name").agg(
+        F.count("*").alias("release_days"),
+        F.max("day").alias("last_release_on"),
+        F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("*") - 1).alias("mean_gap_days"),
+        F.datediff(F.lit(as_of.date()), F.max("day")).alias("days_since_release"),
+    )
+    is_late = F.col("days_since_release") > F.col("mean_gap_days") * tolerance
+    return watchlist.keep(repos).withColumn("overdue", (F.col("release_days") >= 3) & is_late)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.strict_json import parse_object_array
+from ebbwatch.functions.strict_json import array_elements, parse_objects
 from ebbwatch.functions.times import parse_instant
 from ebbwatch.operators.columns import with_column_once
-from ebbwatch.operators.events import tracked, with_header
+from ebbwatch.operators.events import tracked
 from ebbwatch.operators.ordering import first_per_key, with_previous
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.sources.scratch import materialize
@@ -19,23 +19,26 @@ RATE_LIMITED = (403, 429)
 DEFAULT_WAIT_SECONDS = 30
 PAGE_SIZE = 100
 
+_ID_AND_TYPE = "id: string, type: string"
 
-def open_pages(pages: DataFrame) -> DataFrame:
-    """Add each response's ``outcome`` and, if that is 'ok', the ``elements`` of its array."""
+
+def open_pages(pages: DataFrame, fields: str = _ID_AND_TYPE) -> DataFrame:
+    """Replace each body by an ``outcome`` and, if that is 'ok', the ``fields`` of its ``events``."""
     status = F.col("http_status")
-    elements = F.when(status == OK, parse_object_array(F.col("body")))
+    events = F.when(status == OK, parse_objects(F.col("body"), fields))
     outcome = (
-        F.when(F.col("elements").isNotNull(), "ok")
+        F.when(F.col("events").isNotNull(), "ok")
         .when(status == NOT_FOUND, "not_found")
         .when(status.isin(*RATE_LIMITED), "rate_limited")
         .otherwise("failed")
     )
-    return with_column_once(pages, "elements", elements).withColumn("outcome", outcome).drop("body")
+    return with_column_once(pages, "events", events).withColumn("outcome", outcome).drop("body")
 
 
 def page_events(pages: DataFrame) -> DataFrame:
     """One row per element of each good page. An element that is no object has null fields."""
-    return _elements(open_pages(pages)).select(
+    opened = open_pages(pages, f"{_ID_AND_TYPE}, repo: struct<name: string>, created_at: string")
+    return _unnested(opened).select(
         "poll_id",
         "element_no",
         F.col("repo_name").alias("polled_repo"),
@@ -49,26 +52,38 @@ def page_events(pages: DataFrame) -> DataFrame:
 
 def first_sightings(opened: DataFrame, *extra: str) -> DataFrame:
     """Each id text's first element: id, type, poll_id, element_no and any ``extra`` columns."""
-    copies = _elements(opened).select("event.id", "event.type", "poll_id", "element_no", *extra)
+    copies = _unnested(opened).select("event.id", "event.type", "poll_id", "element_no", *extra)
     return first_per_key(copies.where(F.col("id").isNotNull()), "id", ["poll_id", "element_no"])
 
 
+def sighted_messages(pages: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The whole events at the sightings' places, as messages in the order of those places.
+
+    Pages are mostly repeats, so first copies are found by id alone and fetched only now.
+    """
+    places = sightings.groupBy("poll_id").agg(F.collect_list("element_no").alias("places"))
+    split = with_column_once(pages.join(places, "poll_id"), "texts", array_elements(F.col("body")))
+    wanted = F.transform(
+        "places", lambda place: F.struct(place.alias("slot"), F.col("texts")[place].alias("value"))
+    )
+    return split.select(
+        F.col("poll_id").alias("seq"), F.col("fetched_at").alias("arrived_at"), F.inline(wanted)
+    )
+
+
 def cycle_counts(pages: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Per polling cycle: requests, those lost by cause, seconds of waiting, events published."""
     outcome = F.col("outcome")
     wait = F.when(outcome == "rate_limited", F.coalesce("retry_after", F.lit(DEFAULT_WAIT_SECONDS)))
-    requests = (
-        open_pages(pages)
-        .groupBy("cycle_no")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(outcome == "not_found").alias("not_found"),
-            F.count_if(outcome == "rate_limited").alias("rate_limited"),
-            F.count_if(outcome == "failed").alias("failed"),
-            F.sum(wait.otherwise(0)).alias("wait_seconds"),
-        )
+    opened = materialize(open_pages(pages))
+    requests = opened.groupBy("cycle_no").agg(
+        F.count("*").alias("polls"),
+        F.count_if(outcome == "not_found").alias("not_found"),
+        F.count_if(outcome == "rate_limited").alias("rate_limited"),
+        F.count_if(outcome == "failed").alias("failed"),
+        F.sum(wait.otherwise(0)).alias("wait_seconds"),
     )
-    sightings = first_sightings(open_pages(watchlist.keep(pages)), "cycle_no")
+    sightings = first_sightings(watchlist.keep(opened), "cycle_no")
     published = tracked(sightings).groupBy("cycle_no").agg(F.count("*").alias("published"))
     return requests.join(published, "cycle_no", "left").fillna({"published": 0})
 
@@ -78,15 +93,14 @@ def overlap(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     A full page that shares no id with its predecessor may have pushed events out unseen.
     """
-    ids = F.transform("elements", lambda element: F.from_json(element, "id string")["id"])
     good = (
-        open_pages(pages)
+        open_pages(pages, "id: string")
         .where(F.col("outcome") == "ok")
         .select(
             "poll_id",
             "repo_name",
-            F.array_distinct(F.array_compact(ids)).alias("ids"),
-            F.size("elements").alias("elements"),
+            F.array_distinct(F.array_compact("events.id")).alias("ids"),
+            F.size("events").alias("elements"),
         )
     )
     earlier_ids = F.coalesce("previous.ids", F.array().cast("array<string>"))
@@ -101,6 +115,5 @@ def overlap(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def _elements(opened: DataFrame) -> DataFrame:
-    unnested = opened.select("*", F.posexplode("elements").alias("element_no", "value"))
-    return with_header(unnested.drop("elements"), "value")
+def _unnested(opened: DataFrame) -> DataFrame:
+    return opened.select("*", F.posexplode("events").alias("element_no", "event"))

@@ -4,6 +4,8 @@ Events are counted before any shuffle. From then on a repo has one row per week
 is, so the windows over a repo's weeks are small.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,7 +13,15 @@ from ebbwatch.functions.activity import activity_score, momentum, type_counts
 from ebbwatch.functions.times import WEEK, periods_between, shifted, week_start
 from ebbwatch.operators.events import dated, flatten, tracked
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.schemas import BASELINE_COLUMN, BASELINE_WEEKS, COUNTS, FEATURES, WEEK_KEY
+from ebbwatch.schemas import (
+    ACTIVITY_WEIGHTS,
+    BASELINE_COLUMN,
+    BASELINE_WEEKS,
+    COUNTS,
+    FEATURES,
+    WEEK_KEY,
+)
+from ebbwatch.sources.scratch import materialize_measured
 
 
 def repo_history() -> WindowSpec:
@@ -46,7 +56,9 @@ def deduplicated_counts(events: DataFrame) -> DataFrame:
     return weekly_counts(firsts.select("first.*", "id", "copies"), weight)
 
 
-def with_features(counts: DataFrame, lookback: int = BASELINE_WEEKS) -> DataFrame:
+def with_features(
+    counts: DataFrame, lookback: int = BASELINE_WEEKS, weights: Mapping[str, int] = ACTIVITY_WEIGHTS
+) -> DataFrame:
     """Add the trailing averages, the activity score and the momentum to weekly counts.
 
     The averages span the repo's ``lookback`` preceding rows. A silent week has no row and is
@@ -54,14 +66,14 @@ def with_features(counts: DataFrame, lookback: int = BASELINE_WEEKS) -> DataFram
     """
     preceding = repo_history().rowsBetween(-lookback, -1)
     averages = {name: F.avg(count).over(preceding) for count, name in BASELINE_COLUMN.items()}
-    return with_scores(counts.withColumns(averages))
+    return with_scores(counts.withColumns(averages), weights)
 
 
-def with_scores(weeks: DataFrame) -> DataFrame:
+def with_scores(weeks: DataFrame, weights: Mapping[str, int] = ACTIVITY_WEIGHTS) -> DataFrame:
     """Compute the activity score and the momentum from a row's counts and push average."""
     return weeks.withColumns(
         {
-            "activity_score": activity_score(),
+            "activity_score": activity_score(weights),
             "momentum_delta": momentum(F.col("push_count"), F.col("push_count_4wk_avg")),
         }
     )
@@ -70,10 +82,12 @@ def with_scores(weeks: DataFrame) -> DataFrame:
 def fill_calendar(counts: DataFrame, last_week: Column | None = None) -> DataFrame:
     """Weekly counts with a row of zeros for each silent week since the repo's first.
 
-    The calendar ends with ``last_week``, by default the latest week of any repo.
+    The calendar ends with ``last_week``, by default the latest week of any repo. To find that
+    without counting the events twice, the counts are stored first.
     """
     if last_week is None:
-        last_week = _latest_week(counts)
+        counts, latest = materialize_measured(counts, F.max(F.unix_seconds("week_start")))
+        last_week = F.timestamp_seconds(F.lit(latest))
     else:
         counts = counts.where(F.col("week_start") <= last_week)
     next_week = F.coalesce(F.lead("week_start").over(repo_history()), "calendar_end")
@@ -96,13 +110,13 @@ def calendar_features(counts: DataFrame, last_week: Column | None = None) -> Dat
 def changed_weeks(stored: DataFrame, added_counts: DataFrame) -> DataFrame:
     """The weekly rows that more events create or alter, with an ``outcome`` that says which.
 
-    A late event also alters the averages of the rows after its week. Only the stored rows of
-    repos with added events are shuffled.
+    A late event also alters the averages of the rows after its week, so ``stored`` must have all
+    rows of the repos with added events. It needs no others.
     """
     averages = F.struct(*BASELINE_COLUMN.values())
-    touched = stored.join(added_counts, "repo_name", "left_semi").withColumn("is_stored", F.lit(True))
     merged = (
-        touched.unionByName(added_counts.withColumn("is_stored", F.lit(False)), True)
+        stored.withColumn("is_stored", F.lit(True))
+        .unionByName(added_counts.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
         .groupBy(*WEEK_KEY)
         .agg(
             *[F.sum(name).alias(name) for name in COUNTS],
@@ -118,10 +132,3 @@ def changed_weeks(stored: DataFrame, added_counts: DataFrame) -> DataFrame:
         .where(~(F.col("same_counts") & averages.eqNullSafe(F.col("old_averages"))))
         .select(*WEEK_KEY, *FEATURES, outcome.alias("outcome"))
     )
-
-
-def _latest_week(counts: DataFrame) -> Column:
-    # With every count in use, the subquery's aggregation is the same as the main query's, and
-    # Spark reuses its shuffle instead of scanning the events again.
-    week_with_events = F.when(F.greatest(*COUNTS) > 0, F.col("week_start"))
-    return counts.select(F.max(week_with_events)).scalar()

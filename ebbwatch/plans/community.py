@@ -1,9 +1,11 @@
 """Queries on the people around a repo, and on where its project lives on."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import community, identity, summaries
-from ebbwatch.plans.inputs import Inputs
+from ebbwatch.operators import community, identity, summaries, weekly
+from ebbwatch.plans.inputs import AS_OF, Inputs
 from ebbwatch.sources.parquet import ParquetTable
 
 
@@ -31,6 +33,19 @@ def renamed_repo_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.name_groups(inputs.read("archive_events"), inputs.watchlist)
 
 
+def weekly_features_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly features per project rather than per name, so that a move breaks no history."""
+    inputs = Inputs(spark, data_dir)
+    counts = identity.project_counts(inputs.read("archive_events"), inputs.watchlist)
+    return weekly.with_features(counts)
+
+
 def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fork traced back to its original repo, with the fork's own pushes."""
     return identity.fork_lineage(Inputs(spark, data_dir).read("archive_events"))
+
+
+def fork_successors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For each watched repo with no push in four weeks, the fork most likely to carry it on."""
+    inputs = Inputs(spark, data_dir)
+    return identity.fork_successors(inputs.read("archive_events"), inputs.watchlist, as_of)

@@ -2,8 +2,12 @@
 
 from ebbwatch.plans.inputs_sql import (
     ARCHIVED_EVENTS,
+    AS_OF,
     COUNTED_EVENTS,
+    IS_TRACKED,
     IS_WATCHED,
+    counts,
+    features,
     json_integer,
     sql,
 )
@@ -72,6 +76,17 @@ NAME_GROUPS = sql(
     """,
 )
 
+_EVENTS_UNDER_CURRENT_NAMES = sql(
+    f"""
+    SELECT current_name AS repo_name, type, event_ts
+    FROM ({ARCHIVED_EVENTS}) JOIN aliases USING (repo_name)
+    WHERE {IS_TRACKED} AND event_ts IS NOT NULL
+      AND group_name IN (SELECT group_name FROM aliases WHERE watched)
+    """,
+    aliases=NAME_GROUPS,
+)
+PROJECT_FEATURES = features(counts(_EVENTS_UNDER_CURRENT_NAMES))
+
 FORK_ANCESTRY = sql(
     """
     SELECT fork_id, parent_id, root_id, depth,
@@ -95,3 +110,23 @@ FORK_ANCESTRY = sql(
     FROM walk WHERE reached NOT IN (SELECT fork_id FROM forks)
     """,
 )
+
+BUSIEST_FORKS_OF_QUIET_REPOS = sql(
+    f"""
+    SELECT repo_id, repo_name, coalesce(active_forks, 0) AS active_forks,
+           successor_id, successor_name, successor_pushes
+    FROM repos LEFT JOIN successors ON repo_id = root_id WHERE pushes = 0 AND {IS_WATCHED}
+    """,
+    repos=f"""
+    SELECT repo_id,
+           last(repo_name ORDER BY event_ts, repo_name) FILTER (repo_name IS NOT NULL) AS repo_name,
+           count(*) FILTER (type = 'PushEvent' AND event_ts >= {AS_OF} - INTERVAL 28 DAY) AS pushes
+    FROM ({ARCHIVED_EVENTS}) WHERE repo_id IS NOT NULL AND event_ts < {AS_OF} GROUP BY repo_id
+    """,
+    successors=f"""
+    SELECT root_id, count(*) OVER (PARTITION BY root_id) AS active_forks, fork_id AS successor_id,
+           repo_name AS successor_name, pushes AS successor_pushes
+    FROM ({FORK_ANCESTRY}) JOIN repos ON repo_id = fork_id WHERE pushes > 0
+    QUALIFY row_number() OVER (PARTITION BY root_id ORDER BY pushes DESC, fork_id) = 1
+    """,
+)

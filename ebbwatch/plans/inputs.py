@@ -15,7 +15,7 @@ AS_OF = datetime(2025, 3, 10, tzinfo=UTC)
 
 
 class Inputs(Capture):
-    """A capture with its derived layers. These are lazy: nothing runs until a query needs it."""
+    """A capture with the layers that derive from it."""
 
     @cached_property
     def watchlist(self) -> Watchlist:

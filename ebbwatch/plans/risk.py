@@ -56,6 +56,12 @@ def risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.validate_on_latest_weeks(_weeks(spark, data_dir)).select(*_LABEL_AND_RISK)
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a given risk means: how often the held-out weeks with that risk led to abandonment."""
+    _, scored = validation.holdout(_weeks(spark, data_dir))
+    return metrics.calibration(scored)
+
+
 def risk_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the model does on each of five folds of repos that it has not seen."""
     return modelling.validate_on_unseen_repos(_weeks(spark, data_dir))

@@ -46,9 +46,13 @@ def live_momentum(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def repo_last_activity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """When each watched repo last showed any life, pushed and released, by either source."""
     inputs = Inputs(spark, data_dir)
-    streamed = inputs.live_events()
-    archived = events.flatten(inputs.read("archive_events")).select(streamed.columns)
-    return live.last_activity(archived.union(streamed), inputs.watchlist, as_of)
+    return live.last_activity(_all_events(inputs), inputs.watchlist, as_of)
+
+
+def release_cadence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How often each watched repo releases, and whether it has fallen out of its own rhythm."""
+    inputs = Inputs(spark, data_dir)
+    return live.release_cadence(_all_events(inputs), inputs.watchlist, as_of)
 
 
 def stream_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +88,12 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence.read_silences(table)
 
 
+def _all_events(inputs: Inputs) -> DataFrame:
+    """The events of both sources, unfiltered and with their overlap."""
+    streamed = inputs.live_events()
+    return events.flatten(inputs.read("archive_events")).select(streamed.columns).union(streamed)
+
+
 def _baselines(inputs: Inputs, start: datetime) -> DataFrame:
     history = events.flatten(inputs.read("archive_events"))
     return live.push_baselines(history, inputs.watchlist, start)

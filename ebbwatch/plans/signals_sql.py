@@ -125,6 +125,22 @@ LAST_SIGNS_OF_LIFE = sql(
     sightings=f"{ARCHIVED_EVENTS} UNION ALL BY NAME {LIVE_EVENTS}",
 )
 
+RELEASE_GAPS = sql(
+    f"""
+    SELECT repo_name, count(*) AS release_days, max(day) AS last_release_on,
+           avg(gap) AS mean_gap_days,
+           CAST(CAST({AS_OF} AS DATE) - max(day) AS INTEGER) AS days_since_release,
+           release_days >= 3 AND days_since_release > 3 * mean_gap_days AS overdue
+    FROM gaps GROUP BY repo_name
+    """,
+    days=f"""
+    SELECT DISTINCT repo_name, CAST(event_ts AS DATE) AS day
+    FROM ({ARCHIVED_EVENTS} UNION ALL BY NAME {LIVE_EVENTS})
+    WHERE type = 'ReleaseEvent' AND event_ts < {AS_OF} AND repo_name IN ({WATCHED_NAMES})
+    """,
+    gaps="SELECT *, day - lag(day) OVER (PARTITION BY repo_name ORDER BY day) AS gap FROM days",
+)
+
 SLIDING_WINDOW_COUNTS = sql(
     """
     SELECT repo_name, window_start, window_start + INTERVAL 72 HOUR AS window_end, event_count,

@@ -57,7 +57,7 @@ def forecast_activity(calendar: DataFrame, horizon: int = HORIZON, held_out: int
         shifted("week_start", F.col("weeks_ahead") * WEEK).alias("week_start"),
         "weeks_ahead",
         "actual",
-        F.greatest("prediction", F.lit(0.0)).alias("forecast"),
+        F.round(F.greatest("prediction", F.lit(0.0)), 4).alias("forecast"),
     )
 
 

@@ -73,6 +73,20 @@ def threshold_table(
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of risk, the mean risk next to the share of rows that were in fact abandoned.
+
+    Training makes a miss cost more than a false alarm, so risks run above those shares.
+    """
+    band = F.least(F.floor(F.col("risk") * bands), F.lit(bands - 1))
+    edges = (band / bands).alias("risk_from"), ((band + 1) / bands).alias("risk_to")
+    return scored.groupBy(*edges).agg(
+        F.count("*").alias("row_count"),
+        F.avg("risk").alias("mean_risk"),
+        F.avg("label").alias("abandoned_share"),
+    )
+
+
 def row_count() -> Column:
     """The number of rows behind confusion counts."""
     return F.expr(" + ".join(CELLS)).alias("row_count")

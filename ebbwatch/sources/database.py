@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.settings import DatabaseSettings
-from ebbwatch.sources.scratch import is_single_process, materialize_measured, no_rows
+from ebbwatch.sources.scratch import is_single_process, no_rows, staged
 
 log = logging.getLogger(__name__)
 
@@ -75,20 +75,21 @@ class DatabaseTable:
         The rows are computed before the old table is dropped. If the table then holds more than
         were sent, a lost task has committed twice, and the table is written again.
         """
-        staged, count = materialize_measured(rows, F.count("*"))
-        for _ in range(_REPLACE_ATTEMPTS):
-            self._write(staged, "overwrite")
-            stored = self.query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0]
-            if stored == count:
-                return count
-            log.warning("%s holds %d rows instead of %d", self.name, stored, count)
+        with staged(rows) as computed:
+            count = computed.count()
+            for _ in range(_REPLACE_ATTEMPTS):
+                self._write(computed, "overwrite")
+                stored = self.query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0]
+                if stored == count:
+                    return count
+                log.warning("%s holds %d rows instead of %d", self.name, stored, count)
         raise RuntimeError(f"could not write exactly {count} rows to {self.name}")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, which may have been computed from the table. Returns their number."""
-        staged, count = materialize_measured(rows, F.count("*"))
-        self._write(staged, "append")
-        return count
+        with staged(rows) as computed:
+            self._write(computed, "append")
+            return computed.count()
 
     def _exists(self) -> bool:
         try:

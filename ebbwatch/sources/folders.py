@@ -58,8 +58,9 @@ class Folder:
         if self._fs.getFileStatus(path).getModificationTime() != millis:
             raise OSError(f"the file system of {self.path} does not keep modification times")
 
-    def remove(self, name: str) -> None:
-        """Remove an entry that the caller has itself written in this run."""
+    def remove(self, name: str = "") -> None:
+        """Remove an entry, or the folder, that the caller has itself made in this run."""
+        self._fs.cancelDeleteOnExit(self._at(name))
         self._fs.delete(self._at(name), True)
 
     def remove_at_exit(self) -> None:

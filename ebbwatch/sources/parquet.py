@@ -1,6 +1,7 @@
 """Tables stored as Parquet folders."""
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,15 +36,12 @@ class ParquetTable:
         """Replace only the partitions that the rows fall into. The rows may come from the table."""
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def empty_partition(self, value: str) -> None:
-        """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
-        partition = self.folder / f"{self._partition_by}={value}"
-        nothing = no_rows(self.spark, self.schema).drop(self._partition_by)
-        nothing.write.parquet(partition, mode="overwrite")
-
     def append(self, rows: DataFrame) -> int:
         """Add rows. Returns their number."""
-        return self._write(rows, "append")
+        # Hadoop commits all task output under a job's attempt number, which is otherwise always 0.
+        # With its own number, this job cannot pick up what a killed one has left behind.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        return self._write(rows, "append", **attempt)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         written = Observation()
@@ -67,16 +65,18 @@ class KeyedTable(ParquetTable):
         self.key = list(key)
         self.revisions = RevisionLog(spark, self.folder / "_revisions")
         self._max_changes = max_changes
+        # Spark 4.1 plans no shuffle after a union of co-partitioned inputs, but can then run the
+        # union as a plain concatenation if it reuses their shuffles. A key would come out twice.
+        spark.conf.set("spark.sql.unionOutputPartitioning", False)
 
     def read(self, revision: Revision | None = None) -> DataFrame:
         """The rows at a revision, by default the latest."""
-        revision = revision or self.revisions.current()
-        full, changes = revision.folders("full"), revision.folders("changes")
-        rows = revision.read(full, self.schema) if full else super().read()
-        if not changes:
-            return rows
-        latest = self._latest_of([revision.read([name], self.schema) for name in changes])
-        return rows.join(latest, self.key, "left_anti").unionByName(latest).select(rows.columns)
+        return self._merged(revision or self.revisions.current(), lambda rows: rows)
+
+    def lookup(self, revision: Revision, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` on some or all key columns. Only those are merged."""
+        keys = keys.distinct()
+        return self._merged(revision, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
     def upsert(self, revision: Revision, rows: DataFrame) -> DataFrame:
         """Insert or overwrite rows, one per key. Returns them as stored, extra columns included."""
@@ -90,9 +90,18 @@ class KeyedTable(ParquetTable):
         """Make these the table's only rows. Unlike ``replace``, readers never see a gap."""
         revision.parts.update(full=[revision.write("full", rows)], changes=[])
 
-    def _latest_of(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        numbered = [rows.withColumn("change_no", F.lit(n)) for n, rows in enumerate(changes)]
-        newest = F.max_by(F.struct(*changes[0].columns), "change_no").alias("row")
-        return reduce(DataFrame.unionByName, numbered).groupBy(self.key).agg(newest).select("row.*")
+    def _merged(self, revision: Revision, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        full = revision.folders("full")
+        base = revision.read(full, self.schema) if full else super().read()
+        changes = [
+            revision.read([name], self.schema).withColumn("change_no", F.lit(number))
+            for number, name in enumerate(revision.folders("changes"))
+        ]
+        rows = choose(base)
+        if changes:
+            latest = choose(reduce(DataFrame.union, changes))
+            if len(changes) > 1:
+                newest = F.max_by(F.struct(*base.columns), "change_no").alias("row")
+                latest = latest.groupBy(self.key).agg(newest).select("row.*")
+            rows = rows.join(latest, self.key, "left_anti").unionByName(latest.drop("change_no"))
+        return rows.select(base.columns)

@@ -35,9 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives the optimizer their true size and lets each reader
     scan only the columns it needs.
     """
-    path = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -47,6 +45,16 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return stored, observation.get["value"]
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, for jobs that run without end."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block. Lost blocks are computed again."""
@@ -57,6 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder / "rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder / "rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

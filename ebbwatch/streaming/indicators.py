@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.operators.events import from_raw
-from ebbwatch.operators.live import LIVE_HOURS, add_window_counts, live_momentum, window_counts
+from ebbwatch.operators.live import LIVE_HOURS, WINDOW_COUNTS, live_momentum, window_counts
 from ebbwatch.operators.rankings import FEED_ROWS, latest_events
 from ebbwatch.sources.journal import LIVE_EVENTS
 from ebbwatch.sources.parquet import KeyedTable
@@ -39,7 +39,10 @@ def start_activity_windows(
 
     def update(step: Step) -> None:
         added = window_counts(from_raw(step.new_events), hours)
-        table.upsert(step.revision, add_window_counts(table.read(step.revision), added))
+        stored = table.lookup(step.revision, added.select(table.key))
+        totals = [F.sum(name).alias(name) for name in WINDOW_COUNTS]
+        windows = stored.unionByName(added).groupBy(*table.key, "window_end")
+        table.upsert(step.revision, windows.agg(*totals))
 
     return start_view(topic, table, update, checkpoint, pace)
 

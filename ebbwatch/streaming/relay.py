@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.operators.events import tracked
 from ebbwatch.operators.joins import absent_from
-from ebbwatch.operators.pages import first_sightings, open_pages
+from ebbwatch.operators.pages import first_sightings, open_pages, sighted_messages
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import POSITION
 from ebbwatch.sources.files import stream_pages
@@ -22,7 +22,6 @@ from ebbwatch.streaming.runner import CATCH_UP, Pace, delivery_name, start_batch
 log = logging.getLogger(__name__)
 
 _SEEN = Journal("seen", "id string")
-_AS_MESSAGE = {"poll_id": "seq", "element_no": "slot", "fetched_at": "arrived_at"}
 
 
 @dataclass(frozen=True)
@@ -60,15 +59,14 @@ def start_relay(
     def relay(batch: DataFrame, batch_id: int) -> None:
         with (
             cached(open_pages(watchlist.keep(batch))) as opened,
-            cached(first_sightings(opened, "fetched_at", "value")) as sightings,
+            cached(first_sightings(opened)) as sightings,
             memory.next() as revision,
         ):
-            unseen = absent_from(sightings, _SEEN.read(revision))
-            events = tracked(_SEEN.record(revision, unseen))
-            messages = events.withColumnsRenamed(_AS_MESSAGE).orderBy(*POSITION)
-            topic.publish(messages, delivery_name(batch, batch_id))
-            failures = opened.where("outcome != 'ok'").groupBy("outcome").count()
-            summary = RelayReport(batch_id, events.count(), dict(failures.collect()))
-        report(summary)
+            unseen = _SEEN.record(revision, absent_from(sightings, _SEEN.read(revision)))
+            with cached(sighted_messages(batch, tracked(unseen))) as messages:
+                topic.publish(messages.orderBy(*POSITION), delivery_name(batch, batch_id))
+                published = messages.count()
+            failures = dict(opened.where("outcome != 'ok'").groupBy("outcome").count().collect())
+        report(RelayReport(batch_id, published, failures))
 
     return start_batches(pages, relay, checkpoint, pace)

@@ -53,7 +53,10 @@ def start_silence_alerts(
     def update(step: Step) -> None:
         events = dated(tracked(from_raw(step.new_events))).where(F.col("repo_name").isNotNull())
         alert = _silence_follows(advance_clock(step.revision, step.messages), seconds)
-        table.upsert(step.revision, _changed_spans(table.read(step.revision), events, alert, seconds))
+        overdue = table.read(step.revision).where(alert & ~F.col("alert"))
+        repos = events.select("repo_name").union(overdue.select("repo_name"))
+        spans = _changed_spans(table.lookup(step.revision, repos), events, alert, seconds)
+        table.upsert(step.revision, spans)
 
     return start_view(topic, table, update, checkpoint, pace)
 
@@ -70,13 +73,10 @@ def _changed_spans(stored: DataFrame, events: DataFrame, alert: Column, seconds:
         F.col("event_ts").alias("first_at"),
         F.col("event_ts").alias("last_at"),
     )
-    overdue = stored.where(alert & ~F.col("alert"))
-    repos = events.select("repo_name").union(overdue.select("repo_name")).distinct()
     state = F.struct("first_at", "last_at", "next_at", "alert")
     next_span = F.lead("first_at").over(Window.partitionBy("repo_name").orderBy("period"))
     return (
-        stored.join(repos, "repo_name", "left_semi")
-        .select(*points.columns, state.alias("before"))
+        stored.select(*points.columns, state.alias("before"))
         .unionByName(points, allowMissingColumns=True)
         .groupBy(*_KEY)
         .agg(

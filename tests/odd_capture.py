@@ -88,6 +88,7 @@ def _histories():
         ("gone/quiet", PUSH, "2024-12-02"): [5, 4, 0, 0, 2, 1],
         ("gone/suddenly", PUSH, "2025-01-06"): [1, 2],
         ("only/stars", STAR, "2024-12-23"): [1, 0, 2],
+        ("gone/quiet", RELEASE, "2024-12-02"): [2, 1, 0, 1],
         ("came/late", PUSH, "2025-02-17"): [3],
     }
     return [
@@ -108,6 +109,9 @@ def _links():
         for parent, fork in forks
     ]
     rows += [(None, PUSH, (1020, None), None, None, None, hour)] * 2
+    rows += [(None, STAR, (999, "only/stars"), None, "2025-01-06T00:00:00Z", None, hour)]
+    for fork in (1012, 1015, 1015, 1017, 1017):
+        rows.append((None, PUSH, (fork, f"fork/{fork}"), None, "2025-02-20T00:00:00Z", None, hour))
     for n in range(12):
         for name in (f"moved/{n * 5 % 13}", f"moved/{(n + 1) * 5 % 13}"):
             rows.append((None, None, (5000 + n, name), None, "2025-01-01T00:00:00Z", None, hour))

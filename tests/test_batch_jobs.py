@@ -105,29 +105,23 @@ def test_a_second_backfill_inserts_nothing(spark, tmp_path):
     assert rows(raw.read(), "id", "event_type") == [(1, FORK), (2, PUSH)]
 
 
-def test_retention_rewrites_only_types_with_expired_rows(spark, tmp_path, rebuild_from, bronze):
-    expired, kept = "2025-01-01T23:59:59Z", "2025-01-02T00:00:00Z"
+def test_retention_keeps_recent_and_undated_rows_as_they_are(spark, rebuild_from, bronze):
     rebuild_from(
-        event(1, PUSH, time=expired),
-        event(2, PUSH, time=kept, payload={"size": 1}),
+        event(1, PUSH, time="2025-01-01T23:59:59Z"),
+        event(2, PUSH, time="2025-01-03T00:00:00Z", payload={"size": 1}),
         event(3, PUSH, time=None),
-        event(4, STAR, time=expired),
-        event(5, FORK, time=kept),
+        event(4, FORK, time="2025-01-02T00:00:00Z"),
     )
-    survivors = rows(bronze.read().where("id in (2, 3, 5)"))
-    fork_files = bronze.folder.names(f"type={FORK}/*")
+    before, fork_files = rows(bronze.read()), bronze.folder.names(f"type={FORK}/*")
 
-    def trim():
-        return trim_bronze(spark, bronze.folder.path, date(2025, 3, 3))
+    def trim(day):
+        return rows(trim_bronze(spark, bronze.folder.path, date(2025, 3, day)))
 
-    assert rows(trim()) == [
-        (FORK, 1, 0, 1, date(2025, 1, 2)),
-        (PUSH, 3, 1, 2, date(2025, 1, 2)),
-        (STAR, 1, 1, 0, None),
-    ]
-    assert rows(bronze.read()) == survivors
+    assert trim(3) == [(FORK, 1, 0, 1, date(2025, 1, 2)), (PUSH, 3, 1, 2, date(2025, 1, 3))]
     assert bronze.folder.names(f"type={FORK}/*") == fork_files
-    assert rows(trim(), "rows_removed") == [(0,), (0,)]
+    assert [removed for _, _, removed, *_ in trim(3)] == [0, 0]
+    assert trim(4) == [(FORK, 1, 1, 0, None), (PUSH, 2, 0, 2, date(2025, 1, 3))]
+    assert rows(bronze.read()) == [row for row in before if row[-1] in (2, 3)]
 
 
 def test_the_dashboard_delivers_what_it_can_read(spark, tmp_path, rebuild_from, weekly, caplog):

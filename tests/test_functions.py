@@ -120,10 +120,15 @@ def test_objects_are_recognised_as_python_does():
         assert is_json == (loaded(source) is not ...), source
 
 
+def parse_ids(body):
+    return strict_json.parse_objects(body, "id: string")
+
+
 def test_arrays_are_recognised_as_python_does():
     texts = ["null", "[]", "{}", '""', "1", "", '"[]"', *damaged(f"[{event(1)},7,[{{}}]]", 2000)]
-    for source, elements in zip(texts, evaluate(strict_json.parse_object_array, texts)):
-        assert (elements is not None) == isinstance(loaded(source), list), source
+    texts += damaged(f"[{event(1)},null,{event(2)}]", 2000)
+    for source, structs in zip(texts, evaluate(parse_ids, texts)):
+        assert (structs is not None) == isinstance(loaded(source), list), source
 
 
 json_values = st.recursive(
@@ -140,9 +145,10 @@ json_values = st.recursive(
 @settings(max_examples=25, deadline=None, database=None)
 @given(st.lists(json_values, min_size=1, max_size=20))
 def test_nested_json_survives_parsing(values):
-    [elements] = evaluate(strict_json.parse_object_array, [json.dumps(values)])
+    [structs] = evaluate(parse_ids, [json.dumps(values)])
+    [elements] = evaluate(strict_json.array_elements, [json.dumps(values)])
     objects = [value if isinstance(value, dict) else None for value in values]
-    assert [element and json.loads(element) for element in elements] == objects
+    assert [struct and json.loads(source) for struct, source in zip(structs, elements)] == objects
 
     def payload_of(line):
         value = strict_json.parse_object(line, "payload: string")["payload"]

@@ -1,7 +1,6 @@
 """The relay, the repeat filter, the ingest and the dump loader, across stops and crashes."""
 
 import gzip
-import json
 import os
 from collections import defaultdict
 from datetime import timedelta
@@ -155,6 +154,14 @@ def test_the_repeat_filter_remembers_across_restarts_and_then_forgets(spark, tmp
     assert rows(remembered_ids(spark, progress).read(), "id") == [("a",), ("c",)]
 
 
+def test_two_streams_can_publish_to_one_topic(spark, tmp_path, topic):
+    for name in "ab":
+        source = FolderTopic(spark, str(tmp_path / name))
+        send(source, 0, "2025-03-11", event(name))
+        start_repeat_filter(source, topic, str(tmp_path / f"progress-{name}")).awaitTermination()
+    assert ids_on(topic) == ["a", "b"]
+
+
 @pytest.mark.parametrize("capture", ["sample_dir", "odd_dir", "empty_dir"])
 def test_each_first_message_passes_and_no_copy_within_the_horizon(spark, request, capture):
     data_dir = request.getfixturevalue(capture)

@@ -67,12 +67,15 @@ SQL = {
     signals.recent_activity: signals_sql.RECENT_COUNTS,
     signals.live_momentum: signals_sql.MOMENTUM_OF_STORED_EVENTS,
     signals.repo_last_activity: signals_sql.LAST_SIGNS_OF_LIFE,
+    signals.release_cadence: signals_sql.RELEASE_GAPS,
     signals.stream_activity_windows: signals_sql.SLIDING_WINDOW_COUNTS,
     signals.stream_momentum: signals_sql.MOMENTUM_OF_TOPIC,
     signals.stream_silence_alerts: signals_sql.SILENCES,
     community.maintainer_concentration: community_sql.TOP_PUSHERS,
     community.unanswered_issues: community_sql.ISSUE_ANSWERS,
     community.renamed_repo_groups: community_sql.NAME_GROUPS,
+    community.weekly_features_across_renames: community_sql.PROJECT_FEATURES,
+    community.fork_successors: community_sql.BUSIEST_FORKS_OF_QUIET_REPOS,
     community.fork_lineage: community_sql.FORK_ANCESTRY,
     risk.abandonment_labels: risk_sql.WEEK_LABELS,
     risk.decline_rule_metrics: risk_sql.RULE_METRICS,

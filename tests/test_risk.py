@@ -27,6 +27,7 @@ MODEL_QUERIES = {
     risk.train_risk_model: 0,
     risk.score_repos: 0,
     risk.risk_holdout: 0,
+    risk.risk_calibration: 0,
     risk.risk_cross_validation: 0,
     risk.risk_backtest: 0,
     risk.risk_alert_job: 0,
@@ -114,6 +115,19 @@ def test_metric_formulas(spark):
     assert undefined == {"accuracy": 1.0, "precision": None, "recall": None, "f1": None}
 
 
+def test_calibration_compares_risks_with_outcomes(spark):
+    scored = frame("risk double, label int", [(0.0, 0), (0.05, 0), (0.9, 0), (1.0, 1)])
+    assert_same_rows(
+        rows(metrics.calibration(scored)), [(0.0, 0.1, 2, 0.025, 0.0), (0.9, 1.0, 2, 0.95, 0.5)]
+    )
+
+
+def test_high_risks_lead_to_abandonment_far_more_often(spark, sample_dir, sample_labels):
+    bands = table(risk.risk_calibration(spark, sample_dir)).sort_values("risk_from")
+    assert bands.row_count.sum() == len(last_four_weeks(sample_labels))
+    assert bands.abandoned_share.iloc[0] < 0.1 and bands.abandoned_share.iloc[-1] > 0.5
+
+
 def test_training_covers_every_labelled_row(spark, sample_dir, sample_labels):
     scored = risk.train_risk_model(spark, sample_dir)
     assert rows(scored, *WEEK_KEY, "label") == sample_labels
