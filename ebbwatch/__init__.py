@@ -1,3 +1 @@
 """Spark jobs that track the activity of software repositories and warn of abandonment."""
-
-__version__ = "0.1.0"

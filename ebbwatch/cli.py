@@ -36,8 +36,10 @@ def instant(text: str) -> datetime:
 _OPTIONS = {
     "archive": {"help": "Parquet table of loaded, unfiltered archive events"},
     "as_of": {"type": instant, "help": "the moment taken as now; ISO-8601, by default in UTC"},
+    "baseline_start": {"type": instant, "help": "first week of the baseline"},
     "bronze": {"help": "folder of the bronze layer"},
     "checkpoint": {"help": "folder in which this stream records its progress"},
+    "data_dir": {"help": "folder with the capture's Parquet tables"},
     "days": {"type": int, "help": "days to keep"},
     "dumps": {"nargs": "+", "help": "plain or gzipped JSON-lines files, folders or globs"},
     "hours": {"type": int, "help": "length of the period"},
@@ -48,7 +50,10 @@ _OPTIONS = {
     "page_format": {"choices": ["parquet", "json"], "help": "format of the landed responses"},
     "quarantine": {"help": "folder for rejected messages"},
     "raw": {"help": "the raw-event table: a folder, or db:NAME"},
+    "running_week": {"type": instant, "help": "a moment in the week to score"},
+    "stop_after_batch": {"type": int, "help": "number of the micro-batch, from 0"},
     "table": {"help": "folder of the table"},
+    "test_weeks": {"type": int, "help": "number of labelled weeks to test on"},
     "threshold": {"type": float, "help": "risk from which a repo is flagged"},
     "to": {"help": "where to write, in the same notation as the source"},
     "topic": {"help": "kafka:NAME (see EBBWATCH_KAFKA_*), or a folder that stands in for a topic"},
@@ -90,24 +95,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ebbwatch", description="Track repository activity on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in _public_functions(commands).items():
-        command = _add_command(jobs.add_parser, name.replace("_", "-"), function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_command(jobs.add_parser, name.replace("_", "-"), function)
     query = jobs.add_parser("query", help="Run a ready-made query on a capture folder.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
     for name, function in ready_made_queries().items():
-        command = _add_command(queries.add_parser, name, function)
-        command.add_argument("data_dir", help="folder with the capture's Parquet tables")
+        _add_command(queries.add_parser, name, function)
     return parser
 
 
-def _add_command(add_parser: Callable, name: str, function: Callable) -> argparse.ArgumentParser:
-    description = inspect.getdoc(function)
+def _add_command(add_parser: Callable, name: str, function: Callable) -> None:
+    description, signature = inspect.getdoc(function), inspect.signature(function)
     command = add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(run=function)
-    if inspect.signature(function).return_annotation is DataFrame:
+    for parameter in signature.parameters.values():
+        if parameter.name != "spark":
+            _add_option(command, parameter)
+    if signature.return_annotation is DataFrame:
         command.add_argument("--output", help="new Parquet folder for the whole result")
-    return command
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -171,8 +171,8 @@ def live_momentum(
     """Keep each watched repo's push rate against its archive baseline current."""
     history, watched = bronze_table(spark, bronze).read(), _watchlist(spark, watchlist)
     baselines = live.push_baselines(history, watched, live.baseline_start(as_of))
-    momentum = indicators.momentum_table(spark, table)
-    return indicators.start_momentum(open_topic(spark, topic), baselines, momentum, checkpoint, pace)
+    source, momentum = open_topic(spark, topic), indicators.momentum_table(spark, table)
+    return indicators.start_momentum(source, baselines, momentum, checkpoint, pace)
 
 
 def live_feed(
@@ -242,7 +242,9 @@ def model_validate(spark: SparkSession, weekly: str) -> DataFrame:
     return modelling.validate_on_unseen_repos(_labelled_weeks(spark, weekly))
 
 
-def model_backtest(spark: SparkSession, weekly: str, weeks: int = validation.TEST_WEEKS) -> DataFrame:
+def model_backtest(
+    spark: SparkSession, weekly: str, weeks: int = validation.TEST_WEEKS
+) -> DataFrame:
     """Replay weekly retraining and alerting over the last labelled weeks."""
     return validation.backtest(_labelled_weeks(spark, weekly), weeks)
 
@@ -272,7 +274,7 @@ def alert(
     table: str,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Retrain on archive and live events, store the last complete week's risks, list the flagged."""
+    """Retrain on all events, store the last complete week's risks and list the flagged repos."""
     archived, stored = bronze_table(spark, bronze).read(), raw_table(spark, raw).read()
     watched = _watchlist(spark, watchlist)
     scored = alerts.raise_alerts(archived, stored, watched, as_of, model, table, threshold)

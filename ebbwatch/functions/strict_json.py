@@ -45,13 +45,13 @@ def parse_objects(text: Column, fields: str) -> Column:
 
     An array of well-formed objects takes one pass. Any other is split into its elements first.
     """
-    # A string that starts with a brace would pass for an object once it has lost its quotes.
-    originals = array_elements(text)
-    disarmed = array_elements(F.regexp_replace(text, _QUOTED_BRACE, '"'))
+    # A string that starts with a brace would pass for an object once it has lost its quotes, so
+    # the elements' kinds are read from a copy without such braces.
+    kinds = array_elements(F.regexp_replace(text, _QUOTED_BRACE, '"'))
     one_by_one = F.zip_with(
-        originals,
-        disarmed,
-        lambda element, kind: F.when(kind.startswith("{"), F.from_json(element, f"struct<{fields}>")),
+        array_elements(text),
+        kinds,
+        lambda item, kind: F.when(kind.startswith("{"), F.from_json(item, f"struct<{fields}>")),
     )
 
     def checked(parsed: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.rankings import latest_events, latest_weeks, top_repos
+from ebbwatch.operators.rankings import FEED_ROWS, WEEK_ROWS, latest_events, latest_weeks, top_repos
 from ebbwatch.sources.scratch import materialize, no_rows
 from ebbwatch.sources.tables import Table
 
@@ -26,22 +26,25 @@ def refresh_dashboard(weekly: Table, raw: Table) -> DataFrame:
     'top' sums the rows of 'weeks' only, so it shows who is active now rather than of old. If a
     table cannot be read, its panels are left out with a warning.
     """
+    weeks = _fetch("weekly", lambda: latest_weeks(weekly.read_newest("week_start", WEEK_ROWS)))
+    feed = _fetch("raw-event", lambda: latest_events(raw.read_newest("created_at", FEED_ROWS)))
     panels = {}
-    if weeks := _fetch(weekly, latest_weeks, "weekly"):
+    if weeks is not None:
         panels["weeks"] = weeks.withColumnRenamed("week_start", "ts")
         panels["top"] = top_repos(weeks)
-    if feed := _fetch(raw, latest_events, "raw-event"):
+    if feed is not None:
         panels["live"] = feed.withColumnRenamed("created_at", "ts")
     entries = no_rows(weekly.spark, PANELS)
     for name, panel in panels.items():
-        entries = entries.unionByName(panel.withColumn("panel", F.lit(name)), allowMissingColumns=True)
+        named = panel.withColumn("panel", F.lit(name))
+        entries = entries.unionByName(named, allowMissingColumns=True)
     return entries
 
 
-def _fetch(table: Table, select: Callable[[DataFrame], DataFrame], role: str) -> DataFrame | None:
+def _fetch(role: str, select: Callable[[], DataFrame]) -> DataFrame | None:
     """Run the selection now, so that a damaged file shows up here and not in the caller."""
     try:
-        return materialize(select(table.read()))
+        return materialize(select())
     except (PySparkException, Py4JJavaError) as error:
         log.warning("the %s table is unavailable: %s", role, error)
         return None

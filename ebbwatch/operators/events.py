@@ -93,10 +93,9 @@ def to_messages(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
     """
     events = watchlist.keep(tracked(archive_events).withColumn("repo_name", F.col("repo.name")))
     payload = F.when(is_json(F.col("payload")), F.regexp_replace("payload", r"[\r\n]", " "))
-    other_fields = F.to_json(F.struct("id", "type", "actor", "repo", "created_at"))
-    value = F.concat(
-        F.lit('{"payload":'), payload.otherwise("null"), F.lit(","), F.substr(other_fields, F.lit(2))
-    )
+    header = F.to_json(F.struct("id", "type", "actor", "repo", "created_at"))
+    after_its_brace = F.substr(header, F.lit(2))
+    value = F.concat(F.lit('{"payload":'), payload.otherwise("null"), F.lit(","), after_its_brace)
     return events.select(
         F.unix_seconds("dump_hour").alias("seq"),
         F.monotonically_increasing_id().alias("slot"),

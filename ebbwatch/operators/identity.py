@@ -95,7 +95,10 @@ def fork_successors(
         flatten(archive_events, F.col("repo.id").alias("repo_id"))
         .where(F.col("repo_id").isNotNull() & (event_ts < as_of))
         .groupBy("repo_id")
-        .agg(F.max(sighting)["repo_name"].alias("repo_name"), F.count_if(is_recent_push).alias("pushes"))
+        .agg(
+            F.max(sighting)["repo_name"].alias("repo_name"),
+            F.count_if(is_recent_push).alias("pushes"),
+        )
     )
     forks = fork_lineage(archive_events).select(F.col("fork_id").alias("repo_id"), "root_id")
     busiest = F.min(F.struct(-F.col("pushes"), "repo_id", "repo_name"))

@@ -141,10 +141,11 @@ def release_cadence(
         .select("repo_name", utc_date("event_ts").alias("day"))
         .distinct()
     )
+    mean_gap = F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("*") - 1)
     repos = days.groupBy("repo_name").agg(
         F.count("*").alias("release_days"),
         F.max("day").alias("last_release_on"),
-        F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("*") - 1).alias("mean_gap_days"),
+        mean_gap.alias("mean_gap_days"),
         F.datediff(F.lit(as_of.date()), F.max("day")).alias("days_since_release"),
     )
     is_late = F.col("days_since_release") > F.col("mean_gap_days") * tolerance

@@ -23,7 +23,7 @@ _ID_AND_TYPE = "id: string, type: string"
 
 
 def open_pages(pages: DataFrame, fields: str = _ID_AND_TYPE) -> DataFrame:
-    """Replace each body by an ``outcome`` and, if that is 'ok', the ``fields`` of its ``events``."""
+    """Replace each body by an ``outcome`` and, if that is 'ok', some fields of its ``events``."""
     status = F.col("http_status")
     events = F.when(status == OK, parse_objects(F.col("body"), fields))
     outcome = (
@@ -57,7 +57,7 @@ def first_sightings(opened: DataFrame, *extra: str) -> DataFrame:
 
 
 def sighted_messages(pages: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The whole events at the sightings' places, as messages in the order of those places.
+    """The whole events at the sightings' places, as messages positioned by those places.
 
     Pages are mostly repeats, so first copies are found by id alone and fetched only now.
     """

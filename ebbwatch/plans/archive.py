@@ -1,10 +1,11 @@
 """Queries on the way from the hourly dumps to bronze, and onward to the live side."""
 
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.times import as_utc
 from ebbwatch.jobs.backfill import backfill_raw_table, replay_archive
 from ebbwatch.jobs.rebuild import rebuild, write_bronze
 from ebbwatch.jobs.retention import RETENTION_DAYS, trim_bronze
@@ -19,7 +20,7 @@ from ebbwatch.streaming.dumps import start_dump_loader
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete event in the dump files, with its fields as text. Corrupt lines are skipped."""
+    """Every event in the dump files, with its fields as text. Corrupt lines are skipped."""
     lines = read_dump_lines(spark, Inputs(spark, data_dir).replay_dumps())
     return parse_dump_lines(lines).select(
         "id",
@@ -63,13 +64,16 @@ def stream_dumps_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_retention(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 3), days: int = RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = datetime(2025, 3, 3, tzinfo=UTC),
+    days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Store bronze, trim it to the last ``days``, and report per type what went and what stayed."""
     inputs = Inputs(spark, data_dir)
     path = inputs.scratch / "bronze"
     write_bronze(inputs.read("archive_events"), inputs.watchlist, bronze_table(spark, path))
-    return trim_bronze(spark, path, as_of, days)
+    return trim_bronze(spark, path, as_utc(as_of).date(), days)
 
 
 def archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,10 @@ The statements expect a view for each table of a capture. They return times as p
 timestamps and are written to be obvious rather than fast.
 """
 
-from textwrap import indent
-
 
 def sql(select: str, **tables: str) -> str:
     """A SELECT statement preceded by the named tables that it uses."""
-    named = ",\n".join(f"{name} AS (\n{indent(body.strip(), '  ')}\n)" for name, body in tables.items())
+    named = ",\n".join(f"{name} AS ({body})" for name, body in tables.items())
     return f"WITH RECURSIVE {named}\n{select.strip()}"
 
 
@@ -26,7 +24,7 @@ def instant(text: str) -> str:
 
 
 def number(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN TRY_CAST({text} AS BIGINT) END"
+    return rf"if(regexp_full_match({text}, ' *[+-]?\d+ *'), TRY_CAST({text} AS BIGINT), NULL)"
 
 
 def json_integer(text: str, path: str) -> str:

@@ -52,7 +52,7 @@ MISSING_HOURS = sql(
     FROM absent GROUP BY run
     """,
     present=f"SELECT DISTINCT date_trunc('hour', dump_hour) AS hour FROM ({ARCHIVED_EVENTS})",
-    span="SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM present",
+    span="SELECT unnest(range(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM present",
     absent="""
     SELECT hour, hour - to_hours(row_number() OVER (ORDER BY hour)) AS run
     FROM span ANTI JOIN present USING (hour)

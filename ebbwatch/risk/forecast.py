@@ -28,10 +28,14 @@ def forecast_activity(calendar: DataFrame, horizon: int = HORIZON, held_out: int
     with the first of them. ``actual`` is the week's true score, null if it is still to come.
     """
     score, history = F.col("activity_score"), repo_history()
+    levels = [
+        F.avg(score).over(history.rowsBetween(1 - span, 0)).alias(name)
+        for name, span in _LEVELS.items()
+    ]
     weeks = calendar.select(
         "repo_name",
         "week_start",
-        *[F.avg(score).over(history.rowsBetween(1 - n, 0)).alias(name) for name, n in _LEVELS.items()],
+        *levels,
         F.array(*[F.lead(score, n + 1).over(history) for n in range(horizon)]).alias("outcomes"),
         F.row_number().over(history).alias("weeks_known"),
         F.count("*").over(Window.partitionBy("repo_name")).alias("all_weeks"),

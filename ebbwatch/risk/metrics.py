@@ -64,7 +64,7 @@ def threshold_table(
     return table.select(
         "threshold_pct",
         row_count(),
-        positives(),
+        positive_count(),
         "tp",
         "fp",
         "precision",
@@ -92,7 +92,7 @@ def row_count() -> Column:
     return F.expr(" + ".join(CELLS)).alias("row_count")
 
 
-def positives() -> Column:
+def positive_count() -> Column:
     """The number of those rows with label 1."""
     return (F.col("tp") + F.col("fn")).alias("positives")
 

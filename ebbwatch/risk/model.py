@@ -12,17 +12,22 @@ from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.scratch import materialize_measured
 
 DEFAULT_THRESHOLD = 0.5
+_MIN_MISS_COST = 1.5
 _SEED = 20250310
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``miss_cost`` is how many false alarms weigh as much as one missed abandonment."""
+    """The trees' size and pace of learning, and how much they favour recall.
+
+    Abandonments are rare, so they are weighted up until together they weigh ``balance`` times as
+    much as all other weeks. However common they are, a miss costs more than a false alarm.
+    """
 
     trees: int = 10
     depth: int = 2
     learning_rate: float = 0.5
-    miss_cost: float = 3.0
+    balance: float = 0.8
 
     def __str__(self) -> str:
         return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
@@ -46,7 +51,8 @@ class RiskModel:
             scored = weeks.withColumn("risk", F.lit(self.constant))
         else:
             predicted = self.trees.transform(weeks.withColumn("features", _vector(self.features)))
-            scored = predicted.select(*weeks.columns, vector_to_array("probability")[1].alias("risk"))
+            risk = vector_to_array("probability")[1]
+            scored = predicted.select(*weeks.columns, risk.alias("risk"))
         return scored.withColumn("flagged", F.col("risk") >= self.threshold)
 
     def importances(self) -> dict[str, float]:
@@ -86,16 +92,22 @@ def distinct_examples(weeks: DataFrame, *by: Column | str) -> DataFrame:
     return weeks.where(F.col("label").isNotNull()).groupBy(*FEATURES, "label", *by).count()
 
 
+def label_totals() -> Column:
+    """An aggregate over ``distinct_examples``: the weeks with label 0 and with label 1."""
+    weeks = [F.sum(F.when(F.col("label") == label, F.col("count"))) for label in (0, 1)]
+    return F.struct(*map(F.zeroifnull, weeks))
+
+
 def train(weeks: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RiskModel:
     """Fit a model to all weeks that have a label."""
-    examples, labels = materialize_measured(distinct_examples(weeks), F.collect_set("label"))
-    return fit(examples, set(labels), settings)
+    examples, totals = materialize_measured(distinct_examples(weeks), label_totals())
+    return fit(examples, *totals, settings)
 
 
-def fit(examples: DataFrame, labels: set[int], settings: ModelSettings) -> RiskModel:
-    """Fit a model to ``distinct_examples``, in which exactly these ``labels`` occur."""
-    if len(labels) < 2:
-        return RiskModel(trees=None, constant=float(max(labels, default=0)))
+def fit(examples: DataFrame, negatives: int, positives: int, settings: ModelSettings) -> RiskModel:
+    """Fit a model to ``distinct_examples`` that have these ``label_totals``."""
+    if not negatives or not positives:
+        return RiskModel(trees=None, constant=1.0 if positives else 0.0)
     classifier = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -103,7 +115,8 @@ def fit(examples: DataFrame, labels: set[int], settings: ModelSettings) -> RiskM
         weightCol="weight",
         seed=_SEED,
     )
-    weight = F.col("count") * F.when(F.col("label") == 1, settings.miss_cost).otherwise(1.0)
+    miss_cost = max(_MIN_MISS_COST, settings.balance * negatives / positives)
+    weight = F.col("count") * F.when(F.col("label") == 1, miss_cost).otherwise(1.0)
     inputs = examples.select(_vector(FEATURES).alias("features"), "label", weight.alias("weight"))
     return RiskModel(classifier.fit(inputs).setPredictionCol(""))
 

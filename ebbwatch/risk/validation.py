@@ -10,18 +10,19 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import WEEK
 from ebbwatch.risk.labels import labelled
-from ebbwatch.risk.metrics import CELLS, confusion_counts, positives, row_count, with_metrics
+from ebbwatch.risk.metrics import CELLS, confusion_counts, positive_count, row_count, with_metrics
 from ebbwatch.risk.model import (
     DEFAULT_SETTINGS,
     ModelSettings,
     RiskModel,
     distinct_examples,
     fit,
+    label_totals,
     train,
 )
 from ebbwatch.schemas import SILENT_WEEKS
@@ -31,9 +32,9 @@ FOLDS = 5
 TEST_WEEKS = 4
 CANDIDATES = (
     DEFAULT_SETTINGS,
-    ModelSettings(miss_cost=2.0),
+    ModelSettings(balance=0.5),
     ModelSettings(depth=1),
-    ModelSettings(trees=5, depth=3, miss_cost=2.0),
+    ModelSettings(trees=5, depth=3, balance=0.5),
 )
 
 # One fit is a chain of short jobs that leaves most of a cluster idle.
@@ -71,7 +72,7 @@ def backtest(
     tested_week = F.when(F.col("split") < test_weeks, F.col("week_start")).alias("week_start")
     scored = _run(trials, distinct_examples(split, "split", tested_week))
     confusion = scored.groupBy("week_start").agg(*confusion_counts(F.col("count")))
-    return with_metrics(confusion.select("week_start", row_count(), positives(), *CELLS))
+    return with_metrics(confusion.select("week_start", row_count(), positive_count(), *CELLS))
 
 
 def cross_validate(
@@ -98,8 +99,8 @@ def compare_settings(
     numbered = names.select((F.col("pos") + 1).alias("setting_no"), F.col("col").alias("settings"))
     compared = with_metrics(numbered.join(confusion, "setting_no", "left").fillna(0)).fillna(0.0)
     is_best = F.row_number().over(Window.orderBy(F.desc("f1"), "setting_no")) == 1
-    return compared.select(
-        "setting_no", "settings", row_count(), positives(), "tp", "fp", "f1", is_best.alias("best")
+    return compared.withColumn("best", is_best).select(
+        "setting_no", "settings", row_count(), positive_count(), "tp", "fp", "f1", "best"
     )
 
 
@@ -131,11 +132,14 @@ def _fold_trials(settings: ModelSettings, folds: int) -> list[_Trial]:
 
 def _run(trials: Sequence[_Trial], examples: DataFrame) -> DataFrame:
     """Every trial's test examples, scored by its model and marked with its index as ``trial``."""
-    examples, present = materialize_measured(examples, F.collect_set(F.struct("split", "label")))
+    examples = materialize(examples)
+    totals = dict(examples.groupBy("split").agg(label_totals()).collect())
 
     def run_one(index: int, trial: _Trial) -> DataFrame:
-        labels = {label for split, label in present if split in trial.train_on}
-        model = fit(examples.where(F.col("split").isin(*trial.train_on)), labels, trial.settings)
+        in_training = [totals.get(split, (0, 0)) for split in trial.train_on]
+        negatives, positives = map(sum, zip(*in_training))
+        training = examples.where(F.col("split").isin(*trial.train_on))
+        model = fit(training, negatives, positives, trial.settings)
         scored = model.score(examples.where(F.col("split") == trial.test_on))
         return scored.withColumn("trial", F.lit(index))
 

@@ -13,8 +13,8 @@ class _Settings:
     @classmethod
     def from_env(cls, env: Mapping[str, str] = os.environ) -> Self:
         """Take each field from the variable of its name, such as ``EBBWATCH_DB_URL``."""
-        variables = {item.name: f"{cls.prefix}_{item.name.upper()}" for item in fields(cls)}
-        return cls(**{name: env[variable] for name, variable in variables.items() if variable in env})
+        names = {f"{cls.prefix}_{item.name.upper()}": item.name for item in fields(cls)}
+        return cls(**{name: env[variable] for variable, name in names.items() if variable in env})
 
 
 @dataclass(frozen=True)

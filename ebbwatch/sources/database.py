@@ -65,6 +65,19 @@ class DatabaseTable:
             )
         return reader.load()
 
+    def read_newest(self, column: str, count: int) -> DataFrame:
+        """At least the ``count`` rows with the latest ``column``, their ties and the undated.
+
+        The database picks them, because Spark would fetch the whole table to sort it.
+        """
+        time = f'"{column}"'
+        newest = (
+            f"SELECT {time} FROM {self.name} WHERE {time} IS NOT NULL "
+            f"ORDER BY {time} DESC FETCH FIRST {count:d} ROWS ONLY"
+        )
+        cutoff = f"SELECT MIN({time}) FROM ({newest}) newest"
+        return self.query(f"SELECT * FROM {self.name} WHERE {time} IS NULL OR {time} >= ({cutoff})")
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
         return self._reader(query=sql).load()

@@ -15,7 +15,9 @@ from ebbwatch.sources.scratch import no_rows
 class ParquetTable:
     """A folder of Parquet files with a declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
@@ -28,6 +30,10 @@ class ParquetTable:
         rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
         return rows.select(no_rows(self.spark, self.schema).columns) if self._partition_by else rows
 
+    def read_newest(self, column: str, count: int) -> DataFrame:
+        """All rows: unlike with a database, Spark's own top-k is the fastest way to the newest."""
+        return self.read()
+
     def replace(self, rows: DataFrame) -> int:
         """Replace everything in the table. Returns the number of rows written."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")

@@ -25,7 +25,7 @@ def start_dump_loader(
     """
     bronze = Folder(spark, bronze_path)
     if bronze.names("type=*") and not bronze.exists("_spark_metadata"):
-        raise ValueError(f"{bronze_path} was written by a batch job; give the stream its own folder")
+        raise ValueError(f"a batch job wrote {bronze_path}; give the stream its own folder")
     events = parse_dump_lines(stream_dump_lines(spark, landing, pace.batch_limit))
     writer = to_bronze(events, watchlist).writeStream.format("parquet").partitionBy("type")
     return start(writer.option("path", bronze_path), checkpoint, pace)

@@ -16,6 +16,7 @@ from ebbwatch.streaming.views import Step, advance_clock, start_view
 
 
 def windows_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per repo and sliding window with an event."""
     schema = (
         "repo_name string, window_start timestamp, window_end timestamp, event_count bigint, "
         "push_count bigint, star_count bigint, activity_score bigint"
@@ -24,11 +25,15 @@ def windows_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def momentum_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "repo_name string, as_of timestamp, live_pushes bigint, baseline double, momentum double"
+    """One row per watched repo."""
+    schema = (
+        "repo_name string, as_of timestamp, live_pushes bigint, baseline double, momentum double"
+    )
     return KeyedTable(spark, path, schema, ["repo_name"])
 
 
 def feed_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The newest events, numbered from 1."""
     return KeyedTable(spark, path, f"row_no int, {LIVE_EVENTS.schema}", ["id"])
 
 

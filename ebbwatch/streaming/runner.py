@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,7 +39,7 @@ def start_batches(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # This is the stream's own session. Without the setting, a cached batch keeps every
         # shuffle partition and is written as that many tiny files.
-        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        batch.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, True)
         handle(batch, batch_id)
 
     return start(stream.writeStream.foreachBatch(handle_batch), checkpoint, pace)

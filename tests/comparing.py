@@ -58,7 +58,7 @@ def assert_matches_sql(
 
     def respelled(row: tuple) -> tuple:
         return tuple(
-            json.dumps(json.loads(value), sort_keys=True) if value and name in json_columns else value
+            _canonical(value) if value and name in json_columns else value
             for name, value in zip(expected.columns, row)
         )
 
@@ -67,6 +67,10 @@ def assert_matches_sql(
     )
 
 
+def _canonical(text: str) -> str:
+    return json.dumps(json.loads(text), sort_keys=True)
+
+
 def _plain(value: object) -> object:
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -9,10 +9,10 @@ from tests.building import at, event, page
 
 _MISSING = object()
 
-_NAMES = ["acme/api"] * 6 + ["acme/web", "Acme/API", " acme/api", "ünï/\U0001f600", "ünï/Ａ"]
-_NAMES += ["ÜNÏ/Ａ", "other/repo", "two words/x", "", None]
-_WATCHLIST = ["acme/api", "acme/api\r", " \tacme/web ", "", "　", "ünï/\U0001f600"]
-_WATCHLIST += [" ünï/Ａ\u0085", "ACME/api", "two words/x", "never/seen", "gone/quiet"]
+_NAMES = ["acme/api"] * 6 + ["acme/web", "Acme/API", " acme/api", "ünï/\U0001f600", "ünï/\uff21"]
+_NAMES += ["ÜNÏ/\uff21", "other/repo", "two words/x", "", None]
+_WATCHLIST = ["acme/api", "acme/api\r", " \tacme/web\u00a0", "", "\u3000", "ünï/\U0001f600"]
+_WATCHLIST += ["\u2003ünï/\uff21\u0085", "ACME/api", "two words/x", "never/seen", "gone/quiet"]
 _WATCHLIST += ["only/stars", "came/late", "gone/suddenly"]
 _TYPES = [*TRACKED_TYPES, *[PUSH, ISSUE, COMMENT] * 2, RELEASE, "pushevent", "PushEvent ", None]
 _LOGINS = ["ann", "Ann", "bob", "tidy[bot]", "", "zoë", None]

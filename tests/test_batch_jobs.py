@@ -11,13 +11,15 @@ from ebbwatch.jobs.merge_dumps import merge_dumps
 from ebbwatch.jobs.rebuild import RebuildReport, rebuild
 from ebbwatch.jobs.retention import trim_bronze
 from ebbwatch.plans import archive
+from ebbwatch.plans.dashboard_sql import PANEL_ENTRIES
 from ebbwatch.plans.inputs import Inputs
 from ebbwatch.schemas import FORK, PUSH, RELEASE, STAR, TRACKED_TYPES
-from ebbwatch.sources.tables import bronze_table, raw_table, weekly_folder
+from ebbwatch.sources.database import in_process_database
+from ebbwatch.sources.tables import bronze_table, raw_table, weekly_folder, weekly_table
 from ebbwatch.sources.topics import FolderTopic
 from ebbwatch.streaming.weekly import start_weekly_upsert
 from tests.building import at, event, frame, send, watching
-from tests.comparing import records, rows
+from tests.comparing import assert_matches_sql, records, rows
 
 
 @pytest.fixture
@@ -65,8 +67,9 @@ def test_a_rebuild_reports_its_counts_and_replaces_both_layers(
 
 def test_a_rebuild_without_input_keeps_the_stored_layers(spark, tmp_path, rebuild_from, weekly):
     rebuild_from(event(1))
+    paths = [str(tmp_path / name) for name in ["*.zip", "list.txt", "bronze", "weekly"]]
     with pytest.raises(FileNotFoundError):
-        rebuild(spark, *[str(tmp_path / name) for name in ["*.zip", "list.txt", "bronze", "weekly"]])
+        rebuild(spark, *paths)
     assert rows(weekly.read(), "push_count") == [(1,)]
 
 
@@ -140,6 +143,16 @@ def test_the_dashboard_delivers_what_it_can_read(spark, tmp_path, rebuild_from,
     assert refresh() == ["top", "weeks"] and "raw-event table is unavailable" in caplog.text
 
 
+@pytest.mark.parametrize("capture", ["sample_dir", "odd_dir", "empty_dir"])
+def test_the_dashboard_is_the_same_from_a_database(spark, request, capture, caplog):
+    data_dir, database = request.getfixturevalue(capture), in_process_database(spark)
+    weekly, raw = weekly_table(spark, "db:weeks", database), raw_table(spark, "db:events", database)
+    weekly.replace(Inputs(spark, data_dir).weekly())
+    raw.replace(Inputs(spark, data_dir).read("stored_events"))
+    assert_matches_sql(refresh_dashboard(weekly, raw), data_dir, PANEL_ENTRIES)
+    assert "unavailable" not in caplog.text
+
+
 def without_nulls(fields):
     return {name: value for name, value in fields.items() if value is not None}
 

@@ -73,8 +73,8 @@ def test_the_live_commands(run):
 
 
 def test_the_model_commands(spark, tmp_path, run):
-    run("query weekly_features @capture --output @weekly")
-    assert "miss_cost" in run("model-tune --weekly @weekly --model @model")
+    run("query weekly_features --data-dir @capture --output @weekly")
+    assert "balance" in run("model-tune --weekly @weekly --model @model")
     assert "chosen" in run("model-threshold --weekly @weekly --model @other --min-precision 0.4")
     assert "fold" in run("model-validate --weekly @weekly")
     assert "recall" in run("model-backtest --weekly @weekly --weeks 2")
@@ -85,8 +85,9 @@ def test_the_model_commands(spark, tmp_path, run):
 
 
 def test_a_query_can_be_saved(spark, odd_dir, tmp_path, run):
-    run("query layer_counts @capture --output @sizes")
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "sizes")), odd_dir, quality_sql.LAYER_SIZES)
+    run("query layer_counts --data-dir @capture --output @sizes")
+    sizes = spark.read.parquet(str(tmp_path / "sizes"))
+    assert_matches_sql(sizes, odd_dir, quality_sql.LAYER_SIZES)
 
 
 def test_missing_input_ends_with_a_message(run, capsys):

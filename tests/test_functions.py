@@ -71,15 +71,13 @@ def test_dates_and_periods_round_down():
 
 def test_numeric_ids():
     readable = {"007": 7, " +7 ": 7, "-7": -7, str(2**63 - 1): 2**63 - 1}
-    junk = dict.fromkeys([str(2**63), "7.0", "7e1", "0x7", "7L", "٧", "", "+", "7 7", None])
+    junk = dict.fromkeys([str(2**63), "7.0", "7e1", "0x7", "7L", "\u0667", "", "+", "7 7", None])
     check(text.numeric_id, readable | junk)
 
 
 def test_only_outer_white_space_is_stripped():
-    check(
-        text.stripped,
-        {" \ta/b \r": "a/b", " a b　 ": "a b", "\u0085 ": "", "​a": "​a"},
-    )
+    check(text.stripped, {" \ta/b \r": "a/b", "\xa0a b\u3000\u2028": "a b", "\x85 ": ""})
+    check(text.stripped, {"\N{ZERO WIDTH SPACE}a": "\N{ZERO WIDTH SPACE}a"})
 
 
 def test_only_ascii_letters_are_folded():
@@ -161,5 +159,6 @@ def test_nested_json_survives_parsing(values):
 def test_a_long_text_is_parsed_whole():
     body = "é" * 300_000
     line = json.dumps({"payload": {"body": body}, "id": "last"})
-    [parsed] = evaluate(lambda t: strict_json.parse_object(t, "id: string, payload: string"), [line])
+    fields = "id: string, payload: string"
+    [parsed] = evaluate(lambda source: strict_json.parse_object(source, fields), [line])
     assert (parsed["id"], json.loads(parsed["payload"])) == ("last", {"body": body})

@@ -48,7 +48,8 @@ def ids_on(topic):
 
 
 def test_the_ingest_stores_first_copies_and_explains_rejects(tmp_path, topic, raw, quarantine):
-    stored = [event("1", extra=7), event(2, RELEASE, "other/x", "2020-01-01T00:00:00Z"), '{"id":"3"}']
+    late_and_unwatched = event(2, RELEASE, "other/x", "2020-01-01T00:00:00Z")
+    stored = [event("1", extra=7), late_and_unwatched, '{"id":"3"}']
     # These messages are broken on purpose.
     rejects = {
         '{"type":"PushEvent"}': "bad_id",
@@ -183,9 +184,8 @@ def test_the_loader_takes_each_dump_once_however_old_its_file_is(spark, tmp_path
     landing.mkdir()
 
     def load():
-        start_dump_loader(
-            spark, str(landing), watching("acme/api"), bronze.folder.path, str(tmp_path / "progress")
-        ).awaitTermination()
+        targets = bronze.folder.path, str(tmp_path / "progress")
+        start_dump_loader(spark, str(landing), watching("acme/api"), *targets).awaitTermination()
 
     (landing / "new.json").write_text(event(1, payload={"size": 2}) + "\nnot an event")
     load()
@@ -193,7 +193,8 @@ def test_the_loader_takes_each_dump_once_however_old_its_file_is(spark, tmp_path
     os.utime(landing / "old.json.gz", (1_000_000_000, 1_000_000_000))
     load()
     load()
-    assert rows(bronze.read(), "id", "type", "payload") == [(1, PUSH, '{"size":2}'), (2, FORK, None)]
+    loaded = rows(bronze.read(), "id", "type", "payload")
+    assert loaded == [(1, PUSH, '{"size":2}'), (2, FORK, None)]
 
 
 def test_the_loader_refuses_to_hide_the_rows_of_a_batch_job(spark, tmp_path):

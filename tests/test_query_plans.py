@@ -74,7 +74,7 @@ def test_the_live_window_reaches_the_scan(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at", plan)
 
 
-def test_a_busy_repo_is_split_in_the_watchlist_join(spark, skewed_events, small_partitions, plan_of):
+def test_the_watchlist_join_splits_a_busy_repo(spark, skewed_events, small_partitions, plan_of):
     watchlist = Watchlist(spark.range(4000).select(F.col("id").cast("string").alias("line")))
     totals = watchlist.keep(skewed_events).groupBy("repo_name").sum("id")
     assert len(totals.collect()) == 4000
@@ -90,7 +90,7 @@ def test_a_hot_key_is_split_between_two_aggregations(skewed_events, small_partit
 
 
 @pytest.mark.parametrize("budget, is_broadcast", [(10_000, True), (100, False)])
-def test_ids_are_broadcast_only_within_the_budget(spark, plan_of, as_if_large, budget, is_broadcast):
+def test_ids_are_broadcast_only_within_budget(spark, plan_of, as_if_large, budget, is_broadcast):
     absent = absent_from(spark.range(95, 103), spark.range(100), broadcast_bytes=budget)
     assert ("BroadcastExchange" in plan_of(absent)) == is_broadcast
     assert rows(absent) == [(100,), (101,), (102,)]

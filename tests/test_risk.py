@@ -87,8 +87,9 @@ def weeks_of(pushes_by_repo):
 @pytest.fixture(scope="module")
 def planted():
     """Over 26 weeks, ten repos fade to nothing at staggered dates and thirty stay steady."""
-    fading = {f"fading/{n}": [min(6, max(0, 6 + n - week)) for week in range(26)] for n in range(10)}
-    return fading | {f"steady/{n}": [4 + (n + week) % 3 for week in range(26)] for n in range(30)}
+    weeks = range(26)
+    fading = {f"fading/{n}": [min(6, max(0, 6 + n - week)) for week in weeks] for n in range(10)}
+    return fading | {f"steady/{n}": [4 + (n + week) % 3 for week in weeks] for n in range(30)}
 
 
 @pytest.fixture(scope="module")
@@ -96,10 +97,14 @@ def planted_weeks(spark, planted):
     return weeks_of(planted)
 
 
+def known_labels(data_dir):
+    known = f"SELECT repo_name, week_start, label FROM ({risk_sql.WEEK_LABELS}) WHERE label >= 0"
+    return sql_rows(data_dir, known)
+
+
 @pytest.fixture(scope="module")
 def sample_labels(sample_dir):
-    known = f"SELECT repo_name, week_start, label FROM ({risk_sql.WEEK_LABELS}) WHERE label >= 0"
-    return sql_rows(sample_dir, known)
+    return known_labels(sample_dir)
 
 
 def last_four_weeks(labels):
@@ -110,7 +115,7 @@ def last_four_weeks(labels):
 def test_metric_formulas(spark):
     cells = [(True, 1)] * 3 + [(True, 0)] * 2 + [(False, 1)] + [(False, 0)] * 4
     measured = metrics.overall_metrics(frame("flagged boolean, label int", cells))
-    assert measured == pytest.approx({"accuracy": 0.7, "precision": 0.6, "recall": 0.75, "f1": 2 / 3})
+    assert measured == {"accuracy": 0.7, "precision": 0.6, "recall": 0.75, "f1": 6 / 9}
     undefined = metrics.overall_metrics(frame("flagged boolean, label int", [(False, 0)]))
     assert undefined == {"accuracy": 1.0, "precision": None, "recall": None, "f1": None}
 
@@ -157,7 +162,7 @@ def test_labels_in_the_gap_and_after_it_do_not_reach_the_held_out_model(planted_
 def test_a_backtest_learns_a_label_four_weeks_later(spark, planted_weeks):
     only_week_15 = F.col("week_start") == as_utc(FIRST_WEEK + timedelta(weeks=15))
     weeks = planted_weeks.where("label >= 0").withColumn("label", only_week_15.cast("int"))
-    tested = validation.backtest(weeks, settings=ModelSettings(trees=2, miss_cost=1000.0))
+    tested = validation.backtest(weeks, settings=ModelSettings(trees=2, balance=100.0))
     assert [fp > 0 for _, fp in rows(tested, "week_start", "fp")] == [False, True, True, True]
 
 
@@ -196,13 +201,13 @@ def test_tuning_agrees_with_cross_validation_and_saves_the_best(spark, tmp_path,
 
 
 @pytest.mark.parametrize("min_precision, chosen", [(0.5, [30]), (0.7, [90]), (1.1, [])])
-def test_the_highest_threshold_with_the_best_tolerable_recall_is_chosen(spark, min_precision, chosen):
+def test_the_best_recall_at_a_tolerable_precision_is_chosen(spark, min_precision, chosen):
     cases = [(0.9, 1), (0.6, 0), (0.3, 1), *[(0.1, 0)] * 4, (0.1, 1)]
     thresholds = metrics.threshold_table(frame("risk double, label int", cases), min_precision)
     assert [percent for (percent,) in rows(thresholds.where("chosen"), "threshold_pct")] == chosen
+    flagged = {pct: [label for r, label in cases if r >= pct / 100] for pct in range(5, 100, 5)}
     assert rows(thresholds, "threshold_pct", "row_count", "positives", "tp", "fp") == [
-        (percent, 8, 3, *[sum(r >= percent / 100 and y == label for r, y in cases) for label in (1, 0)])
-        for percent in range(5, 100, 5)
+        (percent, 8, 3, labels.count(1), labels.count(0)) for percent, labels in flagged.items()
     ]
 
 
@@ -226,9 +231,11 @@ def test_with_one_label_or_none_the_risk_is_constant(spark, pushes, expected):
     assert set(rows(train(weeks).score(weeks), "risk")) == {(expected,)}
 
 
-def test_scores_rank_every_week(spark, sample_dir):
-    result = risk.score_repos(spark, sample_dir)
-    calendar = sql_rows(sample_dir, inputs_sql.CALENDAR_FEATURES)
+@pytest.mark.parametrize("capture", ["sample_dir", "odd_dir"])
+def test_scores_rank_every_week(spark, request, capture):
+    data_dir = request.getfixturevalue(capture)
+    result = risk.score_repos(spark, data_dir)
+    calendar = sql_rows(data_dir, inputs_sql.CALENDAR_FEATURES)
     shown = rows(result, *WEEK_KEY, "activity_score", "momentum_delta")
     assert_same_rows(shown, [(*row[:2], *row[-2:]) for row in calendar])
     scored = table(result).sort_values(["risk", "repo_name"], ascending=[False, True])
@@ -262,8 +269,8 @@ def test_an_alert_run_ignores_later_events_and_replaces_only_its_week(spark, tmp
     def run(pushes, weeks, threshold=0.5):
         as_of = FIRST_WEEK + timedelta(weeks=weeks, hours=5)
         targets = str(tmp_path / "model"), str(tmp_path / "alerts")
-        scored = raise_alerts(events_of(pushes), no_live_events, watchlist, as_of, *targets, threshold)
-        return rows(scored, "repo_name", "risk")
+        sources = events_of(pushes), no_live_events, watchlist
+        return rows(raise_alerts(*sources, as_of, *targets, threshold), "repo_name", "risk")
 
     assert_same_rows(run(planted, 20), run({repo: p[:20] for repo, p in planted.items()}, 20))
     run(planted, 21, threshold=0.0)
@@ -283,7 +290,8 @@ def calendar_week(data_dir, events, week):
 def test_alerts_are_about_the_last_complete_week_of_both_sources(spark, request, capture):
     data_dir = request.getfixturevalue(capture)
     week = calendar_week(data_dir, inputs_sql.archive_plus(inputs_sql.LIVE_EVENTS), "2025-03-03")
-    shown = rows(risk.risk_alert_job(spark, data_dir), *WEEK_KEY, "activity_score", "momentum_delta")
+    alerts = risk.risk_alert_job(spark, data_dir)
+    shown = rows(alerts, *WEEK_KEY, "activity_score", "momentum_delta")
     assert_same_rows(shown, [(*row[:2], *row[-2:]) for row in week])
 
 
@@ -338,3 +346,22 @@ def test_a_constant_history_is_forecast_to_go_on(spark, level, weeks):
 @pytest.mark.parametrize("query", MODEL_QUERIES, ids=lambda query: query.__name__)
 def test_model_queries_on_empty_tables(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == MODEL_QUERIES[query]
+
+
+def test_on_odd_rows_every_evaluation_accounts_for_its_labels(spark, odd_dir):
+    labels = known_labels(odd_dir)
+    latest = last_four_weeks(labels)
+    assert rows(risk.train_risk_model(spark, odd_dir), *WEEK_KEY, "label") == labels
+    assert rows(risk.risk_holdout(spark, odd_dir), *WEEK_KEY, "label") == latest
+    assert table(risk.risk_cross_validation(spark, odd_dir)).row_count.sum() == len(labels)
+    assert set(table(risk.risk_model_tuning(spark, odd_dir)).row_count) == {len(labels)}
+    assert set(table(risk.risk_threshold_choice(spark, odd_dir)).row_count) == {len(latest)}
+    for query in (risk.risk_backtest, risk.risk_calibration):
+        assert table(query(spark, odd_dir)).row_count.sum() == len(latest)
+
+
+def test_on_odd_rows_exactly_the_flagged_repos_are_explained(spark, odd_dir):
+    flagged = risk.score_repos(spark, odd_dir).where("is_latest and flagged")
+    explained = risk.risk_alert_reasons(spark, odd_dir).where("reason_rank = 1")
+    assert rows(flagged)
+    assert_same_rows(rows(explained, *WEEK_KEY, "risk"), rows(flagged, *WEEK_KEY, "risk"))
