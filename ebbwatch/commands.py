@@ -17,6 +17,7 @@ from ebbwatch.risk import forecast, scores, validation
 from ebbwatch.risk.labels import with_labels
 from ebbwatch.risk.model import DEFAULT_THRESHOLD, RiskModel, train
 from ebbwatch.sources.files import read_dump_lines, read_watchlist_lines
+from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import (
     bronze_table,
     quarantine_table,
@@ -292,7 +293,8 @@ def read(spark: SparkSession, kind: str, table: str) -> DataFrame:
 
 
 def _watchlist(spark: SparkSession, path: str) -> Watchlist:
-    return Watchlist(read_watchlist_lines(spark, path))
+    """The list as it is now, so that editing the file cannot disturb a running job."""
+    return Watchlist(materialize(read_watchlist_lines(spark, path)))
 
 
 def _calendar(spark: SparkSession, weekly: str) -> DataFrame:

@@ -13,7 +13,8 @@ from ebbwatch.sources.scratch import materialize_measured
 
 DEFAULT_THRESHOLD = 0.5
 _MIN_MISS_COST = 1.5
-_SEED = 20250310
+_TREES_PER_CHECKPOINT = 20
+_SEED = 1
 
 
 @dataclass(frozen=True)
@@ -114,6 +115,7 @@ def fit(examples: DataFrame, negatives: int, positives: int, settings: ModelSett
         stepSize=settings.learning_rate,
         weightCol="weight",
         seed=_SEED,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
     )
     miss_cost = max(_MIN_MISS_COST, settings.balance * negatives / positives)
     weight = F.col("count") * F.when(F.col("label") == 1, miss_cost).otherwise(1.0)

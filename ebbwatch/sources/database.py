@@ -54,7 +54,7 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         column = f'"{self._split_by}"'
         bounds = self.query(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}")
-        low, high = bounds.select(F.col("lo").cast("string"), F.col("hi").cast("string")).first()
+        low, high = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
         reader = self._reader(dbtable=self.name)
         if low != high:
             reader = reader.options(

@@ -2,7 +2,6 @@
 
 import secrets
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +85,7 @@ class KeyedTable(ParquetTable):
 
     def upsert(self, revision: Revision, rows: DataFrame) -> DataFrame:
         """Insert or overwrite rows, one per key. Returns them as stored, extra columns included."""
-        change = revision.write("changes", rows)
+        change = revision.write("changes", rows.withColumn("revision", F.lit(revision.number)))
         revision.parts["changes"] = [*revision.folders("changes"), change]
         if len(revision.folders("changes")) >= self._max_changes:
             self.rewrite(revision, self.read(revision).hint("rebalance"))
@@ -97,17 +96,13 @@ class KeyedTable(ParquetTable):
         revision.parts.update(full=[revision.write("full", rows)], changes=[])
 
     def _merged(self, revision: Revision, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        full = revision.folders("full")
+        full, changes = revision.folders("full"), revision.folders("changes")
         base = revision.read(full, self.schema) if full else super().read()
-        changes = [
-            revision.read([name], self.schema).withColumn("change_no", F.lit(number))
-            for number, name in enumerate(revision.folders("changes"))
-        ]
         rows = choose(base)
         if changes:
-            latest = choose(reduce(DataFrame.union, changes))
+            latest = choose(revision.read(changes, f"{self.schema}, revision int"))
             if len(changes) > 1:
-                newest = F.max_by(F.struct(*base.columns), "change_no").alias("row")
+                newest = F.max_by(F.struct(*base.columns), "revision").alias("row")
                 latest = latest.groupBy(self.key).agg(newest).select("row.*")
-            rows = rows.join(latest, self.key, "left_anti").unionByName(latest.drop("change_no"))
+            rows = rows.join(latest, self.key, "left_anti").unionByName(latest.drop("revision"))
         return rows.select(base.columns)

@@ -3,6 +3,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ebbwatch import schemas
 from ebbwatch.jobs.backfill import backfill_raw_table
@@ -101,6 +102,23 @@ def test_dumps_and_the_topic_can_feed_one_table(spark, tmp_path, rebuild_from, b
     assert rows(weekly.read(), "push_count") == [(4,)]
 
 
+def test_a_stream_notices_that_its_table_was_rebuilt(spark, tmp_path, rebuild_from, bronze, weekly):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+
+    def rebuild_and_stream(number, checkpoint):
+        rebuild_from(event(0))
+        send(topic, number, "2025-03-11", event(number))
+        start_weekly_upsert(
+            topic, watching("acme/api"), bronze.read(), weekly, str(tmp_path / checkpoint)
+        ).awaitTermination()
+
+    rebuild_and_stream(1, "progress")
+    with pytest.raises(StreamingQueryException, match="new checkpoint"):
+        rebuild_and_stream(2, "progress")
+    rebuild_and_stream(3, "new-progress")
+    assert rows(weekly.read(), "push_count") == [(4,)]
+
+
 def test_a_second_backfill_inserts_nothing(spark, tmp_path):
     raw = raw_table(spark, str(tmp_path / "raw"))
     lines = lines_of(event(1, STAR), event(1, FORK), event(2, time=None), event(3, time="junk"))
