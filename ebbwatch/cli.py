@@ -47,6 +47,7 @@ _OPTIONS = {
     "landing": {"help": "folder in which the input files arrive"},
     "min_precision": {"type": float, "help": "lowest tolerable share of true alerts"},
     "model": {"help": "folder of the saved model"},
+    "new_dumps": {"nargs": "+", "help": "dumps that are downloaded but not yet loaded"},
     "page_format": {"choices": ["parquet", "json"], "help": "format of the landed responses"},
     "quarantine": {"help": "folder for rejected messages"},
     "raw": {"help": "the raw-event table: a folder, or db:NAME"},
@@ -55,7 +56,7 @@ _OPTIONS = {
     "table": {"help": "folder of the table"},
     "test_weeks": {"type": int, "help": "number of labelled weeks to test on"},
     "threshold": {"type": float, "help": "risk from which a repo is flagged"},
-    "to": {"help": "where to write, in the same notation as the source"},
+    "to": {"help": "the table or topic to write to"},
     "topic": {"help": "kafka:NAME (see EBBWATCH_KAFKA_*), or a folder that stands in for a topic"},
     "watchlist": {"help": "text file with one owner/repo per line"},
     "weekly": {"help": "the weekly feature table: a folder, or db:NAME unless it is upserted"},

@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch import schemas
 from ebbwatch.jobs import alerts, backfill, dashboard, merge_dumps, modelling, rebuild, retention
+from ebbwatch.jobs.capture import take_capture
 from ebbwatch.operators import events, live
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.operators.weekly import calendar_features, weekly_counts
 from ebbwatch.risk import forecast, scores, validation
 from ebbwatch.risk.labels import with_labels
 from ebbwatch.risk.model import DEFAULT_THRESHOLD, RiskModel, train
-from ebbwatch.sources.files import read_dump_lines, read_watchlist_lines
+from ebbwatch.sources.files import read_dump_lines, read_pages, read_watchlist_lines
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import (
     bronze_table,
@@ -131,6 +132,11 @@ def ingest(
     return start_ingest(open_topic(spark, topic), *tables, checkpoint, pace)
 
 
+def raw_compact(spark: SparkSession, raw: str, to: str) -> None:
+    """Copy the raw table to a new folder, in few files sorted by id, which speeds up the ingest."""
+    raw_table(spark, raw).read().orderBy("id").write.parquet(to)
+
+
 def live_weekly(
     spark: SparkSession,
     topic: str,
@@ -287,6 +293,29 @@ def panels(spark: SparkSession, weekly: str, raw: str) -> DataFrame:
     return dashboard.refresh_dashboard(weekly_table(spark, weekly), raw_table(spark, raw))
 
 
+def capture(
+    spark: SparkSession,
+    dumps: list[str],
+    new_dumps: list[str],
+    watchlist: str,
+    landing: str,
+    topic: str,
+    raw: str,
+    data_dir: str,
+    page_format: str = "parquet",
+) -> None:
+    """Save the system's inputs as a capture folder for the ready-made queries."""
+    take_capture(
+        data_dir,
+        loaded_dumps=read_dump_lines(spark, dumps),
+        new_dumps=read_dump_lines(spark, new_dumps),
+        watchlist_lines=read_watchlist_lines(spark, watchlist),
+        pages=read_pages(spark, landing, page_format),
+        messages=open_topic(spark, topic).read(),
+        raw_events=raw_table(spark, raw).read(),
+    )
+
+
 def read(spark: SparkSession, kind: str, table: str) -> DataFrame:
     """Read the current rows of a stored table."""
     return READERS[kind](spark, table)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.schemas import TRACKED_TYPES
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import bronze_table
 
@@ -16,7 +17,8 @@ def trim_bronze(
 ) -> DataFrame:
     """Rewrite bronze without the events dated over ``days`` before ``as_of``; report per type.
 
-    Undated events stay. Unless a type expires entirely, only those that lose rows are rewritten.
+    Undated events stay. Only types that lose rows are rewritten, and their old files are replaced
+    only once the new ones are complete.
     """
     bronze = bronze_table(spark, bronze_path)
     if bronze.folder.exists("_spark_metadata"):
@@ -27,13 +29,13 @@ def trim_bronze(
         .groupBy("type")
         .agg(F.count("*").alias("rows_before"), F.count_if(expired).alias("rows_removed"))
     )
-    affected = before.where(F.col("rows_removed") > 0).collect()
-    kept = bronze.read().where(~expired)
-    if any(row.rows_removed == row.rows_before for row in affected):
-        # Overwriting by partition would leave a type that has no rows left as it is.
-        bronze.replace(materialize(kept))
-    elif affected:
-        bronze.replace_partitions(kept.where(F.col("type").isin([row.type for row in affected])))
+    losing = before.where(F.col("rows_removed") > 0)
+    rows_left = dict(losing.select("type", F.col("rows_before") - F.col("rows_removed")).collect())
+    if thinned := [event_type for event_type, rows in rows_left.items() if rows]:
+        bronze.replace_partitions(bronze.read().where(F.col("type").isin(thinned) & ~expired))
+    for event_type in TRACKED_TYPES:
+        if rows_left.get(event_type) == 0:
+            bronze.empty_partition(event_type)
     after = (
         bronze.read()
         .groupBy("type")

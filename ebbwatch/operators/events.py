@@ -17,7 +17,13 @@ _HEADER = (
     "id: string, type: string, repo: struct<name: string>, actor: struct<login: string>, "
     "created_at: string"
 )
-_ENVELOPE = f"{_HEADER}, payload: string"
+_ENVELOPE = (
+    "id: string, type: string, repo: struct<id: bigint, name: string>, "
+    "actor: struct<id: bigint, login: string>, created_at: string, payload: string"
+)
+
+# A dump is named after its date and hour, such as 2025-03-04-7.json.gz.
+_DUMP_NAME = r"\A(\d{4}-\d\d-\d\d)-(\d\d?)\."
 
 
 def with_header(rows: DataFrame, text: str) -> DataFrame:
@@ -32,6 +38,14 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     return events.withColumn("payload", field_json(F.col("line"), "payload", F.col("payload")))
 
 
+def to_archive(lines: DataFrame) -> DataFrame:
+    """Dump lines as ``schemas.ARCHIVE_EVENTS``, with the hour that their ``file_name`` gives."""
+    day, hour = (F.regexp_extract("file_name", _DUMP_NAME, group) for group in (1, 2))
+    start = F.concat(day, F.lit("T"), F.lpad(hour, 2, "0"), F.lit(":00:00Z"))
+    events = parse_dump_lines(lines).withColumn("dump_hour", parse_instant(start))
+    return events.drop(*lines.columns)
+
+
 def flatten(events: DataFrame, *extra: Column | str) -> DataFrame:
     """Archive events with the columns of bronze, then any ``extra``. Bad values become null."""
     flat = events.select(

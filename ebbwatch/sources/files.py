@@ -25,6 +25,11 @@ def read_watchlist_lines(spark: SparkSession, path: str) -> DataFrame:
     return _read_text(spark, path, "watch-list").toDF("line")
 
 
+def read_pages(spark: SparkSession, landing: str, file_format: str = "parquet") -> DataFrame:
+    """The API responses that a poller has landed under a folder so far."""
+    return spark.read.load(landing, file_format, PAGES, recursiveFileLookup=True)
+
+
 def stream_dump_lines(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     """A stream of each ``line`` of the plain or gzipped dumps that arrive under a folder."""
     return arriving_files(spark, max_files).text(landing).toDF("line")

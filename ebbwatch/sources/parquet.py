@@ -41,6 +41,11 @@ class ParquetTable:
         """Replace only the partitions that the rows fall into. The rows may come from the table."""
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
+    def empty_partition(self, value: str) -> None:
+        """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
+        nothing = no_rows(self.spark, self.schema).drop(self._partition_by)
+        nothing.write.parquet(self.folder / f"{self._partition_by}={value}", mode="overwrite")
+
     def append(self, rows: DataFrame) -> int:
         """Add rows. Returns their number."""
         # Hadoop commits all task output under a job's attempt number, which is otherwise always 0.

@@ -60,20 +60,20 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self._folder.create()
+        self.folder = Folder(spark, path)
+        self.folder.create()
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        return arriving_files(self._spark, batch_limit).schema(MESSAGES).parquet(self._folder.path)
+        return arriving_files(self._spark, batch_limit).schema(MESSAGES).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
         reader = self._spark.read.schema(MESSAGES)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        if not self._folder.exists(delivery):
+        if not self.folder.exists(delivery):
             position = [F.col(name).cast("bigint") for name in POSITION]
-            land_in_order(messages.select(*position, "arrived_at", "value"), self._folder, delivery)
+            land_in_order(messages.select(*position, "arrived_at", "value"), self.folder, delivery)
 
 
 def records_to_messages(records: DataFrame) -> DataFrame:

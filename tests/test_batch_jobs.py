@@ -11,6 +11,7 @@ from ebbwatch.jobs.dashboard import refresh_dashboard
 from ebbwatch.jobs.merge_dumps import merge_dumps
 from ebbwatch.jobs.rebuild import RebuildReport, rebuild
 from ebbwatch.jobs.retention import trim_bronze
+from ebbwatch.operators.events import to_archive
 from ebbwatch.plans import archive
 from ebbwatch.plans.dashboard_sql import PANEL_ENTRIES
 from ebbwatch.plans.inputs import Inputs
@@ -74,6 +75,15 @@ def test_a_rebuild_without_input_keeps_the_stored_layers(spark, tmp_path, rebuil
     assert rows(weekly.read(), "push_count") == [(1,)]
 
 
+def test_loaded_events_get_the_hour_of_their_dump(spark):
+    line = event(1, repo={"id": 7, "name": "acme/api"})
+    names = ["2025-03-04-7.json.gz", "2025-03-04-23.json", "unnamed.json"]
+    loaded = to_archive(frame("file_name string, line string", [(name, line) for name in names]))
+    assert loaded.dtypes == frame(schemas.ARCHIVE_EVENTS, []).dtypes
+    hours = [None, at("2025-03-04 07:00"), at("2025-03-04 23:00")]
+    assert rows(loaded, "repo.id", "dump_hour") == [(7, hour) for hour in hours]
+
+
 def test_merging_the_same_dumps_again_changes_nothing(rebuild_from, bronze, weekly):
     rebuild_from(event(1))
     late = [event(number, time="2025-03-03T00:00:00Z") for number in (1, 2, 2, None, None)]

@@ -3,7 +3,7 @@
 import pytest
 
 from ebbwatch import cli
-from ebbwatch.plans import archive_sql, quality_sql
+from ebbwatch.plans import archive, archive_sql, features, live_path, live_path_sql, quality_sql
 from ebbwatch.sources.capture import Capture
 from ebbwatch.sources.database import in_process_database
 from tests.comparing import assert_matches_sql
@@ -18,6 +18,8 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
         "@dumps": capture.replay_dumps(),
         "@pages": capture.replay_pages(),
         "@archive": capture.path("archive_events"),
+        "@messages": capture.replay_topic().folder.path,
+        "@stored": capture.path("stored_events"),
         "@capture": odd_dir,
     }
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -90,6 +92,21 @@ def test_a_query_can_be_saved(spark, odd_dir, tmp_path, run):
     assert_matches_sql(sizes, odd_dir, quality_sql.LAYER_SIZES)
 
 
+def test_a_new_capture_answers_like_the_one_it_was_replayed_from(spark, odd_dir, tmp_path, run):
+    run("raw-compact --raw @stored --to @compacted")
+    run(
+        "capture --dumps @dumps --new-dumps @dumps --watchlist @list --landing @pages "
+        "--topic @messages --raw @compacted --data-dir @copy"
+    )
+    for query, sql in {
+        features.weekly_features: archive_sql.FEATURES_OF_DUMPS,
+        archive.backfill_raw_events: archive_sql.BACKFILLED_RAW_TABLE,
+        live_path.page_scan: live_path_sql.PAGE_ELEMENTS,
+        live_path.ingest_job: live_path_sql.INGESTED_EVENTS,
+    }.items():
+        assert_matches_sql(query(spark, str(tmp_path / "copy")), odd_dir, sql)
+
+
 def test_missing_input_ends_with_a_message(run, capsys):
     with pytest.raises(SystemExit) as stop:
         run(f"archive-rebuild --dumps @nowhere/*.json.gz {LAYERS}")
