@@ -64,7 +64,8 @@ def alert_reasons(model: RiskModel, calendar: DataFrame, min_risk_drop: float =
 
     Each signal that is below the repo's usual level is put back there, one at a time, and the
     week is scored again. It is a reason if the risk falls by ``min_risk_drop``. A repo for which
-    no single signal does that gets one row on its overall activity.
+    no single signal does that gets one row on its overall activity. ``quiet_weeks`` is how long
+    the repo has scored 0.
     """
     compared = [*_SIGNALS, "activity_score"]
     flagged = model.score(_last_and_usual_week(calendar, compared)).where("flagged")
@@ -76,8 +77,8 @@ def alert_reasons(model: RiskModel, calendar: DataFrame, min_risk_drop: float =
         )
         for name in compared
     ]
-    cases = flagged.select(
-        *WEEK_KEY, *FEATURES, F.col("risk").alias("actual_risk"), F.inline(F.array(*levels))
+    cases = flagged.withColumnRenamed("risk", "actual_risk").select(
+        *WEEK_KEY, *FEATURES, "actual_risk", "quiet_weeks", F.inline(F.array(*levels))
     )
     is_fallback = F.col("signal") == _NO_SINGLE_CAUSE
     strongest_first = Window.partitionBy("repo_name").orderBy(
@@ -92,6 +93,7 @@ def alert_reasons(model: RiskModel, calendar: DataFrame, min_risk_drop: float =
         .select(
             *WEEK_KEY,
             F.col("actual_risk").alias("risk"),
+            "quiet_weeks",
             "reason_rank",
             "signal",
             "this_week",
@@ -108,14 +110,18 @@ def _last_and_usual_week(calendar: DataFrame, columns: list[str]) -> DataFrame:
     last_active = F.max(F.when(F.col("activity_score") > 0, week)).over(
         Window.partitionBy("repo_name")
     )
-    means = [F.avg(F.when(F.col("was_alive"), F.col(name))).alias(name) for name in columns]
+    was_alive = week <= F.coalesce("last_active", week)
+    is_quiet = F.col("last_active").isNull() | (week > F.col("last_active"))
+    means = [F.avg(F.when(was_alive, F.col(name))).alias(name) for name in columns]
     return (
-        calendar.withColumn("was_alive", week <= F.coalesce(last_active, week))
+        calendar.withColumn("last_active", last_active)
         .groupBy("repo_name")
         .agg(
-            F.max_by(F.struct(week, *FEATURES), week).alias("last"), F.struct(*means).alias("usual")
+            F.max_by(F.struct(week, *FEATURES), week).alias("last"),
+            F.struct(*means).alias("usual"),
+            F.count_if(is_quiet).alias("quiet_weeks"),
         )
-        .select("repo_name", "last.*", "usual")
+        .select("repo_name", "last.*", "usual", "quiet_weeks")
     )
 
 

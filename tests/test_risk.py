@@ -253,7 +253,8 @@ def test_constant_features_have_no_importance(spark, planted_weeks):
 
 def test_an_alert_is_put_down_to_the_signal_that_fell(planted_weeks):
     reasons = table(scores.alert_reasons(train(planted_weeks), planted_weeks))
-    assert sorted(reasons.repo_name) == [f"fading/{n}" for n in range(10)]
+    quiet = sorted(zip(reasons.repo_name, reasons.quiet_weeks))
+    assert quiet == [(f"fading/{n}", 20 - n) for n in range(10)]
     assert (reasons.signal == "pushes").all() and (reasons.risk_drop > 0.5).all()
     assert reasons.reason.str.startswith("pushes: 0 this week, usually").all()
 
