@@ -39,8 +39,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     dump_names = ["2025-03-03-0.json.gz", "2025-03-03-1.json.gz", "2025-03-04-7.json"]
     stored = {number: _stored(draw, number) for number in draw.sample(range(1, 600), 120)}
+    archived = [_archived(draw) for _ in range(500)]
     return {
-        "archive_events": [_archived(draw) for _ in range(500)] + _histories() + _links(),
+        "archive_events": archived + _histories() + _links() + _ties(),
         "archive_lines": [(draw.choice(dump_names), text) for text in _texts(draw, 250)],
         "watchlist_lines": [(line,) for line in _WATCHLIST],
         "api_pages": _pages(draw),
@@ -118,6 +119,21 @@ def _links():
     return [*rows, (None, None, (6000, "never/dated"), None, "unknown", None, hour)]
 
 
+def _ties():
+    """Events at the very same moment, and copies of an id that differ within one dump."""
+
+    def row(event_id, kind, login, day, issue=1):
+        payload = json.dumps({"action": "opened", "issue": {"number": issue}})
+        time, dump_hour = f"2025-02-{day}T00:00:00Z", at("2025-01-01")
+        return (event_id, kind, (None, "came/late"), (None, login), time, payload, dump_hour)
+
+    openings = [row(None, ISSUE, login, 20) for login in (None, "bob", "ann")]
+    comments = [row(None, COMMENT, "ann", 20), row(None, COMMENT, "bob", 21)]
+    prompt_answer = [row(None, ISSUE, "ann", 20, issue=2), row(None, COMMENT, "bob", 20, issue=2)]
+    copies = [row("8888", STAR, None, 20), row("8888", FORK, None, 21), row("8888", PUSH, None, 20)]
+    return openings + comments + prompt_answer + copies
+
+
 def _texts(draw, count):
     texts = [_json_event(draw) for _ in range(count)] + _NO_EVENTS
     texts += draw.choices(texts, k=count // 5)
@@ -162,6 +178,7 @@ def _pages(draw):
     ]
     for poll_id, first in [(200, 1000), (201, 1099), (202, 2000)]:
         pages.append(page(poll_id, *[event(str(first + n)) for n in range(100)]))
+    pages.append(page(210, event("7777", STAR), event("07777", FORK)))
     no_arrays = [None, "", "null", "<html>", event(8), f"[{event(9)}", f"[{event(10)}] ,[]"]
     pages += [(*page(300 + n)[:-1], body) for n, body in enumerate(no_arrays)]
     return [*pages, (400, 40, "acme/api", at("2025-03-18"), 429, 7, None)]
