@@ -1,4 +1,10 @@
-"""Boosted trees that turn one week's features into a probability of abandonment."""
+"""Boosted trees that turn one week's features into a probability of abandonment.
+
+The trees see each feature as a level on a logarithmic scale, two levels to a doubling. Weeks with
+the same levels are merged into one weighted example, so training passes over far fewer rows than
+there are weeks. Every boundary between levels is a candidate split. On raw values MLlib would
+choose candidates from a sample of rows, which is unreliable when their weights are so uneven.
+"""
 
 from dataclasses import asdict, dataclass
 
@@ -7,12 +13,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.risk.labels import labelled
 from ebbwatch.schemas import FEATURES
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.scratch import materialize_measured
 
 DEFAULT_THRESHOLD = 0.5
 _MIN_MISS_COST = 1.5
+_MAX_LEVELS = 128
 _TREES_PER_CHECKPOINT = 20
 _SEED = 1
 
@@ -86,11 +94,15 @@ class RiskModel:
 
 
 def distinct_examples(weeks: DataFrame, *by: Column | str) -> DataFrame:
-    """One row per combination of features, label and ``by``, with the ``count`` of such weeks.
-
-    Quiet repos share a few feature vectors, so the trees pass over far fewer rows than weeks.
-    """
-    return weeks.where(F.col("label").isNotNull()).groupBy(*FEATURES, "label", *by).count()
+    """One row for all weeks with the same levels, label and ``by``, with their ``count``."""
+    levels = {f"{name}_level": _level(name) for name in FEATURES}
+    return (
+        labelled(weeks)
+        .withColumns(levels)
+        .groupBy(*levels, "label", *by)
+        .agg(F.count("*").alias("count"), *[F.min(name).alias(name) for name in FEATURES])
+        .drop(*levels)
+    )
 
 
 def label_totals() -> Column:
@@ -114,6 +126,7 @@ def fit(examples: DataFrame, negatives: int, positives: int, settings: ModelSett
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
         weightCol="weight",
+        maxBins=_MAX_LEVELS,
         seed=_SEED,
         checkpointInterval=_TREES_PER_CHECKPOINT,
     )
@@ -124,6 +137,13 @@ def fit(examples: DataFrame, negatives: int, positives: int, settings: ModelSett
 
 
 def _vector(features: tuple[str, ...]) -> Column:
-    """The model's input. A repo's first week has no averages, which count as 0."""
-    values = ", ".join(f"coalesce(cast({name} as double), 0D)" for name in features)
-    return array_to_vector(F.expr(f"array({values})"))
+    return array_to_vector(F.array(*map(_level, features)))
+
+
+def _level(feature: str) -> Column:
+    """A feature's level. A repo's first week has no averages, which count as 0.
+
+    No level is 0, because MLlib infers zeros from the sample's weight instead of seeing them.
+    """
+    value = f"coalesce({feature}, 0)"
+    return F.expr(f"signum({value}) * floor(2 * log2(1 + 4 * abs({value}))) + 0.5")

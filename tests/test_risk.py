@@ -15,8 +15,15 @@ from ebbwatch.operators.weekly import calendar_features, weekly_counts
 from ebbwatch.plans import inputs_sql, risk, risk_sql
 from ebbwatch.plans.inputs import Inputs
 from ebbwatch.risk import forecast, metrics, scores, validation
-from ebbwatch.risk.labels import with_labels
-from ebbwatch.risk.model import ModelSettings, RiskModel, train
+from ebbwatch.risk.labels import labelled, with_labels
+from ebbwatch.risk.model import (
+    ModelSettings,
+    RiskModel,
+    distinct_examples,
+    fit,
+    label_totals,
+    train,
+)
 from ebbwatch.schemas import FEATURES, PUSH, RAW_EVENTS, STAR, WEEK_KEY, WEEKLY
 from ebbwatch.sources.scratch import materialize
 from tests.building import FLAT_EVENTS, at, frame, watching
@@ -139,6 +146,17 @@ def test_training_covers_every_labelled_row(spark, sample_dir, sample_labels):
     assert_useful(table(scored))
 
 
+def test_merging_alike_weeks_changes_no_risk(spark, large_sample_dir):
+    weeks = materialize(labelled(with_labels(Inputs(spark, large_sample_dir).calendar())))
+    one_by_one = weeks.withColumn("count", F.lit(1))
+    unmerged = fit(one_by_one, *one_by_one.agg(label_totals()).first()[0], ModelSettings())
+    assert distinct_examples(weeks).count() < 0.6 * weeks.count()
+    assert_same_rows(
+        rows(train(weeks).score(weeks), *WEEK_KEY, "risk"),
+        rows(unmerged.score(weeks), *WEEK_KEY, "risk"),
+    )
+
+
 def test_the_latest_weeks_are_predicted_from_earlier_ones(spark, sample_dir, sample_labels):
     scored = risk.risk_holdout(spark, sample_dir)
     assert rows(scored, *WEEK_KEY, "label") == last_four_weeks(sample_labels)
