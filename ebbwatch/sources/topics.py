@@ -37,22 +37,26 @@ def open_topic(spark: SparkSession, address: str, broker: BrokerSettings | None
 class KafkaTopic:
     """A Kafka topic. ``batch_limit`` counts messages, and a retried delivery is sent again."""
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, name: str, broker: BrokerSettings):
         self._spark = spark
         self.source_options = {**broker.options(), "subscribe": name, "startingOffsets": "earliest"}
         self.sink_options = {**broker.options(), "topic": name}
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self.source_options)
+        reader = self._spark.readStream.format(self.connector).options(**self.source_options)
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return records_to_messages(reader.load())
 
     def read(self) -> DataFrame:
-        return records_to_messages(self._spark.read.load(format="kafka", **self.source_options))
+        reader = self._spark.read.format(self.connector).options(**self.source_options)
+        return records_to_messages(reader.load())
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        messages.select("value").write.format("kafka").options(**self.sink_options).save()
+        writer = messages.select("value").write.format(self.connector)
+        writer.options(**self.sink_options).mode("append").save()
 
 
 class FolderTopic:

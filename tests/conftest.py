@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.odd_capture import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC and with daylight saving, so that any dependence on it shows."""
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     session = build_session(
         "ebbwatch-tests",
         {

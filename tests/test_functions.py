@@ -140,7 +140,7 @@ json_values = st.recursive(
 )
 
 
-@settings(max_examples=25, deadline=None, database=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(json_values, min_size=1, max_size=20))
 def test_nested_json_survives_parsing(values):
     [structs] = evaluate(parse_ids, [json.dumps(values)])
