@@ -1,21 +1,24 @@
 """Forecasts of each repo's weekly activity score.
 
-One linear model for all repos blends a repo's last week, last month and last quarter, with
-separate weights for each week ahead. Counts vary in proportion to their size, so rows are
-weighted by the inverse of their level and a few busy repos don't decide the fit.
+A forecast is the repo's mean over the last month, plus a correction. One linear model for all repos
+takes the correction from a repo's last week, month and quarter, with separate weights for each
+week ahead. A slight pull towards zero leaves a week ahead that has no examples uncorrected. Counts
+vary in proportion to their size, so rows are weighted by the inverse of their level and a few busy
+repos don't decide the fit.
 """
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import WEEK, shifted
 from ebbwatch.operators.weekly import repo_history
-from ebbwatch.sources.scratch import materialize_measured
+from ebbwatch.sources.scratch import materialize
 
 HORIZON = 4
 _MIN_HISTORY = 4
+_PULL_TO_ZERO = 1.0
 
 # The trailing means that are blended, and the weeks in each.
 _LEVELS = {"last_week": 1, "last_month": 4, "last_quarter": 13}
@@ -42,29 +45,37 @@ def forecast_activity(calendar: DataFrame, horizon: int = HORIZON, held_out: int
     )
     weeks_left = F.col("all_weeks") - held_out - F.col("weeks_known")
     origins = weeks.where((F.col("weeks_known") >= _MIN_HISTORY) & (weeks_left >= 0))
-    origins, furthest_seen = materialize_measured(origins, F.max(weeks_left))
     cases = (
-        origins.select("*", F.posexplode("outcomes").alias("weeks_ahead", "actual"))
+        materialize(origins)
+        .select("*", F.posexplode("outcomes").alias("weeks_ahead", "actual"))
         .withColumn("weeks_ahead", F.col("weeks_ahead") + 1)
         .withColumn("features", _levels_by_weeks_ahead(horizon))
     )
-    upcoming = cases.where(weeks_left == 0)
-    if (furthest_seen or 0) >= horizon:
-        past = cases.where(F.col("weeks_ahead") <= weeks_left)
-        regression = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False)
-        model = regression.fit(past.withColumn("weight", 1 / (1 + F.col("last_quarter"))))
-        predicted = model.transform(upcoming)
-    else:
-        predicted = upcoming.withColumn("prediction", F.col("last_month"))
+    past = cases.where(F.col("weeks_ahead") <= weeks_left).select(
+        "features",
+        (F.col("actual") - F.col("last_month")).alias("label"),
+        (1 / (1 + F.col("last_quarter"))).alias("weight"),
+    )
+    examples = past.union(_zero_corrections(calendar.sparkSession, horizon * len(_LEVELS)))
+    model = LinearRegression(weightCol="weight", fitIntercept=False).fit(examples)
+    predicted = model.transform(cases.where(weeks_left == 0))
+    forecast = F.greatest(F.col("last_month") + F.col("prediction"), F.lit(0.0))
     return predicted.select(
         "repo_name",
         shifted("week_start", F.col("weeks_ahead") * WEEK).alias("week_start"),
         "weeks_ahead",
         "actual",
-        F.round(F.greatest("prediction", F.lit(0.0)), 4).alias("forecast"),
+        F.round(forecast, 4).alias("forecast"),
     )
 
 
+def _zero_corrections(spark: SparkSession, features: int) -> DataFrame:
+    """A ridge penalty in the form of examples, one per feature, so that there always are some."""
+    unit = F.array(*[(F.col("id") == number).cast("double") for number in range(features)])
+    rows = spark.range(features, numPartitions=1)
+    return rows.select(array_to_vector(unit), F.lit(0.0), F.lit(_PULL_TO_ZERO))
+
+
 def _levels_by_weeks_ahead(horizon: int) -> Column:
     """A block of levels for each week ahead, all zero but for the row's own."""
     values = [
