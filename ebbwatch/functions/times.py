@@ -13,21 +13,25 @@ MICROS = 1_000_000
 # The epoch fell on a Thursday; this many seconds later came its first Monday.
 _FIRST_MONDAY = 4 * DAY
 
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_USUAL_FORM = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
+# Also without separators, seconds or a zone, and with a space for the T or a comma for the point.
+_ANY_FORM = (
+    rf"\A(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?({_ZONE})?\z"
+)
 
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO-8601 date and time, taking no zone as UTC; null if it is unreadable.
 
-    The shape is checked first because a bare cast also takes a year alone, or a time alone,
-    which it places on the day the job happens to run. The usual shape needs no pattern match.
+    The shape is checked first because a bare cast also takes a zone's name, a year alone, or a
+    time alone, which it places on the day the job happens to run.
     """
-    is_usual = (F.octet_length(text) == 20) & (F.instr(text, "T") == 11) & text.endswith("Z")
-    zoned = F.when(is_usual | text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
-        text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    respelled = F.regexp_replace(text, _ANY_FORM, "$1-$2-$3T$4:$5:$6.$7$8")
+    with_seconds = F.replace(respelled, F.lit(":."), F.lit(":00."))
+    with_zone = F.regexp_replace(with_seconds, r"\.\d*\z", "$0Z")
+    usual = F.when(text.rlike(_USUAL_FORM), text).when(text.rlike(_ANY_FORM), with_zone)
+    return usual.try_cast("timestamp")
 
 
 def period_start(instant: Column | str, seconds: int, origin: int = 0) -> Column:
