@@ -42,6 +42,7 @@ _OPTIONS = {
     "data_dir": {"help": "folder with the capture's Parquet tables"},
     "days": {"type": int, "help": "days to keep"},
     "dumps": {"nargs": "+", "help": "plain or gzipped JSON-lines files, folders or globs"},
+    "history": {"help": "folder of every week's scores, as model-score writes it"},
     "hours": {"type": int, "help": "length of the period"},
     "kind": {"choices": commands.READERS, "help": "what the table holds"},
     "landing": {"help": "folder in which the input files arrive"},
@@ -52,6 +53,7 @@ _OPTIONS = {
     "quarantine": {"help": "folder for rejected messages"},
     "raw": {"help": "the raw-event table: a folder, or db:NAME"},
     "running_week": {"type": instant, "help": "a moment in the week to score"},
+    "serve": {"help": "db:NAME of a published copy that is to get the changed rows too"},
     "stop_after_batch": {"type": int, "help": "number of the micro-batch, from 0"},
     "table": {"help": "folder of the table"},
     "test_weeks": {"type": int, "help": "number of labelled weeks to test on"},

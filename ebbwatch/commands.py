@@ -11,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbwatch import schemas
 from ebbwatch.jobs import alerts, backfill, dashboard, merge_dumps, modelling, rebuild, retention
 from ebbwatch.jobs.capture import take_capture
+from ebbwatch.jobs.refresh import StoredState, refresh_week
 from ebbwatch.operators import events, live
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.operators.weekly import calendar_features, weekly_counts
-from ebbwatch.risk import forecast, scores, validation
+from ebbwatch.risk import drift, forecast, scores, validation
 from ebbwatch.risk.labels import with_labels
-from ebbwatch.risk.model import DEFAULT_THRESHOLD, RiskModel, train
+from ebbwatch.risk.model import RiskModel, retrain
 from ebbwatch.sources.files import read_dump_lines, read_pages, read_watchlist_lines
+from ebbwatch.sources.revisions import RevisionLog
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import (
     bronze_table,
@@ -41,6 +43,7 @@ READERS = {
     "momentum": lambda spark, path: indicators.momentum_table(spark, path).read(),
     "feed": lambda spark, path: indicators.feed_table(spark, path).read(),
     "silences": lambda spark, path: silence.read_silences(silence.silence_table(spark, path)),
+    "scores": lambda spark, path: modelling.scores_table(spark, path).read(),
     "risks": lambda spark, path: scoring.live_scores_table(spark, path).read(),
 }
 
@@ -53,14 +56,21 @@ def archive_rebuild(
 
 
 def archive_merge(
-    spark: SparkSession, dumps: list[str], watchlist: str, bronze: str, weekly: str
+    spark: SparkSession,
+    dumps: list[str],
+    watchlist: str,
+    bronze: str,
+    weekly: str,
+    serve: str | None = None,
 ) -> DataFrame:
-    """Add new or late dumps to the weekly features, and count the rows that changed."""
+    """Add new or late dumps to bronze and the weekly features, and count the rows that changed."""
+    layer = bronze_table(spark, bronze)
     changes = merge_dumps.merge_dumps(
         read_dump_lines(spark, dumps),
         _watchlist(spark, watchlist),
-        bronze_table(spark, bronze).read(),
-        weekly_folder(spark, weekly),
+        layer.read(),
+        weekly_folder(spark, weekly, serve and weekly_table(spark, serve)),
+        add_to=layer,
     )
     return changes.groupBy("outcome").count()
 
@@ -133,8 +143,10 @@ def ingest(
 
 
 def raw_compact(spark: SparkSession, raw: str, to: str) -> None:
-    """Copy the raw table to a new folder, in few files sorted by id, which speeds up the ingest."""
-    raw_table(spark, raw).read().orderBy("id").write.parquet(to)
+    """Copy the raw table to another, in few files per block of ids, which speeds up the ingest."""
+    copy = raw_table(spark, to)
+    copy.create_if_missing()
+    copy.insert_absent(raw_table(spark, raw).read())
 
 
 def live_weekly(
@@ -145,13 +157,14 @@ def live_weekly(
     weekly: str,
     checkpoint: str,
     pace: Pace,
+    serve: str | None = None,
 ) -> StreamingQuery:
     """Feed the topic's events into the weekly features."""
     return start_weekly_upsert(
         open_topic(spark, topic),
         _watchlist(spark, watchlist),
         bronze_table(spark, bronze).read(),
-        weekly_folder(spark, weekly),
+        weekly_folder(spark, weekly, serve and weekly_table(spark, serve)),
         checkpoint,
         pace,
     )
@@ -186,7 +199,7 @@ def live_feed(
     spark: SparkSession, topic: str, raw: str, table: str, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
     """Keep the feed of the newest events current."""
-    stored, feed = raw_table(spark, raw).read(), indicators.feed_table(spark, table)
+    stored, feed = raw_table(spark, raw), indicators.feed_table(spark, table)
     return indicators.start_live_feed(open_topic(spark, topic), stored, feed, checkpoint, pace)
 
 
@@ -226,10 +239,8 @@ def live_risks(
 
 
 def model_train(spark: SparkSession, weekly: str, model: str) -> DataFrame:
-    """Train and save the risk model, and rank its features."""
-    trained = train(_labelled_weeks(spark, weekly))
-    trained.save(spark, model)
-    return scores.feature_ranking(spark, trained)
+    """Train and save the risk model, keeping any earlier tuning, and rank its features."""
+    return scores.feature_ranking(spark, retrain(_labelled_weeks(spark, weekly), model))
 
 
 def model_tune(spark: SparkSession, weekly: str, model: str) -> DataFrame:
@@ -266,6 +277,11 @@ def model_explain(spark: SparkSession, weekly: str, model: str) -> DataFrame:
     return scores.alert_reasons(RiskModel.load(spark, model), _calendar(spark, weekly))
 
 
+def model_drift(spark: SparkSession, weekly: str) -> DataFrame:
+    """Show how far each feature has moved in the latest weeks from the training rows."""
+    return drift.feature_drift(_calendar(spark, weekly))
+
+
 def model_forecast(spark: SparkSession, weekly: str, weeks: int = forecast.HORIZON) -> DataFrame:
     """Forecast each repo's activity for the weeks after the table's last."""
     return forecast.forecast_activity(_calendar(spark, weekly), weeks)
@@ -279,7 +295,7 @@ def alert(
     as_of: datetime,
     model: str,
     table: str,
-    threshold: float = DEFAULT_THRESHOLD,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Retrain on all events, store the last complete week's risks and list the flagged repos."""
     archived, stored = bronze_table(spark, bronze).read(), raw_table(spark, raw).read()
@@ -288,6 +304,24 @@ def alert(
     return scored.where("flagged").orderBy("risk", ascending=False)
 
 
+def refresh(
+    spark: SparkSession,
+    as_of: datetime,
+    dumps: list[str],
+    watchlist: str,
+    bronze: str,
+    weekly: str,
+    model: str,
+    history: str,
+    table: str,
+    days: int = retention.RETENTION_DAYS,
+) -> DataFrame:
+    """Merge new dumps, trim bronze, score the last week with the saved model, list alerts."""
+    state = StoredState(bronze, weekly, model, scores=history, alerts=table)
+    report = refresh_week(spark, as_of, dumps, _watchlist(spark, watchlist), state, days)
+    return report.where("alert != 'none'").orderBy("risk", ascending=False)
+
+
 def panels(spark: SparkSession, weekly: str, raw: str) -> DataFrame:
     """Fill the dashboard's three panels."""
     return dashboard.refresh_dashboard(weekly_table(spark, weekly), raw_table(spark, raw))
@@ -321,6 +355,11 @@ def read(spark: SparkSession, kind: str, table: str) -> DataFrame:
     return READERS[kind](spark, table)
 
 
+def superseded(spark: SparkSession, table: str) -> str:
+    """List what earlier runs have left in an upserted or live table, and may now be deleted."""
+    return "\n".join(RevisionLog(spark, f"{table}/_revisions").superseded())
+
+
 def _watchlist(spark: SparkSession, path: str) -> Watchlist:
     """The list as it is now, so that editing the file cannot disturb a running job."""
     return Watchlist(materialize(read_watchlist_lines(spark, path)))

@@ -3,19 +3,31 @@
 On its own, ``from_json`` stops at the end of the first value and keeps whatever it read before
 an error, so two events run together, or one broken half-way, would pass for a good one. Here the
 text is parsed as the first item of an array whose last item is a marker. The marker comes out in
-second place only if the text before it is exactly one complete JSON value.
+second place only if the text before it is exactly one complete JSON value. The marker and the
+array's name are drawn at random, so no text can be written to imitate them.
+
+``from_json`` also passes fractions through a double, even where it is asked for text. Here they
+are put in quotes first, and so keep the digits they were written with.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end_of_text_5f3a9c"
+_END, _ITEMS, _NUMBER = (f"{name}_{secrets.token_hex(8)}" for name in ("end", "items", "number"))
 _END_OBJECT = f'{{"{_END}":true}}'
 _OBJECT_START = r"\A[ \t\r\n]*\{"
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
+_PRINTED_DOUBLE = r"[0-9]\.[0-9]|Infinity"
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
+# All that lies before the next fraction outside of strings, and that fraction unless it is a key.
+_NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
 
 
 def is_json(text: Column) -> Column:
@@ -32,12 +44,12 @@ def parse_object(text: Column, fields: str) -> Column:
     """
 
     def checked(parsed: Column) -> Column:
-        complete = F.when(parsed["trouble"].isNull(), F.get(parsed["items"], 1)[_END]).otherwise(
+        complete = F.when(parsed["trouble"].isNull(), F.get(parsed[_ITEMS], 1)[_END]).otherwise(
             text.rlike(_OBJECT_START) & is_json(text)
         )
-        return F.when(complete, F.get(parsed["items"], 0).dropFields(_END))
+        return F.when(complete, F.get(parsed[_ITEMS], 0).dropFields(_END))
 
-    return _using(_parse_before(text, _END_OBJECT, f"struct<{fields}, {_END}: boolean>"), checked)
+    return _parse_before(text, _END_OBJECT, f"struct<{fields}, {_END}: boolean>", checked)
 
 
 def parse_objects(text: Column, fields: str) -> Column:
@@ -47,50 +59,80 @@ def parse_objects(text: Column, fields: str) -> Column:
     """
     # A string that starts with a brace would pass for an object once it has lost its quotes, so
     # the elements' kinds are read from a copy without such braces.
-    kinds = array_elements(F.regexp_replace(text, _QUOTED_BRACE, '"'))
+    kinds = _elements(F.regexp_replace(text, _QUOTED_BRACE, '"'))
     one_by_one = F.zip_with(
-        array_elements(text),
+        _elements(_with_fractions_quoted(text)),
         kinds,
         lambda item, kind: F.when(kind.startswith("{"), F.from_json(item, f"struct<{fields}>")),
     )
 
     def checked(parsed: Column) -> Column:
-        objects, end = F.get(parsed["items"], 0), F.get(F.get(parsed["items"], 1), 0)
+        objects, end = F.get(parsed[_ITEMS], 0), F.get(F.get(parsed[_ITEMS], 1), 0)
         return F.when(parsed["trouble"].isNotNull(), one_by_one).when(
             end[_END], F.transform(objects, lambda element: element.dropFields(_END))
         )
 
     item_type = f"array<struct<{fields}, {_END}: boolean>>"
-    return _using(_parse_before(text, f"[{_END_OBJECT}]", item_type), checked)
+    return _parse_before(text, f"[{_END_OBJECT}]", item_type, checked)
 
 
 def array_elements(text: Column) -> Column:
     """The text of each element, or null unless the text is exactly one JSON array."""
+    return F.transform(_elements(_with_fractions_marked(text)), _with_fractions_restored)
+
+
+def field_json(text: Column, field: str) -> Column:
+    """The JSON text of a field of a valid JSON object; null if it is absent or null."""
+    variant = F.from_json(text, f"{field} variant")[field]
+    has_quoted_brace = text.contains('"{') | text.contains("\\u007")
+
+    def as_json(value: Column) -> Column:
+        # A field that is a JSON string has lost its quotes and gets them back.
+        may_be_string = value.isNotNull() & (~value.startswith("{") | has_quoted_brace)
+        is_string = may_be_string & (F.schema_of_variant(variant) == "STRING")
+        return F.when(is_string, F.to_json(variant)).otherwise(_with_fractions_restored(value))
+
+    return _using(F.from_json(_with_fractions_marked(text), f"{field} string")[field], as_json)
+
+
+def _elements(text: Column) -> Column:
     arrays = F.from_json(
         _between("[", text, f',["{_END}"]]'), "array<array<string>>", _STANDARD_JSON
     )
     return _using(arrays, lambda both: F.when(F.get(F.get(both, 1), 0) == _END, F.get(both, 0)))
 
 
-def field_json(text: Column, field: str, value: Column) -> Column:
-    """The JSON text of an object's field, given the ``value`` it was parsed to as a string.
+def _parse_before(
+    text: Column, marker: str, item_type: str, use: Callable[[Column], Column]
+) -> Column:
+    """``use`` the text and the marker as items, with ``trouble`` set if anything did not fit.
 
-    That is the value itself, except that a JSON string has lost its quotes and gets them back.
+    A second attempt, with fractions in quotes, is made only if the first may have printed one.
     """
-    variant = F.from_json(text, f"{field} variant")[field]
-    has_quoted_brace = text.contains('"{') | text.contains("\\u007")
-    may_be_string = value.isNotNull() & (~value.startswith("{") | has_quoted_brace)
-    is_string = may_be_string & (F.schema_of_variant(variant) == "STRING")
-    return F.when(is_string, F.to_json(variant)).otherwise(value)
+    schema = f"struct<{_ITEMS}: array<{item_type}>, trouble: string>"
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"}
 
+    def attempt(parsed: Column, is_second: Column) -> Column:
+        source = F.when(is_second, _with_fractions_quoted(text)).otherwise(text)
+        wrapped = _between(f'{{"{_ITEMS}":[', source, f",{marker}]}}")
+        needed = ~is_second | parsed.cast("string").rlike(_PRINTED_DOUBLE)
+        return F.when(needed, F.from_json(wrapped, schema, options)).otherwise(parsed)
 
-def _parse_before(text: Column, marker: str, item_type: str) -> Column:
-    """The text and the marker as ``items``, with ``trouble`` set if anything did not fit."""
-    return F.from_json(
-        _between('{"items":[', text, f",{marker}]}}"),
-        f"items array<{item_type}>, trouble string",
-        {**_STANDARD_JSON, "columnNameOfCorruptRecord": "trouble"},
-    )
+    return F.aggregate(F.lit([False, True]), F.lit(None).cast(schema), attempt, use)
+
+
+def _with_fractions_quoted(text: Column, prefix: str = "") -> Column:
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{prefix}$2"')
+
+
+def _with_fractions_marked(text: Column) -> Column:
+    marked = _with_fractions_quoted(text, _NUMBER)
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), marked).otherwise(text)
+
+
+def _with_fractions_restored(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_NUMBER}([^"]*+)"?', "$1")
+    return F.when(text.contains(_NUMBER), restored).otherwise(text)
 
 
 def _between(before: str, text: Column, after: str) -> Column:

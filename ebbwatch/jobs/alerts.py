@@ -1,18 +1,16 @@
 """The weekly early-warning run: learn from all history, then flag the repos at risk now."""
 
 import logging
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import monday_of
-from ebbwatch.operators.events import with_live_events
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.operators.weekly import calendar_features, weekly_counts
+from ebbwatch.operators.weekly import calendar_features, counts_with_live
 from ebbwatch.risk.labels import with_labels
-from ebbwatch.risk.model import DEFAULT_THRESHOLD, train
+from ebbwatch.risk.model import retrain
 from ebbwatch.schemas import WEEK_KEY
 from ebbwatch.sources.parquet import ParquetTable
 from ebbwatch.sources.scratch import materialize
@@ -26,25 +24,27 @@ ALERTS = (
 
 
 def raise_alerts(
-    bronze: DataFrame,
+    archived: DataFrame,
     raw_events: DataFrame,
     watchlist: Watchlist,
     as_of: datetime,
     model_path: str,
     alerts_path: str,
-    threshold: float = DEFAULT_THRESHOLD,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Train on archive and live events, and score every repo for the last week before ``as_of``.
 
     Only complete weeks are used. Each week's scores are one partition under ``alerts_path``, so a
     rerun replaces that week and keeps the others. Returns the week's stored rows.
+
+    A model already saved at ``model_path`` passes on its settings and, unless one is given, its
+    threshold. The flat ``archived`` events may be bronze or the unfiltered archive.
     """
-    spark = bronze.sparkSession
+    spark = archived.sparkSession
     week = monday_of(as_of) - timedelta(weeks=1)
-    counts = weekly_counts(with_live_events(bronze, raw_events, watchlist))
+    counts = counts_with_live(archived, raw_events, watchlist)
     weeks = materialize(with_labels(calendar_features(counts, F.lit(week))))
-    model = replace(train(weeks), threshold=threshold)
-    model.save(spark, model_path)
+    model = retrain(weeks, model_path, threshold)
     scored = model.score(weeks.where(F.col("week_start") == week))
     partition = ParquetTable(spark, f"{alerts_path.rstrip('/')}/week={week.date()}", ALERTS)
     repos = partition.replace(

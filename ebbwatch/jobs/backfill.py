@@ -7,19 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.events import to_messages
-from ebbwatch.operators.joins import absent_from
 from ebbwatch.operators.messages import accepted, inspect
 from ebbwatch.operators.ordering import first_per_key
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import TRACKED_TYPES
 from ebbwatch.sources.scratch import materialize
-from ebbwatch.sources.tables import Table
+from ebbwatch.sources.tables import RawTable
 from ebbwatch.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
 
-def backfill_raw_table(lines: DataFrame, watchlist: Watchlist, raw: Table) -> int:
+def backfill_raw_table(lines: DataFrame, watchlist: Watchlist, raw: RawTable) -> int:
     """Insert the dumps' tracked events of watched repos that the raw table lacks.
 
     Lines that the ingest would reject are skipped. Dumps have no order, so of an id's differing
@@ -32,7 +31,7 @@ def backfill_raw_table(lines: DataFrame, watchlist: Watchlist, raw: Table) -> in
     )
     raw.create_if_missing()
     candidates = materialize(first_per_key(copies, "id", ["payload"]))
-    inserted = raw.append(absent_from(candidates, raw.read()))
+    inserted = raw.insert_absent(candidates)
     log.info("backfill: %d events inserted", inserted)
     return inserted
 

@@ -4,14 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.risk import metrics, validation
 from ebbwatch.risk.labels import TRAINING_TABLE, with_labels
-from ebbwatch.risk.model import ModelSettings, RiskModel, train
+from ebbwatch.risk.model import ModelSettings, RiskModel, saved_tuning, train
 from ebbwatch.risk.scores import SCORE_HISTORY, score_history
-from ebbwatch.sources.parquet import ParquetTable
+from ebbwatch.schemas import WEEK_KEY
+from ebbwatch.sources.parquet import KeyedTable, ParquetTable
 from ebbwatch.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -26,10 +27,15 @@ def write_training_table(calendar: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def scores_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Every repo's risk and rank in every scored week."""
+    return KeyedTable(spark, path, SCORE_HISTORY, WEEK_KEY)
+
+
 def write_scores(calendar: DataFrame, model_path: str, path: str) -> DataFrame:
     """Store every repo's weekly risks under a saved model, and return the stored table."""
     spark = calendar.sparkSession
-    table = ParquetTable(spark, path, SCORE_HISTORY)
+    table = scores_table(spark, path)
     rows = table.replace(score_history(RiskModel.load(spark, model_path), calendar))
     log.info("scores: %d rows written", rows)
     return table.read()
@@ -55,9 +61,11 @@ def choose_threshold(
 ) -> DataFrame:
     """Try thresholds on the held-out weeks and save the model with the chosen one.
 
-    If none is precise enough, the model is saved with the default.
+    The settings of a model that is already saved are kept. If no threshold is precise enough, the
+    model is saved with the default.
     """
-    model, scored = validation.holdout(weeks)
+    settings, _ = saved_tuning(weeks.sparkSession, model_path)
+    model, scored = validation.holdout(weeks, settings=settings)
     chosen = F.max(F.when(F.col("chosen"), F.col("threshold_pct")))
     table, percent = materialize_measured(metrics.threshold_table(scored, min_precision), chosen)
     if percent is None:

@@ -1,44 +1,62 @@
 """Trim the bronze layer to its retention period."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.schemas import TRACKED_TYPES
+from ebbwatch.sources.bronze import PARTS
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import bronze_table
 
 RETENTION_DAYS = 60
+_CONCURRENT_WRITES = 8
 
 
 def trim_bronze(
     spark: SparkSession, bronze_path: str, as_of: date, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Rewrite bronze without the events dated over ``days`` before ``as_of``; report per type.
+    """Leave bronze without the events dated over ``days`` before ``as_of``; report per type.
 
-    Undated events stay. Only types that lose rows are rewritten, and their old files are replaced
-    only once the new ones are complete.
+    Undated events stay. A part whose rows have all expired is emptied unread, and one without
+    expired rows is left alone. Only those that straddle the limit are rewritten, and their old
+    files are replaced once the new ones are complete.
     """
     bronze = bronze_table(spark, bronze_path)
-    if bronze.folder.exists("_spark_metadata"):
-        raise ValueError(f"a stream lists the files of {bronze_path}, so they cannot be rewritten")
     expired = (F.col("event_date") < as_of - timedelta(days=days)).eqNullSafe(True)
-    before = materialize(
-        bronze.read()
-        .groupBy("type")
+    parts = materialize(
+        bronze.read_parts()
+        .groupBy(*PARTS)
         .agg(F.count("*").alias("rows_before"), F.count_if(expired).alias("rows_removed"))
     )
-    losing = before.where(F.col("rows_removed") > 0)
-    rows_left = dict(losing.select("type", F.col("rows_before") - F.col("rows_removed")).collect())
-    if thinned := [event_type for event_type, rows in rows_left.items() if rows]:
-        bronze.replace_partitions(bronze.read().where(F.col("type").isin(thinned) & ~expired))
-    for event_type in TRACKED_TYPES:
-        if rows_left.get(event_type) == 0:
-            bronze.empty_partition(event_type)
+    thinned, emptied = _parts_to_change(parts)
+    if thinned:
+        is_thinned = F.concat_ws("/", *PARTS).isin(["/".join(part) for part in thinned])
+        bronze.replace_partitions(bronze.read_parts().where(is_thinned & ~expired))
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        list(pool.map(lambda part: bronze.empty_part(*part), emptied))
+    before = parts.groupBy("type").agg(
+        *[F.sum(name).alias(name) for name in ("rows_before", "rows_removed")]
+    )
     after = (
         bronze.read()
         .groupBy("type")
         .agg(F.count("*").alias("rows_kept"), F.min("event_date").alias("oldest_kept"))
     )
     return before.join(after, "type", "left").fillna({"rows_kept": 0})
+
+
+def _parts_to_change(parts: DataFrame) -> tuple[list[list[str]], list[list[str]]]:
+    """The parts that lose some rows, and those that lose all. A whole month is named once."""
+    loses_all = F.col("rows_removed") == F.col("rows_before")
+    whole_month = F.bool_and(loses_all).over(Window.partitionBy("type", "month"))
+    part = F.when(whole_month, F.array("type", "month")).otherwise(F.array(*PARTS))
+    changes = (
+        parts.withColumn("part", part)
+        .where(F.col("rows_removed") > 0)
+        .select("part", loses_all)
+        .distinct()
+        .collect()
+    )
+    return [p for p, all_go in changes if not all_go], [p for p, all_go in changes if all_go]

@@ -1,15 +1,18 @@
 """The people around a repo: who keeps it going, and whether they answer. Takes flat events."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.strict_json import parse_object
-from ebbwatch.functions.times import HOUR, MICROS, micros_between
+from ebbwatch.functions.times import DAY, HOUR, MICROS, as_utc, micros_between, periods_between
 from ebbwatch.operators.columns import with_column_once
-from ebbwatch.operators.events import dated, tracked
+from ebbwatch.operators.events import dated, from_raw, tracked
 from ebbwatch.operators.joins import splittable_join
 from ebbwatch.operators.ordering import with_place
-from ebbwatch.schemas import COMMENT, ISSUE, PUSH
+from ebbwatch.operators.watchlist import Watchlist
+from ebbwatch.schemas import COMMENT, ISSUE, PULL_REQUEST, PUSH
 from ebbwatch.sources.scratch import materialize
 
 _ROBOT_SUFFIX = "[bot]"
@@ -65,6 +68,42 @@ def issue_responsiveness(events: DataFrame) -> DataFrame:
     )
 
 
+def open_pull_requests(
+    archived: DataFrame, raw_events: DataFrame, watchlist: Watchlist, as_of: datetime
+) -> DataFrame:
+    """The watched repos' pull requests that were opened before ``as_of`` and are open then.
+
+    One is closed if a closing lies at or after its latest opening or reopening. Only extremes of
+    times are taken, so repeats and the overlap of the two sources change nothing.
+    """
+    as_of, fields = F.lit(as_utc(as_of)), "action: string, number: bigint"
+
+    def changes(events: DataFrame, details: Column) -> DataFrame:
+        earlier = tracked(events, [PULL_REQUEST]).where(F.col("event_ts") < as_of)
+        parsed = with_column_once(earlier, "details", details)
+        return parsed.select("repo_name", "event_ts", "details.action", "details.number")
+
+    def times_of(*actions: str) -> Column:
+        return F.when(F.col("action").isin(*actions), F.col("event_ts"))
+
+    nested = parse_object(F.col("payload"), f"payload: struct<{fields}>")["payload"]
+    requests = (
+        changes(archived, parse_object(F.col("payload"), fields))
+        .union(changes(from_raw(raw_events, "payload"), nested))
+        .where(F.col("number").isNotNull())
+        .groupBy("repo_name", F.col("number").alias("pr_number"))
+        .agg(
+            F.min(times_of("opened")).alias("opened_at"),
+            (F.max(times_of("closed")) >= F.max(times_of("opened", "reopened"))).alias("closed"),
+        )
+        .where("opened_at IS NOT NULL AND closed IS NOT TRUE")
+    )
+    still_open = materialize(watchlist.keep(requests.drop("closed")))
+    backlogs = still_open.groupBy("repo_name").agg(F.count("*").alias("repo_backlog"))
+    aged = still_open.withColumn("age_days", periods_between("opened_at", as_of, DAY))
+    return splittable_join(aged, backlogs, ["repo_name"], "inner")
+
+
 def _openings_and_comments(events: DataFrame) -> DataFrame:
     details = parse_object(F.col("payload"), "action: string, issue: struct<number: bigint>")
     return (

@@ -9,9 +9,9 @@ from ebbwatch.functions.strict_json import field_json, is_json, parse_object
 from ebbwatch.functions.text import numeric_id
 from ebbwatch.functions.times import parse_instant, utc_date
 from ebbwatch.operators.columns import with_column_once
-from ebbwatch.operators.joins import absent_from
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import TRACKED_TYPES
+from ebbwatch.sources.id_blocks import absent_from
 
 _HEADER = (
     "id: string, type: string, repo: struct<name: string>, actor: struct<login: string>, "
@@ -19,7 +19,7 @@ _HEADER = (
 )
 _ENVELOPE = (
     "id: string, type: string, repo: struct<id: bigint, name: string>, "
-    "actor: struct<id: bigint, login: string>, created_at: string, payload: string"
+    "actor: struct<id: bigint, login: string>, created_at: string"
 )
 
 # A dump is named after its date and hour, such as 2025-03-04-7.json.gz.
@@ -33,9 +33,7 @@ def with_header(rows: DataFrame, text: str) -> DataFrame:
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """Split each ``line`` that is a complete JSON object into its fields; skip the others."""
-    parsed = with_column_once(lines, "event", parse_object(F.col("line"), _ENVELOPE))
-    events = parsed.where(F.col("event").isNotNull()).select("event.*", *lines.columns)
-    return events.withColumn("payload", field_json(F.col("line"), "payload", F.col("payload")))
+    return _with_payloads(_envelopes(lines))
 
 
 def to_archive(lines: DataFrame) -> DataFrame:
@@ -62,11 +60,10 @@ def flatten(events: DataFrame, *extra: Column | str) -> DataFrame:
     return timed.withColumn("event_date", utc_date("event_ts"))
 
 
-def from_raw(raw_events: DataFrame) -> DataFrame:
-    """Rows of the live table under the column names of bronze."""
-    return raw_events.select(
-        "repo_name", F.col("event_type").alias("type"), F.col("created_at").alias("event_ts"), "id"
-    )
+def from_raw(raw_events: DataFrame, *extra: Column | str) -> DataFrame:
+    """Rows of the live table under the column names of bronze, then any ``extra``."""
+    renamed = raw_events.withColumnsRenamed({"event_type": "type", "created_at": "event_ts"})
+    return renamed.select("repo_name", "type", "event_ts", "id", *extra)
 
 
 def tracked(events: DataFrame, types: Sequence[str] = TRACKED_TYPES) -> DataFrame:
@@ -86,17 +83,17 @@ def countable(events: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 def to_bronze(events: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The tracked archive events of watched repos, flat. Repeats and undated events stay."""
-    return watchlist.keep(flatten(tracked(events)))
+    return flatten(_tracked_and_watched(events, watchlist))
 
 
-def counted_ids(bronze: DataFrame) -> DataFrame:
-    """Each ``id`` that the features of this bronze layer have counted, once."""
-    return dated(bronze).select("id").distinct()
+def dumps_to_bronze(lines: DataFrame, watchlist: Watchlist, *extra: Column | str) -> DataFrame:
+    """``to_bronze`` of dump lines. Payloads are cut out only of the lines that are kept."""
+    return flatten(_with_payloads(_tracked_and_watched(_envelopes(lines), watchlist)), *extra)
 
 
 def with_live_events(bronze: DataFrame, raw_events: DataFrame, watchlist: Watchlist) -> DataFrame:
     """The dated events of bronze, plus the countable live events whose id it lacks."""
-    live = from_raw(absent_from(raw_events, counted_ids(bronze)))
+    live = from_raw(absent_from(raw_events, lambda _: dated(bronze).select("id").distinct()))
     return dated(bronze).select(live.columns).unionByName(countable(live, watchlist))
 
 
@@ -105,7 +102,7 @@ def to_messages(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
 
     The payload is spliced in as the text it is, so that nothing in it is reinterpreted.
     """
-    events = watchlist.keep(tracked(archive_events).withColumn("repo_name", F.col("repo.name")))
+    events = _tracked_and_watched(archive_events, watchlist)
     payload = F.when(is_json(F.col("payload")), F.regexp_replace("payload", r"[\r\n]", " "))
     header = F.to_json(F.struct("id", "type", "actor", "repo", "created_at"))
     after_its_brace = F.substr(header, F.lit(2))
@@ -116,3 +113,17 @@ def to_messages(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
         F.col("dump_hour").alias("arrived_at"),
         value.alias("value"),
     )
+
+
+def _tracked_and_watched(events: DataFrame, watchlist: Watchlist) -> DataFrame:
+    return watchlist.keep(tracked(events).withColumn("repo_name", F.col("repo.name")))
+
+
+def _envelopes(lines: DataFrame) -> DataFrame:
+    parsed = with_column_once(lines, "event", parse_object(F.col("line"), _ENVELOPE))
+    events = parsed.where(F.col("event").isNotNull())
+    return events.select("event.*", F.lit(None).alias("payload"), *lines.columns)
+
+
+def _with_payloads(envelopes: DataFrame) -> DataFrame:
+    return envelopes.withColumn("payload", field_json(F.col("line"), "payload"))

@@ -3,6 +3,7 @@
 Every pass is stored in the shared scratch folder, so a lost executor repeats only that pass.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,31 @@ def find_roots(parents: DataFrame) -> DataFrame:
     )
 
 
+def totals_of_descendants(
+    parents: DataFrame, values: DataFrame, totals: Sequence[Column]
+) -> DataFrame:
+    """Each ancestor's ``totals`` over the ``values`` of all nodes below it in a forest.
+
+    ``parents`` has a unique ``node`` and its ``parent``, and no cycle. Each total aggregates a
+    column of ``values`` under that column's name. A pass doubles how far down the totals reach, so
+    pairs of a node and its ancestors are never listed.
+    """
+
+    def lifted(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+        return rows.join(jumps, "node").drop("node").withColumnRenamed("parent", "node")
+
+    jumps, count = materialize_measured(parents.select("node", "parent"), F.count("*"))
+    reached = lifted(values, jumps).groupBy("node").agg(*totals)
+    while count:
+        twice_as_deep = reached.unionByName(lifted(reached, jumps))
+        reached = materialize(twice_as_deep.groupBy("node").agg(*totals))
+        doubled = splittable_join(jumps, jumps.toDF("parent", "further"), ["parent"], "inner")
+        jumps, count = materialize_measured(
+            doubled.select("node", F.col("further").alias("parent")), F.count("*")
+        )
+    return reached
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Given links between ``a`` and ``b``, each ``node`` with the ``smallest`` node it can reach.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.strict_json import parse_object
 from ebbwatch.functions.times import as_utc, parse_instant
-from ebbwatch.operators.events import flatten, tracked
-from ebbwatch.operators.graphs import connected_components, find_roots
+from ebbwatch.operators.events import flatten, from_raw, tracked
+from ebbwatch.operators.graphs import connected_components, find_roots, totals_of_descendants
 from ebbwatch.operators.joins import splittable_join
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.operators.weekly import weekly_counts
@@ -46,15 +46,23 @@ def name_groups(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
 
 
 def project_counts(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Weekly counts under the current name of each project that is watched under any name."""
+    """Weekly counts under the current name of each project that is watched under any name.
+
+    A name that never occurs with a repo id is a project of its own.
+    """
     names = materialize(name_groups(archive_events, watchlist))
-    watched = names.where("watched").select("current_name").distinct()
-    aliases = splittable_join(names, watched, ["current_name"], "left_semi")
+    project = F.coalesce("current_name", "group_name")
+    aliases = names.select("repo_name", project.alias("project"))
+
+    def by_project(rows: DataFrame) -> DataFrame:
+        joined = rows.join(aliases, "repo_name", "left")
+        return joined.withColumn("repo_name", F.coalesce("project", "repo_name")).drop("project")
+
     return (
-        weekly_counts(flatten(tracked(archive_events)))
-        .join(aliases, "repo_name")
-        .groupBy(F.col("current_name").alias("repo_name"), "week_start")
+        by_project(weekly_counts(flatten(tracked(archive_events))))
+        .groupBy("repo_name", "week_start")
         .agg(*[F.sum(name).alias(name) for name in COUNTS])
+        .join(by_project(watchlist.names()), "repo_name", "left_semi")
     )
 
 
@@ -81,38 +89,77 @@ def fork_lineage(archive_events: DataFrame) -> DataFrame:
 
 
 def fork_successors(
-    archive_events: DataFrame, watchlist: Watchlist, as_of: datetime, weeks: int = SILENT_WEEKS
+    archive_events: DataFrame,
+    raw_events: DataFrame,
+    watchlist: Watchlist,
+    as_of: datetime,
+    weeks: int = SILENT_WEEKS,
 ) -> DataFrame:
-    """For each watched repo without a push in the last ``weeks``, the fork that has the most.
+    """For each watched name without a push in the last ``weeks``, the fork that has the most.
 
-    Forks of forks count. Repos go by id and are shown under their latest name. The successor is
-    null if no fork has had a push either.
+    A name must have had some event. It is quiet if neither source has a push under it, or to a repo
+    that once bore it. All descendants count as forks, and are shown under their latest name. The
+    successor is null if none has had a push. Of several repos that bore a name, the one with the
+    best successor is shown, or else the latest.
     """
     as_of, event_ts = as_utc(as_of), F.col("event_ts")
-    is_recent_push = (F.col("type") == PUSH) & (event_ts >= as_of - timedelta(weeks=weeks))
-    sighting = F.when(F.col("repo_name").isNotNull(), F.struct(event_ts, "repo_name"))
-    repos = materialize(
-        flatten(archive_events, F.col("repo.id").alias("repo_id"))
-        .where(F.col("repo_id").isNotNull() & (event_ts < as_of))
-        .groupBy("repo_id")
-        .agg(
-            F.max(sighting)["repo_name"].alias("repo_name"),
-            F.count_if(is_recent_push).alias("pushes"),
-        )
+    live_repo = parse_object(F.col("payload"), "repo: struct<id: bigint>")["repo"]["id"]
+    live = from_raw(raw_events, live_repo.alias("repo_id"), F.lit(True).alias("is_live"))
+    archived = flatten(
+        archive_events, F.col("repo.id").alias("repo_id"), F.lit(False).alias("is_live")
     )
-    forks = fork_lineage(archive_events).select(F.col("fork_id").alias("repo_id"), "root_id")
-    busiest = F.min(F.struct(-F.col("pushes"), "repo_id", "repo_name"))
-    families = (
-        repos.where(F.col("pushes") > 0)
-        .join(forks, "repo_id")
-        .groupBy("root_id")
-        .agg(
-            F.count("*").alias("active_forks"),
-            busiest["repo_id"].alias("successor_id"),
-            busiest["repo_name"].alias("successor_name"),
-            F.max("pushes").alias("successor_pushes"),
+    events = archived.select(live.columns).union(live).where(event_ts < as_of)
+    names = materialize(
+        events.groupBy("repo_id", "repo_name").agg(F.max(event_ts).alias("last_seen"))
+    ).where(F.col("repo_name").isNotNull())
+    pushes = materialize(_distinct_pushes(events.where(event_ts >= as_of - timedelta(weeks=weeks))))
+    alive = names.join(pushes, "repo_id", "left_semi").select("repo_name")
+    quiet = watchlist.keep(names).join(
+        alive.union(pushes.select("repo_name")), "repo_name", "left_anti"
+    )
+    choice = F.struct(F.col("best.pushes"), F.col("repo_id").isNotNull(), "last_seen", "repo_id")
+    return (
+        quiet.join(_active_descendants(archive_events, names, pushes), "repo_id", "left")
+        .groupBy("repo_name")
+        .agg(F.max_by(F.struct("repo_id", "active_forks", "best"), choice).alias("shown"))
+        .select(
+            "shown.repo_id",
+            "repo_name",
+            F.zeroifnull("shown.active_forks").alias("active_forks"),
+            F.col("shown.best.repo_id").alias("successor_id"),
+            F.col("shown.best.repo_name").alias("successor_name"),
+            F.col("shown.best.pushes").alias("successor_pushes"),
         )
-        .withColumnRenamed("root_id", "repo_id")
     )
-    quiet = watchlist.keep(repos.where(F.col("pushes") == 0)).drop("pushes")
-    return quiet.join(families, "repo_id", "left").fillna({"active_forks": 0})
+
+
+def _distinct_pushes(events: DataFrame) -> DataFrame:
+    """``pushes`` per repo id and name. An event id counts once, by an archived copy if any."""
+    has_no_id, repo = F.col("id").isNull(), ("repo_id", "repo_name")
+    firsts = (
+        tracked(events, [PUSH])
+        .groupBy("id", F.when(has_no_id, F.struct(*repo)).alias("destination"))
+        .agg(F.max(F.struct(~F.col("is_live"), *repo)).alias("copy"), F.count("*").alias("copies"))
+    )
+    weight = F.when(has_no_id, F.col("copies")).otherwise(1)
+    return firsts.groupBy("copy.repo_id", "copy.repo_name").agg(F.sum(weight).alias("pushes"))
+
+
+def _active_descendants(
+    archive_events: DataFrame, names: DataFrame, pushes: DataFrame
+) -> DataFrame:
+    """Per ``repo_id``, its ``active_forks`` and the ``best``: most pushes, then lowest id."""
+    latest_names = names.groupBy("repo_id").agg(
+        F.max_by("repo_name", F.struct("last_seen", "repo_name")).alias("repo_name")
+    )
+    best = F.struct((-F.col("pushes")).alias("rank"), "repo_id", "repo_name", "pushes")
+    active = (
+        pushes.groupBy("repo_id")
+        .agg(F.sum("pushes").alias("pushes"))
+        .join(latest_names, "repo_id", "left")
+        .select(F.col("repo_id").alias("node"), F.lit(1).alias("active_forks"), best.alias("best"))
+    )
+    forks = fork_lineage(archive_events).where(F.col("root_id").isNotNull())
+    totals = [F.sum("active_forks").alias("active_forks"), F.min("best").alias("best")]
+    parents = forks.select("fork_id", "parent_id").toDF("node", "parent")
+    return totals_of_descendants(parents, active, totals).withColumnRenamed("node", "repo_id")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_HASH_ENTRY = 48
+from ebbwatch.sources.scratch import materialize_measured
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_HASHED_ROW = 96
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -21,21 +23,12 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def absent_from(
-    candidates: DataFrame, known: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+def join_side(
+    rows: DataFrame, extra_bytes: Column | int = 0, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """The candidates whose ``id`` is not among the known rows. Neither side repeats ids much.
+    """Store one side of a join, and mark it for broadcast if it measures no more than the limit.
 
-    A plain anti-join would shuffle every known id for each small batch. So the candidates' ids
-    are measured, and if they fit ``broadcast_bytes`` they are sent to the scan of the known rows
-    instead. Either way, that scan skips what lies outside their range. The candidates are read
-    more than once and should be cached or stored.
+    ``extra_bytes`` is what a row holds beyond a key and a few numbers. A larger side is shuffled.
     """
-    size = F.sum(F.octet_length(F.col("id").cast("string")) + _BYTES_PER_HASH_ENTRY)
-    lowest, highest, id_bytes = candidates.agg(F.min("id"), F.max("id"), size).first()
-    if id_bytes is None:
-        return candidates
-    taken = known.select("id").where(F.col("id").between(lowest, highest))
-    if id_bytes <= broadcast_bytes:
-        taken = taken.join(F.broadcast(candidates.select("id")), "id", "left_semi")
-    return candidates.join(taken, "id", "left_anti")
+    stored, size = materialize_measured(rows, F.sum(F.lit(_BYTES_PER_HASHED_ROW) + extra_bytes))
+    return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored

@@ -19,6 +19,9 @@ RATE_LIMITED = (403, 429)
 DEFAULT_WAIT_SECONDS = 30
 PAGE_SIZE = 100
 
+# The outcomes of a request other than 'ok'.
+FAILURES = ("not_found", "rate_limited", "failed")
+
 _ID_AND_TYPE = "id: string, type: string"
 
 
@@ -56,18 +59,28 @@ def first_sightings(opened: DataFrame, *extra: str) -> DataFrame:
     return first_per_key(copies.where(F.col("id").isNotNull()), "id", ["poll_id", "element_no"])
 
 
-def sighted_messages(pages: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The whole events at the sightings' places, as messages positioned by those places.
+def first_elements(pages: DataFrame) -> DataFrame:
+    """Each id text's first element as a message, with its ``id`` and ``type``.
 
-    Pages are mostly repeats, so first copies are found by id alone and fetched only now.
+    Whatever has no id is gathered by the ``outcome`` of its page, and ``rows`` says how many such
+    pages or elements there were. One pass thus gives both the events and the failures.
     """
-    places = sightings.groupBy("poll_id").agg(F.collect_list("element_no").alias("places"))
-    split = with_column_once(pages.join(places, "poll_id"), "texts", array_elements(F.col("body")))
-    wanted = F.transform(
-        "places", lambda place: F.struct(place.alias("slot"), F.col("texts")[place].alias("value"))
+    opened = open_pages(pages.withColumn("source", F.col("body")))
+    texts = F.when(F.col("events").isNotNull(), array_elements(F.col("source")))
+    elements = F.arrays_zip(F.col("events").alias("event"), texts.alias("value"))
+    copies = opened.select("*", F.posexplode_outer(elements).alias("slot", "element"))
+    message = F.struct(
+        F.col("element.event.type").alias("type"),
+        F.col("poll_id").alias("seq"),
+        "slot",
+        F.col("fetched_at").alias("arrived_at"),
+        F.col("element.value").alias("value"),
     )
-    return split.select(
-        F.col("poll_id").alias("seq"), F.col("fetched_at").alias("arrived_at"), F.inline(wanted)
+    first = F.min_by(message, F.struct("poll_id", "slot"))
+    return (
+        copies.groupBy(F.col("element.event.id").alias("id"), "outcome")
+        .agg(first.alias("first"), F.count("*").alias("rows"))
+        .select("id", "outcome", "rows", "first.*")
     )
 
 

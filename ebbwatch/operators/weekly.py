@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.activity import activity_score, momentum, type_counts
 from ebbwatch.functions.times import WEEK, periods_between, shifted, week_start
-from ebbwatch.operators.events import dated, flatten, tracked
+from ebbwatch.operators.events import countable, dated, flatten, from_raw, tracked
+from ebbwatch.operators.joins import join_side
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import (
     ACTIVITY_WEIGHTS,
@@ -21,7 +22,7 @@ from ebbwatch.schemas import (
     FEATURES,
     WEEK_KEY,
 )
-from ebbwatch.sources.scratch import materialize_measured
+from ebbwatch.sources.scratch import materialize, materialize_measured
 
 
 def repo_history() -> WindowSpec:
@@ -40,6 +41,23 @@ def archive_counts(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame
     return watchlist.keep(weekly_counts(flatten(tracked(archive_events))))
 
 
+def counts_with_live(archived: DataFrame, raw_events: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """``weekly_counts`` of the watched repos over flat archive events and the live ones they lack.
+
+    The archive is read once and may be unfiltered. Its events are counted before they meet the
+    watch-list, with those that the live side also has kept apart by their id.
+    """
+    live = countable(from_raw(raw_events), watchlist).withColumnRenamed("id", "live_id")
+    marked = dated(tracked(archived)).join(
+        join_side(live.select("live_id")), F.col("id") == F.col("live_id"), "left"
+    )
+    weeks = marked.groupBy("repo_name", week_start("event_ts").alias("week_start"), "live_id")
+    counted = materialize(watchlist.keep(weeks.agg(*type_counts())))
+    added = weekly_counts(live.join(counted, "live_id", "left_anti"))
+    both = counted.drop("live_id").unionByName(added)
+    return both.groupBy(*WEEK_KEY).agg(*[F.sum(name).alias(name) for name in COUNTS])
+
+
 def deduplicated_counts(events: DataFrame) -> DataFrame:
     """``weekly_counts`` with each id counted once, as its copy from the earliest ``dump_hour``.
 

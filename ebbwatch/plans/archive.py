@@ -50,7 +50,7 @@ def archive_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loaded archive's tracked events of watched repos, and return them."""
     inputs = Inputs(spark, data_dir)
     bronze = bronze_table(spark, inputs.scratch / "bronze")
-    write_bronze(inputs.read("archive_events"), inputs.watchlist, bronze)
+    write_bronze(inputs.bronze(), bronze)
     return bronze.read()
 
 
@@ -72,7 +72,7 @@ def bronze_retention(
     """Store bronze, trim it to the last ``days``, and report per type what went and what stayed."""
     inputs = Inputs(spark, data_dir)
     path = inputs.scratch / "bronze"
-    write_bronze(inputs.read("archive_events"), inputs.watchlist, bronze_table(spark, path))
+    write_bronze(inputs.bronze(), bronze_table(spark, path))
     return trim_bronze(spark, path, as_utc(as_of).date(), days)
 
 

@@ -11,7 +11,8 @@ from ebbwatch.sources.parquet import ParquetTable
 
 def maintainer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each watched repo depends on one person, and when that person last pushed."""
-    return community.maintainer_concentration(Inputs(spark, data_dir).bronze())
+    inputs = Inputs(spark, data_dir)
+    return inputs.watchlist.keep(community.maintainer_concentration(inputs.tracked_events()))
 
 
 def unanswered_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +20,19 @@ def unanswered_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.issue_responsiveness(Inputs(spark, data_dir).bronze())
 
 
+def pull_request_backlog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each watched repo's pull requests that are still open, and their age, from both sources."""
+    inputs = Inputs(spark, data_dir)
+    return community.open_pull_requests(
+        inputs.tracked_events(), inputs.read("stored_events"), inputs.watchlist, as_of
+    )
+
+
 def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each repo's actors per week, and estimate community sizes from them."""
     inputs = Inputs(spark, data_dir)
     sketches = ParquetTable(spark, inputs.scratch / "sketches", summaries.ACTOR_SKETCHES)
-    sketches.replace(summaries.actor_sketches(inputs.bronze()))
+    sketches.replace(inputs.watchlist.keep(summaries.actor_sketches(inputs.tracked_events())))
     return summaries.community_sizes(sketches.read())
 
 
@@ -48,4 +57,6 @@ def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def fork_successors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each watched repo with no push in four weeks, the fork most likely to carry it on."""
     inputs = Inputs(spark, data_dir)
-    return identity.fork_successors(inputs.read("archive_events"), inputs.watchlist, as_of)
+    return identity.fork_successors(
+        inputs.read("archive_events"), inputs.read("stored_events"), inputs.watchlist, as_of
+    )

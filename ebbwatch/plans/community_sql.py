@@ -6,6 +6,7 @@ from ebbwatch.plans.inputs_sql import (
     COUNTED_EVENTS,
     IS_TRACKED,
     IS_WATCHED,
+    LIVE_EVENTS,
     counts,
     features,
     json_integer,
@@ -78,10 +79,10 @@ NAME_GROUPS = sql(
 
 _EVENTS_UNDER_CURRENT_NAMES = sql(
     f"""
-    SELECT current_name AS repo_name, type, event_ts
-    FROM ({ARCHIVED_EVENTS}) JOIN aliases USING (repo_name)
+    SELECT coalesce(current_name, group_name, repo_name) AS repo_name, type, event_ts
+    FROM ({ARCHIVED_EVENTS}) LEFT JOIN aliases USING (repo_name)
     WHERE {IS_TRACKED} AND event_ts IS NOT NULL
-      AND group_name IN (SELECT group_name FROM aliases WHERE watched)
+      AND ({IS_WATCHED} OR group_name IN (SELECT group_name FROM aliases WHERE watched))
     """,
     aliases=NAME_GROUPS,
 )
@@ -115,18 +116,73 @@ BUSIEST_FORKS_OF_QUIET_REPOS = sql(
     f"""
     SELECT repo_id, repo_name, coalesce(active_forks, 0) AS active_forks,
            successor_id, successor_name, successor_pushes
-    FROM repos LEFT JOIN successors ON repo_id = root_id WHERE pushes = 0 AND {IS_WATCHED}
-    """,
-    repos=f"""
-    SELECT repo_id,
-           last(repo_name ORDER BY event_ts, repo_name) FILTER (repo_name IS NOT NULL) AS repo_name,
-           count(*) FILTER (type = 'PushEvent' AND event_ts >= {AS_OF} - INTERVAL 28 DAY) AS pushes
-    FROM ({ARCHIVED_EVENTS}) WHERE repo_id IS NOT NULL AND event_ts < {AS_OF} GROUP BY repo_id
-    """,
-    successors=f"""
-    SELECT root_id, count(*) OVER (PARTITION BY root_id) AS active_forks, fork_id AS successor_id,
-           repo_name AS successor_name, pushes AS successor_pushes
-    FROM ({FORK_ANCESTRY}) JOIN repos ON repo_id = fork_id WHERE pushes > 0
-    QUALIFY row_number() OVER (PARTITION BY root_id ORDER BY pushes DESC, fork_id) = 1
+    FROM names LEFT JOIN successors ON repo_id = ancestor
+    WHERE {IS_WATCHED} AND repo_name NOT IN (
+        SELECT n.repo_name FROM names n JOIN pushes p
+          ON n.repo_id = p.repo_id OR n.repo_name = p.repo_name
+    )
+    QUALIFY row_number() OVER (
+        PARTITION BY repo_name
+        ORDER BY successor_pushes DESC NULLS LAST, repo_id IS NULL, last_seen DESC, repo_id DESC
+    ) = 1
+    """,
+    seen=f"""
+    SELECT id, type, repo_id, repo_name, event_ts, false AS is_live
+    FROM ({ARCHIVED_EVENTS}) WHERE event_ts < {AS_OF}
+    UNION ALL
+    SELECT id, type, {json_integer("payload", "$.repo.id")}, repo_name, event_ts, true
+    FROM ({LIVE_EVENTS}) WHERE event_ts < {AS_OF}
+    """,
+    names="""
+    SELECT repo_id, repo_name, max(event_ts) AS last_seen
+    FROM seen WHERE repo_name IS NOT NULL GROUP BY ALL
+    """,
+    pushes=f"""
+    FROM seen WHERE type = 'PushEvent' AND event_ts >= {AS_OF} - INTERVAL 28 DAY
+    QUALIFY id IS NULL OR row_number() OVER (
+        PARTITION BY id ORDER BY is_live, repo_id DESC NULLS LAST, repo_name DESC NULLS LAST
+    ) = 1
+    """,
+    rooted=f"FROM ({FORK_ANCESTRY}) WHERE root_id IS NOT NULL",
+    ancestry="""
+    SELECT fork_id, parent_id AS ancestor FROM rooted
+    UNION ALL
+    SELECT ancestry.fork_id, parent_id FROM ancestry JOIN rooted ON rooted.fork_id = ancestor
+    """,
+    successors="""
+    SELECT ancestor, count(*) OVER (PARTITION BY ancestor) AS active_forks, fork_id AS successor_id,
+           (SELECT last(repo_name ORDER BY last_seen, repo_name) FROM names WHERE repo_id = fork_id)
+               AS successor_name,
+           successor_pushes
+    FROM ancestry
+    JOIN (SELECT repo_id AS fork_id, count(*) AS successor_pushes FROM pushes GROUP BY ALL)
+    USING (fork_id)
+    QUALIFY row_number() OVER (PARTITION BY ancestor ORDER BY successor_pushes DESC, fork_id) = 1
+    """,
+)
+
+OPEN_PULL_REQUESTS = sql(
+    f"""
+    SELECT repo_name, pr_number, opened_at,
+           date_diff('microsecond', opened_at, {AS_OF}) // 86400000000 AS age_days,
+           count(*) OVER (PARTITION BY repo_name) AS repo_backlog
+    FROM requests WHERE opened_at IS NOT NULL AND last_action <> 'closed'
+    """,
+    changes=f"""
+    SELECT repo_name, type, event_ts, TRY_CAST(payload AS JSON) ->> '$.action' AS action,
+           {json_integer("payload", "$.number")} AS pr_number
+    FROM ({ARCHIVED_EVENTS})
+    UNION ALL
+    SELECT repo_name, type, event_ts, TRY_CAST(payload AS JSON) ->> '$.payload.action',
+           {json_integer("payload", "$.payload.number")}
+    FROM ({LIVE_EVENTS})
+    """,
+    requests=f"""
+    SELECT repo_name, pr_number, min(event_ts) FILTER (action = 'opened') AS opened_at,
+           last(action ORDER BY event_ts, action = 'closed') AS last_action
+    FROM changes
+    WHERE type = 'PullRequestEvent' AND {IS_WATCHED} AND event_ts < {AS_OF}
+      AND pr_number IS NOT NULL AND action IN ('opened', 'closed', 'reopened')
+    GROUP BY ALL
     """,
 )

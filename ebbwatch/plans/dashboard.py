@@ -38,7 +38,7 @@ def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table, checkpoint = feed_table(spark, inputs.scratch / "feed"), inputs.scratch / "checkpoint"
     start_live_feed(
-        inputs.replay_topic(), inputs.read("stored_events"), table, checkpoint, inputs.pace()
+        inputs.replay_topic(), inputs.copy_raw_table(), table, checkpoint, inputs.pace()
     ).awaitTermination()
     return table.read()
 

@@ -4,6 +4,7 @@ from ebbwatch.plans.inputs_sql import (
     COUNTED_EVENTS,
     DUMP_LINES,
     FIRST_MESSAGES,
+    IS_COUNTABLE,
     LIVE_EVENTS,
     WEEKLY_FEATURES,
     archive_plus,
@@ -35,6 +36,17 @@ FEATURES_WITH_DUMPS = sql(
     merged=features(counts(archive_plus(DUMP_LINES))),
 )
 
+_EVENTS_OF_DUMPS_AND_TOPIC = sql(
+    f"""
+    FROM archived UNION ALL
+    SELECT repo_name, type, event_ts, id FROM streamed ANTI JOIN archived USING (id)
+    WHERE {IS_COUNTABLE}
+    """,
+    archived=archive_plus(DUMP_LINES),
+    streamed=FIRST_MESSAGES,
+)
+FEATURES_WITH_DUMPS_AND_TOPIC = features(counts(_EVENTS_OF_DUMPS_AND_TOPIC))
+
 CONTROL_TOTALS = f"""
     SELECT week_start, count(*) AS repos, CAST(sum(push_count) AS BIGINT) AS push_count,
            CAST(sum(activity_score) AS BIGINT) AS activity_score,

@@ -21,6 +21,10 @@ class Inputs(Capture):
     def watchlist(self) -> Watchlist:
         return Watchlist(self.read("watchlist_lines"))
 
+    def tracked_events(self) -> DataFrame:
+        """The archive's flat events of all repos, to be aggregated before the watch-list join."""
+        return events.flatten(events.tracked(self.read("archive_events")))
+
     def bronze(self) -> DataFrame:
         return events.to_bronze(self.read("archive_events"), self.watchlist)
 

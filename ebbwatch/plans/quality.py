@@ -9,7 +9,7 @@ from ebbwatch.plans.inputs import Inputs
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the watch-list, bronze and the weekly table."""
     inputs = Inputs(spark, data_dir)
-    return audits.layer_counts(inputs.watchlist, inputs.bronze())
+    return audits.layer_counts(inputs.watchlist, inputs.tracked_events())
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Queries that label, train, test and apply the abandonment risk model."""
 
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.jobs import modelling
 from ebbwatch.jobs.alerts import raise_alerts
+from ebbwatch.jobs.rebuild import write_bronze, write_features
+from ebbwatch.jobs.refresh import StoredState, refresh_week
 from ebbwatch.plans.inputs import AS_OF, Inputs
-from ebbwatch.risk import forecast, metrics, scores, validation
+from ebbwatch.risk import drift, forecast, metrics, scores, validation
 from ebbwatch.risk.labels import labelled, with_labels
-from ebbwatch.risk.model import DEFAULT_THRESHOLD, RiskModel, train
+from ebbwatch.risk.model import DEFAULT_THRESHOLD, RiskModel, retrain, train
 from ebbwatch.schemas import WEEK_KEY
+from ebbwatch.sources.tables import bronze_table, weekly_folder
 from ebbwatch.streaming.scoring import live_scores_table, start_risk_scoring
 
 _LABEL_AND_RISK = (*WEEK_KEY, "label", "risk", "flagged")
@@ -98,7 +102,7 @@ def risk_alert_job(
     """Train on archive and live events, and flag the repos at risk in the last complete week."""
     inputs = Inputs(spark, data_dir)
     return raise_alerts(
-        inputs.bronze(),
+        inputs.tracked_events(),
         inputs.read("stored_events"),
         inputs.watchlist,
         as_of,
@@ -108,6 +112,25 @@ def risk_alert_job(
     )
 
 
+def weekly_refresh_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, threshold: float = 0.4
+) -> DataFrame:
+    """Store the archive's layers, model and scores, and then do a weekly run on the new dumps."""
+    inputs = Inputs(spark, data_dir)
+    state = StoredState(*(inputs.scratch / field.name for field in fields(StoredState)))
+    write_bronze(inputs.bronze(), bronze_table(spark, state.bronze))
+    write_features(inputs.counts(), weekly_folder(spark, state.weekly))
+    weeks = _training_table(inputs)
+    retrain(weeks, state.model, threshold)
+    modelling.write_scores(weeks, state.model, state.scores)
+    return refresh_week(spark, as_of, inputs.replay_dumps(), inputs.watchlist, state)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved, in each of the last four weeks, from the training rows."""
+    return drift.feature_drift(Inputs(spark, data_dir).calendar())
+
+
 def stream_risk_scoring(
     spark: SparkSession, data_dir: str, running_week: datetime = AS_OF
 ) -> DataFrame:

@@ -6,7 +6,7 @@ there are weeks. Every boundary between levels is a candidate split. On raw valu
 choose candidates from a sample of rows, which is unreliable when their weights are so uneven.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -53,6 +53,7 @@ class RiskModel:
     constant: float = 0.0
     features: tuple[str, ...] = FEATURES
     threshold: float = DEFAULT_THRESHOLD
+    settings: ModelSettings = DEFAULT_SETTINGS
 
     def score(self, weeks: DataFrame) -> DataFrame:
         """Add ``risk``, and ``flagged`` where it reaches the threshold."""
@@ -71,7 +72,7 @@ class RiskModel:
         return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the model with its feature order and threshold, replacing an earlier one."""
+        """Save the model with its feature order, threshold and settings, over an earlier one."""
         folder = Folder(spark, path)
         if self.trees is not None:
             self.trees.write().overwrite().save(folder / "trees")
@@ -80,6 +81,7 @@ class RiskModel:
             "constant": self.constant,
             "features": self.features,
             "threshold": self.threshold,
+            "settings": asdict(self.settings),
         }
         folder.write_json("model.json", description)
 
@@ -90,7 +92,15 @@ class RiskModel:
             raise FileNotFoundError(f"no risk model at {path}")
         saved = folder.read_json("model.json")
         trees = GBTClassificationModel.load(folder / "trees") if saved["has_trees"] else None
-        return cls(trees, saved["constant"], tuple(saved["features"]), saved["threshold"])
+        settings, threshold = saved_tuning(spark, path)
+        return cls(trees, saved["constant"], tuple(saved["features"]), threshold, settings)
+
+
+def saved_tuning(spark: SparkSession, path: str) -> tuple[ModelSettings, float]:
+    """The settings and threshold of the model saved at a path, or the defaults if there is none."""
+    folder = Folder(spark, path)
+    saved = folder.read_json("model.json") if folder.exists("model.json") else {}
+    return ModelSettings(**saved.get("settings", {})), saved.get("threshold", DEFAULT_THRESHOLD)
 
 
 def distinct_examples(weeks: DataFrame, *by: Column | str) -> DataFrame:
@@ -117,10 +127,20 @@ def train(weeks: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> RiskM
     return fit(examples, *totals, settings)
 
 
+def retrain(weeks: DataFrame, path: str, threshold: float | None = None) -> RiskModel:
+    """Train and save a model, with the saved settings and, unless given, the saved threshold."""
+    settings, saved_threshold = saved_tuning(weeks.sparkSession, path)
+    model = replace(
+        train(weeks, settings), threshold=saved_threshold if threshold is None else threshold
+    )
+    model.save(weeks.sparkSession, path)
+    return model
+
+
 def fit(examples: DataFrame, negatives: int, positives: int, settings: ModelSettings) -> RiskModel:
     """Fit a model to ``distinct_examples`` that have these ``label_totals``."""
     if not negatives or not positives:
-        return RiskModel(trees=None, constant=1.0 if positives else 0.0)
+        return RiskModel(trees=None, constant=1.0 if positives else 0.0, settings=settings)
     classifier = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -133,7 +153,7 @@ def fit(examples: DataFrame, negatives: int, positives: int, settings: ModelSett
     miss_cost = max(_MIN_MISS_COST, settings.balance * negatives / positives)
     weight = F.col("count") * F.when(F.col("label") == 1, miss_cost).otherwise(1.0)
     inputs = examples.select(_vector(FEATURES).alias("features"), "label", weight.alias("weight"))
-    return RiskModel(classifier.fit(inputs).setPredictionCol(""))
+    return RiskModel(classifier.fit(inputs).setPredictionCol(""), settings=settings)
 
 
 def _vector(features: tuple[str, ...]) -> Column:

@@ -1,5 +1,7 @@
 """Scores for people to read: ranked histories, and the reasons behind an alert."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,24 @@ def score_history(model: RiskModel, calendar: DataFrame) -> DataFrame:
     )
 
 
+def alert_changes(history: DataFrame, week: datetime, threshold: float) -> DataFrame:
+    """A week's scores, and whether each repo's ``alert`` is raised, ongoing, cleared or none."""
+    previous = history.where(F.col("week_start") == week - timedelta(weeks=1)).select(
+        "repo_name", F.col("risk").alias("previous_risk")
+    )
+    now, before = F.col("risk") >= threshold, F.col("previous_risk") >= threshold
+    alert = F.when(now & before, "ongoing").when(now, "raised").when(before, "cleared")
+    scored = history.where(F.col("week_start") == week).join(previous, "repo_name", "left")
+    return scored.select(
+        "repo_name",
+        "activity_score",
+        "momentum_delta",
+        "previous_risk",
+        "risk",
+        alert.otherwise("none").alias("alert"),
+    )
+
+
 def feature_ranking(spark: SparkSession, model: RiskModel) -> DataFrame:
     """The model's features, ranked by their share in its fit."""
     ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
@@ -63,20 +83,14 @@ def alert_reasons(model: RiskModel, calendar: DataFrame, min_risk_drop: float =
     """Why each repo is flagged in the calendar's last week, the strongest reason first.
 
     Each signal that is below the repo's usual level is put back there, one at a time, and the
-    week is scored again. It is a reason if the risk falls by ``min_risk_drop``. A repo for which
-    no single signal does that gets one row on its overall activity. ``quiet_weeks`` is how long
-    the repo has scored 0.
+    week is scored again. It is a reason if the risk falls by ``min_risk_drop``. ``recent`` is the
+    figure that fell: the week's count or, if that is as usual, its average over the ``period``
+    before. A repo for which no single signal is a reason gets one row on its overall activity,
+    with figures only if that is below its usual level. ``quiet_weeks`` is how long it has scored 0.
     """
     compared = [*_SIGNALS, "activity_score"]
     flagged = model.score(_last_and_usual_week(calendar, compared)).where("flagged")
-    levels = [
-        F.struct(
-            F.lit(_SIGNALS.get(name, _NO_SINGLE_CAUSE)).alias("signal"),
-            F.col(name).alias("this_week"),
-            F.col(f"usual.{name}").alias("usual_week"),
-        )
-        for name in compared
-    ]
+    levels = [_fallen_figure(name) for name in compared]
     cases = flagged.withColumnRenamed("risk", "actual_risk").select(
         *WEEK_KEY, *FEATURES, "actual_risk", "quiet_weeks", F.inline(F.array(*levels))
     )
@@ -85,7 +99,7 @@ def alert_reasons(model: RiskModel, calendar: DataFrame, min_risk_drop: float =
         is_fallback, F.desc("risk_drop"), "signal"
     )
     return (
-        model.score(_with_signal_restored(cases))
+        model.score(_with_signal_restored(cases.where(is_fallback | F.col("recent").isNotNull())))
         .withColumn("risk_drop", F.col("actual_risk") - F.col("risk"))
         .where(is_fallback | (F.col("risk_drop") >= min_risk_drop))
         .withColumn("reason_rank", F.row_number().over(strongest_first))
@@ -96,7 +110,8 @@ def alert_reasons(model: RiskModel, calendar: DataFrame, min_risk_drop: float =
             "quiet_weeks",
             "reason_rank",
             "signal",
-            "this_week",
+            "period",
+            "recent",
             "usual_week",
             "risk_drop",
             _sentence(is_fallback).alias("reason"),
@@ -125,6 +140,25 @@ def _last_and_usual_week(calendar: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def _fallen_figure(name: str) -> Column:
+    """A signal's usual week, and whichever of its count and trailing average lies below that."""
+    usual = F.col(f"usual.{name}")
+    fallen = F.when(
+        F.col(name) < (F.round(usual) if name in _SIGNALS else usual),
+        F.struct(F.lit("this week").alias("period"), F.col(name).cast("double").alias("recent")),
+    )
+    if average := BASELINE_COLUMN.get(name):
+        period = F.lit("a week in the four weeks before").alias("period")
+        earlier = F.struct(period, F.col(average).alias("recent"))
+        fallen = fallen.when(F.col(average) < usual, earlier)
+    return F.struct(
+        F.lit(_SIGNALS.get(name, _NO_SINGLE_CAUSE)).alias("signal"),
+        fallen["period"].alias("period"),
+        fallen["recent"].alias("recent"),
+        usual.alias("usual_week"),
+    )
+
+
 def _with_signal_restored(cases: DataFrame) -> DataFrame:
     """Raise each case's ``signal``, and its trailing average, to the usual level."""
     restored = {}
@@ -137,7 +171,9 @@ def _with_signal_restored(cases: DataFrame) -> DataFrame:
 
 
 def _sentence(is_fallback: Column) -> Column:
-    facts = F.format_string("%s: %d this week, usually %.1f", "signal", "this_week", "usual_week")
+    recent, usual = (F.expr(f"format_number({name}, '0.###')") for name in ("recent", "usual_week"))
+    fall = F.format_string("%s: %s %s, usually %s", "signal", recent, "period", usual)
+    facts = F.when(F.col("recent").isNotNull(), fall).otherwise("activity is no lower than usual")
     effect = F.format_string("a month at the usual level would put the risk at %.2f", "risk")
     return F.concat_ws(
         "; ", facts, F.when(is_fallback, "no single change explains the alert").otherwise(effect)

@@ -7,14 +7,14 @@ scratch folder in the form in which they first arrived.
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch import schemas
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.scratch import scratch_folder
-from ebbwatch.sources.tables import Table, raw_table
-from ebbwatch.sources.topics import FolderTopic, land_in_order
+from ebbwatch.sources.tables import RawTable, raw_table
+from ebbwatch.sources.topics import FolderTopic, land
 
 SCHEMAS = {
     "archive_events": schemas.ARCHIVE_EVENTS,
@@ -85,21 +85,28 @@ class Capture:
     def replay_pages(self) -> str:
         """Land the API responses in the order of their requests and return their folder."""
         landing = Folder(self.spark, self.scratch / "pages")
-        pages = self._in_files(self.read("api_pages"), "api_pages", ["poll_id"])
-        land_in_order(pages, landing, "capture")
+        self._land_in_batches(self.read("api_pages"), "api_pages", F.col("poll_id"), landing)
         return landing.path
 
-    def replay_topic(self, order: tuple[str, ...] = ("seq",)) -> FolderTopic:
-        """Publish the captured messages to a new topic, in the given order."""
+    def replay_topic(self, by_arrival: bool = False) -> FolderTopic:
+        """Publish the captured messages to a new topic, in the order of position or of arrival."""
         topic = FolderTopic(self.spark, self.scratch / "captured_topic")
-        topic.publish(self._in_files(self.messages(), "topic_messages", list(order)), "capture")
+        order = F.unix_micros("arrived_at") if by_arrival else F.col("seq")
+        self._land_in_batches(self.messages(), "topic_messages", order, topic.folder)
         return topic
 
-    def copy_raw_table(self) -> Table:
+    def copy_raw_table(self) -> RawTable:
         """A copy of the stored live events that a job may add to."""
         table = raw_table(self.spark, self.scratch / "raw_events")
         table.replace(self.read("stored_events"))
         return table
 
-    def _in_files(self, rows: DataFrame, table: str, order: list[str]) -> DataFrame:
-        return rows.repartitionByRange(self._batches * self.files_per_batch(table), *order)
+    def _land_in_batches(self, rows: DataFrame, table: str, order: Column, folder: Folder) -> None:
+        """Land a range of the order at a time, each as just the files of one micro-batch."""
+        files = self.files_per_batch(table)
+        shares = [(number + 1) / self._batches for number in range(self._batches)]
+        ends = sorted(set(rows.agg(F.percentile_approx(order, shares)).first()[0] or []))
+        for number, (start, end) in enumerate(zip([None, *ends], [*ends[:-1], None])):
+            batch = rows if start is None else rows.where(order > start)
+            batch = batch if end is None else batch.where(order <= end)
+            land(batch.repartition(files, order), folder, f"capture-{number}", min_files=files)

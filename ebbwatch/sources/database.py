@@ -1,6 +1,8 @@
 """Tables in a relational database, reached through Spark's JDBC source."""
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -9,19 +11,22 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.settings import DatabaseSettings
+from ebbwatch.sources.id_blocks import BLOCK_BITS, Blocks
 from ebbwatch.sources.scratch import is_single_process, no_rows, staged
 
 log = logging.getLogger(__name__)
 
-_REPLACE_ATTEMPTS = 3
+_WRITE_ATTEMPTS = 3
+_KEY_DIGEST = "row_key"
+_MAX_ID_RANGES = 100
 
 
 class DatabaseTable:
-    """A table that is read and written over at most ``connections`` connections at once.
+    """A keyed table that is read and written over at most ``connections`` connections at once.
 
-    Reads are split by ranges of the number or time column ``split_by``. A ``unique`` column gets
-    a unique index when the table is created, so that a task which is run again after it has
-    committed fails instead of appending its rows twice.
+    The last ``key`` column is a number or a time, by whose ranges reads are split. If there are
+    several, the primary key is a digest of them in a column of its own. Keys are then compared
+    exactly, however long they are and whatever the database makes of case and trailing spaces.
     """
 
     def __init__(
@@ -30,26 +35,22 @@ class DatabaseTable:
         settings: DatabaseSettings,
         name: str,
         schema: str,
-        split_by: str,
-        unique: str | None = None,
+        key: Sequence[str],
         connections: int = 8,
     ):
         self.spark = spark
         self.name = name
         self.schema = schema
         self._options = settings.options()
-        self._split_by = split_by
-        self._unique = unique
+        self._key = list(key)
+        self._split_by = key[-1]
+        self._primary_key = f'"{_KEY_DIGEST if len(key) > 1 else key[0]}"'
         self._connections = connections
 
     def create_if_missing(self) -> None:
-        if self._exists():
-            return
-        self._write(no_rows(self.spark, self.schema), "errorifexists")
-        if self._unique:
-            index = f"{self.name.split('.')[-1]}_key"
-            statement = f'CREATE UNIQUE INDEX {index} ON {self.name} ("{self._unique}")'
-            self._reader(dbtable=self.name, sessionInitStatement=statement).load().isEmpty()
+        if not self._exists(self.name):
+            self._write(no_rows(self.spark, self.schema), "errorifexists", self.name)
+            self._add_primary_key()
 
     def read(self) -> DataFrame:
         column = f'"{self._split_by}"'
@@ -63,7 +64,14 @@ class DatabaseTable:
                 upperBound=high,
                 numPartitions=self._connections,
             )
-        return reader.load()
+        return reader.load().drop(_KEY_DIGEST)
+
+    def read_blocks(self, blocks: Blocks) -> DataFrame:
+        """At least the rows in some id blocks, which the database finds by its primary key."""
+        if blocks is None or len(blocks) > _MAX_ID_RANGES:
+            return self.read()
+        ranges = [f"id BETWEEN {n << BLOCK_BITS} AND {((n + 1) << BLOCK_BITS) - 1}" for n in blocks]
+        return self.read().where(" OR ".join(ranges) or "false")
 
     def read_newest(self, column: str, count: int) -> DataFrame:
         """At least the ``count`` rows with the latest ``column``, their ties and the undated.
@@ -85,38 +93,103 @@ class DatabaseTable:
     def replace(self, rows: DataFrame) -> int:
         """Create or replace the table. Returns the number of rows written.
 
-        The rows are computed before the old table is dropped. If the table then holds more than
-        were sent, a lost task has committed twice, and the table is written again.
+        The rows are computed before the old table is dropped.
+        """
+        count = self._fill(self.name, rows)
+        self._add_primary_key()
+        return count
+
+    def insert_absent(self, rows: DataFrame) -> int:
+        """Add the rows, one per key, whose key is new. Returns their number.
+
+        The database skips the others itself, in one statement, so a retry is harmless.
         """
+        key = self._primary_key
+        with self._staging(rows) as staging:
+            stored = f"SELECT 1 FROM {self.name} t WHERE t.{key} = s.{key}"
+            absent = f"{staging} s WHERE NOT EXISTS ({stored})"
+            count, columns = self._count(absent), ", ".join(self._columns())
+            self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {absent}")
+        return count
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or overwrite rows, one per key, in one statement that touches no others."""
+        key, columns = self._primary_key, self._columns()
+        values = [name for name in columns if name != key and name.strip('"') not in self._key]
+        with self._staging(rows) as staging:
+            self._execute(
+                f"MERGE INTO {self.name} t USING {staging} s ON t.{key} = s.{key} "
+                f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{n} = s.{n}' for n in values)} "
+                f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) "
+                f"VALUES ({', '.join(f's.{name}' for name in columns)})"
+            )
+
+    @contextmanager
+    def _staging(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds the rows for the length of a ``with`` block."""
+        name = f"{self.name}_{uuid4().hex[:12]}"
+        try:
+            self._fill(name, rows)
+            yield name
+        finally:
+            if self._exists(name):
+                self._execute(f"DROP TABLE {name}")
+
+    def _fill(self, name: str, rows: DataFrame) -> int:
+        """Write a table anew, and again if a lost task has committed its rows twice."""
         with staged(rows) as computed:
             count = computed.count()
-            for _ in range(_REPLACE_ATTEMPTS):
-                self._write(computed, "overwrite")
-                stored = self.query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0]
-                if stored == count:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._write(computed, "overwrite", name)
+                if (stored := self._count(name)) == count:
                     return count
-                log.warning("%s holds %d rows instead of %d", self.name, stored, count)
-        raise RuntimeError(f"could not write exactly {count} rows to {self.name}")
+                log.warning("%s holds %d rows instead of %d", name, stored, count)
+        raise RuntimeError(f"could not write exactly {count} rows to {name}")
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, which may have been computed from the table. Returns their number."""
-        with staged(rows) as computed:
-            self._write(computed, "append")
-            return computed.count()
+    def _add_primary_key(self) -> None:
+        self._execute(f"ALTER TABLE {self.name} ALTER COLUMN {self._primary_key} SET NOT NULL")
+        self._execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._primary_key})")
+
+    def _columns(self) -> list[str]:
+        return [f'"{name}"' for name in self._keyed(no_rows(self.spark, self.schema)).columns]
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        if len(self._key) == 1:
+            return rows
+        spelled = F.to_json(F.struct(*self._key), {"timeZone": "UTC"})
+        return rows.withColumn(_KEY_DIGEST, F.sha2(spelled, 256))
+
+    def _count(self, source: str) -> int:
+        return self.query(f"SELECT COUNT(*) AS n FROM {source}").first()[0]
 
-    def _exists(self) -> bool:
+    def _execute(self, statement: str) -> None:
+        """Run a statement, which Spark's JDBC source does as the start of a session."""
+        one_row = "(VALUES (1)) AS constant (n)"
+        # With a fetch size, Spark turns off PostgreSQL's autocommit and the statement is undone.
+        self._reader(dbtable=one_row, sessionInitStatement=statement, fetchsize=0).load().collect()
+
+    def _exists(self, name: str) -> bool:
         try:
-            self._reader(dbtable=self.name).load()
+            self._reader(dbtable=name).load()
         except (PySparkException, Py4JJavaError):
             return False
         return True
 
-    def _reader(self, **options: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options, fetchsize=10_000, **options)
+    def _reader(self, **options: str | int) -> DataFrameReader:
+        options = {**self._options, "fetchsize": 10_000, **options}
+        return self.spark.read.format("jdbc").options(**options)
+
+    def _write(self, rows: DataFrame, mode: str, name: str) -> None:
+        writer = self._keyed(rows).write.format("jdbc").mode(mode).options(**self._options)
+        if len(self._key) > 1:
+            writer = writer.option("createTableColumnTypes", f"{_KEY_DIGEST} VARCHAR(64)")
+        writer.options(dbtable=name, numPartitions=self._connections, batchsize=10_000).save()
+
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.format("jdbc").mode(mode).options(**self._options)
-        writer.options(dbtable=self.name, numPartitions=self._connections, batchsize=10_000).save()
+def serving_database(spark: SparkSession) -> DatabaseSettings:
+    """The configured database or, if there is none, an ``in_process_database``."""
+    configured = DatabaseSettings.from_env()
+    return configured if configured.url else in_process_database(spark)
 
 
 def in_process_database(spark: SparkSession) -> DatabaseSettings:

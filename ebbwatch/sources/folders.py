@@ -1,10 +1,13 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import time
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CLOCK_POLL_SECONDS = 0.005
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -51,12 +54,12 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not rename {self / name} to {self / new_name}")
 
-    def set_modified(self, name: str, millis: int) -> None:
-        """Set a file's modification time, failing on stores that ignore the request."""
-        path = self._at(name)
-        self._fs.setTimes(path, millis, -1)
-        if self._fs.getFileStatus(path).getModificationTime() != millis:
-            raise OSError(f"the file system of {self.path} does not keep modification times")
+    def await_later_clock(self) -> None:
+        """Return once the store would date a new file later than all files written so far."""
+        first = latest = self._stamp()
+        while latest <= first:
+            time.sleep(_CLOCK_POLL_SECONDS)
+            latest = self._stamp()
 
     def remove(self, name: str = "") -> None:
         """Remove an entry, or the folder, that the caller has itself made in this run."""
@@ -67,5 +70,9 @@ class Folder:
         """Have this folder, which the caller has just created, removed when Spark ends."""
         self._fs.deleteOnExit(self._at(""))
 
+    def _stamp(self) -> int:
+        self.write_json("_clock", None)
+        return self._fs.getFileStatus(self._at("_clock")).getModificationTime()
+
     def _at(self, name: str) -> Any:
         return self._hadoop_path(self / name)

@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.sources.database import DatabaseTable
 from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.id_blocks import BLOCK, Blocks, absent_from, block_folders, by_block
 from ebbwatch.sources.revisions import Revision, RevisionLog
 from ebbwatch.sources.scratch import no_rows
 
@@ -15,19 +17,18 @@ class ParquetTable:
     """A folder of Parquet files with a declared schema."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self._partition_by = partition_by
+        self._partition_by = list(partition_by)
 
     def create_if_missing(self) -> None:
         self.folder.create()
 
     def read(self) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.folder.path)
-        return rows.select(no_rows(self.spark, self.schema).columns) if self._partition_by else rows
+        return self.spark.read.schema(self.schema).parquet(self.folder.path)
 
     def read_newest(self, column: str, count: int) -> DataFrame:
         """All rows: unlike with a database, Spark's own top-k is the fastest way to the newest."""
@@ -41,11 +42,6 @@ class ParquetTable:
         """Replace only the partitions that the rows fall into. The rows may come from the table."""
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def empty_partition(self, value: str) -> None:
-        """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
-        nothing = no_rows(self.spark, self.schema).drop(self._partition_by)
-        nothing.write.parquet(self.folder / f"{self._partition_by}={value}", mode="overwrite")
-
     def append(self, rows: DataFrame) -> int:
         """Add rows. Returns their number."""
         # Hadoop commits all task output under a job's attempt number, which is otherwise always 0.
@@ -60,21 +56,58 @@ class ParquetTable:
         return written.get["rows"]
 
 
+class IdTable(ParquetTable):
+    """A Parquet table with one row per ``id``, in a subfolder for each block of ids."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, partition_by=[BLOCK])
+
+    def read(self) -> DataFrame:
+        return self._read([""])
+
+    def read_blocks(self, blocks: Blocks) -> DataFrame:
+        """The rows in some id blocks, and in any files that another tool has put beside them."""
+        return self._read(self.folder.names(f"{{{block_folders(blocks)},*.parquet}}"))
+
+    def insert_absent(self, rows: DataFrame) -> int:
+        """Add those of the cached or stored rows whose id is new. Returns their number."""
+        return self.append(absent_from(rows, self.read_blocks))
+
+    def _read(self, names: list[str]) -> DataFrame:
+        if not names:
+            return no_rows(self.spark, self.schema)
+        paths = [self.folder / name for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+        return super()._write(by_block(rows), mode, **options)
+
+
 class KeyedTable(ParquetTable):
     """A Parquet table whose rows can also be upserted by key.
 
     An upsert writes only the rows that changed, under ``_revisions``, and ``read`` lays them over
     the rest. After ``max_changes`` upserts they are folded into a new full copy. Tools that open
     the folder directly see it as the last ``replace`` left it.
+
+    A ``served`` copy in a database gets every upsert as well, before the revision is committed.
+    After a crash the same rows are computed and sent again, so the two cannot drift apart.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        served: DatabaseTable | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.revisions = RevisionLog(spark, self.folder / "_revisions")
         self._max_changes = max_changes
+        self._served = served
         # Spark 4.1 plans no shuffle after a union of co-partitioned inputs, but can then run the
         # union as a plain concatenation if it reuses their shuffles. A key would come out twice.
         spark.conf.set("spark.sql.unionOutputPartitioning", False)
@@ -92,6 +125,8 @@ class KeyedTable(ParquetTable):
         """Insert or overwrite rows, one per key. Returns them as stored, extra columns included."""
         change = revision.write("changes", rows.withColumn("revision", F.lit(revision.number)))
         revision.parts["changes"] = [*revision.folders("changes"), change]
+        if self._served:
+            self._served.upsert(revision.read([change], self.schema))
         if len(revision.folders("changes")) >= self._max_changes:
             self.rewrite(revision, self.read(revision).hint("rebalance"))
         return revision.read([change], rows.schema.toDDL())

@@ -39,15 +39,21 @@ class Revision:
         """The rows in some of this log's folders."""
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[self.home / name for name in folders])
+        paths = [self.home / name for name in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def write(self, label: str, rows: DataFrame) -> str:
+    def write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a folder of this revision and return its name, to be put in ``parts``."""
         name = f"{label}-{self.number:010d}"
-        rows.write.mode("overwrite").parquet(self.home / name)
+        rows.write.parquet(self.home / name, "overwrite", partition_by)
         self.written.append(name)
         return name
 
+    def keep(self, part: str, rows: DataFrame) -> DataFrame:
+        """Make the rows all of a part, and return them as stored."""
+        self.parts[part] = [self.write(part, rows)]
+        return self.read(self.parts[part], rows.schema.toDDL())
+
 
 class RevisionLog:
     """The numbered revisions kept in one folder."""
@@ -55,14 +61,27 @@ class RevisionLog:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._home = Folder(spark, path)
+        self._latest = 0
         self._made_in_this_run: set[str] = set()
         self._recently_live: deque[set[str]] = deque(maxlen=_REVISIONS_KEPT)
 
     def current(self) -> Revision:
         """The latest committed revision; number 0 if there is none."""
+        if not self._home.exists(_manifest(self._latest)):
+            manifests = self._home.names("manifest-*.json")
+            if not manifests:
+                return Revision(self._spark, self._home)
+            self._latest = self._home.read_json(manifests[-1])["number"]
+        while self._home.exists(_manifest(self._latest + 1)):
+            self._latest += 1
+        return Revision(self._spark, self._home, **self._home.read_json(_manifest(self._latest)))
+
+    def superseded(self) -> list[str]:
+        """The paths that earlier runs have left behind, and that no recent revision needs."""
         manifests = self._home.names("manifest-*.json")
-        saved = self._home.read_json(manifests[-1]) if manifests else {}
-        return Revision(self._spark, self._home, **saved)
+        named = [{name}.union(*self._home.read_json(name)["parts"].values()) for name in manifests]
+        unused = set().union(*named).difference(*named[-_REVISIONS_KEPT:])
+        return [self._home / name for name in self._home.names("*") if name in unused]
 
     @contextmanager
     def next(self) -> Iterator[Revision]:
@@ -70,7 +89,7 @@ class RevisionLog:
         revision = self.current()
         revision.number += 1
         yield revision
-        manifest = f"manifest-{revision.number:010d}.json"
+        manifest = _manifest(revision.number)
         content = {"number": revision.number, "parts": revision.parts, "notes": revision.notes}
         self._home.write_json(f"{manifest}.draft", content)
         self._home.rename(f"{manifest}.draft", manifest)
@@ -83,3 +102,7 @@ class RevisionLog:
         for name in self._made_in_this_run.difference(*self._recently_live):
             self._home.remove(name)
             self._made_in_this_run.remove(name)
+
+
+def _manifest(number: int) -> str:
+    return f"manifest-{number:010d}.json"

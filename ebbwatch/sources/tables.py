@@ -4,22 +4,26 @@ from pyspark.sql import SparkSession
 
 from ebbwatch import schemas
 from ebbwatch.settings import DatabaseSettings
+from ebbwatch.sources.bronze import BronzeTable
 from ebbwatch.sources.database import DatabaseTable
-from ebbwatch.sources.parquet import KeyedTable, ParquetTable
+from ebbwatch.sources.parquet import IdTable, KeyedTable, ParquetTable
 
 _DATABASE = "db:"
 
 Table = ParquetTable | DatabaseTable
+RawTable = IdTable | DatabaseTable
 
 
-def bronze_table(spark: SparkSession, path: str) -> ParquetTable:
+def bronze_table(spark: SparkSession, path: str) -> BronzeTable:
     """Tracked events of watched repos, flat and typed, partitioned by event type."""
-    return ParquetTable(spark, path, schemas.BRONZE, partition_by="type")
+    return BronzeTable(spark, path)
 
 
-def weekly_folder(spark: SparkSession, path: str) -> KeyedTable:
-    """The weekly features as Parquet, which is the form that takes upserts."""
-    return KeyedTable(spark, path, schemas.WEEKLY, schemas.WEEK_KEY)
+def weekly_folder(spark: SparkSession, path: str, served: Table | None = None) -> KeyedTable:
+    """The weekly features as Parquet, which takes upserts and passes them on to a served copy."""
+    if served and not isinstance(served, DatabaseTable):
+        raise ValueError(f"the served copy must be a database table, given as {_DATABASE}NAME")
+    return KeyedTable(spark, path, schemas.WEEKLY, schemas.WEEK_KEY, served=served)
 
 
 def weekly_table(
@@ -29,15 +33,17 @@ def weekly_table(
     if not target.startswith(_DATABASE):
         return weekly_folder(spark, target)
     settings, name = database or DatabaseSettings.from_env(), target.removeprefix(_DATABASE)
-    return DatabaseTable(spark, settings, name, schemas.WEEKLY, split_by="week_start")
+    return DatabaseTable(spark, settings, name, schemas.WEEKLY, schemas.WEEK_KEY)
 
 
-def raw_table(spark: SparkSession, target: str, database: DatabaseSettings | None = None) -> Table:
+def raw_table(
+    spark: SparkSession, target: str, database: DatabaseSettings | None = None
+) -> RawTable:
     """The live events, one row per id."""
     if not target.startswith(_DATABASE):
-        return ParquetTable(spark, target, schemas.RAW_EVENTS)
+        return IdTable(spark, target, schemas.RAW_EVENTS)
     settings, name = database or DatabaseSettings.from_env(), target.removeprefix(_DATABASE)
-    return DatabaseTable(spark, settings, name, schemas.RAW_EVENTS, split_by="id", unique="id")
+    return DatabaseTable(spark, settings, name, schemas.RAW_EVENTS, ["id"])
 
 
 def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:

@@ -1,6 +1,5 @@
 """The event topic: unkeyed messages, each one whole event as UTF-8 JSON."""
 
-import time
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,10 @@ class Topic(Protocol):
         """The messages that the topic holds now."""
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Append messages in their given order. ``delivery`` stays the same if this is retried."""
+        """Append messages after all earlier ones. ``delivery`` stays the same if this is retried.
+
+        Like the partitions of a topic, those of one delivery may be read in any order.
+        """
 
 
 def open_topic(spark: SparkSession, address: str, broker: BrokerSettings | None = None) -> Topic:
@@ -55,8 +57,8 @@ class KafkaTopic:
         return records_to_messages(reader.load())
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        writer = messages.select("value").write.format(self.connector)
-        writer.options(**self.sink_options).mode("append").save()
+        values = messages.sortWithinPartitions(*POSITION).select("value")
+        values.write.format(self.connector).options(**self.sink_options).mode("append").save()
 
 
 class FolderTopic:
@@ -77,7 +79,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame, delivery: str) -> None:
         if not self.folder.exists(delivery):
             position = [F.col(name).cast("bigint") for name in POSITION]
-            land_in_order(messages.select(*position, "arrived_at", "value"), self.folder, delivery)
+            land(messages.select(*position, "arrived_at", "value"), self.folder, delivery)
 
 
 def records_to_messages(records: DataFrame) -> DataFrame:
@@ -90,20 +92,15 @@ def records_to_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def land_in_order(rows: DataFrame, folder: Folder, name: str) -> None:
-    """Write sorted rows so that a file stream meets all their files at once, and in order.
+def land(rows: DataFrame, folder: Folder, name: str, min_files: int = 0) -> None:
+    """Write rows so that a file stream meets all their files at once, and before any later ones.
 
-    A file stream goes by modification time and tasks finish in any order, so the files are
-    stamped by partition number while they are still hidden from it.
+    Empty files make up ``min_files``, for streams that are to take one delivery per batch.
     """
     hidden = f"_incoming/{name}"
     rows.write.mode("overwrite").parquet(folder / hidden)
-    stamp = 0
-    for file_name in sorted(folder.names(f"{hidden}/part-*"), key=_partition_number):
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        folder.set_modified(f"{hidden}/{file_name}", stamp)
+    if min_files:
+        for _ in range(min_files - len(folder.names(f"{hidden}/part-*"))):
+            rows.limit(0).write.mode("append").parquet(folder / hidden)
     folder.rename(hidden, name)
-
-
-def _partition_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    folder.await_later_clock()

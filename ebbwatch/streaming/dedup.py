@@ -2,27 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbwatch.functions.times import shifted
 from ebbwatch.operators.events import with_header
 from ebbwatch.operators.ordering import first_per_key
 from ebbwatch.schemas import POSITION
-from ebbwatch.sources.parquet import KeyedTable
-from ebbwatch.sources.scratch import cached
+from ebbwatch.sources.scratch import staged
 from ebbwatch.sources.topics import Topic
 from ebbwatch.streaming.runner import CATCH_UP, Pace, delivery_name, start_batches
-from ebbwatch.streaming.views import advance_clock
 
 HORIZON = timedelta(hours=2)
-_ARRIVAL_ORDER = ("arrived_at", *POSITION)
-
-
-def remembered_ids(spark: SparkSession, checkpoint: str) -> KeyedTable:
-    """The ids that the filter at this checkpoint is holding back, and until when."""
-    return KeyedTable(spark, f"{checkpoint}/memory", "id string, until timestamp", ["id"])
 
 
 def start_repeat_filter(
@@ -32,28 +23,37 @@ def start_repeat_filter(
     pace: Pace = CATCH_UP,
     horizon: timedelta = HORIZON,
 ) -> StreamingQuery:
-    """Pass on the messages that have an id, except copies within ``horizon`` of a passed one.
+    """Pass on the first message with each id, and no copy within ``horizon`` of another.
 
-    The horizon is in arrival time, so a new event passes however old it is. Spark's
+    Spark's state store remembers an id for one to two horizons of arrival time, so a new event
+    passes however old it is. The state only reports repeats, and the messages travel beside it.
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy rather than the first, drop a
     message that falls behind the watermark, and send all copies of an id through one task.
     """
     stream = source.stream(pace.batch_limit)
-    memory = remembered_ids(stream.sparkSession, checkpoint)
-    memory.create_if_missing()
-    until = shifted("arrived_at", int(horizon.total_seconds())).alias("until")
+    copies = with_header(stream, "value").select("event.id", *stream.columns)
+    copies = copies.where(F.col("id").isNotNull())
+    repeats = _ids_met_before(copies, int(horizon.total_seconds()))
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        copies = with_header(batch, "value").select("event.id", *batch.columns)
-        firsts = first_per_key(copies.where(F.col("id").isNotNull()), "id", _ARRIVAL_ORDER)
-        held = memory.read()
-        is_repeat = (firsts["id"] == held["id"]) & (firsts["arrived_at"] < held["until"])
-        with (
-            cached(firsts.join(held, is_repeat, "left_anti")) as passed,
-            memory.revisions.next() as revision,
-        ):
-            target.publish(passed.orderBy(*_ARRIVAL_ORDER), delivery_name(batch, batch_id))
-            ids = held.unionByName(passed.select("id", until))
-            memory.rewrite(revision, ids.where(F.col("until") > advance_clock(revision, batch)))
-
-    return start_batches(stream, pass_on, checkpoint, pace)
+        # The report of a repeat has no position, so it comes before its id's messages.
+        firsts = first_per_key(batch, "id", ("arrived_at", *POSITION))
+        # Staging runs the batch, and so saves its state, even if it was published before a crash.
+        with staged(firsts.where(F.col("seq").isNotNull())) as passed:
+            target.publish(passed, delivery_name(batch, batch_id))
+
+    both = copies.unionByName(repeats, allowMissingColumns=True)
+    return start_batches(both, pass_on, checkpoint, pace)
+
+
+def _ids_met_before(copies: DataFrame, seconds: int) -> DataFrame:
+    """The ids of a batch that share a window with an earlier batch. Close copies always do."""
+    window = F.window("arrived_at", f"{2 * seconds} seconds", f"{seconds} seconds")
+    return (
+        copies.select("id", "arrived_at", F.current_timestamp().alias("batch_time"))
+        .withWatermark("arrived_at", "0 seconds")
+        .groupBy("id", window)
+        .agg((F.min("batch_time") != F.max("batch_time")).alias("met_before"))
+        .where("met_before")
+        .select("id")
+    )

@@ -1,13 +1,13 @@
 """Append hourly dumps to the bronze layer as they land."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbwatch.operators.events import parse_dump_lines, to_bronze
+from ebbwatch.operators.events import dumps_to_bronze
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.sources.files import stream_dump_lines
-from ebbwatch.sources.folders import Folder
-from ebbwatch.streaming.runner import CATCH_UP, Pace, start
+from ebbwatch.sources.tables import bronze_table
+from ebbwatch.streaming.runner import CATCH_UP, Pace, delivery_name, start_batches
 
 
 def start_dump_loader(
@@ -20,12 +20,13 @@ def start_dump_loader(
 ) -> StreamingQuery:
     """Load each plain or gzipped file under ``landing`` exactly once, however late it comes.
 
-    Spark's file sink gives that guarantee by showing readers only the files in its own log. It
-    therefore needs a folder to itself, or it would hide the rows of a batch job.
+    Each micro-batch is one load of the table, so a batch that is replayed replaces its own rows.
     """
-    bronze = Folder(spark, bronze_path)
-    if bronze.names("type=*") and not bronze.exists("_spark_metadata"):
-        raise ValueError(f"a batch job wrote {bronze_path}; give the stream its own folder")
-    events = parse_dump_lines(stream_dump_lines(spark, landing, pace.batch_limit))
-    writer = to_bronze(events, watchlist).writeStream.format("parquet").partitionBy("type")
-    return start(writer.option("path", bronze_path), checkpoint, pace)
+    bronze = bronze_table(spark, bronze_path)
+    bronze.create_if_missing()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        bronze.add(dumps_to_bronze(batch, watchlist), delivery_name(batch, batch_id))
+
+    lines = stream_dump_lines(spark, landing, pace.batch_limit)
+    return start_batches(lines, load, checkpoint, pace)

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbwatch.operators.events import from_raw
+from ebbwatch.functions.times import HOUR, shifted
+from ebbwatch.operators.events import from_raw, tracked
 from ebbwatch.operators.live import LIVE_HOURS, WINDOW_COUNTS, live_momentum, window_counts
 from ebbwatch.operators.rankings import FEED_ROWS, latest_events
-from ebbwatch.sources.journal import LIVE_EVENTS
+from ebbwatch.schemas import PUSH
+from ebbwatch.sources.id_blocks import blocks_of
 from ebbwatch.sources.parquet import KeyedTable
 from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.tables import RawTable
 from ebbwatch.sources.topics import Topic
 from ebbwatch.streaming.runner import CATCH_UP, Pace
 from ebbwatch.streaming.views import Step, advance_clock, start_view
@@ -34,7 +37,8 @@ def momentum_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def feed_table(spark: SparkSession, path: str) -> KeyedTable:
     """The newest events, numbered from 1."""
-    return KeyedTable(spark, path, f"row_no int, {LIVE_EVENTS.schema}", ["id"])
+    schema = "row_no int, id bigint, event_type string, repo_name string, created_at timestamp"
+    return KeyedTable(spark, path, schema, ["id"])
 
 
 def start_activity_windows(
@@ -63,12 +67,16 @@ def start_momentum(
     """Keep each repo's live push rate against its ``push_baselines``, as of the latest arrival.
 
     Every row is written anew after each batch, because the clock moves on for quiet repos too.
+    Pushes are kept only until the window has passed them.
     """
     baselines = materialize(baselines)
 
     def update(step: Step) -> None:
         as_of = advance_clock(step.revision, step.messages)
-        rows = live_momentum(baselines, from_raw(LIVE_EVENTS.read(step.revision)), as_of, hours)
+        added = tracked(from_raw(step.new_events), [PUSH]).drop("id")
+        pushes = step.revision.read(step.revision.folders("pushes"), added.schema.toDDL())
+        current = pushes.union(added).where(F.col("event_ts") >= shifted(as_of, -hours * HOUR))
+        rows = live_momentum(baselines, step.revision.keep("pushes", current), as_of, hours)
         table.rewrite(step.revision, rows.withColumn("as_of", as_of))
 
     return start_view(topic, table, update, checkpoint, pace)
@@ -76,20 +84,28 @@ def start_momentum(
 
 def start_live_feed(
     topic: Topic,
-    stored_events: DataFrame,
+    raw: RawTable,
     table: KeyedTable,
     checkpoint: str,
     pace: Pace = CATCH_UP,
     limit: int = FEED_ROWS,
 ) -> StreamingQuery:
-    """Keep the newest events among those stored when the feed first started and those since."""
+    """Keep the newest events among those in the raw table when the feed first started and since.
+
+    Where the raw table has a message's id, its row stands in for the message. So it does not matter
+    whether the ingest runs ahead of the feed or behind it.
+    """
     if table.revisions.current().number == 0:
         with table.revisions.next() as revision:
-            events = LIVE_EVENTS.record(revision, stored_events.drop("payload"))
-            table.rewrite(revision, latest_events(events, limit))
+            table.rewrite(revision, latest_events(raw.read_newest("created_at", limit), limit))
 
     def update(step: Step) -> None:
-        contenders = table.read(step.revision).drop("row_no").unionByName(step.new_events)
+        arrived = step.new_events
+        nearby = raw.read_blocks(blocks_of(arrived)).drop("payload")
+        stored = nearby.join(arrived, "id", "left_semi")
+        events = arrived.join(stored, "id", "left_anti").unionByName(stored)
+        feed = table.read(step.revision).drop("row_no")
+        contenders = feed.unionByName(events.join(feed, "id", "left_anti"))
         table.rewrite(step.revision, latest_events(contenders, limit))
 
     return start_view(topic, table, update, checkpoint, pace)

@@ -4,18 +4,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.operators.events import tracked
-from ebbwatch.operators.joins import absent_from
-from ebbwatch.operators.pages import first_sightings, open_pages, sighted_messages
+from ebbwatch.operators.pages import FAILURES, first_elements
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.schemas import POSITION
+from ebbwatch.schemas import TRACKED_TYPES
 from ebbwatch.sources.files import stream_pages
 from ebbwatch.sources.journal import Journal
 from ebbwatch.sources.revisions import RevisionLog
-from ebbwatch.sources.scratch import cached
+from ebbwatch.sources.scratch import cached, staged
 from ebbwatch.sources.topics import Topic
 from ebbwatch.streaming.runner import CATCH_UP, Pace, delivery_name, start_batches
 
@@ -55,18 +55,19 @@ def start_relay(
     """
     pages = stream_pages(spark, landing, pace.batch_limit, page_format)
     memory = RevisionLog(spark, f"{checkpoint}/memory")
+    tallies = [
+        F.count_if(F.col("id").isNotNull() & F.col("type").isin(*TRACKED_TYPES)).alias("published"),
+        *[F.sum(F.when(F.col("outcome") == name, F.col("rows"))).alias(name) for name in FAILURES],
+    ]
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(open_pages(watchlist.keep(batch))) as opened,
-            cached(first_sightings(opened)) as sightings,
-            memory.next() as revision,
-        ):
-            unseen = _SEEN.record(revision, absent_from(sightings, _SEEN.read(revision)))
-            with cached(sighted_messages(batch, tracked(unseen))) as messages:
-                topic.publish(messages.orderBy(*POSITION), delivery_name(batch, batch_id))
-                published = messages.count()
-            failures = dict(opened.where("outcome != 'ok'").groupBy("outcome").count().collect())
-        report(RelayReport(batch_id, published, failures))
+        counted = Observation()
+        with cached(first_elements(watchlist.keep(batch))) as firsts, memory.next() as revision:
+            with staged(_SEEN.unseen(revision, firsts).observe(counted, *tallies)) as unseen:
+                events = unseen.where(F.col("id").isNotNull())
+                topic.publish(tracked(events), delivery_name(batch, batch_id))
+                _SEEN.record(revision, events.select("id"))
+        failures = {name: count for name in FAILURES if (count := counted.get[name])}
+        report(RelayReport(batch_id, counted.get["published"], failures))
 
     return start_batches(pages, relay, checkpoint, pace)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -25,16 +25,13 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Start a stream where the progress recorded under ``checkpoint`` left off."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Call ``handle`` with each micro-batch and its number. After a crash, one comes again."""
+    """Call ``handle`` with each micro-batch and its number. After a crash, one comes again.
+
+    The stream starts where the progress recorded under ``checkpoint`` left off.
+    """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # This is the stream's own session. Without the setting, a cached batch keeps every
@@ -42,7 +39,9 @@ def start_batches(
         batch.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, True)
         handle(batch, batch_id)
 
-    return start(stream.writeStream.foreachBatch(handle_batch), checkpoint, pace)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def delivery_name(batch: DataFrame, batch_id: int) -> str:

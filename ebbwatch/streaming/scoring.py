@@ -18,7 +18,6 @@ from ebbwatch.risk.model import RiskModel
 from ebbwatch.schemas import BASELINE_COLUMN, BASELINE_WEEKS, COUNT_COLUMN, COUNTS, WEEKLY
 from ebbwatch.sources.journal import Journal
 from ebbwatch.sources.parquet import KeyedTable
-from ebbwatch.sources.revisions import Revision
 from ebbwatch.sources.topics import Topic
 from ebbwatch.streaming.runner import CATCH_UP, Pace
 from ebbwatch.streaming.views import Step, start_view
@@ -52,21 +51,18 @@ def start_risk_scoring(
     if table.revisions.current().number == 0:
         with table.revisions.next() as revision:
             revision.notes["week"] = week.isoformat()
-            counted = _HISTORY.record(revision, history)
-            table.rewrite(revision, _scored(_tallies(counted, week), week, model))
+            _HISTORY.record(revision, history.select("id").distinct())
+            table.rewrite(revision, _scored(_tallies(history, week), week, model))
     if (served := table.revisions.current().notes["week"]) != week.isoformat():
         raise ValueError(f"{table.folder.path} holds the scores of the week of {served}")
 
-    def known_ids(revision: Revision) -> DataFrame:
-        return _HISTORY.read(revision).distinct()
-
     def update(step: Step) -> None:
         added = _tallies(countable(from_raw(step.new_events), watchlist), week)
         stored = table.lookup(step.revision, added.select("repo_name"))
         tallies = added.unionByName(stored.select(added.columns))
         table.upsert(step.revision, _scored(tallies, week, model))
 
-    return start_view(topic, table, update, checkpoint, pace, known_ids)
+    return start_view(topic, table, update, checkpoint, pace, counted=_HISTORY)
 
 
 def _tallies(events: DataFrame, week: datetime) -> DataFrame:

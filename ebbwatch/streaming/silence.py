@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbwatch.functions.times import HOUR, period_start, shifted
 from ebbwatch.operators.events import dated, from_raw, tracked
 from ebbwatch.sources.parquet import KeyedTable
+from ebbwatch.sources.revisions import Revision
 from ebbwatch.sources.topics import Topic
 from ebbwatch.streaming.runner import CATCH_UP, Pace
 from ebbwatch.streaming.views import Step, advance_clock, start_view
@@ -52,15 +53,28 @@ def start_silence_alerts(
 
     def update(step: Step) -> None:
         events = dated(tracked(from_raw(step.new_events))).where(F.col("repo_name").isNotNull())
-        alert = _silence_follows(advance_clock(step.revision, step.messages), seconds)
-        overdue = table.read(step.revision).where(alert & ~F.col("alert"))
-        repos = events.select("repo_name").union(overdue.select("repo_name"))
+        clock = advance_clock(step.revision, step.messages)
+        alert = _silence_follows(clock, seconds)
+        overdue = _newly_overdue(step.revision, events, shifted(clock, -seconds))
+        repos = events.select("repo_name").union(overdue)
         spans = _changed_spans(table.lookup(step.revision, repos), events, alert, seconds)
         table.upsert(step.revision, spans)
 
     return start_view(topic, table, update, checkpoint, pace)
 
 
+def _newly_overdue(revision: Revision, events: DataFrame, deadline: Column) -> DataFrame:
+    """The repos whose last event has just fallen before the deadline.
+
+    Only repos that are still within it are kept in the revision, so no closed span is read.
+    """
+    added = events.select("repo_name", "event_ts")
+    waiting = revision.read(revision.folders("waiting"), added.schema.toDDL())
+    latest = waiting.union(added).groupBy("repo_name").agg(F.max("event_ts").alias("event_ts"))
+    revision.keep("waiting", latest.where(F.col("event_ts") >= deadline))
+    return waiting.where(F.col("event_ts") < deadline).select("repo_name")
+
+
 def _silence_follows(clock: Column, seconds: int) -> Column:
     return F.coalesce("next_at", clock) > shifted("last_at", seconds)
 

@@ -66,6 +66,7 @@ def _time(draw, first_day, days):
 def _payload(draw):
     number = draw.choice([*range(1, 12), "3", 2.0, 2**63, None])
     details = {"action": draw.choice(["opened", "opened", "closed"]), "issue": {"number": number}}
+    details |= {"number": number}
     details |= {"forkee": {"id": number}, "body": 'a "{quoted}" \U0001f41b ],[ \\ line\nbreak'}
     return draw.choice([details] * 8 + [json.dumps(details), "text", [1], {"issue": 5}, None])
 

@@ -1,5 +1,6 @@
 import gzip
 import json
+from dataclasses import fields
 from datetime import date
 
 import pytest
@@ -9,12 +10,16 @@ from ebbwatch import schemas
 from ebbwatch.jobs.backfill import backfill_raw_table
 from ebbwatch.jobs.dashboard import refresh_dashboard
 from ebbwatch.jobs.merge_dumps import merge_dumps
+from ebbwatch.jobs.modelling import scores_table, write_scores
 from ebbwatch.jobs.rebuild import RebuildReport, rebuild
+from ebbwatch.jobs.refresh import StoredState, refresh_week
 from ebbwatch.jobs.retention import trim_bronze
 from ebbwatch.operators.events import to_archive
+from ebbwatch.operators.weekly import calendar_features
 from ebbwatch.plans import archive
 from ebbwatch.plans.dashboard_sql import PANEL_ENTRIES
 from ebbwatch.plans.inputs import Inputs
+from ebbwatch.risk.model import RiskModel
 from ebbwatch.schemas import FORK, PUSH, RELEASE, STAR, TRACKED_TYPES
 from ebbwatch.sources.database import in_process_database
 from ebbwatch.sources.tables import bronze_table, raw_table, weekly_folder, weekly_table
@@ -142,17 +147,55 @@ def test_retention_keeps_recent_and_undated_rows_as_they_are(spark, rebuild_from
         event(2, PUSH, time="2025-01-03T00:00:00Z", payload={"size": 1}),
         event(3, PUSH, time=None),
         event(4, FORK, time="2025-01-02T00:00:00Z"),
+        event(5, PUSH, time="2025-02-01T00:00:00Z"),
     )
-    before, fork_files = rows(bronze.read()), bronze.folder.names(f"type={FORK}/*")
+    before, files = rows(bronze.read()), set(bronze.read().inputFiles())
 
     def trim(day):
         return rows(trim_bronze(spark, bronze.folder.path, date(2025, 3, day)))
 
-    assert trim(3) == [(FORK, 1, 0, 1, date(2025, 1, 2)), (PUSH, 3, 1, 2, date(2025, 1, 3))]
-    assert bronze.folder.names(f"type={FORK}/*") == fork_files
+    assert trim(3) == [(FORK, 1, 0, 1, date(2025, 1, 2)), (PUSH, 4, 1, 3, date(2025, 1, 3))]
+    [rewritten] = files - set(bronze.read().inputFiles())
+    assert f"type={PUSH}/month=2025-01-01/" in rewritten
     assert [removed for _, _, removed, *_ in trim(3)] == [0, 0]
-    assert trim(4) == [(FORK, 1, 1, 0, None), (PUSH, 2, 0, 2, date(2025, 1, 3))]
-    assert rows(bronze.read()) == [row for row in before if row[-1] in (2, 3)]
+    assert trim(4) == [(FORK, 1, 1, 0, None), (PUSH, 3, 0, 3, date(2025, 1, 3))]
+    assert rows(bronze.read()) == [row for row in before if row[-1] in (2, 3, 5)]
+
+
+def test_retention_empties_an_expired_load_and_leaves_its_neighbour(spark, bronze):
+    for day in (1, 2):
+        row = ("acme/api", PUSH, None, date(2025, 1, day), None, None, day)
+        bronze.add(frame(schemas.BRONZE, [row]), f"day-{day}")
+    [neighbour] = [file for file in bronze.read().inputFiles() if "day-2" in file]
+    trim_bronze(spark, bronze.folder.path, date(2025, 3, 3))
+    assert rows(bronze.read(), "id") == [(2,)] and neighbour in bronze.read().inputFiles()
+
+
+def test_a_weekly_run_can_be_repeated_after_its_trim(spark, tmp_path, rebuild_from, bronze, weekly):
+    old, late = (event(number, time="2024-11-05T00:00:00Z") for number in (1, 2))
+    recent = [event(number, time="2025-03-04T00:00:00Z") for number in (3, None)]
+    rebuild_from(old, event(4, repo_name="acme/web", time="2025-02-25T00:00:00Z"))
+    (tmp_path / "new.json").write_text("\n".join([old, late, *recent]))
+    state = StoredState(*(str(tmp_path / field.name) for field in fields(StoredState)))
+    RiskModel(None, constant=0.45, threshold=0.4).save(spark, state.model)
+    earlier = write_scores(calendar_features(weekly.read()), state.model, state.scores).count()
+    model, scores = (tmp_path / "model" / "model.json").stat(), scores_table(spark, state.scores)
+
+    def run():
+        watchlist, dumps = watching("acme/api", "acme/web"), str(tmp_path / "new.json")
+        report = rows(refresh_week(spark, at("2025-03-10"), dumps, watchlist, state))
+        return report, rows(bronze.read()), rows(weekly.read()), rows(scores.read())
+
+    first = run()
+    assert first[0] == [
+        ("acme/api", 2, 2, 2, 2.0, 0.45, 0.45, "ongoing"),
+        ("acme/web", 1, 1, 0, -1.0, 0.45, 0.45, "ongoing"),
+    ]
+    assert rows(weekly.read(), "push_count") == [(1,), (2,), (2,)]
+    assert run() == first
+    assert scores.read().count() == earlier + 2
+    assert set(rows(scores.read().where("is_latest"), "week_start")) == {(at("2025-03-03"),)}
+    assert (tmp_path / "model" / "model.json").stat().st_mtime_ns == model.st_mtime_ns
 
 
 def test_the_dashboard_delivers_what_it_can_read(spark, tmp_path, rebuild_from, weekly, caplog):

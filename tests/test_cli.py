@@ -1,12 +1,15 @@
 """Every command, run in the order in which a deployment would run them."""
 
+from datetime import date
+
 import pytest
 
 from ebbwatch import cli
 from ebbwatch.plans import archive, archive_sql, features, live_path, live_path_sql, quality_sql
 from ebbwatch.sources.capture import Capture
 from ebbwatch.sources.database import in_process_database
-from tests.comparing import assert_matches_sql
+from tests.building import event
+from tests.comparing import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -45,13 +48,35 @@ def test_the_archive_commands(spark, odd_dir, tmp_path, run):
     assert_matches_sql(served, odd_dir, archive_sql.FEATURES_OF_DUMPS)
     assert "outcome" in run(f"archive-merge --dumps @dumps {LAYERS}")
     assert "rows_kept" in run("archive-trim --bronze @bronze --as-of 2025-03-10 --days 7")
-    with pytest.raises(ValueError, match="a stream lists the files"):
-        run("archive-trim --bronze @loaded --as-of 2025-03-10")
+    run("archive-trim --bronze @loaded --as-of 2025-03-10 --days 7")
+    trimmed = spark.read.parquet(str(tmp_path / "loaded"))
+    assert trimmed.agg({"event_date": "min"}).first()[0] == date(2025, 3, 3)
     run("archive-backfill --dumps @dumps --watchlist @list --raw db:raw_events")
     panels = run("panels --weekly db:repo_weekly_features --raw db:raw_events")
     assert all(f"{name}|" in panels for name in ["weeks", "top", "live"])
 
 
+def test_a_merged_push_reaches_the_database_a_rebuild_and_the_alerts(spark, tmp_path, run):
+    (tmp_path / "old.json").write_text(event(1, time="2025-02-25T00:00:00Z"))
+    (tmp_path / "new.json").write_text(event(2, time="2025-03-04T00:00:00Z"))
+    (tmp_path / "raw").mkdir()
+    run(f"archive-rebuild --dumps @old.json {LAYERS}")
+    run("features-publish --weekly @weekly --to db:served")
+    run(f"archive-merge --dumps @new.json {LAYERS} --serve db:served")
+    run("features-build --bronze @bronze --weekly @rebuilt")
+    for table in ("db:served", "@rebuilt"):
+        assert run(f"read --kind weekly --table {table}").count("acme/api") == 2
+    run(
+        "alert --bronze @bronze --raw @raw --watchlist @list --as-of 2025-03-10 --model @model "
+        "--table @alerts"
+    )
+    assert rows(spark.read.parquet(str(tmp_path / "alerts")), "activity_score") == [(1,)]
+    weekly_run = f"refresh --dumps @new.json {LAYERS} --as-of 2025-03-10 --model @model"
+    assert "previous_risk" in run(f"{weekly_run} --history @scores --table @changes")
+    assert "acme/api" in run("read --kind scores --table @scores")
+    assert run("superseded --table @weekly").strip() == ""
+
+
 def test_the_live_commands(run):
     run(f"archive-rebuild --dumps @dumps {LAYERS}")
     run("model-train --weekly @weekly --model @model")
@@ -82,6 +107,7 @@ def test_the_model_commands(spark, tmp_path, run):
     assert "recall" in run("model-backtest --weekly @weekly --weeks 2")
     assert "gone/quiet" in run("model-explain --weekly @weekly --model @model")
     assert "acme/api" in run("model-forecast --weekly @weekly --weeks 2")
+    assert "momentum_delta" in run("model-drift --weekly @weekly")
     run("model-score --weekly @weekly --model @model --table @scores")
     assert not spark.read.parquet(str(tmp_path / "scores")).isEmpty()
 

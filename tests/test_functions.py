@@ -33,6 +33,12 @@ def test_instants_are_read_in_utc():
             "2024-01-08T01:00:00+02": at("2024-01-07 23:00"),
             "2024-01-07T23:59:59.123456789+00:00": at("2024-01-07 23:59:59.123456"),
             "2024-03-10T02:30:00": at("2024-03-10 02:30"),
+            "2024-03-10 02:30:00.5": at("2024-03-10 02:30:00.5"),
+            "2025-03-10T12:00Z": at("2025-03-10 12:00"),
+            "2025-03-10T12:00": at("2025-03-10 12:00"),
+            "2025-03-10T12:00-01:00": at("2025-03-10 13:00"),
+            "2025-03-10T12:00:00,25Z": at("2025-03-10 12:00:00.25"),
+            "20250310T120001Z": at("2025-03-10 12:00:01"),
         },
     )
 
@@ -40,6 +46,7 @@ def test_instants_are_read_in_utc():
 def test_unreadable_times_are_null():
     texts = ["junk", "", None, "2025", "12:30:00", "now", "2025-02-29T00:00:00Z", "1741564800"]
     texts += ["0000-00-00T00:00:00Z", "2025-01-01T25:00:00Z", "2025-01-01T00:00:00+99:00"]
+    texts += ["2025-03-10T12:00:0NZ", "2025-03-10T12:00:0 Z", "2025-03-10T12Z"]
     check(times.parse_instant, dict.fromkeys(texts))
 
 
@@ -122,6 +129,28 @@ def parse_ids(body):
     return strict_json.parse_objects(body, "id: string")
 
 
+def payload_of(line):
+    return strict_json.field_json(line, "payload")
+
+
+def test_a_text_cannot_break_out_of_its_wrapper():
+    # These texts are crafted for the test.
+    crafted = ['{"id":"30"}],"items":[{"id":"40"}', '[{"id":"30"}]],"items":[[{"id":"40"}]']
+    check(lambda source: strict_json.parse_object(source, "id: string"), dict.fromkeys(crafted))
+    check(parse_ids, dict.fromkeys(crafted))
+
+
+def test_numbers_keep_the_digits_they_were_written_with():
+    numbers = ["0.12345678901234567890123", "1e400", "1.50", "1.5", "-0.0", "2E-3", "9" * 30]
+    objects = [f'{{"id":{number},"text":"a:1.50 \\" 2.0","more":[{number}]}}' for number in numbers]
+    values = [*numbers, *objects]
+    check(payload_of, {f'{{"payload": {value}}}': value for value in [*values, '"1.50"']})
+    check(strict_json.array_elements, {f"[{', '.join(values)}]": values})
+    ids = [{"id": number} for number in numbers]
+    check(lambda source: strict_json.parse_object(source, "id: string"), dict(zip(objects, ids)))
+    check(parse_ids, {f"[{','.join(objects)}]": ids, f"[{','.join(objects)},7]": [*ids, None]})
+
+
 def test_arrays_are_recognised_as_python_does():
     texts = ["null", "[]", "{}", '""', "1", "", '"[]"', *damaged(f"[{event(1)},7,[{{}}]]", 2000)]
     texts += damaged(f"[{event(1)},null,{event(2)}]", 2000)
@@ -148,10 +177,6 @@ def test_nested_json_survives_parsing(values):
     objects = [value if isinstance(value, dict) else None for value in values]
     assert [struct and json.loads(source) for struct, source in zip(structs, elements)] == objects
 
-    def payload_of(line):
-        value = strict_json.parse_object(line, "payload: string")["payload"]
-        return strict_json.field_json(line, "payload", value)
-
     payloads = evaluate(payload_of, [json.dumps({"payload": value}) for value in values])
     assert [payload and json.loads(payload) for payload in payloads] == values
 
@@ -162,3 +187,5 @@ def test_a_long_text_is_parsed_whole():
     fields = "id: string, payload: string"
     [parsed] = evaluate(lambda source: strict_json.parse_object(source, fields), [line])
     assert (parsed["id"], json.loads(parsed["payload"])) == ("last", {"body": body})
+    payload = {"body": '\\"' * 200_000, "sizes": [1] * 200_000, "share": 0.5}
+    assert json.loads(evaluate(payload_of, [json.dumps({"payload": payload})])[0]) == payload

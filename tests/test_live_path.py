@@ -3,7 +3,7 @@
 import gzip
 import os
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,16 +11,17 @@ from pyspark.errors import StreamingQueryException
 from ebbwatch.operators.messages import decoded
 from ebbwatch.plans import live_path
 from ebbwatch.plans.inputs_sql import CHECKED_MESSAGES
-from ebbwatch.schemas import FORK, PAGES, PUSH, RELEASE
+from ebbwatch.schemas import BRONZE, FORK, PAGES, PUSH, RELEASE
+from ebbwatch.sources.bronze import BronzeTable
 from ebbwatch.sources.database import in_process_database
 from ebbwatch.sources.tables import bronze_table, quarantine_table, raw_table
 from ebbwatch.sources.topics import FolderTopic
-from ebbwatch.streaming.dedup import remembered_ids, start_repeat_filter
+from ebbwatch.streaming.dedup import start_repeat_filter
 from ebbwatch.streaming.dumps import start_dump_loader
 from ebbwatch.streaming.ingest import IngestReport, start_ingest
 from ebbwatch.streaming.relay import RelayReport, start_relay
 from ebbwatch.streaming.runner import Pace
-from tests.building import at, event, frame, page, send, watching
+from tests.building import at, event, frame, page, send, watching, write_capture
 from tests.comparing import rows, sql_rows
 
 ONE_FILE = Pace(batch_limit=1)
@@ -141,18 +142,49 @@ def test_the_relay_publishes_once_although_it_crashes_after_publishing(
     ]
 
 
-def test_the_repeat_filter_remembers_across_restarts_and_then_forgets(spark, tmp_path, topic):
+def test_the_relay_alters_no_number(spark, tmp_path):
+    numbers = "[1e400,0.12345678901234567890123]"
+    elements = [f'{{"id":{n},"type":"PushEvent","n":{numbers}}}' for n in ("1.5", "1.50")]
+    tables = {"api_pages": [page(1, *elements)], "watchlist_lines": [("acme/api",)]}
+    data_dir = write_capture(tmp_path, **tables)
+    relayed = rows(live_path.relay_job(spark, data_dir), "id", "value")
+    assert relayed == list(zip(["1.5", "1.50"], elements))
+
+
+def test_the_repeat_filter_remembers_across_restarts_and_then_forgets(
+    spark, tmp_path, topic, configure
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
     passed, progress = FolderTopic(spark, str(tmp_path / "passed")), str(tmp_path / "progress")
-    for seq, arrived_at, event_ids in [
-        (10, "2025-03-11 00:00", ["a", "a", "b"]),
-        (20, "2025-03-11 01:59:59", ["a", "c"]),
-        (30, "2025-03-11 02:00", ["a", "c"]),
-        (40, "2025-03-10 00:00", ["arrives-out-of-order"]),
-    ]:
+
+    def remembered_after(seq, arrived_at, *event_ids):
         send(topic, seq, arrived_at, *map(event, event_ids))
         start_repeat_filter(topic, passed, progress).awaitTermination()
-    assert rows(passed.read(), "seq") == [(10,), (12,), (21,), (30,), (40,)]
-    assert rows(remembered_ids(spark, progress).read(), "id") == [("a",), ("c",)]
+        return {event_id for (event_id,) in rows(spark.read.load(progress, "statestore"), "key.id")}
+
+    assert remembered_after(10, "2025-03-11 00:00", "a", "a", "b") == {"a", "b"}
+    assert remembered_after(20, "2025-03-11 01:59:59", "a", "c") == {"a", "b", "c"}
+    assert remembered_after(30, "2025-03-11 03:59:58", "c") == {"a", "b", "c"}
+    assert remembered_after(40, "2025-03-11 04:00", "a") == {"a", "c"}
+    assert remembered_after(50, "2025-03-10 00:00", "arrives-out-of-order") == {"a", "c"}
+    assert remembered_after(60, "2025-03-12 00:00", "d") == {"d"}
+    assert rows(passed.read(), "seq") == [(10,), (12,), (21,), (40,), (50,), (60,)]
+
+
+def test_the_repeat_filter_survives_a_crash_after_publishing(spark, tmp_path, topic, monkeypatch):
+    passed, progress = FolderTopic(spark, str(tmp_path / "passed")), str(tmp_path / "progress")
+
+    def publish_and_crash(messages, delivery):
+        FolderTopic.publish(passed, messages, delivery)
+        raise InterruptedError
+
+    send(topic, 0, "2025-03-11", event("a"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(passed, "publish", publish_and_crash)
+        start_repeat_filter(topic, passed, progress).awaitTermination()
+    send(topic, 1, "2025-03-11", event("a"), event("b"))
+    start_repeat_filter(topic, passed, progress).awaitTermination()
+    assert rows(passed.read(), "seq") == [(0,), (2,)]
 
 
 def test_two_streams_can_publish_to_one_topic(spark, tmp_path, topic):
@@ -197,7 +229,25 @@ def test_the_loader_takes_each_dump_once_however_old_its_file_is(spark, tmp_path
     assert loaded == [(1, PUSH, '{"size":2}'), (2, FORK, None)]
 
 
-def test_the_loader_refuses_to_hide_the_rows_of_a_batch_job(spark, tmp_path):
-    (tmp_path / "bronze" / "type=PushEvent").mkdir(parents=True)
-    with pytest.raises(ValueError, match="its own folder"):
-        start_dump_loader(spark, "landing", watching(), str(tmp_path / "bronze"), "progress")
+def test_the_loader_shares_bronze_with_a_batch_job_and_repeats_no_batch(
+    spark, tmp_path, monkeypatch
+):
+    landing, bronze = tmp_path / "landing", bronze_table(spark, str(tmp_path / "bronze"))
+    landing.mkdir()
+    (landing / "new.json").write_text(event(2))
+    bronze.replace(frame(BRONZE, [("acme/api", PUSH, None, date(2025, 3, 10), None, None, 1)]))
+    add = BronzeTable.add
+
+    def add_and_crash(*arguments):
+        add(*arguments)
+        raise InterruptedError
+
+    def load():
+        targets = bronze.folder.path, str(tmp_path / "progress")
+        start_dump_loader(spark, str(landing), watching("acme/api"), *targets).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BronzeTable, "add", add_and_crash)
+        load()
+    load()
+    assert rows(bronze.read(), "id") == [(1,), (2,)]

@@ -5,18 +5,20 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ebbwatch.plans import dashboard, features, signals
+from ebbwatch.plans import dashboard, features, risk, signals
 from ebbwatch.plans.inputs import Inputs
-from ebbwatch.schemas import RELEASE
+from ebbwatch.schemas import PUSH, RAW_EVENTS, RELEASE
 from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.tables import raw_table
 from ebbwatch.sources.topics import FolderTopic
 from ebbwatch.streaming import indicators, runner, silence, views
 from tests.building import at, event, frame, send
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows
 from tests.test_queries_match_sql import check
 
 QUERIES = [
     (features, features.stream_weekly_upsert),
+    (features, features.feature_database_upsert),
     (dashboard, dashboard.stream_live_feed),
     (signals, signals.stream_activity_windows),
     (signals, signals.stream_momentum),
@@ -59,6 +61,24 @@ def test_crashes_and_smaller_batches_change_nothing(
     check(query, spark, odd_dir)
 
 
+def test_live_scores_resume_after_crashes(spark, odd_dir, request, monkeypatch):
+    unbroken = rows(risk.stream_risk_scoring(spark, odd_dir))
+    request.getfixturevalue("crashing_streams")
+    monkeypatch.setattr(risk, "Inputs", partial(Inputs, batches=5))
+    assert_same_rows(rows(risk.stream_risk_scoring(spark, odd_dir)), unbroken)
+
+
+def test_the_feed_takes_an_event_that_the_ingest_has_stored_first(spark, tmp_path, topic):
+    raw = raw_table(spark, str(tmp_path / "raw"))
+    table = indicators.feed_table(spark, str(tmp_path / "feed"))
+    raw.create_if_missing()
+    for number in (1, 2):
+        raw.insert_absent(frame(RAW_EVENTS, [(number, PUSH, "as/stored", at("2025-03-10"), "{}")]))
+        send(topic, number, "2025-03-11", event(number))
+        indicators.start_live_feed(topic, raw, table, str(tmp_path / "progress")).awaitTermination()
+    assert rows(table.read(), "id", "repo_name") == [(1, "as/stored"), (2, "as/stored")]
+
+
 def test_an_alert_opens_closes_splits_and_is_withdrawn(spark, tmp_path, topic):
     table = silence.silence_table(spark, str(tmp_path / "silences"))
 
@@ -91,3 +111,5 @@ def test_momentum_falls_for_a_repo_without_new_messages(spark, tmp_path, topic):
 
     assert after(0, "2025-03-11", event(1), event(2), event(3)) == [(at("2025-03-11"), 3, 5.0)]
     assert after(3, "2025-03-14", "no event") == [(at("2025-03-14"), 0, -2.0)]
+    latest = table.revisions.current()
+    assert latest.read(latest.folders("pushes"), "repo_name string").isEmpty()

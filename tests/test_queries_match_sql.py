@@ -79,6 +79,10 @@ SQL = {
     community.fork_lineage: community_sql.FORK_ANCESTRY,
     risk.abandonment_labels: risk_sql.WEEK_LABELS,
     risk.decline_rule_metrics: risk_sql.RULE_METRICS,
+    risk.feature_drift: risk_sql.FEATURE_DRIFT,
+    community.pull_request_backlog: community_sql.OPEN_PULL_REQUESTS,
+    features.feature_database_upsert: features_sql.FEATURES_WITH_DUMPS_AND_TOPIC,
+    live_path.raw_database_ingest: live_path_sql.RAW_TABLE_AFTER_INGEST,
 }
 JSON_COLUMNS = {archive.archive_scan: ["payload"], live_path.relay_job: ["value"]}
 

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.joins import absent_from, splittable_join
+from ebbwatch.operators.events import dumps_to_bronze
+from ebbwatch.operators.joins import splittable_join
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.plans import dashboard, quality, signals
+from ebbwatch.plans import community, dashboard, features, quality, signals
 from ebbwatch.plans.inputs import Inputs
+from ebbwatch.sources import scratch
+from ebbwatch.sources.id_blocks import absent_from
+from ebbwatch.sources.parquet import ParquetTable
 from tests.comparing import rows
 
 
@@ -59,6 +63,39 @@ def test_a_large_watchlist_meets_aggregated_rows(spark, sample_dir, plan_of, as_
     assert plan.index("SortMergeJoin") < plan.index("partial_sum")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.layer_counts,
+        community.maintainer_concentration,
+        community.approx_distinct_actors,
+        community.pull_request_backlog,
+        features.weekly_features_with_live,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_archive_is_read_once_and_aggregated_before_any_shuffle(
+    spark, sample_dir, plan_of, as_if_large, monkeypatch, query
+):
+    plans, store, replace = [], scratch._stored, ParquetTable.replace
+
+    def noted(frame):
+        plans.append(plan_of(frame))
+        return frame
+
+    monkeypatch.setattr(scratch, "_stored", lambda frame, folder: store(noted(frame), folder))
+    monkeypatch.setattr(ParquetTable, "replace", lambda table, frame: replace(table, noted(frame)))
+    noted(query(spark, sample_dir))
+    above_the_scan, _ = "".join(plans).split("archive_events.parquet")
+    assert above_the_scan.rindex("Exchange") < above_the_scan.rindex("partial_")
+
+
+def test_payloads_are_cut_out_only_of_the_lines_that_are_kept(spark, sample_dir, plan_of):
+    inputs = Inputs(spark, sample_dir)
+    plan = plan_of(dumps_to_bronze(inputs.read("archive_lines"), inputs.watchlist))
+    assert plan.rindex("StructField(payload") < plan.index("BroadcastHashJoin")
+
+
 def test_a_message_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(quality.approx_arrival_lag(spark, sample_dir)).count("from_json(Struct") == 1
 
@@ -91,6 +128,6 @@ def test_a_hot_key_is_split_between_two_aggregations(skewed_events, small_partit
 
 @pytest.mark.parametrize("budget, is_broadcast", [(10_000, True), (100, False)])
 def test_ids_are_broadcast_only_within_budget(spark, plan_of, as_if_large, budget, is_broadcast):
-    absent = absent_from(spark.range(95, 103), spark.range(100), broadcast_bytes=budget)
+    absent = absent_from(spark.range(95, 103), lambda _: spark.range(100), broadcast_bytes=budget)
     assert ("BroadcastExchange" in plan_of(absent)) == is_broadcast
     assert rows(absent) == [(100,), (101,), (102,)]

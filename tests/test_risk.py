@@ -14,7 +14,7 @@ from ebbwatch.jobs.alerts import raise_alerts
 from ebbwatch.operators.weekly import calendar_features, weekly_counts
 from ebbwatch.plans import inputs_sql, risk, risk_sql
 from ebbwatch.plans.inputs import Inputs
-from ebbwatch.risk import forecast, metrics, scores, validation
+from ebbwatch.risk import drift, forecast, metrics, scores, validation
 from ebbwatch.risk.labels import labelled, with_labels
 from ebbwatch.risk.model import (
     ModelSettings,
@@ -27,7 +27,7 @@ from ebbwatch.risk.model import (
 from ebbwatch.schemas import FEATURES, PUSH, RAW_EVENTS, STAR, WEEK_KEY, WEEKLY
 from ebbwatch.sources.scratch import materialize
 from tests.building import FLAT_EVENTS, at, frame, watching
-from tests.comparing import assert_same_rows, records, rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, records, rows, sql_rows
 
 FIRST_WEEK = at("2024-09-02")
 MODEL_QUERIES = {
@@ -74,6 +74,11 @@ def assert_counts_beat_flagging_all(confusion):
     assert f1(tp, tp + fp, tp + fn) > 1.5 * f1(tp + fn, tp + fp + fn + tn, tp + fn)
 
 
+def assert_silence_is_riskier(scored):
+    silent = scored.activity_score == 0
+    assert scored.risk[silent].mean() >= scored.risk[~silent].mean() + 0.25
+
+
 def events_of(pushes_by_repo):
     """Made-up events: the given pushes in each week, and one star a week throughout."""
     return frame(
@@ -300,6 +305,84 @@ def test_an_alert_run_ignores_later_events_and_replaces_only_its_week(spark, tmp
     ]
 
 
+def test_an_alert_run_keeps_the_tuned_settings_and_the_chosen_threshold(
+    spark, tmp_path, planted, planted_weeks
+):
+    path, tuned = str(tmp_path / "model"), ModelSettings(trees=3, depth=1)
+    modelling.tune(planted_weeks, path, [tuned])
+    modelling.choose_threshold(planted_weeks, path)
+    chosen = RiskModel.load(spark, path).threshold
+    sources = events_of(planted), frame(RAW_EVENTS, []), watching(*planted)
+    raise_alerts(*sources, FIRST_WEEK + timedelta(weeks=20), path, str(tmp_path / "alerts"))
+    saved = RiskModel.load(spark, path)
+    assert (saved.settings, saved.trees.getNumTrees, saved.threshold) == (tuned, 3, chosen)
+    assert chosen != 0.5
+
+
+def test_alerts_are_raised_kept_and_cleared(spark):
+    week = as_utc(at("2025-03-03"))
+    risks = {"raised": (0.3, 0.4), "ongoing": (0.4, 0.9), "cleared": (0.4, 0.3), "none": (0.0, 0.3)}
+    history = [
+        (name, week - timedelta(weeks=1 - n), own[n]) for name, own in risks.items() for n in (0, 1)
+    ]
+    history += [("new and risky", week, 0.5), ("new and safe", week, 0.1)]
+    scored = frame("repo_name string, week_start timestamp, risk double", history).withColumns(
+        {"activity_score": F.lit(0), "momentum_delta": F.lit(0.0)}
+    )
+    assert dict(rows(scores.alert_changes(scored, week, 0.4), "repo_name", "alert")) == {
+        **{name: name for name in risks},
+        "new and risky": "raised",
+        "new and safe": "none",
+    }
+
+
+@pytest.mark.parametrize("capture", ["sample_dir", "odd_dir", "empty_dir"])
+def test_the_weekly_run_scores_the_merged_features(spark, request, capture):
+    data_dir = request.getfixturevalue(capture)
+    report = risk.weekly_refresh_job(spark, data_dir)
+    features = report.drop("previous_risk", "risk", "alert")
+    assert_matches_sql(features, data_dir, risk_sql.FEATURES_AND_SIZES_AFTER_REFRESH)
+    if capture == "sample_dir":
+        scored = table(report)
+        assert_silence_is_riskier(scored)
+        assert (scored.alert.isin(["raised", "ongoing"]) == (scored.risk >= 0.4)).all()
+
+
+def test_drift_by_hand(spark):
+    calendar = weeks_of({"acme/api": [1, 3, 3, 0, 1, 9], "acme/web": [1, 3, 1, 0, 1, 2]})
+    pushes = drift.feature_drift(calendar).where("feature = 'push_count'")
+    assert [row[2:] for row in rows(pushes)] == [(2, 2, 0), (2, 0, 1), (2, 1, 0.5), (2, 5.5, 0.5)]
+    short = drift.feature_drift(weeks_of({"acme/api": [1, 2]})).where("feature = 'push_count'")
+    assert [row[2:] for row in rows(short)] == [(None, 1, None), (None, 2, None)]
+
+
+def test_every_reason_shows_a_figure_that_fell(spark, large_sample_dir):
+    reasons = table(risk.risk_alert_reasons(spark, large_sample_dir))
+    named = reasons[reasons.recent.notna() | (reasons.signal != "overall activity")]
+    assert (named.recent < named.usual_week).all() and named.period.nunique() == 2
+
+
+def test_the_model_relies_on_activity_more_than_on_stars_and_forks(spark, sample_dir):
+    shares = dict(rows(risk.risk_feature_importance(spark, sample_dir), "feature", "importance"))
+    activity = ["push_count", "pr_count", "issue_count", "push_count_4wk_avg", "activity_score"]
+    popularity = ["star_count", "star_count_4wk_avg", "fork_count"]
+    assert sum(map(shares.get, activity)) > sum(map(shares.get, popularity))
+
+
+@pytest.mark.parametrize(
+    "query, picked", [(risk.risk_model_tuning, "best"), (risk.risk_threshold_choice, "chosen")]
+)
+def test_what_is_picked_beats_flagging_every_row(spark, sample_dir, query, picked):
+    [row] = query(spark, sample_dir).where(picked).collect()
+    flagging_all = f1(row.positives, row.row_count, row.positives)
+    assert f1(row.tp, row.tp + row.fp, row.positives) > flagging_all
+
+
+def test_stored_scores_rank_abandoned_weeks_first(spark, sample_dir, sample_labels):
+    labels = pd.DataFrame(sample_labels, columns=[*WEEK_KEY, "label"])
+    assert auc(table(risk.score_repos(spark, sample_dir)).merge(labels)) >= 0.8
+
+
 def calendar_week(data_dir, events, week):
     weeks = inputs_sql.calendar(events, f"TIMESTAMP '{week}'")
     return sql_rows(data_dir, f"FROM ({weeks}) WHERE week_start = TIMESTAMP '{week}'")
@@ -312,6 +395,8 @@ def test_alerts_are_about_the_last_complete_week_of_both_sources(spark, request,
     alerts = risk.risk_alert_job(spark, data_dir)
     shown = rows(alerts, *WEEK_KEY, "activity_score", "momentum_delta")
     assert_same_rows(shown, [(*row[:2], *row[-2:]) for row in week])
+    if capture == "sample_dir":
+        assert_silence_is_riskier(table(alerts))
 
 
 @pytest.mark.parametrize("capture", ["sample_dir", "odd_dir"])
@@ -362,6 +447,15 @@ def test_a_constant_history_is_forecast_to_go_on(spark, level, weeks):
     assert list(made.forecast) == pytest.approx([level] * 4, abs=0.01)
 
 
+@pytest.mark.parametrize("weeks, learnt", [(4, 0), (5, 1), (7, 3), (12, 4)])
+def test_the_forecast_learns_from_whatever_examples_there_are(spark, weeks, learnt):
+    rising = {f"rising/{n}": [(n + 1) * (week + 1) for week in range(weeks)] for n in range(20)}
+    made = forecast.forecast_activity(weeks_of(rising)).where("repo_name = 'rising/9'")
+    forecasts = [value for _, value in rows(made, "weeks_ahead", "forecast")]
+    assert all(value > 10 * weeks for value in forecasts[:learnt])
+    assert forecasts[learnt:] == [10 * (weeks - 1.5)] * (4 - learnt)
+
+
 @pytest.mark.parametrize("query", MODEL_QUERIES, ids=lambda query: query.__name__)
 def test_model_queries_on_empty_tables(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == MODEL_QUERIES[query]
