@@ -5,7 +5,7 @@ every part of the corpus would take quadratic time, so the corpus is sharded by
 
 1. A window's *anchor* is the least hash of the ``anchor_words``-word runs in it, so equal windows
    have equal anchors. Neighbouring windows with the same anchor make a *passage*.
-2. A passage whose anchor occurs nowhere else holds no repeat. The others make up the reference,
+2. A passage whose anchor occurs only once holds no repeat. The others make up the reference,
    which is sharded by anchor: each distinct passage once, with its number of occurrences.
 3. Each shard gets a suffix automaton. A document's passages are streamed through the automata of
    their own shards, and the matching statistics give the repeated spans.
@@ -25,17 +25,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import (
-    BROADCAST_BYTES,
-    batched,
-    document_key,
-    flat_map,
-    join_side,
-    unused_name,
-)
+from ebbwatch.llm.frames import batched, document_key, flat_map, unused_name
 from ebbwatch.llm.suffix_automaton import SuffixAutomaton
 from ebbwatch.llm.words import RollingHash, hash_words, utf8
-from ebbwatch.operators.joins import splittable_join
+from ebbwatch.operators.joins import BROADCAST_BYTES, join_side, splittable_join
 from ebbwatch.sources.scratch import materialize, materialize_measured, staged
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -87,11 +80,10 @@ def with_repeats_removed(
     affected_text = F.when(F.col(spans).isNotNull(), utf8(text_column))
     shortened = batched(_without_spans, "binary")(affected_text, spans).cast("string")
     removed = F.coalesce(spans, F.array())
+    n_removed = F.aggregate(removed, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     results = {
         "removed_spans": removed,
-        "n_removed": F.aggregate(
-            removed, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]
-        ),
+        "n_removed": n_removed.cast("bigint"),
         "kept_text": F.coalesce(shortened, text_column),
     }
     joined = docs.withColumn(key, doc_key).join(found.toDF(key, spans), key, "left")
@@ -115,19 +107,16 @@ def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     )
     small = (reference_words or 0) <= settings.broadcast_words
     match = _match_by_broadcast if small else _match_in_shards
-    matched = match(
-        passages.withColumn("shard", shard), reference.withColumn("shard", shard), settings.min_words
-    )
+    sharded = (rows.withColumn("shard", shard) for rows in (passages, reference))
+    matched = match(*sharded, settings.min_words)
     return matched.select("doc", "offset", F.inline("spans")).select(
         "doc", *[(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     )
 
 
 def _shared_anchors(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Per ``doc``, its anchors that are ``shared`` with another passage, and which are ``hot``."""
-    anchors_of = batched(
-        lambda text: _passages(RollingHash(hash_words(text.split())), settings)[0], "array<bigint>"
-    )
+    """Per ``doc``, its anchors that are ``shared`` with another place, and which are ``hot``."""
+    anchors_of = batched(partial(_anchor_occurrences, settings=settings), "array<bigint>")
     with staged(texts.select("doc", anchors_of("text").alias("anchors"))) as stored:
         anchors = stored.select("doc", F.explode("anchors").alias("anchor"))
         repeated = anchors.groupBy("anchor").count().where("count > 1")
@@ -212,6 +201,14 @@ def _passages(text: RollingHash, settings: RepeatSettings) -> tuple[np.ndarray,
     return least[starts], np.append(starts, len(least))
 
 
+def _anchor_occurrences(text: bytes, settings: RepeatSettings) -> np.ndarray:
+    """A text's anchors, each as often as it occurs, since a passage may also repeat itself."""
+    hashed = RollingHash(hash_words(text.split()))
+    runs = hashed.windows(settings.anchor_words)
+    anchors = np.sort(_passages(hashed, settings)[0])
+    return runs[anchors.searchsorted(runs) < anchors.searchsorted(runs, "right")]
+
+
 def _cut_passages(
     text: bytes, shared: list[int], hot: list[int], settings: RepeatSettings
 ) -> Iterator[tuple[int, int, int, bytes]]:
