@@ -2,8 +2,9 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on them. The
 votes, weighted by estimated reliability, give each candidate a soft label. A logistic regression
-is trained on those labels. Besides the votes it sees a span's shape and the words around it, so
-it picks up signs that no labeler lists.
+is trained on those labels. Besides the votes it sees a span's shape and the words around it. It
+meets each candidate once more with the votes hidden, and so learns to judge the spans on which
+every labeler abstains.
 """
 
 import json
@@ -24,7 +25,7 @@ from ebbwatch.llm.words import utf8
 from ebbwatch.operators.columns import with_column_once
 from ebbwatch.sources.scratch import materialize_measured, staged
 
-_FEATURE_BUCKETS = 4096
+_FEATURE_BUCKETS = 2048
 _PENALTY = 0.05
 _ITERATIONS = 40
 # Each labeler's lone vote counts as so many examples, so a corpus need not hold one.
@@ -42,8 +43,12 @@ class SpanModel:
     def probability(self, span: Column) -> Column:
         """The chance that a candidate is personal data."""
         weights = _constant(self.feature_weights)
-        from_features = _total(F.transform(_features(span), lambda bucket: F.get(weights, bucket)))
-        return _sigmoid(_weighted(votes_on(span), self.vote_weights) + from_features)
+
+        def given(votes: Column) -> Column:
+            own = F.transform(_slots(_features(span), votes), lambda slot: F.get(weights, slot))
+            return _sigmoid(_weighted(votes, self.vote_weights) + _total(own))
+
+        return F.transform(F.array(votes_on(span)), given)[0]
 
 
 def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
@@ -54,7 +59,9 @@ def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
     """
     span = F.col("span")
     spans = docs.select(F.explode(_candidates(text_column)).alias("span"))
-    described = spans.select(votes_on(span).alias("votes"), _features(span).alias("buckets"))
+    described = spans.select(
+        "span.kind", votes_on(span).alias("votes"), _features(span).alias("buckets")
+    )
     with staged(described) as voted:
         reliabilities = estimate_reliabilities(voted)
         weights = _train(voted, reliabilities)
@@ -68,7 +75,7 @@ def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
 def with_spans(
     docs: DataFrame, model: SpanModel, threshold: float = 0.7, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end``, ``certain`` and ``probability`` of each find.
+    """Add ``spans``: the ``kind``, ``start``, ``end``, ``certain`` and ``probability`` of each.
 
     Well-formed e-mail and IPv4 addresses, card numbers and international phone numbers are certain
     and always reported. Other candidates must reach the threshold. Offsets count code points, end
@@ -104,15 +111,18 @@ def _train(voted: DataFrame, reliabilities: np.ndarray) -> list[float]:
     )
     distinct = voted.groupBy("votes", "buckets").count().unionByName(priors)
     examples, total = materialize_measured(distinct, F.sum("count"))
-    personal = _sigmoid(_weighted(F.col("votes"), log_odds(reliabilities).tolist()))
-    chances = F.array(1 - personal, personal)
-    labelled = examples.select(
-        array_to_vector("votes").alias("vote_vector"),
-        F.col("buckets").cast("array<string>"),
-        F.posexplode(F.transform(chances, lambda p: p * F.col("count"))).alias("label", "weight"),
+    votes = F.col("votes")
+    personal = _sigmoid(_weighted(votes, log_odds(reliabilities).tolist()))
+    weights = F.transform(F.array(1 - personal, personal), lambda chance: chance * F.col("count"))
+    shown_and_hidden = F.array_distinct(F.array(votes, F.array_repeat(F.lit(0), len(LABELERS))))
+    labelled = (
+        examples.select("votes", "buckets", F.posexplode(weights).alias("label", "weight"))
+        .withColumn("votes", F.explode(shown_and_hidden))
+        .withColumn("vote_vector", array_to_vector(votes))
+        .withColumn("slots", _slots(F.col("buckets"), votes).cast("array<string>"))
     )
     buckets = CountVectorizerModel.from_vocabulary(
-        [str(bucket) for bucket in range(_FEATURE_BUCKETS)], "buckets", "bucket_vector"
+        [str(slot) for slot in range(2 * _FEATURE_BUCKETS)], "slots", "bucket_vector"
     )
     assembler = VectorAssembler(inputCols=["vote_vector", "bucket_vector"], outputCol="features")
     classifier = LogisticRegression(
@@ -149,6 +159,12 @@ def _features(span: Column) -> Column:
     return F.array(*[F.pmod(value, F.lit(_FEATURE_BUCKETS)) for value in hashes])
 
 
+def _slots(buckets: Column, votes: Column) -> Column:
+    """Where features find their weights. Spans without any vote have a set of their own."""
+    offset = F.when(F.exists(votes, lambda vote: vote != 0), 0).otherwise(_FEATURE_BUCKETS)
+    return F.transform(buckets, lambda bucket: bucket + offset)
+
+
 def _constant(values: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 

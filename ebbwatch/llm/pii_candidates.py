@@ -157,8 +157,8 @@ def propose(encoded: bytes) -> list[Candidate]:
             checks_out, (start, end) = check and check(value), match.span(1)
             if checks_out or not decisive:
                 before = text[max(0, start - _CONTEXT_CHARS) : start]
-                after = text[end : end + _CONTEXT_CHARS]
-                found.append(Candidate(kind, start, end, decisive, checks_out, value, before, after))
+                texts = value, before, text[end : end + _CONTEXT_CHARS]
+                found.append(Candidate(kind, start, end, decisive, checks_out, *texts))
     certain = sorted((span.start, span.end) for span in found if span.certain)
     reached = [0, *accumulate((end for _, end in certain), max)]
     kept = (s for s in found if s.certain or reached[bisect_left(certain, (s.end,))] <= s.start)

@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.pii_candidates import KINDS
+
 # Common given names and surnames in English, French, German and Spanish.
 _GIVEN_NAMES = """
     alice ana andrew anna anne antonio barbara bob carlos carmen charles claire daniel david
@@ -50,7 +52,7 @@ _OTHER_CUES = "build|checksum|commit|invoice|isbn|md5|order|serial|sha[0-9]*|sku
 
 _PRIOR_VOTES = 50
 _RELIABILITY_RANGE = (0.51, 0.995)
-_EM_ITERATIONS = 500
+_EM_ITERATIONS = 1000
 
 
 class Labeler(NamedTuple):
@@ -74,7 +76,7 @@ def _value(kind: str, regex: str) -> Callable[[Column], Column]:
 
 
 def _follows(span: Column, cues: str, words_between: int) -> Column:
-    gap = rf"(?:\P{{L}}+\p{{L}}+){{0,{words_between}}}\P{{L}}*$"
+    gap = rf"(?:[^\p{{L}}0-9]+\p{{L}}+){{0,{words_between}}}[^\p{{L}}0-9]*$"
     return span["before"].rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){gap}")
 
 
@@ -116,27 +118,41 @@ def votes_on(span: Column) -> Column:
 
 
 def estimate_reliabilities(voted: DataFrame) -> np.ndarray:
-    """How often each labeler is right, from the ``votes`` on all candidates and no true labels.
+    """How often each labeler is right, from each candidate's ``kind`` and ``votes`` and no labels.
 
-    This is expectation-maximisation for the model of Ratner et al., "Data Programming" (2016), in
-    which labelers err independently. Spark counts the distinct combinations of votes, of which
-    there are at most ``2 ** len(LABELERS)``, and the iterations run on those counts. A labeler that
-    seldom meets another stays near its prior.
+    This is expectation-maximisation for a model after Ratner et al., "Data Programming" (2016).
+    Each labeler looks at some share of a kind's candidates, judges them rightly as often as it is
+    reliable, and fires if its judgement is its own vote. Spark counts the distinct combinations of
+    votes, at most ``2 ** len(LABELERS)`` for each kind, and the iterations run on those counts. A
+    labeler about which they say little stays near its prior.
     """
-    combinations = sorted(voted.groupBy("votes").count().collect())
-    votes = np.array([row["votes"] for row in combinations]).reshape(-1, len(LABELERS))
+    combinations = sorted(voted.groupBy("kind", "votes").count().collect())
+    fired = np.array([row["votes"] for row in combinations]).reshape(-1, len(LABELERS)) != 0
+    kinds = np.array([KINDS.index(row["kind"]) for row in combinations], int)
     counts = np.array([row["count"] for row in combinations], float)
-    # A lone vote is equally likely under any reliability, and would only slow the iterations.
-    counts[np.count_nonzero(votes, axis=1) < 2] = 0
-    reliabilities = priors = np.array([labeler.prior for labeler in LABELERS])
+    counts_by_kind = np.eye(len(KINDS))[:, kinds] * counts
+
+    def mean_of_kind(values: np.ndarray) -> np.ndarray:
+        return ((counts_by_kind @ values + 0.5) / (counts_by_kind.sum(1, keepdims=True) + 1))[kinds]
+
+    in_favour = np.array([labeler.vote > 0 for labeler in LABELERS])
+    reliable = priors = np.array([labeler.prior for labeler in LABELERS])
+    looks, prevalence = np.full(fired.shape, 0.5), np.full((len(fired), 1), 0.5)
     for _ in range(_EM_ITERATIONS):
-        personal = 1 / (1 + np.exp(-votes @ log_odds(reliabilities)))
-        right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        shares = (right + _PRIOR_VOTES * priors) / (counts @ (votes != 0) + _PRIOR_VOTES)
-        previous, reliabilities = reliabilities, shares.clip(*_RELIABILITY_RANGE)
-        if np.allclose(previous, reliabilities, rtol=0, atol=1e-7):
+        rightly, wrongly = looks * reliable, looks * (1 - reliable)
+        evidence = np.log(np.where(fired, rightly / wrongly, (1 - rightly) / (1 - wrongly)))
+        total = np.where(in_favour, evidence, -evidence).sum(1, keepdims=True)
+        personal = 1 / (1 + np.exp(-total - log_odds(prevalence)))
+        vote_is_true = np.where(in_favour, personal, 1 - personal)
+        right = np.where(fired, vote_is_true, (1 - vote_is_true) * rightly / (1 - wrongly))
+        wrong = np.where(fired, 1 - vote_is_true, vote_is_true * wrongly / (1 - rightly))
+        looks, prevalence = mean_of_kind(right + wrong), mean_of_kind(personal)
+        judged = counts @ (right + wrong)
+        shares = (counts @ right + _PRIOR_VOTES * priors) / (judged + _PRIOR_VOTES)
+        previous, reliable = reliable, shares.clip(*_RELIABILITY_RANGE)
+        if np.allclose(previous, reliable, rtol=0, atol=1e-6):
             break
-    return reliabilities
+    return reliable
 
 
 def log_odds(probabilities: np.ndarray) -> np.ndarray:
