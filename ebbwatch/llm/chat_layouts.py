@@ -186,5 +186,5 @@ def _text_at(record: Any, path: str) -> str:
 
 
 def _well_formed(text: str) -> str:
-    """The text with a question mark for each lone surrogate, which JSON allows and UTF-8 does not."""
+    """The text with a question mark for each lone surrogate, which UTF-8 cannot hold."""
     return text.encode(errors="replace").decode()

@@ -13,18 +13,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import (
-    BROADCAST_BYTES,
-    batched,
-    document_key,
-    join_side,
-    unused_name,
-    with_fields,
-)
+from ebbwatch.llm.frames import batched, document_key, unused_name, with_fields
 from ebbwatch.llm.tiling import Tile, Tiler
 from ebbwatch.llm.words import RollingHash, hash_words, utf8
 from ebbwatch.operators.columns import with_column_once
-from ebbwatch.operators.joins import splittable_join
+from ebbwatch.operators.joins import BROADCAST_BYTES, join_side, splittable_join
 from ebbwatch.sources.scratch import materialize
 
 _WORD = re.compile(r"[^\W_]+")

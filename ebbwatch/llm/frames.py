@@ -11,10 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from ebbwatch.operators.columns import with_column_once
-from ebbwatch.sources.scratch import materialize_measured
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_HASHED_ROW = 96
 _ROWS_PER_BATCH = 10_000
 
 
@@ -70,14 +67,5 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
-def join_side(rows: DataFrame, extra_bytes: Column | int, broadcast_bytes: int) -> DataFrame:
-    """Store one side of a join, and mark it for broadcast if it measures no more than the limit.
-
-    ``extra_bytes`` is what a row holds beyond a key and a few numbers. A larger side is shuffled.
-    """
-    stored, size = materialize_measured(rows, F.sum(F.lit(_BYTES_PER_HASHED_ROW) + extra_bytes))
-    return F.broadcast(stored) if (size or 0) <= broadcast_bytes else stored
-
-
 def _python_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     return zip(*[(value.as_py() for value in column) for column in columns])

@@ -115,8 +115,8 @@ def build_index(
     present = batched(
         lambda text: [b"", *vocabulary.intersection(license_words(text))], "array<binary>"
     )
-    counted = docs.select(F.explode(present(utf8(text_column))).alias("word")).groupBy("word").count()
-    frequency = Counter({bytes(word): count for word, count in counted.collect()})
+    found = docs.select(F.explode(present(utf8(text_column))).alias("word"))
+    frequency = Counter({bytes(word): n for word, n in found.groupBy("word").count().collect()})
     idf = {word: 1 + math.log((1 + frequency[b""]) / (1 + frequency[word])) for word in vocabulary}
     return LicenseIndex(templates, idf)
 

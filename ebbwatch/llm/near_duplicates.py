@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ebbwatch.llm.frames import BROADCAST_BYTES, batched, document_key, join_side, unused_name
+from ebbwatch.llm.frames import batched, document_key, unused_name
 from ebbwatch.llm.vantage_tree import close_pairs, fit_tree, route, tree_metrics
 from ebbwatch.llm.words import utf8
 from ebbwatch.operators.graphs import connected_components
-from ebbwatch.operators.joins import splittable_join
+from ebbwatch.operators.joins import BROADCAST_BYTES, join_side, splittable_join
 from ebbwatch.sources.scratch import materialize, materialize_measured
 
 _HASH_SEED = 42
@@ -97,14 +97,15 @@ def drop_near_duplicates(
         .count()
     )
     contested = join_side(verdicts.where("NOT stays OR count > 1"), 0, settings.broadcast_bytes)
+    their_key = F.col("key").alias(key)
     keyed = docs.withColumn(key, document_key(id_column, text_column))
-    alone = keyed.join(contested.select(F.col("key").alias(key)), key, "left_anti")
-    repeated = keyed.join(contested.where("stays").select(F.col("key").alias(key)), key, "left_semi")
+    alone = keyed.join(contested.select(their_key), key, "left_anti")
+    repeated = keyed.join(contested.where("stays").select(their_key), key, "left_semi")
     return alone.unionByName(repeated.dropDuplicates([key])).drop(key)
 
 
 def fingerprint_links(fingerprints: DataFrame, count: int, settings: SimHashSettings) -> DataFrame:
-    """Links ``a``, ``b`` that connect ``count`` distinct fingerprints just as all close pairs do."""
+    """Links ``a``, ``b`` that connect ``count`` distinct fingerprints as all close pairs do."""
     metrics, max_distance = tree_metrics(settings.max_distance), settings.max_distance
     sample = _sample(fingerprints, count, settings)
     tops = fingerprints.sparkSession.sparkContext.broadcast(

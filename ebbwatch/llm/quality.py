@@ -20,7 +20,7 @@ from ebbwatch.sources.scratch import materialize
 
 
 class Measurements(NamedTuple):
-    """What the rules know of a text. Lines are split at line feeds and count if they hold a word."""
+    """What the rules know of a text. Lines end at line feeds and count if they hold a word."""
 
     n_words: int
     word_chars: int

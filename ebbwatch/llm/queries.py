@@ -154,7 +154,7 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the curriculum has ``taken`` from each document, and where it first uses it."""
+    """The words ``taken`` from each document by the curriculum, and where it is first used."""
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     schedules = mixing.schedules_in_turn(sized, CURRICULUM)

@@ -14,9 +14,12 @@ def _windows(size: int) -> str:
     """Each word with the run of ``size`` words that starts at it, null near a text's end."""
     return f"""
 windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = {size} THEN string_agg(word, ' ') OVER ahead END AS run
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = {size} THEN string_agg(word, ' ') OVER ahead END AS run
     FROM placed
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND {size - 1} FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND {size - 1} FOLLOWING
+    )
 )"""
 
 
@@ -26,7 +29,8 @@ def _covered(size: int, scope: str) -> str:
     SELECT *, count(run) OVER (PARTITION BY {scope}) > 1 AS repeated FROM windows
 ), covered AS (
     SELECT doc_id, place, word,
-           bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS {size - 1} PRECEDING) AS hit
+           bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS {size - 1} PRECEDING)
+               AS hit
     FROM counted
 )"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.frames import unused_name
 from ebbwatch.llm.prefix_sums import PrefixSums
 from ebbwatch.llm.words import utf8
+from ebbwatch.sources.scratch import materialize
 
 RECORD_OVERHEAD_BYTES = 16
 MAX_SHARDS = 1_000_000
@@ -37,7 +38,7 @@ def with_shards(rows: DataFrame, shards: int, order: Sequence[Column], size: Col
     twice_middle = (2 * summed["size_before"] + summed["size"]).cast("decimal(20,0)")
     share = F.call_function("div", twice_middle * shards, F.lit(2 * max(sums.total, 1)))
     shard_of_row = F.least(share, F.lit(shards - 1)).cast("int")
-    starts = (
+    starts = materialize(
         sums.summed_keys(place)
         .groupBy(shard_of_row.alias(shard))
         .agg(F.min(summed["rows_before"]).alias(first_row))

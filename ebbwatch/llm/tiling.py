@@ -69,7 +69,7 @@ class Tiler:
 
 
 def _longest_match(item: _Side, text: _Side, shortest: int, longest: int) -> int:
-    """The greatest length in a range at which free windows match; less than the range if none do."""
+    """The greatest length in a range at which free windows match, or one below the range."""
 
     def no_match(length: int) -> bool:
         return not np.isin(item.free_windows(length)[1], text.free_windows(length)[1]).any()

@@ -83,7 +83,7 @@ def route(tree: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np
 def close_pairs(
     points: np.ndarray, metrics: Sequence[Metric], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of index pairs within ``max_distance``, among them all within reach of every metric."""
+    """Blocks of index pairs within ``max_distance``, including all in reach of the metrics."""
     pending = [np.arange(len(points))]
     while pending:
         members = pending.pop()
