@@ -79,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
-    """Some columns, and the whole row as ``document``, where no operator's result can replace it."""
+    """Some columns, and the whole row as ``document``, which no operator's result replaces."""
     return docs.select(*needed, F.struct("*").alias("document"))
 
 
