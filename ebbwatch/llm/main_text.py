@@ -7,7 +7,6 @@ it ends. Lines of links count as blank. The article is the strongest stretch fro
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,6 +19,8 @@ from ebbwatch.llm.words import utf8
 # How much more a stretch counts if the page marks it as content, and if it has the headline.
 _MAIN_WEIGHT = 4
 _HEADLINE_WEIGHT = 4
+# A headline, a byline and a lead.
+_LEAD_LINES = 3
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,10 @@ class _Stretch(NamedTuple):
     chars: int
     peak: int
 
+    @property
+    def box(self) -> Element:
+        return self.lines[0].box
+
 
 def with_main_text(
     pages: DataFrame, settings: LineBlockSettings = LineBlockSettings(), html_column: str = "html"
@@ -56,11 +61,11 @@ def with_main_text(
     so repeated rows get equal texts and nothing is shuffled.
     """
 
-    def extracted(page: bytes, settings: LineBlockSettings) -> tuple[str, int]:
+    def extracted(page: bytes) -> tuple[str, int]:
         text = main_text(page.decode(errors="replace"), settings)
         return text, len(text)
 
-    extract = batched(partial(extracted, settings=settings), "text string, n_chars bigint")
+    extract = batched(extracted, "text string, n_chars bigint")
     return with_fields(pages, extract(utf8(html_column)))
 
 
@@ -68,30 +73,34 @@ def main_text(page: str, settings: LineBlockSettings = LineBlockSettings()) -> s
     """The strongest stretch, the first of equals, and the stretches that carry on its text.
 
     A table, a picture or a list of links may interrupt an article. It is taken to go on wherever
-    text resumes in the same container, or surges again in a like one beside it.
+    text resumes in the same container, or surges again in a like one beside it. Of what lies
+    between, only bare text that never surges is left out, as an advert or a notice.
     """
-    stretches = list(_stretches(text_lines(page.lstrip("﻿"), settings.surge), settings))
+    stretches = list(_stretches(text_lines(page.lstrip("\ufeff"), settings.surge), settings))
     if not stretches:
         return ""
     surge = min(settings.surge, max(stretch.peak for stretch in stretches))
     best = max(range(len(stretches)), key=lambda index: _strength(stretches, index, surge))
-    box = _box_of(stretches[best].lines[0])
+    box = stretches[best].box
     resumed = [
         index
         for index, stretch in enumerate(stretches)
-        if (other := _box_of(stretch.lines[0])) is box
-        or (stretch.peak >= surge and _are_sections(box, other))
+        if stretch.box is box or (stretch.peak >= surge and _are_sections(box, stretch.box))
     ]
     first = resumed[0] - _follows_title(stretches, resumed[0], surge)
-    kept = stretches[first : resumed[-1] + 1]
-    return "\n".join(line.text for stretch in kept for line in stretch.lines)
+    return "\n".join(
+        line.text
+        for stretch in stretches[first : resumed[-1] + 1]
+        for line in stretch.lines
+        if stretch.box is box or stretch.peak >= surge or line.element.tag != "div"
+    )
 
 
 def _stretches(lines: list[Line], settings: LineBlockSettings) -> Iterator[_Stretch]:
     window = settings.window
     column: list[Line | None] = []
     for previous, line in zip([None, *lines], lines):
-        if previous is None or not _run_on(previous, line):
+        if previous is None or previous.box is not line.box:
             column += [None] * window
         column.append(line)
     column += [None] * window
@@ -122,33 +131,21 @@ def _strength(stretches: list[_Stretch], index: int, surge: int) -> tuple[bool,
 
 
 def _follows_title(stretches: list[_Stretch], index: int, surge: int) -> bool:
-    """Whether a stretch lacks a headline, and the one before is little more than a headline."""
-    if index == 0 or any(line.element.in_headline for line in stretches[index].lines):
+    """Whether a stretch lacks a headline, and the one before has one and at most a lead."""
+    body = stretches[index]
+    if index == 0 or any(line.element.in_headline for line in body.lines):
         return False
-    lines, _, peak = stretches[index - 1]
-    same_part = lines[0].element.in_main == stretches[index].lines[0].element.in_main
-    return same_part and lines[0].element.in_headline and (len(lines) == 1 or peak < surge)
-
-
-def _box_of(line: Line) -> Element:
-    """A line's container. A table cell with a single line is data, and no container."""
-    box = line.element.box
-    return box.parent.box if box.tag == "td" and box.lines == 1 and _in_data_table(box) else box
-
-
-def _in_data_table(cell: Element) -> bool:
-    return not cell.parent.has_headline and 2 * cell.parent.chars < cell.parent.box.chars
-
-
-def _run_on(previous: Line, line: Line) -> bool:
-    """Whether two lines share a container, or have like ones that serve as paragraphs."""
-    a, b = _box_of(previous), _box_of(line)
-    return a is b or a.lines == b.lines == 1 and _are_alike(a, b)
+    title = stretches[index - 1]
+    leads_in = len(title.lines) <= _LEAD_LINES and body.box.parent is title.box
+    return (
+        title.lines[0].element.in_headline
+        and title.box.in_main == body.box.in_main
+        and (len(title.lines) == 1 or title.peak < surge or leads_in)
+    )
 
 
 def _are_sections(a: Element, b: Element) -> bool:
-    return _are_alike(a, b) and a.tag != "article" and (a.tag == "section" or a.names != "")
-
-
-def _are_alike(a: Element, b: Element) -> bool:
-    return a.parent is b.parent and (a.tag, a.names) == (b.tag, b.names)
+    """Whether two containers are alike, and are marked as such or stand under one headline."""
+    share_headline = a.parent and a.parent.has_headline and not (a.has_headline or b.has_headline)
+    marked = a.tag == "section" or a.names != "" or a.tag == "div" and share_headline
+    return a.style == b.style and a.tag != "article" and bool(marked)

@@ -63,12 +63,21 @@ class Element:
     has_headline: bool = False
     has_main: bool = False
 
+    @property
+    def style(self) -> tuple["Element | None", str, str]:
+        """What an element shares with its siblings of the same tag and class."""
+        return self.parent, self.tag, self.names
+
 
 class Line(NamedTuple):
     text: str
     link_chars: int
     element: Element
 
+    @property
+    def box(self) -> Element:
+        return self.element.box
+
 
 def text_lines(page: str, min_wrapped_chars: int) -> list[Line]:
     """A page's blocks in order, without furniture, references decoded and white space collapsed.
@@ -98,9 +107,33 @@ def text_lines(page: str, min_wrapped_chars: int) -> list[Line]:
         if element.furniture and element.has_headline and 2 * element.chars > root.chars:
             element.furniture = not element.has_main and element.chars < min_wrapped_chars
         element.furniture |= element.parent.furniture
+    _dissolve_small_boxes(elements)
     return [line for line in reader.lines if not line.element.furniture]
 
 
+def _dissolve_small_boxes(elements: list[Element]) -> None:
+    """Leave to the box around them the one-line containers that serve as paragraphs or as data.
+
+    These are the siblings of one class that hold most of their parent's text, and the cells of a
+    table row that holds less than half of the text around it.
+    """
+    small = {element for element in elements if element.box is element and element.lines == 1}
+    chars, siblings = Counter(), Counter()
+    for element in small:
+        chars[element.style] += element.chars
+        siblings[element.style] += 1
+    for element in elements:
+        parent = element.parent
+        if element not in small or element.in_main != parent.in_main or element.tag == "article":
+            dissolved = element.box is not element
+        elif element.tag == "td":
+            dissolved = not parent.has_headline and 2 * parent.chars < parent.box.chars
+        else:
+            dissolved = siblings[element.style] > 1 and 2 * chars[element.style] > parent.chars
+        if dissolved:
+            element.box = parent.box
+
+
 class _Reader:
     """Follows the open elements through tags that need not be balanced."""
 

@@ -59,7 +59,7 @@ _ASCII_NON_LETTERS = bytes(
 )
 _ELLIPSES = (b"...", "…".encode())
 # Control characters other than white space, and the mark that a decoder leaves for a bad byte.
-_BROKEN_CHARACTER = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
+_BROKEN_CHARACTER = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f\ufffd]")
 # Common English insults.
 _ABUSIVE_WORDS = frozenset(
     b"clown dumb idiot idiots imbecile jerk loser losers moron morons pathetic scum stupid "

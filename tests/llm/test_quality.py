@@ -29,7 +29,7 @@ SPOILED = {
     ("odd_word_length",): GOOD.replace(" ", "overlongending "),
     ("few_letters",): GOOD.replace(" ", " -- "),
     ("shouting",): GOOD.upper(),
-    ("broken_encoding",): GOOD.replace("a", "�"),
+    ("broken_encoding",): GOOD.replace("a", "\ufffd"),
     ("duplicate_lines",): f"menu\nmenu\n{GOOD}",
     ("trailing_off",): f"{GOOD}…",
     ("digit_heavy",): NUMBERS,
