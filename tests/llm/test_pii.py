@@ -44,6 +44,7 @@ REDACTIONS = {
 FRAGMENTS = [*"a_@.+- (é", "0", "25", "0256", "1.2", "a@b.c", "+1 55", "4111111111111111"]
 HARMLESS = [
     "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9",
+    "see 123e4567-e89b-12d3-a456-426614174000 and my-best-recipes-of-2024",
     "order 415-555-0134 has shipped",
     "the Apache License, Version 2.0 of New York",
     "ISBN 9780306406157 costs 1234567890 cents",
