@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.joins import splittable_join
-from ebbwatch.sources.scratch import materialize, materialize_measured
+from ebbwatch.sources.scratch import materialize, materialize_measured, superseding
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -82,9 +82,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
     )
-    edges = materialize(edges.distinct())
+    store = superseding(links.sparkSession)
+    edges = store(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "smallest")
 
 

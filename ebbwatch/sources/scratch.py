@@ -1,7 +1,7 @@
 """Intermediate results, kept where they outlive any one executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -55,6 +55,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def superseding(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for a loop, which removes each result once the next is stored."""
+    folders: list[Folder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(scratch_folder(spark))
+        stored = _stored(rows, folders[-1])
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block. Lost blocks are computed again."""
