@@ -12,7 +12,7 @@ from ebbwatch import schemas
 from ebbwatch.jobs import alerts, backfill, dashboard, merge_dumps, modelling, rebuild, retention
 from ebbwatch.jobs.capture import take_capture
 from ebbwatch.jobs.refresh import StoredState, refresh_week
-from ebbwatch.operators import events, live
+from ebbwatch.operators import live
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.operators.weekly import calendar_features, weekly_counts
 from ebbwatch.risk import drift, forecast, scores, validation
@@ -43,8 +43,8 @@ READERS = {
     "momentum": lambda spark, path: indicators.momentum_table(spark, path).read(),
     "feed": lambda spark, path: indicators.feed_table(spark, path).read(),
     "silences": lambda spark, path: silence.read_silences(silence.silence_table(spark, path)),
-    "scores": lambda spark, path: modelling.scores_table(spark, path).read(),
-    "risks": lambda spark, path: scoring.live_scores_table(spark, path).read(),
+    "scores": lambda spark, path: modelling.ScoresTable(spark, path).read(),
+    "risks": lambda spark, path: scoring.live_ScoresTable(spark, path).read(),
 }
 
 
@@ -231,10 +231,9 @@ def live_risks(
     """Keep each repo's risk for the running week current."""
     watched = _watchlist(spark, watchlist)
     archived, stored = bronze_table(spark, bronze).read(), raw_table(spark, raw).read()
-    history = events.with_live_events(archived, stored, watched)
-    risks = scoring.live_scores_table(spark, table)
+    risks = scoring.live_ScoresTable(spark, table)
     return scoring.start_risk_scoring(
-        open_topic(spark, topic), watched, history, model, as_of, risks, checkpoint, pace
+        open_topic(spark, topic), watched, archived, stored, model, as_of, risks, checkpoint, pace
     )
 
 

@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.times import utc_date
 from ebbwatch.risk import metrics, validation
 from ebbwatch.risk.labels import TRAINING_TABLE, with_labels
 from ebbwatch.risk.model import ModelSettings, RiskModel, saved_tuning, train
 from ebbwatch.risk.scores import SCORE_HISTORY, score_history
-from ebbwatch.schemas import WEEK_KEY
-from ebbwatch.sources.parquet import KeyedTable, ParquetTable
+from ebbwatch.sources.parquet import ParquetTable
 from ebbwatch.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,19 @@ log = logging.getLogger(__name__)
 MIN_PRECISION = 0.5
 
 
+class ScoresTable(ParquetTable):
+    """Every repo's risk and rank in every scored week, with a partition for each week."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, SCORE_HISTORY, partition_by=["week"])
+
+    def read(self) -> DataFrame:
+        return super().read().drop("week")
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+        return super()._write(rows.withColumn("week", utc_date("week_start")), mode, **options)
+
+
 def write_training_table(calendar: DataFrame, path: str) -> DataFrame:
     """Store the calendar features with their labels, and return the stored table."""
     table = ParquetTable(calendar.sparkSession, path, TRAINING_TABLE)
@@ -27,15 +40,10 @@ def write_training_table(calendar: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def scores_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Every repo's risk and rank in every scored week."""
-    return KeyedTable(spark, path, SCORE_HISTORY, WEEK_KEY)
-
-
 def write_scores(calendar: DataFrame, model_path: str, path: str) -> DataFrame:
     """Store every repo's weekly risks under a saved model, and return the stored table."""
     spark = calendar.sparkSession
-    table = scores_table(spark, path)
+    table = ScoresTable(spark, path)
     rows = table.replace(score_history(RiskModel.load(spark, model_path), calendar))
     log.info("scores: %d rows written", rows)
     return table.read()

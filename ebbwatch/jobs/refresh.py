@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import as_utc, monday_of
 from ebbwatch.jobs.merge_dumps import merge_dumps
-from ebbwatch.jobs.modelling import scores_table
+from ebbwatch.jobs.modelling import ScoresTable
 from ebbwatch.jobs.retention import RETENTION_DAYS, trim_bronze
 from ebbwatch.operators.events import dated
 from ebbwatch.operators.watchlist import Watchlist
@@ -17,7 +17,7 @@ from ebbwatch.operators.weekly import calendar_features
 from ebbwatch.risk.model import RiskModel
 from ebbwatch.risk.scores import alert_changes, score_history
 from ebbwatch.sources.files import read_dump_lines
-from ebbwatch.sources.parquet import KeyedTable, ParquetTable
+from ebbwatch.sources.parquet import ParquetTable
 from ebbwatch.sources.tables import bronze_table, weekly_folder
 
 ALERT_CHANGES = (
@@ -56,7 +56,7 @@ def refresh_week(
     merge_dumps(lines, watchlist, bronze.read(), weekly, add_to=bronze)
     trim_bronze(spark, state.bronze, as_utc(as_of).date(), days)
 
-    week, scores = monday_of(as_of) - timedelta(weeks=1), scores_table(spark, state.scores)
+    week, scores = monday_of(as_of) - timedelta(weeks=1), ScoresTable(spark, state.scores)
     features = calendar_features(weekly.read(), F.lit(week)).where(F.col("week_start") == week)
     _add_week(scores, score_history(model, features), week)
     alerts = ParquetTable(spark, f"{state.alerts.rstrip('/')}/week={week.date()}", ALERT_CHANGES)
@@ -71,16 +71,14 @@ def refresh_week(
     return report.select(columns)
 
 
-def _add_week(scores: KeyedTable, scored: DataFrame, week: datetime) -> None:
-    """Upsert a week's scores. Earlier weeks keep theirs, and only cease to be the latest."""
+def _add_week(scores: ScoresTable, scored: DataFrame, week: datetime) -> None:
+    """Store a week's scores. Earlier weeks keep theirs, and only cease to be the latest."""
     scores.create_if_missing()
-    with scores.revisions.next() as revision:
-        stored = scores.read(revision)
-        is_latest = stored.where(F.col("week_start") > week).isEmpty()
-        overtaken = stored.where(F.col("is_latest") & (F.col("week_start") < week))
-        scores.upsert(
-            revision,
-            scored.withColumn("is_latest", F.lit(is_latest)).unionByName(
-                overtaken.withColumn("is_latest", F.lit(False))
-            ),
+    stored = scores.read()
+    is_latest = stored.where(F.col("week_start") > week).isEmpty()
+    overtaken = stored.where(F.col("is_latest") & (F.col("week_start") < week))
+    scores.replace_partitions(
+        scored.withColumn("is_latest", F.lit(is_latest)).unionByName(
+            overtaken.withColumn("is_latest", F.lit(False))
         )
+    )

@@ -11,7 +11,6 @@ from ebbwatch.functions.times import parse_instant, utc_date
 from ebbwatch.operators.columns import with_column_once
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import TRACKED_TYPES
-from ebbwatch.sources.id_blocks import absent_from
 
 _HEADER = (
     "id: string, type: string, repo: struct<name: string>, actor: struct<login: string>, "
@@ -91,12 +90,6 @@ def dumps_to_bronze(lines: DataFrame, watchlist: Watchlist, *extra: Column | str
     return flatten(_with_payloads(_tracked_and_watched(_envelopes(lines), watchlist)), *extra)
 
 
-def with_live_events(bronze: DataFrame, raw_events: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """The dated events of bronze, plus the countable live events whose id it lacks."""
-    live = from_raw(absent_from(raw_events, lambda _: dated(bronze).select("id").distinct()))
-    return dated(bronze).select(live.columns).unionByName(countable(live, watchlist))
-
-
 def to_messages(archive_events: DataFrame, watchlist: Watchlist) -> DataFrame:
     """Tracked archive events of watched repos as one-line JSON messages, timed by their dump.
 

@@ -37,9 +37,8 @@ def stream_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed of the newest events current over the topic, and return its last state."""
     inputs = Inputs(spark, data_dir)
     table, checkpoint = feed_table(spark, inputs.scratch / "feed"), inputs.scratch / "checkpoint"
-    start_live_feed(
-        inputs.replay_topic(), inputs.copy_raw_table(), table, checkpoint, inputs.pace()
-    ).awaitTermination()
+    raw = raw_table(spark, inputs.path("stored_events"))
+    start_live_feed(inputs.replay_topic(), raw, table, checkpoint, inputs.pace()).awaitTermination()
     return table.read()
 
 

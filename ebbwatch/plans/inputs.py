@@ -28,9 +28,6 @@ class Inputs(Capture):
     def bronze(self) -> DataFrame:
         return events.to_bronze(self.read("archive_events"), self.watchlist)
 
-    def bronze_with_live(self) -> DataFrame:
-        return events.with_live_events(self.bronze(), self.read("stored_events"), self.watchlist)
-
     def live_events(self) -> DataFrame:
         return events.from_raw(self.read("stored_events"))
 

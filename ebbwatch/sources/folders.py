@@ -23,6 +23,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_single_file(self) -> bool:
+        return self._fs.getFileStatus(self._at("")).isFile()
+
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))
 

@@ -67,6 +67,8 @@ class IdTable(ParquetTable):
 
     def read_blocks(self, blocks: Blocks) -> DataFrame:
         """The rows in some id blocks, and in any files that another tool has put beside them."""
+        if self.folder.is_single_file():
+            return self.read()
         return self._read(self.folder.names(f"{{{block_folders(blocks)},*.parquet}}"))
 
     def insert_absent(self, rows: DataFrame) -> int:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.sources.folders import Folder
@@ -19,6 +20,7 @@ from ebbwatch.sources.scratch import no_rows
 
 # Superseded folders stay for this many revisions, so that running reads can finish.
 _REVISIONS_KEPT = 8
+_HINT = "latest.json"
 
 
 @dataclass
@@ -61,20 +63,16 @@ class RevisionLog:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._home = Folder(spark, path)
-        self._latest = 0
         self._made_in_this_run: set[str] = set()
         self._recently_live: deque[set[str]] = deque(maxlen=_REVISIONS_KEPT)
 
     def current(self) -> Revision:
         """The latest committed revision; number 0 if there is none."""
-        if not self._home.exists(_manifest(self._latest)):
-            manifests = self._home.names("manifest-*.json")
-            if not manifests:
-                return Revision(self._spark, self._home)
-            self._latest = self._home.read_json(manifests[-1])["number"]
-        while self._home.exists(_manifest(self._latest + 1)):
-            self._latest += 1
-        return Revision(self._spark, self._home, **self._home.read_json(_manifest(self._latest)))
+        number = self._recent_number()
+        while self._home.exists(_manifest(number + 1)):
+            number += 1
+        saved = self._home.read_json(_manifest(number)) if number else {}
+        return Revision(self._spark, self._home, **saved)
 
     def superseded(self) -> list[str]:
         """The paths that earlier runs have left behind, and that no recent revision needs."""
@@ -93,8 +91,17 @@ class RevisionLog:
         content = {"number": revision.number, "parts": revision.parts, "notes": revision.notes}
         self._home.write_json(f"{manifest}.draft", content)
         self._home.rename(f"{manifest}.draft", manifest)
+        self._home.write_json(_HINT, revision.number)
         self._remove_superseded(revision, manifest)
 
+    def _recent_number(self) -> int:
+        """The hint's number. Only if that is missing or being written are the manifests listed."""
+        try:
+            return self._home.read_json(_HINT)
+        except (Py4JJavaError, ValueError):
+            manifests = self._home.names("manifest-*.json")
+            return self._home.read_json(manifests[-1])["number"] if manifests else 0
+
     def _remove_superseded(self, revision: Revision, manifest: str) -> None:
         made_now = {manifest, *revision.written}
         self._made_in_this_run |= made_now

@@ -1,7 +1,7 @@
 """Keep each repo's abandonment risk for the running week current.
 
 A repo's row holds everything its features depend on, in a form that new events can be added to:
-its first event, this week's counts, and its pushes and stars over the baseline weeks.
+its first week, this week's counts, and its pushes and stars over the baseline weeks.
 """
 
 from datetime import datetime, timedelta
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbwatch.functions.times import WEEK, monday_of, periods_between, week_start
+from ebbwatch.functions.times import WEEK, monday_of, periods_between
 from ebbwatch.operators.events import countable, from_raw
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.operators.weekly import with_scores
+from ebbwatch.operators.weekly import counts_with_live, weekly_counts, with_scores
 from ebbwatch.risk.model import RiskModel
-from ebbwatch.schemas import BASELINE_COLUMN, BASELINE_WEEKS, COUNT_COLUMN, COUNTS, WEEKLY
+from ebbwatch.schemas import BASELINE_COLUMN, BASELINE_WEEKS, COUNTS, WEEKLY
 from ebbwatch.sources.journal import Journal
 from ebbwatch.sources.parquet import KeyedTable
 from ebbwatch.sources.topics import Topic
@@ -29,21 +29,22 @@ _EARLIER = {name: f"earlier_{name}" for name in BASELINE_COLUMN}
 def live_scores_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each repo's features, risk and flag for the running week."""
     earlier = ", ".join(f"{name} bigint" for name in _EARLIER.values())
-    schema = f"{WEEKLY}, risk double, flagged boolean, first_event_at timestamp, {earlier}"
+    schema = f"{WEEKLY}, risk double, flagged boolean, first_week timestamp, {earlier}"
     return KeyedTable(spark, path, schema, ["repo_name"])
 
 
 def start_risk_scoring(
     topic: Topic,
     watchlist: Watchlist,
-    history: DataFrame,
+    archived: DataFrame,
+    raw_events: DataFrame,
     model_path: str,
     running_week: datetime,
     table: KeyedTable,
     checkpoint: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Score every repo in the flat ``history`` events, then rescore those that the topic adds to.
+    """Score every repo of the flat archive and the raw table, then those that the topic adds to.
 
     Events of later weeks are ignored. A table serves one week; start a new one for the next.
     """
@@ -51,13 +52,16 @@ def start_risk_scoring(
     if table.revisions.current().number == 0:
         with table.revisions.next() as revision:
             revision.notes["week"] = week.isoformat()
-            _HISTORY.record(revision, history.select("id").distinct())
-            table.rewrite(revision, _scored(_tallies(history, week), week, model))
+            live = from_raw(raw_events)
+            counted = countable(archived.select(live.columns).union(live), watchlist)
+            _HISTORY.record(revision, counted.select("id").distinct())
+            counts = counts_with_live(archived, raw_events, watchlist)
+            table.rewrite(revision, _scored(_tallies(counts, week), week, model))
     if (served := table.revisions.current().notes["week"]) != week.isoformat():
         raise ValueError(f"{table.folder.path} holds the scores of the week of {served}")
 
     def update(step: Step) -> None:
-        added = _tallies(countable(from_raw(step.new_events), watchlist), week)
+        added = _tallies(weekly_counts(countable(from_raw(step.new_events), watchlist)), week)
         stored = table.lookup(step.revision, added.select("repo_name"))
         tallies = added.unionByName(stored.select(added.columns))
         table.upsert(step.revision, _scored(tallies, week, model))
@@ -65,27 +69,25 @@ def start_risk_scoring(
     return start_view(topic, table, update, checkpoint, pace, counted=_HISTORY)
 
 
-def _tallies(events: DataFrame, week: datetime) -> DataFrame:
-    """What each event up to the end of the week adds to its repo's row."""
-    event_ts = F.col("event_ts")
-    in_baseline = (event_ts >= week - timedelta(weeks=BASELINE_WEEKS)) & (event_ts < week)
-    tallies = []
-    for event_type, name in COUNT_COLUMN.items():
-        is_of_type = F.col("type") == event_type
-        tallies.append((is_of_type & (event_ts >= week)).cast("bigint").alias(name))
-        if name in _EARLIER:
-            tallies.append((is_of_type & in_baseline).cast("bigint").alias(_EARLIER[name]))
-    so_far = events.where(event_ts < week + timedelta(weeks=1))
-    return so_far.select("repo_name", event_ts.alias("first_event_at"), *tallies)
+def _tallies(counts: DataFrame, week: datetime) -> DataFrame:
+    """What the weekly counts up to the running week add to their repos' rows."""
+    start = F.col("week_start")
+    in_baseline = (start >= week - timedelta(weeks=BASELINE_WEEKS)) & (start < week)
+    return counts.where(start <= week).select(
+        "repo_name",
+        start.alias("first_week"),
+        *[F.when(start == week, F.col(name)).otherwise(0).alias(name) for name in COUNTS],
+        *[F.when(in_baseline, F.col(name)).otherwise(0).alias(_EARLIER[name]) for name in _EARLIER],
+    )
 
 
 def _scored(tallies: DataFrame, week: datetime, model: RiskModel) -> DataFrame:
     """Add up each repo's tallies, derive its calendar features for the week and score them."""
     repos = tallies.groupBy("repo_name").agg(
-        F.min("first_event_at").alias("first_event_at"),
+        F.min("first_week").alias("first_week"),
         *[F.sum(name).alias(name) for name in (*COUNTS, *_EARLIER.values())],
     )
-    weeks_known = periods_between(week_start("first_event_at"), F.lit(week), WEEK)
+    weeks_known = periods_between("first_week", F.lit(week), WEEK)
     baseline_weeks = F.least(weeks_known, F.lit(BASELINE_WEEKS))
     averages = {
         average: F.try_divide(_EARLIER[count], baseline_weeks)

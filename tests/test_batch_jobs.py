@@ -10,7 +10,7 @@ from ebbwatch import schemas
 from ebbwatch.jobs.backfill import backfill_raw_table
 from ebbwatch.jobs.dashboard import refresh_dashboard
 from ebbwatch.jobs.merge_dumps import merge_dumps
-from ebbwatch.jobs.modelling import scores_table, write_scores
+from ebbwatch.jobs.modelling import ScoresTable, write_scores
 from ebbwatch.jobs.rebuild import RebuildReport, rebuild
 from ebbwatch.jobs.refresh import StoredState, refresh_week
 from ebbwatch.jobs.retention import trim_bronze
@@ -179,7 +179,7 @@ def test_a_weekly_run_can_be_repeated_after_its_trim(spark, tmp_path, rebuild_fr
     state = StoredState(*(str(tmp_path / field.name) for field in fields(StoredState)))
     RiskModel(None, constant=0.45, threshold=0.4).save(spark, state.model)
     earlier = write_scores(calendar_features(weekly.read()), state.model, state.scores).count()
-    model, scores = (tmp_path / "model" / "model.json").stat(), scores_table(spark, state.scores)
+    model, scores = (tmp_path / "model" / "model.json").stat(), ScoresTable(spark, state.scores)
 
     def run():
         watchlist, dumps = watching("acme/api", "acme/web"), str(tmp_path / "new.json")
