@@ -1,11 +1,12 @@
 """Running a function over Arrow batches, and adding results to rows whatever their columns."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -13,6 +14,7 @@ from pyspark.sql.types import DataType, StructType
 from ebbwatch.operators.columns import with_column_once
 
 _ROWS_PER_BATCH = 10_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def batched(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
@@ -67,5 +69,16 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle files as it ends, for steps that store their results."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _python_rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     return zip(*[(value.as_py() for value in column) for column in columns])

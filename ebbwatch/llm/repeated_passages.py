@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.frames import batched, document_key, flat_map, unused_name
+from ebbwatch.llm.frames import batched, document_key, flat_map, releasing_shuffles, unused_name
 from ebbwatch.llm.suffix_automaton import SuffixAutomaton
 from ebbwatch.llm.words import RollingHash, hash_words, utf8
 from ebbwatch.operators.joins import BROADCAST_BYTES, join_side, splittable_join
@@ -74,9 +74,9 @@ def with_repeats_removed(
     doc_key = document_key(id_column, text_column)
     texts = docs.select(doc_key.alias("doc"), utf8(text_column).alias("text"))
     key, spans = unused_name(docs, "doc_key"), unused_name(docs, "spans")
-    found = join_side(
-        _merged(_repeats(texts, settings)), 32 * F.size("spans"), settings.broadcast_bytes
-    )
+    with releasing_shuffles(docs.sparkSession):
+        merged = _merged(_repeats(texts, settings))
+        found = join_side(merged, 32 * F.size("spans"), settings.broadcast_bytes)
     affected_text = F.when(F.col(spans).isNotNull(), utf8(text_column))
     shortened = batched(_without_spans, "binary")(affected_text, spans).cast("string")
     removed = F.coalesce(spans, F.array())
