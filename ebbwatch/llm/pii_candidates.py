@@ -135,7 +135,7 @@ PATTERNS = (
     Pattern("address", _DIGIT, rf"(?<![\w.-])([0-9]{{1,5}}(?: {_NAME}){{2,4}})"),
     Pattern("secret", _DIGIT, r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?![0-9-]++\b)([\w-]{20,}+)"),
     Pattern("secret", "AKIA", r"\b(AKIA[A-Z]{16})\b"),
-    Pattern("name", rf"{_NAME} {_NAME}", rf"\b(?=({_NAME} {_NAME}))"),
+    Pattern("name", rf"{_NAME} {_NAME}", rf"\b(?=(({_NAME}) (?!\2\b){_NAME}))"),
     Pattern("name", _TITLE, rf"\b{_TITLE}({_NAME})(?! {_NAME})"),
 )
 KINDS = tuple(dict.fromkeys(pattern.kind for pattern in PATTERNS))

@@ -93,7 +93,7 @@ REGEX_LABELERS = (
     Labeler("decisive_pattern", 1, 0.98, lambda span: span["certain"]),
     Labeler("passes_check", 1, 0.88, lambda span: span["checks_out"]),
     Labeler("fails_check", -1, 0.8, lambda span: ~span["checks_out"]),
-    Labeler("filler", -1, 0.95, lambda span: span["value"].rlike(r"(\w)\1{7}|^(\S+) \2$")),
+    Labeler("filler", -1, 0.95, lambda span: span["value"].rlike(r"(\w)\1{7}")),
     Labeler("digest_or_slug", -1, 0.7, _value("secret", r"^[\p{XDigit}-]+$|^([a-z]+[-_]){3}")),
 )
 GAZETTEER_LABELERS = (
