@@ -4,12 +4,15 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import batched, with_fields
 from ebbwatch.llm.words import text_or_empty
+from ebbwatch.operators.joins import join_side
 
+MAX_TURNS = 1000
+_LAST_BLOCK = 2**63 - 1
 _MARKER = re.compile(r"<[^<>\\]+>")
 
 
@@ -54,16 +57,40 @@ class ChatTemplate:
         return "".join(pieces), spans
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     """``conv_id`` and its ``turns``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A null role or text is empty, and rows without an id make one conversation. Rows without a turn
-    come last, ties are ordered by role and text, and repeated rows are kept. A conversation is one
-    training example, and like a document it must fit in a row.
+    come last, ties are ordered by role and text, and repeated rows are kept.
+
+    A conversation of up to ``max_turns`` is one row, marked ``whole``. A longer one is spread over
+    the tasks by ranges of its turn numbers, and cut into rows of at most that many turns, which
+    sort by ``part``. Their formatted texts, joined in that order, are the conversation's.
     """
-    turn = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    placed = F.struct(F.col("turn").isNull(), "turn", turn.alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed))["said"].alias("turns"))
+    if max_turns < 1:
+        raise ValueError("a part needs a turn")
+    lengths = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    too_long = join_side(lengths.where(F.col("count") > max_turns))
+    said = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    whole = F.col("count").isNull()
+    block = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(_LAST_BLOCK))
+    placed = (
+        rows.select("conv_id", "turn", said.alias("said"))
+        .join(too_long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .select(
+            "conv_id",
+            whole.alias("whole"),
+            F.when(~whole, block).alias("block"),
+            F.struct(F.col("turn").isNull(), "turn", "said").alias("placed"),
+        )
+    )
+    in_block = Window.partitionBy("conv_id", "whole", "block").orderBy("placed")
+    return (
+        placed.withColumn("piece", F.ceil(F.row_number().over(in_block) / max_turns))
+        .groupBy("conv_id", "whole", "block", "piece")
+        .agg(F.sort_array(F.collect_list("placed"))["said"].alias("turns"))
+        .select("conv_id", "whole", F.struct("block", "piece").alias("part"), "turns")
+    )
 
 
 def with_formatted(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
