@@ -59,16 +59,14 @@ def first_sightings(opened: DataFrame, *extra: str) -> DataFrame:
     return first_per_key(copies.where(F.col("id").isNotNull()), "id", ["poll_id", "element_no"])
 
 
-def first_elements(pages: DataFrame) -> DataFrame:
-    """Each id text's first element as a message, with its ``id`` and ``type``.
+def page_elements(pages: DataFrame) -> DataFrame:
+    """Each element's ``id`` and ``message``, and the ``outcome`` of its page.
 
-    Whatever has no id is gathered by the ``outcome`` of its page, and ``rows`` says how many such
-    pages or elements there were. One pass thus gives both the events and the failures.
+    A page without elements gives one row without an id. The pages may be a stream.
     """
     opened = open_pages(pages.withColumn("source", F.col("body")))
     texts = F.when(F.col("events").isNotNull(), array_elements(F.col("source")))
     elements = F.arrays_zip(F.col("events").alias("event"), texts.alias("value"))
-    copies = opened.select("*", F.posexplode_outer(elements).alias("slot", "element"))
     message = F.struct(
         F.col("element.event.type").alias("type"),
         F.col("poll_id").alias("seq"),
@@ -76,9 +74,19 @@ def first_elements(pages: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("arrived_at"),
         F.col("element.value").alias("value"),
     )
-    first = F.min_by(message, F.struct("poll_id", "slot"))
+    copies = opened.select("*", F.posexplode_outer(elements).alias("slot", "element"))
+    return copies.select("element.event.id", "outcome", message.alias("message"))
+
+
+def first_elements(elements: DataFrame) -> DataFrame:
+    """Of the ``page_elements``, each id text's first as a message, with its ``id`` and ``type``.
+
+    Whatever has no id is gathered by the ``outcome`` of its page, and ``rows`` says how many such
+    pages or elements there were. One pass thus gives both the events and the failures.
+    """
+    first = F.min_by("message", F.struct("message.seq", "message.slot"))
     return (
-        copies.groupBy(F.col("element.event.id").alias("id"), "outcome")
+        elements.groupBy("id", "outcome")
         .agg(first.alias("first"), F.count("*").alias("rows"))
         .select("id", "outcome", "rows", "first.*")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbwatch.operators.events import tracked
-from ebbwatch.operators.pages import FAILURES, first_elements
+from ebbwatch.operators.pages import FAILURES, first_elements, page_elements
 from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import TRACKED_TYPES
 from ebbwatch.sources.files import stream_pages
@@ -62,7 +62,7 @@ def start_relay(
 
     def relay(batch: DataFrame, batch_id: int) -> None:
         counted = Observation()
-        with cached(first_elements(watchlist.keep(batch))) as firsts, memory.next() as revision:
+        with cached(first_elements(batch)) as firsts, memory.next() as revision:
             with staged(_SEEN.unseen(revision, firsts).observe(counted, *tallies)) as unseen:
                 events = unseen.where(F.col("id").isNotNull())
                 topic.publish(tracked(events), delivery_name(batch, batch_id))
@@ -70,4 +70,4 @@ def start_relay(
         failures = {name: count for name in FAILURES if (count := counted.get[name])}
         report(RelayReport(batch_id, counted.get["published"], failures))
 
-    return start_batches(pages, relay, checkpoint, pace)
+    return start_batches(page_elements(watchlist.keep(pages)), relay, checkpoint, pace)

@@ -30,7 +30,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number. After a crash, one comes again.
 
-    The stream starts where the progress recorded under ``checkpoint`` left off.
+    The stream starts where the progress recorded under ``checkpoint`` left off. Work that goes row
+    by row, such as parsing, belongs in ``stream``: it is then declared once, not for every batch.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
