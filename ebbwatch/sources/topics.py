@@ -1,6 +1,7 @@
 """The event topic: unkeyed messages, each one whole event as UTF-8 JSON."""
 
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,10 +96,11 @@ def records_to_messages(records: DataFrame) -> DataFrame:
 def land(rows: DataFrame, folder: Folder, name: str, min_files: int = 0) -> None:
     """Write rows so that a file stream meets all their files at once, and before any later ones.
 
-    Empty files make up ``min_files``, for streams that are to take one delivery per batch.
+    Empty files make up ``min_files``, for streams that are to take one delivery per batch. Each
+    attempt has a hidden folder of its own, so it removes nothing that a crashed run has left.
     """
-    hidden = f"_incoming/{name}"
-    rows.write.mode("overwrite").parquet(folder / hidden)
+    hidden = f"_incoming/{name}-{uuid4().hex}"
+    rows.write.parquet(folder / hidden)
     if min_files:
         for _ in range(min_files - len(folder.names(f"{hidden}/part-*"))):
             rows.limit(0).write.mode("append").parquet(folder / hidden)
