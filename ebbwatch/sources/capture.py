@@ -5,7 +5,7 @@ scratch folder in the form in which they first arrived.
 """
 
 import math
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,15 @@ class Capture:
         self.spark = spark
         self._folder = Folder(spark, str(data_dir))
         self._batches = batches
+        self._scratch: Folder | None = None
+        self._scratch_lock = Lock()
 
-    @cached_property
+    @property
     def scratch(self) -> Folder:
-        """Where replayed inputs and the outputs of jobs go."""
-        return scratch_folder(self.spark)
+        """Where replayed inputs and the outputs of jobs go. It is made when first needed."""
+        with self._scratch_lock:
+            self._scratch = self._scratch or scratch_folder(self.spark)
+        return self._scratch
 
     def path(self, table: str) -> str:
         return self._folder / f"{table}.parquet"

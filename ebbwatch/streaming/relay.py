@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.concurrency import side_by_side
 from ebbwatch.operators.events import tracked
 from ebbwatch.operators.pages import FAILURES, first_elements, page_elements
 from ebbwatch.operators.watchlist import Watchlist
@@ -65,8 +66,11 @@ def start_relay(
         with cached(first_elements(batch)) as firsts, memory.next() as revision:
             with staged(_SEEN.unseen(revision, firsts).observe(counted, *tallies)) as unseen:
                 events = unseen.where(F.col("id").isNotNull())
-                topic.publish(tracked(events), delivery_name(batch, batch_id))
-                _SEEN.record(revision, events.select("id"))
+                side_by_side(
+                    batch.sparkSession,
+                    lambda: topic.publish(tracked(events), delivery_name(batch, batch_id)),
+                    lambda: _SEEN.record(revision, events.select("id")),
+                )
         failures = {name: count for name in FAILURES if (count := counted.get[name])}
         report(RelayReport(batch_id, counted.get["published"], failures))
 
