@@ -2,7 +2,9 @@
 
 Words are runs of letters and digits, without case. A *seed* is the hash of ``min_match``
 consecutive words. Joining seeds finds the items that a document could cover well enough, and
-greedy string tiling then measures how much of each it does cover.
+greedy string tiling then measures how much of each it does cover. A Bloom filter of the
+benchmark's seeds keeps nearly all others out of the join, which therefore grows with the matches
+and not with the corpus.
 """
 
 import re
@@ -13,14 +15,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.bloom import BloomFilter
 from ebbwatch.llm.frames import batched, document_key, unused_name, with_fields
 from ebbwatch.llm.tiling import Tile, Tiler
-from ebbwatch.llm.words import RollingHash, hash_words, utf8
+from ebbwatch.llm.words import RollingHash, hash_words, plain_words, utf8
 from ebbwatch.operators.columns import with_column_once
 from ebbwatch.operators.joins import BROADCAST_BYTES, join_side, splittable_join
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import materialize, materialize_measured
 
-_WORD = re.compile(r"[^\W_]+")
+_SEPARATOR_BEYOND_ASCII = re.compile(r"[^\x00-\x7f\w]")
 _TILES = "array<array<struct<item_start: int, text_start: int, length: int>>>"
 
 
@@ -30,13 +33,15 @@ class TilingSettings:
 
     They must also cover ``min_covered`` words, or all of a shorter item, so that one stock phrase
     does not count. Seeds that more than ``common_seed_items`` items share are left out of the join
-    wherever that cannot lose a leak.
+    wherever that cannot lose a leak. The filter of seeds takes four bytes for each, but at most
+    ``filter_bytes`` in each Python worker, and has no effect on the result.
     """
 
     min_match: int = 4
     threshold: float = 0.5
     min_covered: int = 10
     common_seed_items: int = 16
+    filter_bytes: int = BROADCAST_BYTES
     broadcast_bytes: int = BROADCAST_BYTES
 
     def __post_init__(self) -> None:
@@ -80,7 +85,9 @@ def drop_contaminated(
 
 
 def tokens_of(text: bytes) -> np.ndarray:
-    return hash_words(_WORD.findall(text.decode(errors="replace").casefold()))
+    if not text.isascii():
+        text = _SEPARATOR_BEYOND_ASCII.sub(" ", text.decode(errors="replace").casefold()).encode()
+    return hash_words(plain_words(text))
 
 
 def _with_leak_list(
@@ -125,7 +132,7 @@ def _items(benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
             F.xxhash64(F.to_json(F.struct("item_id", "text"))).alias("item"),
             "item_id",
             batched(tokens_of, "array<bigint>")(text).alias("tokens"),
-            _seeds(text, settings).alias("seeds"),
+            batched(partial(_seeds, settings=settings), "array<bigint>")(text).alias("seeds"),
         )
     )
     needed = F.greatest(share, F.least(words, F.lit(settings.min_covered))).cast("int")
@@ -160,12 +167,14 @@ def _seed_index(items: DataFrame, settings: TilingSettings) -> DataFrame:
 
 def _suspects(texts: DataFrame, items: DataFrame, settings: TilingSettings) -> DataFrame:
     """Per ``doc``, the ``items`` whose shared seeds cover enough. Tiles can cover no more."""
-    index = join_side(_seed_index(items, settings), 0, settings.broadcast_bytes)
-    seeds = texts.select(
-        "doc", F.explode(_seeds(F.col("text"), settings, distinct=True)).alias("seed")
+    index, count = materialize_measured(_seed_index(items, settings), F.count("*"))
+    indexed = BloomFilter(index.select("seed"), count, settings.filter_bytes)
+    likely_seeds = batched(
+        lambda text: np.unique(indexed.possible_members(_seeds(text, settings))), "array<bigint>"
     )
     pairs = (
-        seeds.join(index, "seed")
+        texts.select("doc", F.explode(likely_seeds("text")).alias("seed"))
+        .join(join_side(index, 0, settings.broadcast_bytes), "seed")
         .groupBy("doc", "item", "needed")
         .agg(_words_covered(settings).alias("covered"))
         .where("covered >= needed")
@@ -186,17 +195,8 @@ def _words_covered(settings: TilingSettings) -> Column:
     return F.size(F.array_distinct(F.flatten(under)))
 
 
-def _seeds(text: Column, settings: TilingSettings, distinct: bool = False) -> Column:
-    min_match = settings.min_match
-
-    def seeds_of(value: bytes) -> np.ndarray:
-        seeds = RollingHash(tokens_of(value)).windows(min_match)
-        if distinct and len(seeds):
-            seeds.sort()
-            return seeds[np.append(True, seeds[1:] != seeds[:-1])]
-        return seeds
-
-    return batched(seeds_of, "array<bigint>")(text)
+def _seeds(text: bytes, settings: TilingSettings) -> np.ndarray:
+    return RollingHash(tokens_of(text)).windows(settings.min_match)
 
 
 def _tile(text: bytes | None, items: list[list[int]], min_match: int) -> list[list[Tile]] | None:

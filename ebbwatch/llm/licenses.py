@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm.frames import batched, with_fields
 from ebbwatch.llm.license_templates import TEMPLATES, Template
-from ebbwatch.llm.words import utf8
+from ebbwatch.llm.words import plain_words, utf8
 
-_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 _MAX_ANCHORS = 8
 # A notice may drift from its template by one word in so many.
 _WORDS_PER_DRIFT = 5
@@ -52,7 +51,7 @@ class LicenseIndex:
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
         self._entries: list[_Entry] = []
         for number, (label, text, key_phrases) in enumerate(templates):
-            words = license_words(text.encode())
+            words = plain_words(text.encode())
             if not words:
                 raise ValueError(f"a template for {label} has no words")
             rarest = sorted(set(words), key=lambda word: (-idf[word], word))
@@ -60,7 +59,7 @@ class LicenseIndex:
             for offset, word in enumerate(words):
                 if word in anchors:
                     self.postings.setdefault(word, []).append((number, offset))
-            phrases = [_spaced(license_words(phrase.encode())) for phrase in key_phrases or [text]]
+            phrases = [_spaced(plain_words(phrase.encode())) for phrase in key_phrases or [text]]
             drift = len(words) // _WORDS_PER_DRIFT if key_phrases else 0
             quorum = math.ceil(len(anchors) / 2) if key_phrases else len(anchors)
             self._entries.append(_Entry(label, words, phrases, drift, quorum))
@@ -110,10 +109,10 @@ def build_index(
 
     One count per word of the templates is collected. In an empty corpus all are equally rare.
     """
-    vocabulary = {word for template in templates for word in license_words(template.text.encode())}
+    vocabulary = {word for template in templates for word in plain_words(template.text.encode())}
     # The empty word stands for the document itself, which counts the documents in the same pass.
     present = batched(
-        lambda text: [b"", *vocabulary.intersection(license_words(text))], "array<binary>"
+        lambda text: [b"", *vocabulary.intersection(plain_words(text))], "array<binary>"
     )
     found = docs.select(F.explode(present(utf8(text_column))).alias("word"))
     frequency = Counter({bytes(word): n for word, n in found.groupBy("word").count().collect()})
@@ -134,16 +133,12 @@ def with_licenses(
     """
 
     def scan(text: bytes) -> tuple[int, list[Match]]:
-        words = license_words(text)
+        words = plain_words(text)
         return len(words), index.matches(words, min_score)
 
     return with_fields(docs, batched(scan, _FOUND)(utf8(text_column)))
 
 
-def license_words(text: bytes) -> list[bytes]:
-    return text.lower().translate(_WORD_BYTES).split()
-
-
 def _spaced(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 

@@ -13,6 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
@@ -34,6 +35,11 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("bigint")
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """The runs of digits, ASCII letters and characters beyond ASCII, with A-Z lower-cased."""
+    return text.lower().translate(_WORD_BYTES).split()
+
+
 def hash_words(words: Sequence[bytes | str]) -> np.ndarray:
     """A signed 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)

@@ -1,4 +1,6 @@
 import random
+import re
+import sys
 
 import numpy as np
 import pytest
@@ -6,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ebbwatch.llm import queries
-from ebbwatch.llm.decontamination import TilingSettings, drop_contaminated, with_leaks
+from ebbwatch.llm.decontamination import TilingSettings, drop_contaminated, tokens_of, with_leaks
 from ebbwatch.llm.tiling import Tiler
 from ebbwatch.llm.words import hash_words
 from tests.building import frame
@@ -49,6 +51,13 @@ def test_tiles_equal_those_of_brute_force(item, text, min_match):
     assert tiles == greedy_tiles(item, text, min_match)
 
 
+@pytest.mark.parametrize("codes", [range(128), range(0xD800), range(0xE000, sys.maxunicode + 1)])
+def test_words_are_runs_of_letters_and_digits_in_any_script_and_case(codes):
+    text = " ".join(f"a{chr(code)}B" for code in codes)
+    expected = hash_words(re.findall(r"[^\W_]+", text.casefold()))
+    assert np.array_equal(tokens_of(text.encode()), expected)
+
+
 def test_a_text_of_one_word_repeated_is_tiled_without_listing_all_matches():
     assert Tiler(np.ones(200_000, np.int64), 4).tiles(np.ones(2_000, np.int64)) == [(0, 0, 2_000)]
 
@@ -79,7 +88,8 @@ def test_leaks_are_found_however_arranged(spark, as_if_large, broadcast_bytes):
     assert ("BroadcastExchange" in plan_of(found)) == (broadcast_bytes > 0)
 
 
-def test_the_seed_join_loses_no_leak_although_common_seeds_are_left_out(spark):
+@pytest.mark.parametrize("filter_bytes", [10**6, 0], ids=["roomy filter", "full filter"])
+def test_the_seed_join_loses_no_leak_although_common_seeds_are_left_out(spark, filter_bytes):
     draw = random.Random(5)
 
     def words(count):
@@ -96,7 +106,7 @@ def test_the_seed_join_loses_no_leak_although_common_seeds_are_left_out(spark):
     found = with_leaks(
         documents(map(" ".join, texts)),
         frame(ITEMS, list(enumerate(map(" ".join, items)))),
-        TilingSettings(min_match=3, threshold=0.7, min_covered=1, common_seed_items=2),
+        TilingSettings(3, 0.7, min_covered=1, common_seed_items=2, filter_bytes=filter_bytes),
     )
     assert 0 < len(expected) < len(items) * len(texts) / 2
     assert rows(found.selectExpr("doc_id", "explode(leaks.item_id)")) == expected

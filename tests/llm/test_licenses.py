@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from ebbwatch.llm import queries, queries_sql
 from ebbwatch.llm.license_templates import CORE_MENTIONS, TEMPLATES
-from ebbwatch.llm.licenses import LicenseIndex, build_index, license_words, with_licenses
+from ebbwatch.llm.licenses import LicenseIndex, build_index, with_licenses
+from ebbwatch.llm.words import plain_words
 from tests.building import frame
 from tests.comparing import records
 from tests.llm.corpus import (
@@ -29,7 +30,7 @@ def index(spark):
 
 
 def labels(index, text):
-    found = index.matches(license_words(text.encode()), 0.7)
+    found = index.matches(plain_words(text.encode()), 0.7)
     return {match.label for match in found if not match.superseded}
 
 
@@ -43,7 +44,7 @@ def test_each_template_gives_its_own_label_and_no_other(index, template):
 def test_a_notice_may_be_edited_but_needs_its_key_phrases_and_its_order(index):
     edited = NOTICES["mit"].replace("any person", "any natural or legal person")
     edited = edited.replace("merge,", "")
-    [match] = index.matches(license_words(edited.encode()), 0.7)
+    [match] = index.matches(plain_words(edited.encode()), 0.7)
     assert match.label == "mit" and 0.9 < match.score < 1
     assert labels(index, NOTICES["mit"].replace("free of charge", "for a charge")) == set()
     phrases = "permission is hereby granted, free of charge, without restriction"
@@ -62,12 +63,12 @@ def test_anchors_are_the_words_that_are_rare_in_the_corpus(spark):
 )
 def test_no_mention_is_missed_whichever_words_are_rare(text, rarity):
     index = LicenseIndex(CORE_MENTIONS, dict(zip(map(str.encode, WORDS), rarity)))
-    words = license_words(text.encode())
+    words = plain_words(text.encode())
     expected = [
         (start, mention.label)
         for start in range(len(words))
         for mention in CORE_MENTIONS
-        if words[start:][: len(phrase := license_words(mention.text.encode()))] == phrase
+        if words[start:][: len(phrase := plain_words(mention.text.encode()))] == phrase
     ]
     assert [(match.start, match.label) for match in index.matches(words, 1.0)] == expected
 
