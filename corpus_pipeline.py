@@ -36,11 +36,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row as often as the curriculum uses it, from none to three times, in training order.
 
-    A null source is a source of its own, and texts without words are not used.
+    Each epoch of a source runs from easy texts to hard ones. A null source is a source of its own,
+    and texts without words are not used.
     """
     schedules = mixing.schedules_in_turn(docs, CURRICULUM)
-    packed = _packed(docs, "doc_id", "source")
-    positioned = mixing.with_positions(packed, schedules, word_count("document.text"))
+    packed, size = _packed(docs, "doc_id", "source"), word_count("document.text")
+    level = mixing.reading_level("document.text", size)
+    positioned = mixing.with_positions(packed, schedules, size, difficulty=level)
     return mixing.training_order(positioned).select("document.*")
 
 

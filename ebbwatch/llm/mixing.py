@@ -4,7 +4,9 @@ Training runs from position 0 to position 1. A *schedule* lists a source's weigh
 positions, with straight lines between them: ``[3, 1]`` fades, ``[0, 0, 4]`` starts half way, and
 ``[2]`` is constant. Its integral is the source's overall weight, which sets its target. The
 integral up to a position, scaled to the target, is the number of tokens that training has asked of
-the source by then. Inverting that demand gives each document its position.
+the source by then. Documents are drawn at random to meet the target, and each epoch of them is
+lined up from easy to hard. Inverting the demand gives each one in the line its position, and a sort
+by position merges the sources into the training order.
 """
 
 from collections.abc import Sequence
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.frames import unused_name
 from ebbwatch.llm.prefix_sums import PrefixSums
 from ebbwatch.operators.joins import BROADCAST_BYTES, join_side
+from ebbwatch.sources.scratch import materialize, materialize_measured
 
 _PARTITION_TOKENS = 40_000_000
 
@@ -44,50 +47,41 @@ def with_positions(
     settings: MixSettings = MixSettings(),
     source_column: str = "source",
     id_column: str = "doc_id",
+    difficulty: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and the ``positions`` at which a document is used.
 
     ``schedules`` has one row of ``source`` and ``weights`` per source. A null source is one like
-    any other, and a source without a schedule gets a target of 0. A source is read round and round
-    in a fixed shuffled order. A whole document is taken while its middle lies below the target, so
-    the target is missed by at most half a document. Documents of size 0 or null are never taken,
-    and repeated rows are separate documents.
+    any other, and a source without a schedule gets a target of 0. Whole documents are drawn, so the
+    target is missed by at most half a document. Documents of size 0 or null are never taken, and
+    repeated rows are separate documents.
 
-    A large source is summed across many tasks. Only the table of sources passes through one.
+    Each epoch of a source runs from the lowest ``difficulty`` to the highest, nulls first, and
+    shuffles its ties anew. Without one, all documents tie. It has no say in which are drawn.
+
+    The mix is planned on keys alone, and the rows are shuffled once. A large source is summed
+    across many tasks. Only the table of sources passes through one.
     """
-    identifier = F.col(id_column)
-    order = [F.col(source_column), F.xxhash64(F.lit(settings.seed), identifier), identifier]
-    sums = PrefixSums(docs, order, size, _PARTITION_TOKENS)
-    sizes = sums.keys.groupBy(F.col("key.order_0").alias("source")).agg(
-        F.sum("key.size").alias("size")
-    )
-    place, demand = unused_name(docs, "place"), unused_name(docs, "demand")
-    row, source = F.col(place), F.col(demand)
-    demands = join_side(
-        _demands(sizes, schedules, settings.budget * sums.total, settings.max_epochs).select(
-            F.struct("*").alias(demand)
-        ),
-        16 * F.size(source["weights"]) + F.octet_length(F.concat_ws("", source["source"])),
-        settings.broadcast_bytes,
-    )
-    middle = row["size_before"] - source["size_before"] + row["size"] / 2
-    offered = F.transform(
-        F.sequence(F.lit(0), F.lit(settings.max_epochs - 1)),
-        lambda epoch: epoch * source["size"] + middle,
-    )
-    taken = F.filter(offered, lambda tokens: (tokens < source["target"]) & (row["size"] > 0))
-    results = {
-        "size": row["size"],
-        "source_size": source["size"],
-        "target": source["target"],
-        "positions": F.transform(taken, lambda tokens: _position_at(tokens, source)),
-    }
-    return (
-        sums.summed_rows(place)
-        .join(demands, F.col(source_column).eqNullSafe(source["source"]), "left")
-        .withColumns(results)
-        .drop(place, demand)
+    key = F.struct(
+        F.col(source_column).alias("source"),
+        F.col(id_column).alias("id"),
+        F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
+        F.lit(difficulty).cast("double").alias("difficulty"),
     )
+    keys, total = materialize_measured(docs.select(key.alias("key")), F.sum("key.size"))
+    sizes = keys.groupBy("key.source").agg(F.sum("key.size").alias("size"))
+    demands = _demands(sizes, schedules, settings.budget * (total or 0), settings.max_epochs)
+    demands = _source_side(demands, "demand", settings, 16 * F.size("demand.weights"))
+    drawn = materialize(_drawn(keys, demands, settings))
+    return _with_results(docs, key, _placed(drawn, demands, settings))
+
+
+def reading_level(text: Column | str, words: Column) -> Column:
+    """A difficulty: whole characters per word, or null without words.
+
+    A text's length would be a poor one, since it brings the largest rows together in one task.
+    """
+    return F.floor(F.try_divide(F.length(text), words))
 
 
 def training_order(positioned: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -101,6 +95,15 @@ def training_order(positioned: DataFrame, id_column: str = "doc_id") -> DataFram
     return uses.drop("positions").orderBy("position", id_column)
 
 
+def with_steps(ordered: DataFrame) -> DataFrame:
+    """Add to a ``training_order`` each row's gapless ``step`` from 0, and its ``tokens_before``."""
+    number, place = unused_name(ordered, "number"), unused_name(ordered, "place")
+    numbered = materialize(ordered.withColumn(number, F.monotonically_increasing_id()))
+    sums = PrefixSums(numbered, [F.col(number)], F.col("size"), _PARTITION_TOKENS)
+    results = {"step": F.col(place)["rows_before"], "tokens_before": F.col(place)["size_before"]}
+    return sums.summed_rows(place).withColumns(results).drop(number, place)
+
+
 def schedules_in_turn(
     docs: DataFrame, schedules: Sequence[Sequence[float]], source_column: str = "source"
 ) -> DataFrame:
@@ -111,6 +114,92 @@ def schedules_in_turn(
     return sources.withColumn("weights", F.get(choices, turn % len(schedules)))
 
 
+def _drawn(keys: DataFrame, demands: DataFrame, settings: MixSettings) -> DataFrame:
+    """Each document's ``key``, a ``number`` of its own, and how many ``epochs`` use it.
+
+    A source is read round and round in a shuffled order, and a document is drawn while its middle
+    lies below the target.
+    """
+    order = [F.col("key.source"), F.xxhash64(F.lit(settings.seed), "key.id"), F.col("key")]
+    sums = PrefixSums(keys, order, F.col("key.size"), _PARTITION_TOKENS)
+    row, source = F.col("place"), F.col("demand")
+    middle = row["size_before"] - source["size_before"] + row["size"] / 2
+    offered = F.transform(
+        F.sequence(F.lit(0), F.lit(settings.max_epochs - 1)),
+        lambda epoch: epoch * source["size"] + middle,
+    )
+    taken = F.filter(offered, lambda tokens: (tokens < source["target"]) & (row["size"] > 0))
+    return _with_source(sums.summed_rows("place"), demands).select(
+        "key", row["rows_before"].alias("number"), F.size(taken).alias("epochs")
+    )
+
+
+def _placed(drawn: DataFrame, demands: DataFrame, settings: MixSettings) -> DataFrame:
+    """Each document's ``key``, and as its ``result`` the columns that ``with_positions`` adds."""
+    epochs = F.when(F.col("epochs") > 0, F.sequence(F.lit(0), F.col("epochs") - 1))
+    uses = drawn.select("key", "number", F.explode_outer(epochs).alias("epoch"))
+    epoch, number, size = F.col("epoch"), F.col("number"), F.col("key.size")
+    shuffled = F.xxhash64(F.lit(settings.seed), epoch, number)
+    order = [F.col("key.source"), epoch, F.col("key.difficulty"), shuffled, number]
+    sums = PrefixSums(uses, order, F.when(epoch.isNotNull(), size), _PARTITION_TOKENS)
+    lines = (
+        drawn.groupBy("key.source")
+        .agg(F.sum(size * F.col("epochs")).alias("size"))
+        .withColumn("size_before", F.sum("size").over(Window.orderBy("source")) - F.col("size"))
+    )
+    lined_up = _with_source(sums.summed_rows("place"), _source_side(lines, "line", settings))
+    row, line, source = F.col("place"), F.col("line"), F.col("demand")
+    share = F.try_divide(row["size_before"] - line["size_before"] + size / 2, line["size"])
+    position = F.when(epoch.isNotNull(), _position_at(share, source))
+    result = F.struct(
+        size.alias("size"),
+        F.first(source["size"]).alias("source_size"),
+        F.first(source["target"]).alias("target"),
+        F.sort_array(F.collect_list(position)).alias("positions"),
+    )
+    by_document = _with_source(lined_up, demands).groupBy("key", "number")
+    return by_document.agg(result.alias("result")).drop("number")
+
+
+def _with_results(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+    """Add the fields of one result to each row. A key has as many results as it has rows.
+
+    Both are numbered and paired within one shuffle, where a join would move the rows twice.
+    """
+    working = [unused_name(docs, n) for n in ("key", "key_hash", "result", "copy", "paired")]
+    name, hashed, result, copy, paired = working
+    both = docs.withColumn(name, key).unionByName(
+        results.toDF(name, result), allowMissingColumns=True
+    )
+    # Spark shuffles again for each window over a key with a double in it, but not over its hash.
+    among_copies = Window.partitionBy(hashed, name, F.isnull(result)).orderBy(result)
+    pair = Window.partitionBy(hashed, name, copy)
+    fields = results.schema["result"].dataType.names
+    return (
+        both.withColumn(hashed, F.xxhash64(name))
+        .repartition(hashed)
+        .withColumn(copy, F.row_number().over(among_copies))
+        .withColumn(paired, F.first(result, ignorenulls=True).over(pair))
+        .where(F.isnull(result))
+        .withColumns({field: F.col(paired)[field] for field in fields})
+        .drop(*working)
+    )
+
+
+def _source_side(
+    sources: DataFrame, name: str, settings: MixSettings, extra_bytes: Column | int = 0
+) -> DataFrame:
+    """A table of sources as one struct column, stored and measured for ``_with_source``."""
+    name_bytes = F.octet_length(F.concat_ws("", F.col(name)["source"]))
+    packed = sources.select(F.struct("*").alias(name))
+    return join_side(packed, name_bytes + extra_bytes, settings.broadcast_bytes)
+
+
+def _with_source(keyed: DataFrame, side: DataFrame) -> DataFrame:
+    source = F.col(side.columns[0])["source"]
+    return keyed.join(side, F.col("key.source").eqNullSafe(source), "left")
+
+
 def _demands(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Each source's schedule, the ``areas`` under it up to each of its points, and its target."""
     given = F.coalesce(F.col("weights").cast("array<double>"), F.array(F.lit(0.0)))
@@ -166,11 +255,11 @@ def _capped_share(budget: float, weight: Column, cap: Column) -> Column:
     return F.least(cap.cast("double"), F.coalesce(rate, F.lit(0.0)) * weight)
 
 
-def _position_at(tokens: Column, source: Column) -> Column:
-    """The position by which training has asked for so many of a source's tokens."""
+def _position_at(share: Column, source: Column) -> Column:
+    """The position by which training has asked for this share of what it takes from a source."""
     weights, areas = source["weights"], source["areas"]
     segments = F.size(weights) - 1
-    area = tokens / source["target"] * F.element_at(areas, -1)
+    area = share * F.element_at(areas, -1)
     segment = F.size(F.filter(areas, lambda reached: reached < area)) - 1
     first, last = F.get(weights, segment), F.get(weights, segment + 1)
     rest = (area - F.get(areas, segment)) * segments

@@ -154,15 +154,31 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words ``taken`` from each document by the curriculum, and where it is first used."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    """The words ``taken`` from each document by the curriculum, and where it is first used.
+
+    Both are read off the training order. Before a document's first use, that order holds
+    ``first_step`` documents with ``first_token`` words.
+    """
+    docs = read_table(spark, data_dir, "documents").withColumn("size", word_count("text"))
+    row, size, level = F.monotonically_increasing_id().alias("row"), F.col("size"), F.col("level")
+    graded = docs.withColumn("level", mixing.reading_level("text", size))
+    sized = materialize(graded.select(row, "doc_id", "source", size, level))
     schedules = mixing.schedules_in_turn(sized, CURRICULUM)
-    return mixing.with_positions(sized, schedules, F.col("size")).select(
+    positioned = materialize(mixing.with_positions(sized, schedules, size, difficulty=level))
+    uses = mixing.with_steps(mixing.training_order(positioned))
+    used = uses.groupBy("row").agg(
+        F.sum(size).alias("taken"),
+        F.min("position").alias("first_position"),
+        F.min("step").alias("first_step"),
+        F.min("tokens_before").alias("first_token"),
+    )
+    return positioned.join(used, "row", "left").select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
-        F.get("positions", 0).alias("first_position"),
+        F.coalesce("taken", F.lit(0)).alias("taken"),
+        "first_position",
+        "first_step",
+        "first_token",
     )

@@ -121,3 +121,56 @@ def test_the_query_on_the_sample(spark, sample_dir):
     assert all(row["size"] == len(split(row["text"])) for row in result)
     sources = rows(docs.select("source").distinct())
     assert_near_targets(result, {source: n % 3 + 1 for n, (source,) in enumerate(sources)})
+
+
+def test_each_epoch_is_shuffled_anew(spark):
+    docs = frame(SIZED, [(n, "web", 10) for n in range(60)])
+    schedules = frame(SCHEDULES, [("web", [1])])
+    mix = with_positions(docs, schedules, F.col("tokens"), MixSettings(budget=3))
+    ids = [use["doc_id"] for use in records(training_order(mix))]
+    epochs = {tuple(ids[start : start + 60]) for start in (0, 60, 120)}
+    assert [sorted(epoch) for epoch in epochs] == [list(range(60))] * 3
+
+
+def test_difficulty_orders_each_epoch_but_does_not_choose_the_documents(spark, as_if_large):
+    draw = random.Random(3)
+    table = [(n % 150 or None, "ab"[n % 2], draw.randrange(1, 90), n % 7) for n in range(300)]
+    docs = frame(f"{SIZED}, level int", table + table[:40])
+    schedules = frame(SCHEDULES, [("a", [2, 0]), ("b", [1, 5])])
+    graded = with_positions(docs, schedules, F.col("tokens"), difficulty=F.col("level"))
+    uses = records(training_order(graded))
+    assert all(0 < use["position"] < 1 for use in uses)
+    for source, epochs in {"a": 1, "b": 2}.items():
+        course = [(use["epoch"], use["level"]) for use in uses if use["source"] == source]
+        assert course == sorted(course)
+        assert len(set(course)) == 7 * epochs
+    shuffled = with_positions(docs, schedules, F.col("tokens"))
+    columns = [*docs.columns, "taken"]
+    assert rows(with_taken(graded), *columns) == rows(with_taken(shuffled), *columns)
+
+
+def test_the_query_reads_its_rows_off_the_training_order(spark, tmp_path):
+    texts = ["a " * 4, "a " * 4, "word " * 8, "lengthy " * 2, "a " * 4, "lengthy " * 2, "a " * 24]
+    table = list(zip(range(8), [*texts, ""], "aabbbbcc"))
+    frame(DOCUMENTS, table).write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path))
+    used = rows(mix.where("taken > 0"), "first_step", "first_token", "source_size", "taken")
+    assert used == [
+        (0, 0, 16, 4),
+        (1, 4, 8, 4),
+        (2, 8, 16, 8),
+        (3, 16, 24, 24),
+        (4, 40, 8, 4),
+        (5, 44, 16, 2),
+        (6, 46, 16, 2),
+    ]
+    assert rows(mix.where("taken = 0"), "doc_id", "first_step") == [(7, None)]
+
+
+def test_the_texts_are_shuffled_once_to_get_their_positions(spark, as_if_large, tmp_path, capsys):
+    documents(["a b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs, size = queries.read_table(spark, str(tmp_path), "documents"), word_count("text")
+    with_positions(docs, frame(SCHEDULES, [("web", [1])]), size, difficulty=size / 2).explain()
+    above_the_texts, scan_of_texts, *_ = capsys.readouterr().out.split("FileScan")
+    assert "text#" in scan_of_texts.splitlines()[0]
+    assert above_the_texts.count("Exchange") == 1
