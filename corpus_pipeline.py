@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm import mixing, quality, sharding
 from ebbwatch.llm.decontamination import drop_contaminated
 from ebbwatch.llm.near_duplicates import SimHashSettings, drop_near_duplicates
-from ebbwatch.llm.queries import CURRICULUM, SHARDS, read_table
+from ebbwatch.llm.queries import CURRICULUM, MIX, SHARDS, read_table
 from ebbwatch.llm.words import word_count
 from ebbwatch.sources.scratch import scratch_folder
 
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     schedules = mixing.schedules_in_turn(docs, CURRICULUM)
     packed, size = _packed(docs, "doc_id", "source"), word_count("document.text")
     level = mixing.reading_level("document.text", size)
-    positioned = mixing.with_positions(packed, schedules, size, difficulty=level)
+    positioned = mixing.with_positions(packed, schedules, size, MIX, difficulty=level)
     return mixing.training_order(positioned).select("document.*")
 
 

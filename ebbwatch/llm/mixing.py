@@ -7,11 +7,18 @@ integral up to a position, scaled to the target, is the number of tokens that tr
 the source by then. Documents are drawn at random to meet the target, and each epoch of them is
 lined up from easy to hard. Inverting the demand gives each one in the line its position, and a sort
 by position merges the sources into the training order.
+
+Weights as given need not add up to the same total throughout, and tokens crowd in where that total
+is high. *Normalizing* turns them into shares of the mix at each position before they are
+integrated, so that position 0.5 is where half of all tokens have been read.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +28,25 @@ from ebbwatch.operators.joins import BROADCAST_BYTES, join_side
 from ebbwatch.sources.scratch import materialize, materialize_measured
 
 _PARTITION_TOKENS = 40_000_000
+_SHARE_SEGMENTS = 240
+_FITTING_PASSES = 1000
+_FITTING_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
 class MixSettings:
     """``budget`` is the size of the mix as a share of all tokens.
 
-    No document is used more than ``max_epochs`` times. ``seed`` shuffles each source.
+    No document is used more than ``max_epochs`` times. ``seed`` shuffles each source. With
+    ``normalize``, a position is the share of the mix's tokens read by then. Targets come first
+    where the schedules leave no room for that, as when a source's weight is 0 for too long.
     """
 
     budget: float = 1.0
     max_epochs: int = 3
     seed: int = 0
     broadcast_bytes: int = BROADCAST_BYTES
+    normalize: bool = False
 
     def __post_init__(self) -> None:
         if self.budget < 0 or self.max_epochs < 1:
@@ -60,7 +73,8 @@ def with_positions(
     shuffles its ties anew. Without one, all documents tie. It has no say in which are drawn.
 
     The mix is planned on keys alone, and the rows are shuffled once. A large source is summed
-    across many tasks. Only the table of sources passes through one.
+    across many tasks. Only the table of sources passes through one, and only the distinct
+    schedules are collected, to be normalized.
     """
     key = F.struct(
         F.col(source_column).alias("source"),
@@ -150,15 +164,15 @@ def _placed(drawn: DataFrame, demands: DataFrame, settings: MixSettings) -> Data
     lined_up = _with_source(sums.summed_rows("place"), _source_side(lines, "line", settings))
     row, line, source = F.col("place"), F.col("line"), F.col("demand")
     share = F.try_divide(row["size_before"] - line["size_before"] + size / 2, line["size"])
-    position = F.when(epoch.isNotNull(), _position_at(share, source))
+    curved = _with_curve(_with_source(lined_up, demands), demands, settings)
+    positioned = _with_position(curved, F.when(epoch.isNotNull(), share))
     result = F.struct(
         size.alias("size"),
         F.first(source["size"]).alias("source_size"),
         F.first(source["target"]).alias("target"),
-        F.sort_array(F.collect_list(position)).alias("positions"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
     )
-    by_document = _with_source(lined_up, demands).groupBy("key", "number")
-    return by_document.agg(result.alias("result")).drop("number")
+    return positioned.groupBy("key", "number").agg(result.alias("result")).drop("number")
 
 
 def _with_results(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
@@ -255,14 +269,72 @@ def _capped_share(budget: float, weight: Column, cap: Column) -> Column:
     return F.least(cap.cast("double"), F.coalesce(rate, F.lit(0.0)) * weight)
 
 
-def _position_at(share: Column, source: Column) -> Column:
-    """The position by which training has asked for this share of what it takes from a source."""
-    weights, areas = source["weights"], source["areas"]
-    segments = F.size(weights) - 1
-    area = share * F.element_at(areas, -1)
-    segment = F.size(F.filter(areas, lambda reached: reached < area)) - 1
+def _with_curve(uses: DataFrame, demands: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add the ``curve`` of ``weights`` and ``areas`` along which each use's source is asked for.
+
+    Sources with one schedule keep the same proportions throughout, so they share a curve.
+    """
+    by_schedule = demands.where("demand.target > 0").groupBy("demand.weights")
+    wanted = by_schedule.agg(F.sort_array(F.collect_list("demand.target")).alias("targets"))
+    # Added in a fixed order, so that rounding does not depend on the partitioning.
+    total = F.aggregate("targets", F.lit(0.0), lambda so_far, target: so_far + target)
+    totals = sorted(wanted.select("weights", total).collect()) if settings.normalize else []
+    if not totals:
+        return uses.withColumn("curve", F.col("demand"))
+    schedules, targets = zip(*totals)
+    fitted = pa.table({"schedule": schedules, "weights": list(_mix_shares(schedules, targets))})
+    curves = uses.sparkSession.createDataFrame(fitted).select(
+        "schedule", F.struct("weights", _areas(F.col("weights")).alias("areas")).alias("curve")
+    )
+    side = join_side(curves, 24 * F.size("curve.weights"), settings.broadcast_bytes)
+    return uses.join(side, F.col("demand.weights") == F.col("schedule"), "left")
+
+
+def _mix_shares(schedules: Sequence[Sequence[float]], targets: Sequence[float]) -> np.ndarray:
+    """Each schedule's share of the mix at evenly spaced positions, where the shares add up to 1.
+
+    Dividing by the total at each position shifts the integrals away from the targets. So each is
+    scaled back and the division repeated until both hold, which is iterative proportional fitting.
+    """
+    finest = max(map(len, schedules)) - 1
+    segments = finest * math.ceil(_SHARE_SEGMENTS / finest)
+    points = np.arange(segments + 1)
+    shares = np.array([np.interp(points, np.linspace(0, segments, len(s)), s) for s in schedules])
+    wanted = np.divide(targets, sum(targets))
+    scales = wanted / np.trapezoid(shares, dx=1 / segments)
+    for _ in range(_FITTING_PASSES):
+        shares *= scales[:, None]
+        totals = shares.sum(axis=0)
+        shares /= np.where(totals > 0, totals, 1)
+        scales = wanted / np.trapezoid(shares, dx=1 / segments)
+        if np.ptp(scales) < _FITTING_TOLERANCE:
+            break
+    return shares
+
+
+def _with_position(uses: DataFrame, share: Column) -> DataFrame:
+    """Replace each use's ``curve`` by the ``position`` at which this share of it is asked for."""
+    weights, areas = F.col("curve.weights"), F.col("curve.areas")
+    area, segment, segments = F.col("area"), F.col("segment"), F.size(weights) - 1
     first, last = F.get(weights, segment), F.get(weights, segment + 1)
     rest = (area - F.get(areas, segment)) * segments
     # The root of first * x + (last - first) * x**2 / 2 = rest, in a form that allows last = first.
     weight_there = F.sqrt(F.greatest(first * first + 2 * (last - first) * rest, F.lit(0.0)))
-    return (segment + 2 * rest / (first + weight_there)) / segments
+    position = (segment + 2 * rest / (first + weight_there)) / segments
+    return (
+        uses.withColumn("area", share * F.element_at(areas, -1))
+        .withColumn("segment", _last_below(areas, area))
+        .withColumn("position", F.when(area.isNotNull(), position))
+        .drop("curve", "area", "segment")
+    )
+
+
+def _last_below(rising: Column, value: Column) -> Column:
+    """The index of the last element below a value, or else 0, by binary search."""
+
+    def advance(passed: Column, power: Column) -> Column:
+        tried = passed + F.pow(2, power).cast("int")
+        return F.when(F.get(rising, tried) < value, tried).otherwise(passed)
+
+    highest = F.log2(F.size(rising)).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), advance)

@@ -21,6 +21,7 @@ from ebbwatch.sources.scratch import materialize
 SHARDS = 40
 # Overall weights of 1, 2 and 3. Light sources lead early in training, and heavy ones late.
 CURRICULUM = ((1.5, 0.5), (2.0, 2.0), (2.5, 3.5))
+MIX = mixing.MixSettings(normalize=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -157,14 +158,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document by the curriculum, and where it is first used.
 
     Both are read off the training order. Before a document's first use, that order holds
-    ``first_step`` documents with ``first_token`` words.
+    ``first_step`` documents with ``first_token`` words, about the share ``first_position`` of all.
     """
     docs = read_table(spark, data_dir, "documents").withColumn("size", word_count("text"))
     row, size, level = F.monotonically_increasing_id().alias("row"), F.col("size"), F.col("level")
     graded = docs.withColumn("level", mixing.reading_level("text", size))
     sized = materialize(graded.select(row, "doc_id", "source", size, level))
     schedules = mixing.schedules_in_turn(sized, CURRICULUM)
-    positioned = materialize(mixing.with_positions(sized, schedules, size, difficulty=level))
+    positioned = materialize(mixing.with_positions(sized, schedules, size, MIX, difficulty=level))
     uses = mixing.with_steps(mixing.training_order(positioned))
     used = uses.groupBy("row").agg(
         F.sum(size).alias("taken"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ebbwatch.llm import queries
 from ebbwatch.llm.mixing import MixSettings, schedules_in_turn, training_order, with_positions
 from ebbwatch.llm.words import word_count
@@ -174,3 +175,38 @@ def test_the_texts_are_shuffled_once_to_get_their_positions(spark, as_if_large,
     above_the_texts, scan_of_texts, *_ = capsys.readouterr().out.split("FileScan")
     assert "text#" in scan_of_texts.splitlines()[0]
     assert above_the_texts.count("Exchange") == 1
+
+
+def test_the_query_places_a_document_at_the_share_of_words_read_before_it(spark, tmp_path):
+    docs = frame(DOCUMENTS, [(n, "some words", "abb"[n % 3]) for n in range(900)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.source_mix(spark, str(tmp_path))
+    tokens, positions, ids = zip(*rows(mix, "first_token", "first_position", "doc_id"))
+    assert positions == pytest.approx((np.array(tokens) + 1) / 1800, abs=1 / 900)
+    staged = records(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
+    assert tuple(use["doc_id"] for use in staged) == ids
+
+
+def normalized_order(docs, schedules, **settings):
+    given, mix = frame(SCHEDULES, list(schedules.items())), MixSettings(normalize=True, **settings)
+    return records(training_order(with_positions(docs, given, F.col("tokens"), mix)))
+
+
+def test_normalized_schedules_run_on_tokens_and_keep_their_targets(spark, as_if_large):
+    schedules = {"early": [8, 0], "steady": [2], "capped": [2], "late": [0, 0, 8], "unused": [0]}
+    counts = {"early": 300, "steady": 300, "capped": 20, "late": 300, "unused": 100}
+    docs = frame(SIZED, [(n, source, 10) for n, source in enumerate(Counter(counts).elements())])
+    uses = normalized_order(docs, schedules)
+    sources = [use["source"] for use in uses]
+    assert Counter(sources) == {"early": 480, "steady": 240, "capped": 60, "late": 240}
+    assert 510 <= sources.index("late") < 530
+    read = (np.arange(1020) + 0.5) / 1020
+    assert [use["position"] for use in uses] == pytest.approx(read, abs=2 / 1020)
+    assert normalized_order(docs.repartition(5), schedules, broadcast_bytes=0) == uses
+
+
+def test_targets_hold_where_normalized_schedules_leave_too_little_room(spark):
+    docs = frame(SIZED, [(n, "ab"[n % 2], 10) for n in range(100)])
+    uses = normalized_order(docs, {"a": [0, 0, 1, 1, 0], "b": [0, 0, 0, 0, 36]})
+    assert [use["source"] for use in uses] == ["a"] * 10 + ["b"] * 90
+    assert all({"a": 0.25, "b": 0.75}[use["source"]] < use["position"] < 1 for use in uses)
