@@ -72,6 +72,9 @@ def with_positions(
     Each epoch of a source runs from the lowest ``difficulty`` to the highest, nulls first, and
     shuffles its ties anew. Without one, all documents tie. It has no say in which are drawn.
 
+    A use lies where its source's demand equals the source's running tokens at the use's middle.
+    Where whole documents overshoot the target, the uses past it come at the end of the demand.
+
     The mix is planned on keys alone, and the rows are shuffled once. A large source is summed
     across many tasks. Only the table of sources passes through one, and only the distinct
     schedules are collected, to be normalized.
@@ -163,9 +166,12 @@ def _placed(drawn: DataFrame, demands: DataFrame, settings: MixSettings) -> Data
     )
     lined_up = _with_source(sums.summed_rows("place"), _source_side(lines, "line", settings))
     row, line, source = F.col("place"), F.col("line"), F.col("demand")
-    share = F.try_divide(row["size_before"] - line["size_before"] + size / 2, line["size"])
+    middle = row["size_before"] - line["size_before"] + size / 2
+    overshoot = F.greatest(line["size"] - source["target"], F.lit(0.0))
+    # The demand ends at the target, so uses past it share its last token, in their order.
+    tokens = F.least(middle, source["target"] - (line["size"] - middle) / (overshoot + 1))
     curved = _with_curve(_with_source(lined_up, demands), demands, settings)
-    positioned = _with_position(curved, F.when(epoch.isNotNull(), share))
+    positioned = _with_position(curved, F.when(epoch.isNotNull(), tokens))
     result = F.struct(
         size.alias("size"),
         F.first(source["size"]).alias("source_size"),
@@ -312,8 +318,12 @@ def _mix_shares(schedules: Sequence[Sequence[float]], targets: Sequence[float])
     return shares
 
 
-def _with_position(uses: DataFrame, share: Column) -> DataFrame:
-    """Replace each use's ``curve`` by the ``position`` at which this share of it is asked for."""
+def _with_position(uses: DataFrame, tokens: Column) -> DataFrame:
+    """Replace each use's ``curve`` by the ``position`` at which the demand reaches ``tokens``.
+
+    The demand is the area under the curve, scaled to end at the source's target.
+    """
+    share = F.try_divide(tokens, F.col("demand.target"))
     weights, areas = F.col("curve.weights"), F.col("curve.areas")
     area, segment, segments = F.col("area"), F.col("segment"), F.size(weights) - 1
     first, last = F.get(weights, segment), F.get(weights, segment + 1)

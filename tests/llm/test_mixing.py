@@ -210,3 +210,27 @@ def test_targets_hold_where_normalized_schedules_leave_too_little_room(spark):
     uses = normalized_order(docs, {"a": [0, 0, 1, 1, 0], "b": [0, 0, 0, 0, 36]})
     assert [use["source"] for use in uses] == ["a"] * 10 + ["b"] * 90
     assert all({"a": 0.25, "b": 0.75}[use["source"]] < use["position"] < 1 for use in uses)
+
+
+@pytest.mark.parametrize("target, count, normalize", [(54, 5, False), (58, 6, True)])
+def test_a_use_lies_where_the_demand_reaches_its_running_tokens(spark, target, count, normalize):
+    docs = frame(SIZED, [(n, "ab"[n % 2], 10) for n in range(8)])
+    schedules = frame(SCHEDULES, [("a", [2, 0]), ("b", [0, 2])])
+    settings = MixSettings(budget=target / 40, normalize=normalize)
+    uses = records(training_order(with_positions(docs, schedules, F.col("tokens"), settings)))
+    for source, share_by in {"a": lambda t: 2 * t - t * t, "b": lambda t: t * t}.items():
+        asked = [target * share_by(use["position"]) for use in uses if use["source"] == source]
+        assert asked == pytest.approx(10 * np.arange(count) + 5)
+
+
+def test_uses_past_the_target_keep_their_order_at_the_end_of_the_demand(spark):
+    table = [(0, "web", 100, 0)] + [(n, "web", 1, 20 - n) for n in range(1, 11)]
+    docs, schedules = frame(f"{SIZED}, level int", table), frame(SCHEDULES, [("web", [4, 0, 0])])
+    settings, level = MixSettings(budget=0.8), F.col("level")
+    mix = with_positions(docs, schedules, F.col("tokens"), settings, difficulty=level)
+    uses = records(training_order(mix))
+    first, *past = [88 * (1 - (1 - 2 * use["position"]) ** 2) for use in uses]
+    assert first == pytest.approx(50)
+    assert len(past) > 1 and all(87 < asked < 88 for asked in past)
+    assert all(use["position"] < 0.5 for use in uses)
+    assert [use["level"] for use in uses] == sorted(use["level"] for use in uses)
