@@ -22,7 +22,7 @@ from ebbwatch.streaming.ingest import IngestReport, start_ingest
 from ebbwatch.streaming.relay import RelayReport, start_relay
 from ebbwatch.streaming.runner import Pace
 from tests.building import at, event, frame, page, send, watching, write_capture
-from tests.comparing import rows, sql_rows
+from tests.comparing import in_order, rows, sql_rows
 
 ONE_FILE = Pace(batch_limit=1)
 
@@ -151,6 +151,17 @@ def test_the_relay_alters_no_number(spark, tmp_path):
     assert relayed == list(zip(["1.5", "1.50"], elements))
 
 
+def test_the_live_path_lists_the_rows_that_match_no_stored_id(spark, tmp_path):
+    # These events are made up, with ids that are repeated, missing or no number.
+    stored = [(event_id, RELEASE, None, None, None) for event_id in (1, 1, -1, None)]
+    first = page(1, event("1"), event("02", FORK), event("2"), event(None), event("junk"), "null")
+    second = page(2, event("-1"), event("-2"), event("3", time="junk"), event("3"))
+    tables = {"api_pages": [first, second, page(3)], "watchlist_lines": [("acme/api",), (None,)]}
+    data_dir = write_capture(tmp_path, stored_events=stored, **tables)
+    added = rows(live_path.pages_to_raw_table(spark, data_dir), "id", "event_type")
+    assert added == in_order([(-2, PUSH), (2, FORK), (None, RELEASE)])
+
+
 def test_the_repeat_filter_remembers_across_restarts_and_then_forgets(
     spark, tmp_path, topic, configure
 ):

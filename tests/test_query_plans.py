@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ebbwatch.operators.events import dumps_to_bronze
 from ebbwatch.operators.joins import splittable_join
 from ebbwatch.operators.watchlist import Watchlist
-from ebbwatch.plans import community, dashboard, features, quality, signals
+from ebbwatch.plans import community, dashboard, features, live_path, quality, signals
 from ebbwatch.plans.inputs import Inputs
 from ebbwatch.sources import scratch
 from ebbwatch.sources.id_blocks import absent_from
-from ebbwatch.sources.parquet import ParquetTable
+from ebbwatch.sources.parquet import IdTable, ParquetTable
 from tests.comparing import rows
 
 
@@ -131,3 +131,20 @@ def test_ids_are_broadcast_only_within_budget(spark, plan_of, as_if_large, budge
     absent = absent_from(spark.range(95, 103), lambda _: spark.range(100), broadcast_bytes=budget)
     assert ("BroadcastExchange" in plan_of(absent)) == is_broadcast
     assert rows(absent) == [(100,), (101,), (102,)]
+
+
+def test_the_live_path_compares_new_and_stored_ids_once(
+    spark, odd_dir, plan_of, as_if_large, monkeypatch
+):
+    inserts, append = [], IdTable.append
+
+    def noted(table, frame):
+        inserts.append(plan_of(frame))
+        return append(table, frame)
+
+    monkeypatch.setattr(IdTable, "append", noted)
+    result = plan_of(live_path.pages_to_raw_table(spark, odd_dir))
+    assert not re.search("Join|Exchange|stored_events", result)
+    (insert,) = inserts
+    between_join_and_first_copies = insert[insert.index("LeftAnti") : insert.index("min_by")]
+    assert not re.search("Exchange|InMemory", between_join_and_first_copies)
