@@ -1,10 +1,11 @@
 """Turn the overlapping pages of the events API into a topic that carries each event once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +16,7 @@ from ebbwatch.operators.watchlist import Watchlist
 from ebbwatch.schemas import TRACKED_TYPES
 from ebbwatch.sources.files import stream_pages
 from ebbwatch.sources.journal import Journal
-from ebbwatch.sources.revisions import RevisionLog
+from ebbwatch.sources.revisions import Revision, RevisionLog
 from ebbwatch.sources.scratch import cached, staged
 from ebbwatch.sources.topics import Topic
 from ebbwatch.streaming.runner import CATCH_UP, Pace, delivery_name, start_batches
@@ -62,16 +63,34 @@ def start_relay(
     ]
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        counted = Observation()
         with cached(first_elements(batch)) as firsts, memory.next() as revision:
-            with staged(_SEEN.unseen(revision, firsts).observe(counted, *tallies)) as unseen:
+            with _unseen(revision, firsts, tallies) as (unseen, counts):
                 events = unseen.where(F.col("id").isNotNull())
                 side_by_side(
                     batch.sparkSession,
                     lambda: topic.publish(tracked(events), delivery_name(batch, batch_id)),
-                    lambda: _SEEN.record(revision, events.select("id")),
+                    lambda: _SEEN.record(revision, events.select("id"), read_back=False),
                 )
-        failures = {name: count for name in FAILURES if (count := counted.get[name])}
-        report(RelayReport(batch_id, counted.get["published"], failures))
+        failures = {name: count for name in FAILURES if (count := counts[name])}
+        report(RelayReport(batch_id, counts["published"], failures))
 
     return start_batches(page_elements(watchlist.keep(pages)), relay, checkpoint, pace)
+
+
+@contextmanager
+def _unseen(
+    revision: Revision, firsts: DataFrame, tallies: list[Column]
+) -> Iterator[tuple[DataFrame, dict]]:
+    """Those of the cached ``firsts`` that are unseen, fit to be read twice, and their tallies.
+
+    What a lookup leaves is staged, so that the lookup runs once. A new relay has nothing to look
+    up, and takes its whole backlog straight from the cache.
+    """
+    unseen = _SEEN.unseen(revision, firsts)
+    if unseen.is_cached:
+        # This pass fills the cache, so that the two readers do not both parse the pages.
+        yield unseen, unseen.agg(*tallies).first().asDict()
+    else:
+        counted = Observation()
+        with staged(unseen.observe(counted, *tallies)) as stored:
+            yield stored, counted.get

@@ -12,8 +12,10 @@ from ebbwatch.operators.messages import decoded
 from ebbwatch.plans import live_path
 from ebbwatch.plans.inputs_sql import CHECKED_MESSAGES
 from ebbwatch.schemas import BRONZE, FORK, PAGES, PUSH, RELEASE
+from ebbwatch.sources import scratch
 from ebbwatch.sources.bronze import BronzeTable
 from ebbwatch.sources.database import in_process_database
+from ebbwatch.sources.revisions import Revision
 from ebbwatch.sources.tables import bronze_table, quarantine_table, raw_table
 from ebbwatch.sources.topics import FolderTopic
 from ebbwatch.streaming.dedup import start_repeat_filter
@@ -44,6 +46,21 @@ def raw(spark, tmp_path, request):
     return raw_table(spark, "db:raw_events", in_process_database(spark))
 
 
+@pytest.fixture
+def relay_pages(spark, tmp_path, topic):
+    """Land some pages as one batch, let the relay catch up, and return its reports."""
+    landing, progress = str(tmp_path / "pages"), str(tmp_path / "progress")
+
+    def run(*pages):
+        reports, watchlist = [], watching("acme/api")
+        frame(PAGES, pages).coalesce(1).write.parquet(landing, mode="append")
+        stream = start_relay(spark, landing, watchlist, topic, progress, report=reports.append)
+        stream.awaitTermination()
+        return reports
+
+    return run
+
+
 def ids_on(topic):
     return [event_id for (event_id,) in rows(decoded(topic.read()), "id")]
 
@@ -142,6 +159,34 @@ def test_the_relay_publishes_once_although_it_crashes_after_publishing(
     ]
 
 
+def test_a_new_relay_reads_back_neither_its_backlog_nor_its_ids(topic, relay_pages, monkeypatch):
+    monkeypatch.delattr(scratch, "_stored")
+    monkeypatch.delattr(Revision, "read")
+    assert relay_pages(page(1, event("1"), event("2"))) == [RelayReport(0, 2, {})]
+    assert ids_on(topic) == ["1", "2"]
+
+
+def test_a_new_relay_reports_odd_pages_again_after_a_crash(topic, relay_pages, monkeypatch):
+    def publish_and_crash(messages, delivery):
+        FolderTopic.publish(topic, messages, delivery)
+        raise InterruptedError
+
+    # These elements are made up: repeated, without an id or a type, or no object at all.
+    odd = page(1, event("1"), event("1", FORK), event(None), event("2", None), "null", "7")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(topic, "publish", publish_and_crash)
+        relay_pages(odd, page(2), page(3, event("2")), page(4, status=None), page(5, status=404))
+    failures = {"not_found": 1, "failed": 1}
+    assert relay_pages() == [RelayReport(0, 1, failures), RelayReport(1, 0, {})]
+    assert rows(decoded(topic.read()), "id", "event_type") == [("1", PUSH)]
+
+
+def test_a_relay_may_begin_with_an_empty_batch(topic, relay_pages):
+    assert relay_pages() == [RelayReport(0, 0, {})]
+    assert relay_pages(page(1, event("1"))) == [RelayReport(1, 1, {})]
+    assert ids_on(topic) == ["1"]
+
+
 def test_the_relay_alters_no_number(spark, tmp_path):
     numbers = "[1e400,0.12345678901234567890123]"
     elements = [f'{{"id":{n},"type":"PushEvent","n":{numbers}}}' for n in ("1.5", "1.50")]
