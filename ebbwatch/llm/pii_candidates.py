personal_data: run each pattern only on lines that can match

Symptom: Finding personal data took 230 CPU seconds per GB, 196 of them in Python.
Evidence: One digit anywhere in a text sent ten patterns over all of it, most of them tried at every character. The checks that chose the patterns began with character classes, which Python's re also scans slowly.
Fix: Fold each text's digits and capitals once, look there for a short literal that every match must hold, and run the pattern on those lines only. The candidates are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.26 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1469 -> 536 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 12.99 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 231 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -2,8 +2,9 @@
 
 import ipaddress
 import re
+import string
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -13,6 +14,12 @@ CANDIDATES = (
 )
 _CONTEXT_CHARS = 40
 
+_CAPITALS = f"{string.ascii_uppercase}ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ".encode("latin-1")
+_OUTLINE = bytes.maketrans(b"[]0123456789" + _CAPITALS, b"()0000000000" + b"A" * len(_CAPITALS))
+
+# From a text's outline to the start and end of each stretch of it that is worth searching.
+Trigger = Callable[[bytes], list[tuple[int, int]]]
+
 
 class Candidate(NamedTuple):
     """A span in code points, end exclusive. ``checks_out`` is None for kinds without a check."""
@@ -28,13 +35,13 @@ class Candidate(NamedTuple):
 
 
 class Pattern(NamedTuple):
-    """Proposes the first group of ``regex``, in texts where ``trigger`` is found.
+    """Proposes the first group of ``regex``, in the stretches that ``trigger`` picks.
 
     A ``decisive`` pattern's matches are certain if they pass the ``check``.
     """
 
     kind: str
-    trigger: str
+    trigger: Trigger
     regex: str
     check: Callable[[str], bool] | None = None
     decisive: bool = False
@@ -74,71 +81,127 @@ def _matches(regex: str) -> Callable[[str], bool]:
     return lambda value: re.fullmatch(regex, value) is not None
 
 
-_DIGIT = "[0-9]"
+def _outline(text: str) -> bytes:
+    """A byte for each code point, with every capital as A, digit as 0 and square bracket as round.
+
+    Triggers can then begin with a literal, which ``re`` finds many times faster than a class.
+    """
+    return text.encode("latin-1", errors="replace").translate(_OUTLINE)
+
+
+def _lines_with(literal: bytes, then: bytes = b"") -> Trigger:
+    """Picks the lines in which the literal is followed by the regex ``then``, joining neighbours.
+
+    This suits a pattern whose matches all hold that sequence and never a line break.
+    """
+    search, first = re.compile(re.escape(literal) + then).search, literal[0]
+
+    def stretches(outline: bytes) -> list[tuple[int, int]]:
+        if first not in outline:
+            return []
+        found, end = [], 0
+        while hit := search(outline, end):
+            start = outline.rfind(b"\n", 0, hit.start()) + 1
+            if found and start == end:
+                start, _ = found.pop()
+            end = outline.find(b"\n", hit.end()) + 1 or len(outline)
+            found.append((start, end))
+        return found
+
+    return stretches
+
+
+def _texts_with(*literals: bytes) -> Trigger:
+    """Picks the whole text if it holds any of the literals."""
+    return lambda outline: [(0, len(outline))] if any(one in outline for one in literals) else []
+
+
 _NAME = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+(?:['-]?[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+)?\b"
-_TITLE = r"(?:Mrs?|Ms|Dr|Prof|Mme|Sra?|Herr|Frau)\.? "
+_TITLES = "Mr Mrs Ms Dr Prof Mme Sr Sra Herr Frau".split()
+_TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
 
+_FOUR_DIGITS = _lines_with(b"0000")
+_THIRTEEN_DIGITS = _lines_with(b"0", rb"(?:[ -]?0){12}")
+_TITLE_ENDINGS = "|".join(title[1:] for title in _TITLES).encode()
+_TWO_CAPITALIZED_WORDS = _lines_with(
+    b"A", rb"(?:[a-z\xdf-\xff]++|(?:%b)\.) A[a-z\xdf-\xff]" % _TITLE_ENDINGS
+)
+
 PATTERNS = (
     # The second branch passes over a run without an address at once, not from each of its letters.
     Pattern(
         "email",
-        "@",
+        _lines_with(b"@"),
         r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)|[A-Za-z0-9._%+-]++",
         bool,
         decisive=True,
     ),
-    Pattern("ip", _DIGIT, r"(?<![0-9])([0-9]++(?:\.[0-9]++){3})", _is_ipv4, decisive=True),
-    Pattern("card", _DIGIT, r"([0-9](?:[ -]?[0-9])++)", _is_card, decisive=True),
+    Pattern(
+        "ip", _lines_with(b"0.0"), r"(?<![0-9])([0-9]++(?:\.[0-9]++){3})", _is_ipv4, decisive=True
+    ),
+    Pattern("card", _THIRTEEN_DIGITS, r"([0-9](?:[ -]?[0-9])++)", _is_card, decisive=True),
     Pattern(
         "phone",
-        _DIGIT,
+        _lines_with(b"+0"),
         r"(\+[0-9][ ().0-9-]+[0-9])",
         lambda value: 8 <= len(_digits(value)) <= 15,
         decisive=True,
     ),
     Pattern(
         "email",
-        r"t(?:(?<=[\[(]at)[\])]|(?<= dot) )",
+        _texts_with(b"(at)", b" dot "),
         rf"(?<![\w.+-])([\w.+-]{{1,64}}+(?: ?[\[(]at[\])] ?[\w-]{{1,63}}+(?:(?:{_DOT}|\.)"
         rf"[\w-]{{1,63}}+){{1,4}}| at [\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}))",
     ),
     Pattern(
-        "ip", ":", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])", _is_ipv6
+        "ip",
+        _lines_with(b":", rb"[0Aa-f]{0,4}+:"),
+        r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])",
+        _is_ipv6,
     ),
     Pattern(
         "card",
-        _DIGIT,
+        _THIRTEEN_DIGITS,
         r"(?<![\w+.-])([0-9](?:[ -]?[0-9]){12,18}+)(?![\w-])",
         lambda value: _is_card(value, shortest=13),
     ),
     Pattern(
         "phone",
-        _DIGIT,
+        _FOUR_DIGITS,
         r"(?<![\w+.-])((?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-]?)[0-9]{3,4}[ .-]?[0-9]{4})(?![\w-])",
         _matches(r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}|0[0-9]+ [0-9 ]+"),
     ),
     Pattern(
         "national_id",
-        _DIGIT,
+        _FOUR_DIGITS,
         r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
         _matches(r"(?!000|666|9)...-(?!00)..-(?!0000)...."),
     ),
     Pattern(
-        "iban", _DIGIT, r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b", _is_iban
+        "iban",
+        _lines_with(b"0", rb"0(?<=AA00)"),
+        r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b",
+        _is_iban,
     ),
     Pattern(
         "birth_date",
-        _DIGIT,
+        _FOUR_DIGITS,
         r"\b([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
     ),
-    Pattern("address", _DIGIT, rf"(?<![\w.-])([0-9]{{1,5}}(?: {_NAME}){{2,4}})"),
-    Pattern("secret", _DIGIT, r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?![0-9-]++\b)([\w-]{20,}+)"),
-    Pattern("secret", "AKIA", r"\b(AKIA[A-Z]{16})\b"),
-    Pattern("name", rf"{_NAME} {_NAME}", rf"\b(?=(({_NAME}) (?!\2\b){_NAME}))"),
-    Pattern("name", _TITLE, rf"\b{_TITLE}({_NAME})(?! {_NAME})"),
+    Pattern("address", _lines_with(b"0 A"), rf"(?<![\w.-])([0-9]{{1,5}}(?: {_NAME}){{2,4}})"),
+    Pattern(
+        "secret",
+        # A digit in a run of twenty has at least ten of the others on one side.
+        _lines_with(b"0", rb"(?:[\w-]{10}|(?<=[\w-]{11}))"),
+        r"(?a)(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?![0-9-]++\b)([\w-]{20,}+)",
+    ),
+    Pattern("secret", _lines_with(b"A" * 20), r"\b(AKIA[A-Z]{16})\b"),
+    Pattern("name", _TWO_CAPITALIZED_WORDS, rf"\b(?=(({_NAME}) (?!\2\b){_NAME}))"),
+    Pattern("name", _TWO_CAPITALIZED_WORDS, rf"\b{_TITLE}({_NAME})(?! {_NAME})"),
 )
 KINDS = tuple(dict.fromkeys(pattern.kind for pattern in PATTERNS))
+_TRIGGERS = {pattern.trigger for pattern in PATTERNS}
 
 
 def propose(encoded: bytes) -> list[Candidate]:
@@ -148,10 +211,11 @@ def propose(encoded: bytes) -> list[Candidate]:
     no part of it is tried again by that pattern.
     """
     text = encoded.decode(errors="replace")
-    triggered = {trigger: re.search(trigger, text) for trigger in {p.trigger for p in PATTERNS}}
+    outline = _outline(text)
+    picked = {trigger: trigger(outline) for trigger in _TRIGGERS}
     found = []
     for kind, trigger, regex, check, decisive in PATTERNS:
-        for match in re.finditer(regex, text) if triggered[trigger] else ():
+        for match in _matches_within(regex, text, picked[trigger]):
             if not (value := match[1]):
                 continue
             checks_out, (start, end) = check and check(value), match.span(1)
@@ -163,3 +227,8 @@ def propose(encoded: bytes) -> list[Candidate]:
     reached = [0, *accumulate((end for _, end in certain), max)]
     kept = (s for s in found if s.certain or reached[bisect_left(certain, (s.end,))] <= s.start)
     return sorted(kept, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
+
+
+def _matches_within(regex: str, text: str, stretches: list[tuple[int, int]]) -> Iterator[re.Match]:
+    for start, end in stretches:
+        yield from re.compile(regex).finditer(text, start, end)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbwatch.llm import pii, queries
+from ebbwatch.llm import pii, pii_candidates, queries
 from ebbwatch.llm.pii_candidates import propose
 from ebbwatch.llm.pii_labelers import LABELERS, estimate_reliabilities
 from tests.building import frame
@@ -92,6 +92,35 @@ def test_certain_spans_equal_those_of_the_plain_patterns(text):
     assert [span[:3] for span in propose(text.encode()) if span.certain] == certain_spans(text)
 
 
+PIECES = [
+    *FRAGMENTS,
+    *REDACTIONS,
+    *HARMLESS,
+    *["\n", "\n\n", "\r\n", "日本", "Émile Über", "Sra. Ñu", "Prof ", "McKay ", "4222222222222"],
+    *["fe80::A1", "1/2/2000", "AKIA" + "B" * 16, "7" + "k" * 19, "k" * 10 + "7" + "k" * 9],
+]
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=12), st.sampled_from(["", " ", "\n"]))
+def test_candidates_equal_those_of_a_search_through_the_whole_text(pieces, separator):
+    encoded = separator.join(pieces).encode()
+    proposed = propose(encoded)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(
+            pii_candidates, "_matches_within", lambda regex, text, _: re.finditer(regex, text)
+        )
+        assert proposed == propose(encoded)
+
+
+def test_patterns_search_only_the_lines_that_may_hold_a_match():
+    plain, personal = "Yes. It took 12 days: ask the café.\n" * 50, "Ann Lee, (415) 555-0134\n" * 2
+    text = plain + personal + plain
+    outline = pii_candidates._outline(text)
+    searched = {text[a:b] for one in pii_candidates.PATTERNS for a, b in one.trigger(outline)}
+    assert searched == {personal}
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a.", "+1(", "a1-", "A", "f:", "a at "])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
