personal_data: search the texts once for fitting and scoring

Symptom: Every text was read, sent to Python and searched twice: once to fit the span model and once to apply it.
Evidence: On 0.51 GB, two nearly equal stages of 21 and 22 task seconds took almost all the time, and gave the same candidates, votes and features.
Fix: Store each document's candidates once, as places, votes and hashed features without any text. fit_span_model and with_spans can now read that column instead of the texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.26 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1469 -> 536 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 12.99 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 231 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.67 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -30,6 +30,7 @@ _PENALTY = 0.05
 _ITERATIONS = 40
 # Each labeler's lone vote counts as so many examples, so a corpus need not hold one.
 _LONE_VOTE_EXAMPLES = 20
+_REPORTED = ("kind", "start", "end", "certain")
 
 
 @dataclass(frozen=True)
@@ -41,28 +42,38 @@ class SpanModel:
     feature_weights: Sequence[float]
 
     def probability(self, span: Column) -> Column:
-        """The chance that a candidate is personal data."""
-        weights = _constant(self.feature_weights)
+        """The chance that one of the ``voted_candidates`` is personal data."""
+        weights, votes = _constant(self.feature_weights), span["votes"]
+        own = F.transform(_slots(span["buckets"], votes), lambda slot: F.get(weights, slot))
+        return _sigmoid(_weighted(votes, self.vote_weights) + _total(own))
 
-        def given(votes: Column) -> Column:
-            own = F.transform(_slots(_features(span), votes), lambda slot: F.get(weights, slot))
-            return _sigmoid(_weighted(votes, self.vote_weights) + _total(own))
 
-        return F.transform(F.array(votes_on(span)), given)[0]
+def voted_candidates(text_column: str = "text") -> Column:
+    """Each candidate's place, ``votes`` and feature ``buckets``, without any of its text.
 
+    This is all that fitting and scoring need. Where both work on the same texts, store it and
+    name it as their ``candidates_column``, so that the texts are read and searched only once.
+    """
+
+    def voted(span: Column) -> Column:
+        fields = [span[name].alias(name) for name in _REPORTED]
+        return F.struct(*fields, votes_on(span).alias("votes"), _features(span).alias("buckets"))
+
+    return F.transform(_candidates(text_column), voted)
 
-def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
+
+def fit_span_model(
+    docs: DataFrame, text_column: str = "text", candidates_column: str | None = None
+) -> SpanModel:
     """Estimate the reliabilities and train the classifier, both on every candidate of every text.
 
     Only votes and hashed features are stored, never the spans' text. Without candidates, as for an
-    empty table, the model follows the labelers' priors.
+    empty table, the model follows the labelers' priors. A ``candidates_column`` that holds the
+    ``voted_candidates`` is read instead of the texts.
     """
-    span = F.col("span")
-    spans = docs.select(F.explode(_candidates(text_column)).alias("span"))
-    described = spans.select(
-        "span.kind", votes_on(span).alias("votes"), _features(span).alias("buckets")
-    )
-    with staged(described) as voted:
+    candidates = F.col(candidates_column) if candidates_column else voted_candidates(text_column)
+    spans = docs.select(F.explode(candidates).alias("span"))
+    with staged(spans.select("span.kind", "span.votes", "span.buckets")) as voted:
         reliabilities = estimate_reliabilities(voted)
         weights = _train(voted, reliabilities)
     return SpanModel(
@@ -73,25 +84,31 @@ def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
 
 
 def with_spans(
-    docs: DataFrame, model: SpanModel, threshold: float = 0.7, text_column: str = "text"
+    docs: DataFrame,
+    model: SpanModel,
+    threshold: float = 0.7,
+    text_column: str = "text",
+    candidates_column: str | None = None,
 ) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end``, ``certain`` and ``probability`` of each.
 
     Well-formed e-mail and IPv4 addresses, card numbers and international phone numbers are certain
     and always reported. Other candidates must reach the threshold. Offsets count code points, end
     exclusive, and spans are ordered by kind and start. A null or empty text has none. Each row is
-    scanned by itself, so repeated rows get equal spans and nothing is shuffled.
+    scanned by itself, so repeated rows get equal spans and nothing is shuffled. A
+    ``candidates_column`` that holds the ``voted_candidates`` is read instead of the texts.
     """
 
     def scored(span: Column) -> Column:
-        fields = [span[name].alias(name) for name in ("kind", "start", "end", "certain")]
+        fields = [span[name].alias(name) for name in _REPORTED]
         return F.struct(*fields, model.probability(span).alias("probability"))
 
     name = unused_name(docs, "candidates")
     spans = F.filter(
         F.transform(name, scored), lambda span: span["certain"] | (span["probability"] >= threshold)
     )
-    proposed = with_column_once(docs, name, _candidates(text_column))
+    candidates = F.col(candidates_column) if candidates_column else voted_candidates(text_column)
+    proposed = with_column_once(docs, name, candidates)
     return proposed.withColumn("spans", spans).drop(name)
 
 

@@ -34,7 +34,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts and ``base_sha256`` cover the certain spans. ``spans`` adds the classifier's.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = pii.with_spans(docs, pii.fit_span_model(docs))
+    searched = materialize(docs.select("doc_id", pii.voted_candidates().alias("candidates")))
+    model = pii.fit_span_model(searched, candidates_column="candidates")
+    found = pii.with_spans(searched, model, candidates_column="candidates")
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:

@@ -15,7 +15,7 @@ from ebbwatch.llm import pii, pii_candidates, queries
 from ebbwatch.llm.pii_candidates import propose
 from ebbwatch.llm.pii_labelers import LABELERS, estimate_reliabilities
 from tests.building import frame
-from tests.comparing import records, rows
+from tests.comparing import in_order, records, rows
 from tests.llm.corpus import (
     DOCUMENTS,
     assert_bystanders_kept,
@@ -175,6 +175,25 @@ def test_odd_rows(model):
     assert_bystanders_kept(result)
 
 
+def test_the_query_searches_the_texts_once_and_stores_none_of_them(spark, tmp_path):
+    repeated = [(None, "a@b.org", None), (7, "a@b.org", None), (7, "call (415) 555-0134", None)] * 2
+    docs = frame(DOCUMENTS, [*odd_rows(), *repeated]).union(documents([*REDACTIONS, *HARMLESS]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.personal_data(spark, str(tmp_path))
+    assert not any("documents.parquet" in file for file in result.inputFiles())
+    assert "a@b.org" not in str(spark.read.parquet(*result.inputFiles()).collect())
+    from_the_texts = [
+        (row["doc_id"], ",".join("{kind}:{start}:{end}".format(**span) for span in row["spans"]))
+        for row in records(pii.with_spans(docs, pii.fit_span_model(docs)))
+    ]
+    assert rows(result, "doc_id", "spans") == in_order(from_the_texts)
+
+
+def test_the_query_on_an_empty_table(spark, tmp_path):
+    documents([]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.personal_data(spark, str(tmp_path)).count() == 0
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     texts = dict(rows(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     result = records(queries.personal_data(spark, sample_dir))
